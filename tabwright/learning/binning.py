@@ -1,0 +1,34 @@
+"""Cutting every feature into a few ordered bins, once, for all the trees that learn from some examples."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from tabwright.learning.blocks import Blocks, pack
+from tabwright.learning.examples import Examples
+from tabwright.learning.trees import to_bins
+from tabwright.operators.running_totals import running_totals
+
+MAX_BINS = 32
+
+
+def feature_cuts(examples: Examples) -> list[list[float]]:
+    """Per feature, the values that open a new bin: all but the first if they are few, else exact quantiles."""
+    counts = examples.rows.select(F.posexplode("features").alias("feature", "value")).groupBy("feature", "value").count()
+    ranked = running_totals(counts, ["feature"], ["value"], {"n_rows": F.col("count"), "n_values": F.lit(1)})
+
+    def bin_of(rank: str) -> str:
+        return f"(({rank}) * {MAX_BINS} div (n_rows_all + 1))"
+
+    opens_bin = f"n_values_all <= {MAX_BINS} or {bin_of('n_rows')} > {bin_of('n_rows - count')}"
+    cuts = [[] for _ in range(examples.width)]
+    for feature, value in sorted(ranked.where(f"n_values > 1 and ({opens_bin})").select("feature", "value").collect()):
+        cuts[feature].append(value)
+    return cuts
+
+
+def binned_blocks(examples: Examples, max_rows: int) -> Blocks:
+    """The examples in blocks, at one byte per feature."""
+    return pack(examples, partial(to_bins, cuts=examples.derived(feature_cuts)), max_rows)

@@ -1,0 +1,151 @@
+"""Logistic regression and a radial-kernel support vector machine, both trained by Spark ML."""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar, Literal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwright.functions.values import balanced_sum, double_array
+from tabwright.learning.base import Fit, Learner, join_parameters
+from tabwright.learning.examples import Examples, filled_features
+from tabwright.operators.splits import SEED
+from tabwright.runtime import concurrently
+from tabwright.sources import files
+
+
+def _as_vectors(examples: Examples, features: Column) -> DataFrame:
+    return examples.rows.select(F.col("target").alias("label"), "weight", array_to_vector(features).alias("features"))
+
+
+def _penalty(examples: Examples, c: float) -> dict[str, object]:
+    """Spark ML's settings for minimising ``c`` times the summed loss plus half the squared weights."""
+    return {"regParam": 1 / (c * examples.weight()), "standardization": False, "weightCol": "weight"}
+
+
+def _with_probability(rows: DataFrame, width: int) -> DataFrame:
+    """Turn the columns ``coefficients`` and ``intercept`` into ``score``."""
+    terms = [f"coalesce(features[{position}], 0D) * coefficients[{position}]" for position in range(width)]
+    probability = F.expr(f"1 / (1 + exp(-{balanced_sum(['intercept', *terms])}))")
+    return rows.withColumn("score", probability).drop("coefficients", "intercept")
+
+
+class LogisticModel(Transformer):
+    """Scores rows with a column expression."""
+
+    def __init__(self, coefficients: Sequence[float], intercept: float):
+        super().__init__()
+        self.coefficients = list(coefficients)
+        self.intercept = intercept
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        parameters = {"coefficients": double_array(self.coefficients), "intercept": F.lit(self.intercept)}
+        return _with_probability(rows.withColumns(parameters), len(self.coefficients))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model as a JSON file."""
+        files.write_text(spark, path, json.dumps({"coefficients": self.coefficients, "intercept": self.intercept}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """Read what ``save`` wrote."""
+        return cls(**json.loads(files.read_text(spark, path)))
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """L2-penalised logistic regression, fitted to convergence. A larger ``c`` penalises less."""
+
+    c: float = 1.0
+    max_iterations: int = 2000
+    tolerance: float = 1e-7
+
+    def _fit(self, examples: Examples) -> LogisticModel:
+        estimator = LogisticRegression(
+            family="binomial", maxIter=self.max_iterations, tol=self.tolerance, **_penalty(examples, self.c)
+        )
+        model = estimator.fit(_as_vectors(examples, F.col("features")))
+        return LogisticModel(model.coefficients.toArray().tolist(), model.intercept)
+
+    @classmethod
+    def _score_fits(cls, examples: Examples, fits: Sequence[Fit], with_training_rows: bool) -> DataFrame:
+        def parameters(fit: Fit) -> tuple:
+            model = fit.learner.fit(examples.without_fold(fit.held_out))
+            return model.coefficients, model.intercept
+
+        fitted = concurrently(examples.rows.sparkSession, parameters, fits)
+        schema = "coefficients array<double>, intercept double"
+        return _with_probability(join_parameters(examples, fits, fitted, schema, with_training_rows), examples.width)
+
+
+def _fourier_features(frequencies: np.ndarray, weights: np.ndarray | None = None) -> Column:
+    """Cosines and sines of ``features`` along random directions, or their sum under ``weights``."""
+    width, n_waves = frequencies.shape
+
+    def waves(features: pa.Array) -> pa.Array:
+        angles = features.flatten().to_numpy().reshape(-1, width) @ frequencies
+        values = np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(n_waves)
+        if weights is not None:
+            return pa.array((values @ weights).round(12))
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * 2 * n_waves, values.ravel())
+
+    return F.arrow_udf(waves, "array<double>" if weights is None else "double")(filled_features())
+
+
+class SvmModel(Transformer):
+    """Scores rows with their signed margin, which is not a probability."""
+
+    def __init__(self, frequencies: np.ndarray, weights: np.ndarray, intercept: float):
+        super().__init__()
+        self.frequencies = frequencies
+        self.weights = weights
+        self.intercept = intercept
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("score", _fourier_features(self.frequencies, self.weights) + self.intercept)
+
+
+@dataclass(frozen=True)
+class RadialSvm(Learner):
+    """A support vector machine whose radial kernel is approximated by random Fourier features.
+
+    The exact kernel needs all pairs of rows; this map (Rahimi and Recht 2007) makes the problem linear.
+    ``gamma`` is a number, "auto" for 1 / width, or "scale" to divide that by the variance of all values.
+    """
+
+    neutral_score: ClassVar[float] = 0.0
+
+    c: float = 1.0
+    gamma: float | Literal["auto", "scale"] = "scale"
+    n_waves: int = 256
+    max_iterations: int = 100
+    tolerance: float = 1e-4
+    seed: int = SEED
+
+    def _fit(self, examples: Examples) -> SvmModel:
+        spread = math.sqrt(2 * self._kernel_gamma(examples))
+        frequencies = np.random.default_rng(self.seed).normal(0, spread, (examples.width, self.n_waves))
+        estimator = LinearSVC(maxIter=self.max_iterations, tol=self.tolerance, **_penalty(examples, self.c))
+        model = estimator.fit(_as_vectors(examples, _fourier_features(frequencies)))
+        return SvmModel(frequencies, model.coefficients.toArray(), model.intercept)
+
+    def _kernel_gamma(self, examples: Examples) -> float:
+        if self.gamma == "auto":
+            return 1 / examples.width
+        if self.gamma != "scale":
+            return self.gamma
+        summary = Summarizer.metrics("mean", "normL2").summary(F.col("features"), F.col("weight").cast("double"))
+        means, norms = _as_vectors(examples, F.col("features")).select(summary).first()[0]
+        variance = np.mean(norms.toArray() ** 2) / examples.weight() - np.mean(means.toArray()) ** 2
+        return 1 / (examples.width * variance) if variance > 0 else 1.0

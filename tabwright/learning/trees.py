@@ -1,0 +1,171 @@
+"""One decision tree on one block of binned rows: the per-task arithmetic of boosting and forests."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+NO_CUT = 255
+MIN_GAIN = 1e-9
+MIN_CURVATURE = 1e-6
+
+
+class Tree(NamedTuple):
+    """Nodes in breadth-first order. A row goes to ``child``, or to the node after it from bin ``cut`` up.
+
+    A leaf is its own child, with a cut that no bin reaches. ``size`` counts the rows it was grown on.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    depth: np.ndarray
+    size: np.ndarray
+
+    def step(self, bins: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Move every row one level down."""
+        cell = self.feature.take(node) + np.arange(0, bins.size, bins.shape[1])
+        return self.child.astype(np.intp).take(node) + (bins.take(cell) >= self.cut.take(node))
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row falls in."""
+        node = np.zeros(len(bins), np.intp)
+        for _ in range(self.depth[-1]):
+            node = self.step(bins, node)
+        return node
+
+    def pruned(self, max_depth: int | None, min_split_rows: int) -> Tree:
+        """The tree that these stricter limits would have grown, with the same node numbers."""
+        max_depth = self.depth[-1] if max_depth is None else min(max_depth, self.depth[-1])
+        stops = (self.depth >= max_depth) | (self.size < min_split_rows)
+        return self._replace(
+            cut=np.where(stops, NO_CUT, self.cut),
+            child=np.where(stops, np.arange(len(stops), dtype=np.int32), self.child),
+            depth=np.minimum(self.depth, max_depth),
+        )
+
+
+class Limits(NamedTuple):
+    """When a tree stops growing, and how its leaves are penalised."""
+
+    max_depth: int | None = None
+    max_leaves: int | None = None
+    min_leaf_rows: int = 1
+    features_per_node: int | None = None
+    l1: float = 0.0
+    l2: float = 0.0
+
+
+def to_bins(features: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """Replace each value by the number of its feature's cuts that it reaches."""
+    bins = [np.searchsorted(edges, values, side="right") for edges, values in zip(cuts, features.T)]
+    return np.stack(bins, axis=1).astype(np.uint8)
+
+
+class TreeGrower:
+    """Grows trees level by level on one block, from histograms of the rows' gradients and curvatures.
+
+    With a 0/1 target as the gradient and 1 as the curvature, the gain of a split is the fall in Gini impurity.
+    """
+
+    def __init__(self, bins: np.ndarray):
+        self.bins = bins
+        n_cuts = bins.max(axis=0).astype(np.intp)
+        starts = np.cumsum(n_cuts) - n_cuts
+        # Candidate splits are numbered feature by feature.
+        self.feature = np.repeat(np.arange(len(n_cuts)), n_cuts)
+        self.cut = np.arange(len(self.feature)) - starts[self.feature] + 1
+        self.feature_end = (starts + n_cuts)[self.feature]
+        # A row is counted only in features where it is above the lowest bin, which skips most indicators.
+        # Cell 0 takes the padding.
+        cells = np.sort(np.where(bins > 0, starts + bins, 0), axis=1)
+        self.cells = np.ascontiguousarray(cells[:, cells.any(axis=0)])
+
+    def grow(
+        self,
+        rows: np.ndarray,
+        gradient: np.ndarray,
+        curvature: np.ndarray,
+        limits: Limits,
+        random: np.random.Generator,
+        feature_share: float = 1.0,
+    ) -> tuple[Tree, np.ndarray]:
+        """A tree fitted to ``rows``, and the leaf of every row of the block.
+
+        When a level has more splits to offer than the leaf limit allows, those with the most gain are made.
+        """
+        width = self.bins.shape[1]
+        usable = random.permutation(width) < max(1, round(feature_share * width))
+        splits = np.flatnonzero(usable[self.feature])
+        max_nodes = 2 * (limits.max_leaves or min(max(len(rows), 1), 2 ** (limits.max_depth or 62))) - 1
+        feature, depth, size = (np.zeros(max_nodes, kind) for kind in (np.int16, np.int16, np.int32))
+        tree = Tree(feature, np.full(max_nodes, NO_CUT, np.uint8), np.arange(max_nodes, dtype=np.int32), depth, size)
+
+        node, n_nodes = np.zeros(len(self.bins), np.intp), 1
+        size[0] = len(rows)
+        totals = np.array([[gradient[rows].sum()], [curvature[rows].sum()], [len(rows)]])
+        right = self._right_sums(rows, None, 1, gradient, curvature, splits)
+        while len(splits):
+            best, gain = self._best_splits(totals, right, splits, limits, random)
+            chosen = np.flatnonzero(gain > MIN_GAIN)
+            if n_nodes + 2 * len(chosen) > max_nodes:
+                chosen = np.argsort(-gain, kind="stable")[: (max_nodes - n_nodes) // 2]
+            if not len(chosen):
+                break
+            parents, pairs = n_nodes - len(gain) + chosen, 2 * np.arange(len(chosen))
+            made = splits[best[chosen]]
+            feature[parents], tree.cut[parents], tree.child[parents] = self.feature[made], self.cut[made], n_nodes + pairs
+            node = tree.step(self.bins, node)
+
+            right_totals = right[:, chosen, best[chosen]]
+            totals = totals[:, chosen].repeat(2, axis=1)
+            totals[:, 0::2] -= right_totals
+            totals[:, 1::2] = right_totals
+            first, n_nodes = n_nodes, n_nodes + 2 * len(chosen)
+            depth[first:n_nodes], size[first:n_nodes] = depth[first - 1] + 1, totals[2]
+            if n_nodes == max_nodes or depth[first] == limits.max_depth:
+                break
+
+            # Only the smaller child is counted; its sibling is what remains of the parent.
+            smaller = pairs + (totals[2, 1::2] < totals[2, 0::2])
+            slot_of_node = np.full(n_nodes, -1)
+            slot_of_node[first + smaller] = pairs // 2
+            slots = slot_of_node.take(node.take(rows))
+            counted = np.flatnonzero(slots >= 0)
+            sums = self._right_sums(rows.take(counted), slots.take(counted), len(chosen), gradient, curvature, splits)
+            remainder = right.take(chosen, axis=1) - sums
+            right = np.empty((3, 2 * len(chosen), len(splits)))
+            right[:, smaller], right[:, smaller ^ 1] = sums, remainder
+        return Tree(*(array[:n_nodes].copy() for array in tree)), node
+
+    def _right_sums(self, rows, slots, n_slots, gradient, curvature, splits) -> np.ndarray:
+        """Gradient, curvature and row count to the right of every split, per slot."""
+        n_cells = len(self.feature) + 1
+        cells = self.cells.take(rows, axis=0)
+        if n_slots > 1:
+            cells += (slots * n_cells)[:, None]
+        amounts = [values.take(rows).repeat(cells.shape[1]) for values in (gradient, curvature)]
+        counts = np.array([np.bincount(cells.ravel(), amount, n_slots * n_cells) for amount in (*amounts, None)])
+        running = counts.reshape(3, n_slots, n_cells).cumsum(axis=2, dtype=np.float64)
+        return running.take(self.feature_end[splits], axis=2) - running.take(splits, axis=2)
+
+    def _best_splits(self, totals, right, splits, limits: Limits, random) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best split, as a position in ``splits``, and its gain."""
+
+        def merit(sums: np.ndarray) -> np.ndarray:
+            pull = np.maximum(np.abs(sums[0]) - limits.l1, 0) if limits.l1 else sums[0]
+            return pull * pull / (sums[1] + (limits.l2 + MIN_CURVATURE))
+
+        left = totals[:, :, None] - right
+        allowed = np.minimum(left[2], right[2]) >= limits.min_leaf_rows
+        if limits.features_per_node:
+            # Features are drawn in a random order, and beyond the quota until one of them can split the node.
+            draws = random.random((len(allowed), self.bins.shape[1]))
+            quota = np.partition(draws, limits.features_per_node - 1, axis=1)[:, limits.features_per_node - 1]
+            draws = np.where(allowed, draws.take(self.feature[splits], axis=1), 1.0)
+            allowed &= draws <= np.maximum(quota, draws.min(axis=1))[:, None]
+        merits = (merit(left) + merit(right)) * allowed
+        best = merits.argmax(axis=1)
+        return best, merits[np.arange(len(best)), best] - merit(totals)
