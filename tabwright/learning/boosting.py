@@ -28,11 +28,12 @@ from tabwright.learning.base import Fit, Learner
 from tabwright.learning.binning import binned_blocks, feature_cuts
 from tabwright.learning.blocks import MAX_BLOCK_ROWS, Block, Blocks, pack, score_column, sigmoid, summed_log_loss
 from tabwright.learning.examples import Examples
-from tabwright.learning.trees import MIN_CURVATURE, Limits, Tree, TreeGrower, to_bins
+from tabwright.learning.trees import Limits, Tree, TreeGrower, to_bins
 from tabwright.operators.splits import SEED
 from tabwright.runtime import local_table
 
 MAX_STAGES = 100
+MIN_CURVATURE = 1e-6
 MAX_NEWTON_STEP = 4.0
 TASKS_PER_CORE = 8
 
@@ -45,7 +46,8 @@ class _Stage(NamedTuple):
     limits: Limits
     rate: float
     row_share: float
-    feature_share: float
+    l1: float
+    l2: float
     seed: int
     held_out: int | None
     base_margin: float
@@ -55,8 +57,8 @@ class _Stage(NamedTuple):
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The shrunk Newton step of each node, from its gradient and curvature."""
         gradient, curvature = sums
-        pull = np.sign(gradient) * np.maximum(np.abs(gradient) - self.limits.l1, 0)
-        step = pull / (curvature + self.limits.l2 + MIN_CURVATURE)
+        pull = np.sign(gradient) * np.maximum(np.abs(gradient) - self.l1, 0)
+        step = pull / (curvature + self.l2 + MIN_CURVATURE)
         return -self.rate * np.minimum(np.maximum(step, -MAX_NEWTON_STEP), MAX_NEWTON_STEP)
 
 
@@ -68,19 +70,17 @@ def _boost(block: Block, stage: _Stage, margins: np.ndarray) -> Iterator[tuple[T
     """Run a stage on one block, growing its trees unless they are given. Updates ``margins`` in place."""
     grower = TreeGrower(block.features) if stage.trees is None else None
     random = np.random.default_rng([stage.seed, block.block_no, stage.tree_nos.start])
-    training = block.training_rows(stage.held_out)
-    target, weight = block.target.astype(np.float64), block.weight.astype(np.float64)
+    target, weight = block.target.astype(np.float64), block.training_weight(stage.held_out)
     for position in range(len(stage.tree_nos)):
-        rows = training if stage.row_share == 1 else training.compress(random.random(len(training)) < stage.row_share)
+        drawn = weight if stage.row_share == 1 else weight * (random.random(len(weight)) < stage.row_share)
         probability = sigmoid(margins)
-        gradient, curvature = (probability - target) * weight, probability * (1 - probability) * weight
+        gradient, curvature = probability - target, probability * (1 - probability)
         if grower:
-            tree, leaf = grower.grow(rows, gradient, curvature, stage.limits, random, stage.feature_share)
+            tree, leaf = grower.grow(gradient, drawn, stage.limits, random)
         else:
             tree, leaf = stage.trees[position], stage.trees[position].leaves(block.features)
-        sampled = leaf.take(rows)
-        sums = np.array([np.bincount(sampled, values.take(rows), len(tree.cut)) for values in (gradient, curvature)])
-        margins += stage.leaf_values(sums).take(leaf)
+        sums = np.array([np.bincount(leaf, values * drawn, len(tree.cut)) for values in (gradient, curvature)])
+        margins += stage.leaf_values(sums)[leaf]
         yield tree, sums
 
 
@@ -94,7 +94,7 @@ def _leaf_sums(block: Block, stage: _Stage) -> np.ndarray:
 
 
 def _summed_values(bins: np.ndarray, trees: ValuedTrees) -> np.ndarray:
-    return sum((values.take(tree.leaves(bins)) for tree, values in trees), np.zeros(len(bins)))
+    return sum((values[tree.leaves(bins)] for tree, values in trees), np.zeros(len(bins)))
 
 
 def _add_trees(block: Block, state: tuple[float, ValuedTrees]) -> np.ndarray:
@@ -118,7 +118,7 @@ def _losses(block: Block, state: tuple[float, ValuedTrees]) -> np.ndarray:
     base_margin, trees = state
     margins, losses = _start_margins(block, base_margin), []
     for tree, values in trees:
-        margins += values.take(tree.leaves(block.features))
+        margins += values[tree.leaves(block.features)]
         losses.append(summed_log_loss(margins, block.target, block.weight))
     return np.array(losses)
 
@@ -130,10 +130,11 @@ def _plan_stages(examples: Examples, fits: Sequence[Fit], n_stages: int) -> list
     def stage(fit: Fit, stage_no: int) -> _Stage:
         it = fit.learner
         return _Stage(
-            Limits(it.max_depth, it.max_leaves, it.min_leaf_rows, l1=it.l1, l2=it.l2),
+            Limits(it.max_depth, it.max_leaves, it.min_leaf_rows, it.feature_share),
             it.rate,
             it.row_share,
-            it.feature_share,
+            it.l1,
+            it.l2,
             it.seed,
             fit.held_out,
             base_margin=math.log(seen[fit.held_out].weight(1) / seen[fit.held_out].weight(0)),

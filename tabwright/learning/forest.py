@@ -44,17 +44,14 @@ class _Grove(NamedTuple):
     def bootstrap(self, block: Block, tree_no: int) -> tuple[np.ndarray, np.random.Generator]:
         """How often each row is drawn for a tree. Poisson counts need no agreement between blocks."""
         random = np.random.default_rng([self.seed, block.block_no, tree_no])
-        draws = np.zeros(len(block.keys))
-        training = block.training_rows(self.held_out)
-        draws[training] = random.poisson(block.weight[training])
-        return draws, random
+        return random.poisson(block.training_weight(self.held_out)), random
 
 
 def _grow(block: Block, grove: _Grove) -> list[tuple]:
     grower, trees = TreeGrower(block.features), []
     for tree_no in grove.tree_nos:
         draws, random = grove.bootstrap(block, tree_no)
-        tree, _ = grower.grow(np.flatnonzero(draws), draws * block.target, draws, grove.limits, random)
+        tree, _ = grower.grow(block.target, draws, grove.limits, random)
         trees.append(tuple(tree))
     return trees
 
@@ -75,7 +72,7 @@ def _count_in_nodes(block: Block, grove: _Grove) -> np.ndarray:
 
 def _vote(bins: np.ndarray, trees: CountedTrees) -> np.ndarray:
     """The mean over the trees of the share of positives in each row's leaf."""
-    shares = ((counts[0] / np.maximum(counts[1], 1)).take(tree.leaves(bins)) for tree, counts in trees)
+    shares = ((counts[0] / np.maximum(counts[1], 1))[tree.leaves(bins)] for tree, counts in trees)
     return sum(shares, np.zeros(len(bins))) / len(trees)
 
 
@@ -85,7 +82,7 @@ def _predict(features: np.ndarray, cuts: Sequence, trees: CountedTrees) -> np.nd
 
 def _pruned_scores(block: Block, rows: np.ndarray, state: tuple[CountedTrees, dict]) -> dict[int, np.ndarray]:
     trees, shapes = state
-    bins = block.features[rows]
+    bins = np.asfortranarray(block.features[rows])
     return {
         candidate_no: _vote(bins, [(tree.pruned(max_depth, min_split), counts) for tree, counts in trees[:n_trees]])
         for candidate_no, (n_trees, max_depth, min_split) in shapes.items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,17 @@ import numpy as np
 
 NO_CUT = 255
 MIN_GAIN = 1e-9
-MIN_CURVATURE = 1e-6
+CACHED_ROWS = 1024
+
+# A row adds weight * (ROW_UNIT + response) to a histogram, so one sum carries both the rows' weight and their
+# response. That holds while the total weight stays well below the unit; larger weights are scaled down.
+ROW_UNIT = 2.0**21
+MAX_TOTAL_WEIGHT = 2**19
+
+
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be valid, which halves the cost."""
+    return values.take(positions, axis=0, mode="wrap")
 
 
 class Tree(NamedTuple):
@@ -24,17 +35,23 @@ class Tree(NamedTuple):
     depth: np.ndarray
     size: np.ndarray
 
-    def step(self, bins: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Move every row one level down."""
-        cell = self.feature.take(node) + np.arange(0, bins.size, bins.shape[1])
-        return self.child.astype(np.intp).take(node) + (bins.take(cell) >= self.cut.take(node))
+    @classmethod
+    def of_leaves(cls, n_nodes: int) -> Tree:
+        """Room for a tree: nodes that are all leaves so far."""
+        feature, depth, size = (np.zeros(n_nodes, kind) for kind in (np.int16, np.int16, np.int32))
+        return cls(feature, np.full(n_nodes, NO_CUT, np.uint8), np.arange(n_nodes, dtype=np.int32), depth, size)
+
+    def descend(self, bins: np.ndarray, node: np.ndarray, n_levels: int) -> np.ndarray:
+        """Move every row down from its node."""
+        cells, rows = bins.ravel(order="F"), np.arange(len(bins))
+        column_start, child = self.feature.astype(np.intp) * len(bins), self.child.astype(np.intp)
+        for _ in range(n_levels):
+            node = _pick(child, node) + (_pick(cells, _pick(column_start, node) + rows) >= _pick(self.cut, node))
+        return node
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row falls in."""
-        node = np.zeros(len(bins), np.intp)
-        for _ in range(self.depth[-1]):
-            node = self.step(bins, node)
-        return node
+        return self.descend(bins, np.zeros(len(bins), np.intp), self.depth[-1])
 
     def pruned(self, max_depth: int | None, min_split_rows: int) -> Tree:
         """The tree that these stricter limits would have grown, with the same node numbers."""
@@ -48,26 +65,29 @@ class Tree(NamedTuple):
 
 
 class Limits(NamedTuple):
-    """When a tree stops growing, and how its leaves are penalised."""
+    """When a tree stops growing, and how many features it and each of its nodes may look at."""
 
     max_depth: int | None = None
     max_leaves: int | None = None
     min_leaf_rows: int = 1
+    feature_share: float = 1.0
     features_per_node: int | None = None
-    l1: float = 0.0
-    l2: float = 0.0
+
+
+def _weight(amounts: np.ndarray) -> np.ndarray:
+    return np.rint(amounts * (1 / ROW_UNIT))
 
 
 def to_bins(features: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray:
     """Replace each value by the number of its feature's cuts that it reaches."""
     bins = [np.searchsorted(edges, values, side="right") for edges, values in zip(cuts, features.T)]
-    return np.stack(bins, axis=1).astype(np.uint8)
+    return np.array(bins, np.uint8).T
 
 
 class TreeGrower:
-    """Grows trees level by level on one block, from histograms of the rows' gradients and curvatures.
+    """Grows least-squares trees on one block, level by level, from histograms of its rows.
 
-    With a 0/1 target as the gradient and 1 as the curvature, the gain of a split is the fall in Gini impurity.
+    For a 0/1 response the gain of a split is the fall in Gini impurity.
     """
 
     def __init__(self, bins: np.ndarray):
@@ -81,32 +101,28 @@ class TreeGrower:
         # A row is counted only in features where it is above the lowest bin, which skips most indicators.
         # Cell 0 takes the padding.
         cells = np.sort(np.where(bins > 0, starts + bins, 0), axis=1)
-        self.cells = np.ascontiguousarray(cells[:, cells.any(axis=0)])
+        self.cells = np.ascontiguousarray(cells[:, cells.any(axis=0)], np.min_scalar_type(len(self.feature)))
 
     def grow(
-        self,
-        rows: np.ndarray,
-        gradient: np.ndarray,
-        curvature: np.ndarray,
-        limits: Limits,
-        random: np.random.Generator,
-        feature_share: float = 1.0,
+        self, response: np.ndarray, weight: np.ndarray, limits: Limits, random: np.random.Generator
     ) -> tuple[Tree, np.ndarray]:
-        """A tree fitted to ``rows``, and the leaf of every row of the block.
+        """A tree for a response within [-1, 1] under whole-number weights, and the leaf of every row.
 
         When a level has more splits to offer than the leaf limit allows, those with the most gain are made.
         """
+        if weight.sum() > MAX_TOTAL_WEIGHT:
+            weight = np.ceil(weight * (MAX_TOTAL_WEIGHT / weight.sum()))
+        is_drawn = weight > 0
+        rows, amounts = np.flatnonzero(is_drawn), weight * (ROW_UNIT + response)
         width = self.bins.shape[1]
-        usable = random.permutation(width) < max(1, round(feature_share * width))
+        usable = random.permutation(width) < max(1, round(limits.feature_share * width))
         splits = np.flatnonzero(usable[self.feature])
-        max_nodes = 2 * (limits.max_leaves or min(max(len(rows), 1), 2 ** (limits.max_depth or 62))) - 1
-        feature, depth, size = (np.zeros(max_nodes, kind) for kind in (np.int16, np.int16, np.int32))
-        tree = Tree(feature, np.full(max_nodes, NO_CUT, np.uint8), np.arange(max_nodes, dtype=np.int32), depth, size)
 
+        max_nodes = 2 * min(limits.max_leaves or math.inf, 2 ** (limits.max_depth or math.inf), len(rows) or 1) - 1
+        tree = Tree.of_leaves(max_nodes)
         node, n_nodes = np.zeros(len(self.bins), np.intp), 1
-        size[0] = len(rows)
-        totals = np.array([[gradient[rows].sum()], [curvature[rows].sum()], [len(rows)]])
-        right = self._right_sums(rows, None, 1, gradient, curvature, splits)
+        tree.size[0] = weight.sum()
+        totals, right = amounts.sum(keepdims=True), self._right_sums(amounts, rows, None, 1, splits)
         while len(splits):
             best, gain = self._best_splits(totals, right, splits, limits, random)
             chosen = np.flatnonzero(gain > MIN_GAIN)
@@ -114,58 +130,58 @@ class TreeGrower:
                 chosen = np.argsort(-gain, kind="stable")[: (max_nodes - n_nodes) // 2]
             if not len(chosen):
                 break
-            parents, pairs = n_nodes - len(gain) + chosen, 2 * np.arange(len(chosen))
-            made = splits[best[chosen]]
-            feature[parents], tree.cut[parents], tree.child[parents] = self.feature[made], self.cut[made], n_nodes + pairs
-            node = tree.step(self.bins, node)
-
-            right_totals = right[:, chosen, best[chosen]]
-            totals = totals[:, chosen].repeat(2, axis=1)
-            totals[:, 0::2] -= right_totals
-            totals[:, 1::2] = right_totals
-            first, n_nodes = n_nodes, n_nodes + 2 * len(chosen)
-            depth[first:n_nodes], size[first:n_nodes] = depth[first - 1] + 1, totals[2]
-            if n_nodes == max_nodes or depth[first] == limits.max_depth:
+            parents, pairs, best = n_nodes - len(gain) + chosen, np.arange(0, 2 * len(chosen), 2), best[chosen]
+            tree.feature[parents], tree.cut[parents] = self.feature[splits[best]], self.cut[splits[best]]
+            tree.child[parents] = n_nodes + pairs
+            node = tree.descend(self.bins, node, 1)
+
+            on_right = right[chosen, best]
+            on_left = totals[chosen] - on_right
+            totals = np.array([on_left, on_right]).T.ravel()
+            first, n_nodes = n_nodes, n_nodes + len(totals)
+            tree.depth[first:n_nodes], tree.size[first:n_nodes] = tree.depth[first - 1] + 1, _weight(totals)
+            if n_nodes == max_nodes or tree.depth[first] == limits.max_depth:
                 break
 
             # Only the smaller child is counted; its sibling is what remains of the parent.
-            smaller = pairs + (totals[2, 1::2] < totals[2, 0::2])
-            slot_of_node = np.full(n_nodes, -1)
-            slot_of_node[first + smaller] = pairs // 2
-            slots = slot_of_node.take(node.take(rows))
-            counted = np.flatnonzero(slots >= 0)
-            sums = self._right_sums(rows.take(counted), slots.take(counted), len(chosen), gradient, curvature, splits)
-            remainder = right.take(chosen, axis=1) - sums
-            right = np.empty((3, 2 * len(chosen), len(splits)))
-            right[:, smaller], right[:, smaller ^ 1] = sums, remainder
+            smaller = pairs + (on_right < on_left)
+            is_counted = np.zeros(n_nodes, bool)
+            is_counted[first + smaller] = True
+            rows = np.flatnonzero(_pick(is_counted, node) & is_drawn)
+            counted = self._right_sums(amounts, rows, (node[rows] - first) >> 1, len(chosen), splits)
+            right = (right[chosen] - counted).repeat(2, axis=0)
+            right[smaller] = counted
         return Tree(*(array[:n_nodes].copy() for array in tree)), node
 
-    def _right_sums(self, rows, slots, n_slots, gradient, curvature, splits) -> np.ndarray:
-        """Gradient, curvature and row count to the right of every split, per slot."""
+    def _right_sums(
+        self, amounts: np.ndarray, rows: np.ndarray, slots: np.ndarray | None, n_slots: int, splits: np.ndarray
+    ) -> np.ndarray:
+        """Per slot, the summed amounts of its rows that lie to the right of each split."""
         n_cells = len(self.feature) + 1
-        cells = self.cells.take(rows, axis=0)
-        if n_slots > 1:
-            cells += (slots * n_cells)[:, None]
-        amounts = [values.take(rows).repeat(cells.shape[1]) for values in (gradient, curvature)]
-        counts = np.array([np.bincount(cells.ravel(), amount, n_slots * n_cells) for amount in (*amounts, None)])
-        running = counts.reshape(3, n_slots, n_cells).cumsum(axis=2, dtype=np.float64)
-        return running.take(self.feature_end[splits], axis=2) - running.take(splits, axis=2)
-
-    def _best_splits(self, totals, right, splits, limits: Limits, random) -> tuple[np.ndarray, np.ndarray]:
+        histograms = np.zeros(n_slots * n_cells)
+        for start in range(0, len(rows), CACHED_ROWS):
+            chunk = slice(start, start + CACHED_ROWS)
+            cells = _pick(self.cells, rows[chunk]).astype(np.intp).ravel()
+            if n_slots > 1:
+                cells += (slots[chunk] * n_cells).repeat(self.cells.shape[1])
+            histograms += np.bincount(cells, _pick(amounts, rows[chunk]).repeat(self.cells.shape[1]), len(histograms))
+        running = histograms.reshape(n_slots, n_cells).cumsum(axis=1)
+        return running.take(self.feature_end[splits], axis=1) - running.take(splits, axis=1)
+
+    def _best_splits(
+        self, totals: np.ndarray, right: np.ndarray, splits: np.ndarray, limits: Limits, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best split, as a position in ``splits``, and its gain."""
-
-        def merit(sums: np.ndarray) -> np.ndarray:
-            pull = np.maximum(np.abs(sums[0]) - limits.l1, 0) if limits.l1 else sums[0]
-            return pull * pull / (sums[1] + (limits.l2 + MIN_CURVATURE))
-
-        left = totals[:, :, None] - right
-        allowed = np.minimum(left[2], right[2]) >= limits.min_leaf_rows
+        n, n_right = _weight(totals)[:, None], _weight(right)
+        n_left = n - n_right
+        allowed = np.minimum(n_left, n_right) >= limits.min_leaf_rows
         if limits.features_per_node:
             # Features are drawn in a random order, and beyond the quota until one of them can split the node.
-            draws = random.random((len(allowed), self.bins.shape[1]))
+            draws = random.random((len(n), self.bins.shape[1]), np.float32)
             quota = np.partition(draws, limits.features_per_node - 1, axis=1)[:, limits.features_per_node - 1]
-            draws = np.where(allowed, draws.take(self.feature[splits], axis=1), 1.0)
+            draws = draws.take(self.feature[splits], axis=1) + ~allowed
             allowed &= draws <= np.maximum(quota, draws.min(axis=1))[:, None]
-        merits = (merit(left) + merit(right)) * allowed
-        best = merits.argmax(axis=1)
-        return best, merits[np.arange(len(best)), best] - merit(totals)
+        excess = (right - n_right * ROW_UNIT) * n - (totals[:, None] - n * ROW_UNIT) * n_right
+        gains = excess * excess * allowed / (n_left * n_right * n + MIN_GAIN)
+        best = gains.argmax(axis=1)
+        return best, gains[np.arange(len(best)), best]

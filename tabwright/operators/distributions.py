@@ -28,8 +28,9 @@ RANK_STRIDES = (1 << 26, 1 << 13)
 def histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Equal-width counts of ``value`` per group, in as many bins as Sturges or Freedman-Diaconis ask for."""
     by_spread = "try_divide((max_value - min_value) * pow(n, 1D / 3), 2 * (q3 - q1))"
-    layout = summarize(values, by).withColumn("n_bins", F.expr(f"ceil(greatest(log2(n) + 1, {by_spread}))"))
-    layout = F.broadcast(layout.select(*by, "min_value", "max_value", "n_bins"))
+    # The length of n - 1 in binary is log2(n) rounded up, without the logarithm's rounding error.
+    n_bins = F.expr(f"if(min_value = max_value, 1L, greatest(length(bin(n - 1)) + 1, ceil({by_spread})))")
+    layout = F.broadcast(summarize(values, by).select(*by, "min_value", "max_value", n_bins.alias("n_bins")))
     bin_no = equal_width_bin(F.col("value"), F.col("min_value"), F.col("max_value"), F.col("n_bins"))
     counts = values.join(layout, list(by)).groupBy(*by, bin_no.alias("bin_no")).count()
     return counts.join(layout, list(by)).select(
