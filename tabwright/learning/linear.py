@@ -129,7 +129,7 @@ class RadialSvm(Learner):
     c: float = 1.0
     gamma: float | Literal["auto", "scale"] = "scale"
     n_waves: int = 256
-    max_iterations: int = 100
+    max_iterations: int = 50
     tolerance: float = 1e-4
     seed: int = SEED
 

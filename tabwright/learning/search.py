@@ -55,14 +55,19 @@ class SearchResult:
     out_of_fold: DataFrame
 
 
-def search(examples: Examples, space: SearchSpace, metric: Metric, with_train_score: bool = False) -> SearchResult:
-    """Measure every candidate on the examples' folds. The earlier candidate wins a tie."""
+def search(
+    examples: Examples, space: SearchSpace, metric: Metric, with_train_score: bool = False, count_copies: bool = True
+) -> SearchResult:
+    """Measure every candidate on the examples' folds. The earlier candidate wins a tie.
+
+    Training always counts an example's copies; without ``count_copies`` the measure takes each example once.
+    """
     spark, settings = examples.rows.sparkSession, space.settings()
     candidates = [replace(space.base, **setting) for setting in settings]
     scores = cross_scores(examples, candidates, with_training_rows=with_train_score)
     scores = materialize(scores).withColumn("is_unseen", F.expr("fold = held_out"))
 
-    by, weight = ["candidate_no", "held_out", "is_unseen"], F.col("weight")
+    by, weight = ["candidate_no", "held_out", "is_unseen"], F.col("weight") if count_copies else None
     if metric == "auc":
         measured = roc_auc(scores, by, weight).withColumnRenamed("auc", "measure")
     else:

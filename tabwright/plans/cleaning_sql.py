@@ -41,14 +41,16 @@ select * from (
     where not (isnan(monthly_revenue_generated) or isnan(num_dependents) or isnan(years_since_founding)))
 where columns(*) is not null"""
 
-DUPLICATE_PROFILES = """
+_WITHOUT_NAN = ", ".join(
+    f"case when not isnan({name}) then {name} end as {name}"
+    for name in ("monthly_revenue_generated", "num_dependents", "years_since_founding")
+)
+
+DUPLICATE_PROFILES = f"""
 select first_founder_id, n_rows, n_founders from (
     select * exclude (founder_id), min(founder_id) as first_founder_id, count(*) as n_rows,
            count(distinct founder_id) as n_founders
-    from (select * replace (nullif(monthly_revenue_generated, 'nan') as monthly_revenue_generated,
-                            nullif(num_dependents, 'nan') as num_dependents,
-                            nullif(years_since_founding, 'nan') as years_since_founding)
-          from founders_train)
+    from (select * replace ({_WITHOUT_NAN}) from founders_train)
     group by all)
 where n_rows > 1"""
 

@@ -54,13 +54,15 @@ _ALL_ATTRIBUTES = [
     _START_AGE,
 ]
 
-CLEAN_HOLDOUT_FEATURES = _scaled(
+_SCALED_SPLIT = _scaled(
     f"select * from ({CLEAN_FOUNDERS}) join holdout_flags using (founder_id) where target is not null",
     _ALL_ATTRIBUTES,
     step.FIVE_DUMMIES,
     part="is_holdout",
     fitted="not is_holdout",
 )
+
+CLEAN_HOLDOUT_FEATURES = f"select founder_id, target, is_holdout, features from ({_SCALED_SPLIT})"
 """The split is random, so this takes it from a table ``holdout_flags(founder_id, is_holdout)``."""
 
 KEEP_ALL_ROWS_FEATURES = _scaled(

@@ -1,0 +1,71 @@
+"""The tree grower against a plain recursive one."""
+
+import numpy as np
+import pytest
+
+from tabwright.learning.trees import NO_CUT, Limits, TreeGrower, to_bins
+
+
+@pytest.fixture
+def block():
+    random = np.random.default_rng(11)
+    bins = np.column_stack([random.integers(0, levels, 400) for levels in (12, 2, 1, 5, 2)]).astype(np.uint8)
+    response = np.tanh(np.sin(bins[:, 0] * 1.0) * bins[:, 1] + random.normal(size=400))
+    return bins, response, random.poisson(1.5, 400)
+
+
+def grow(block, **limits):
+    bins, response, weight = block
+    return TreeGrower(bins).grow(response, weight, Limits(**limits), np.random.default_rng(0))
+
+
+def squared_error(response, weight):
+    return weight @ (response - np.average(response, weights=weight)) ** 2
+
+
+def error_of_greedy_tree(bins, response, weight, depth, min_rows):
+    sides = [bins[:, feature] >= cut for feature in range(bins.shape[1]) for cut in np.unique(bins[:, feature])]
+    sides = [side for side in sides if min(weight[side].sum(), weight[~side].sum()) >= min_rows]
+    if not depth or not sides:
+        return squared_error(response, weight)
+    best = min(sides, key=lambda side: sum(squared_error(response[rows], weight[rows]) for rows in (side, ~side)))
+    return sum(error_of_greedy_tree(bins[rows], response[rows], weight[rows], depth - 1, min_rows) for rows in (best, ~best))
+
+
+@pytest.mark.parametrize(("depth", "min_rows"), [(1, 1), (3, 1), (4, 25)])
+def test_splits_are_the_greedy_least_squares_ones(block, depth, min_rows):
+    bins, response, weight = block
+    tree, leaf = grow(block, max_depth=depth, min_leaf_rows=min_rows)
+    assert (tree.leaves(bins) == leaf).all()
+    error = sum(squared_error(response[leaf == node], weight[leaf == node]) for node in set(leaf))
+    assert error == pytest.approx(error_of_greedy_tree(bins, response, weight, depth, min_rows))
+
+
+def test_leaf_limits_hold(block):
+    tree, leaf = grow(block, max_leaves=11, min_leaf_rows=20)
+    leaves = np.flatnonzero(tree.cut == NO_CUT)
+    assert len(leaves) == 11
+    assert (tree.size[leaves] == np.bincount(leaf, block[2])[leaves]).all() and tree.size[leaves].min() >= 20
+
+
+def test_a_pruned_tree_is_the_tree_grown_under_the_stricter_limit(block):
+    (deep, _), (_, shallow_leaf) = (grow(block, max_depth=depth, features_per_node=2) for depth in (None, 3))
+    assert (deep.pruned(3, 2).leaves(block[0]) == shallow_leaf).all()
+    coarse = deep.pruned(None, 50)
+    assert coarse.size[coarse.cut != NO_CUT].min() >= 50
+
+
+def test_a_huge_weight_does_not_blur_the_split():
+    bins, response = np.array([[0, 0], [0, 1], [1, 0], [1, 1]], np.uint8), np.array([-1.0, 1.0, -1.0, 1.0])
+    tree, _ = grow((bins, response, np.array([10**12, 1, 1, 1])), max_depth=1)
+    assert (tree.feature[0], tree.cut[0]) == (1, 1)
+
+
+def test_nothing_to_split_gives_one_leaf(block):
+    bins, response, weight = block
+    for degenerate in ((0 * bins, response, weight), (bins, response, 0 * weight), (bins, 0 * response + 1, weight)):
+        assert len(grow(degenerate)[0].cut) == 1
+
+
+def test_a_value_on_a_cut_opens_its_bin():
+    assert to_bins(np.array([[-9.0, 5], [1, 5], [1.5, 5], [2, 5]]), [[1, 2], []]).tolist() == [[0, 0], [1, 0], [1, 0], [2, 0]]
