@@ -84,6 +84,11 @@ def join_parameters(
     return examples.rows.join(F.broadcast(table), "fold")
 
 
+def l2_settings(examples: Examples, c: float) -> dict[str, object]:
+    """Spark ML's settings for minimising ``c`` times the summed loss plus half the squared weights."""
+    return {"regParam": 1 / (c * examples.weight()), "standardization": False, "weightCol": "weight"}
+
+
 def _require_both_classes(examples: Examples) -> None:
     if not examples.has_both_classes:
         raise ValueError("A classifier needs training rows of both classes.")

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Hashable, Sequence
 from typing import TypeVar
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -84,6 +85,10 @@ class Examples:
         tallies = [tally for tally in self._tallies if tally.fold != fold]
         return Examples(self.rows.where(f"fold != {fold}"), self.key, tallies)
 
+    def as_vectors(self, features: Column | str = "features") -> DataFrame:
+        """``(label, weight, features)`` as Spark ML's estimators take them."""
+        return self.rows.select(F.col("target").alias("label"), "weight", array_to_vector(features).alias("features"))
+
     def derived(self, build: Callable[..., Derived], *settings: Hashable) -> Derived:
         """``build(self, *settings)``, computed once for all the models that learn from these examples."""
         with self._lock:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.learning.base import Learner, cross_scores
 from tabwright.learning.examples import Examples
-from tabwright.learning.linear import Logistic
+from tabwright.learning.logistic import Logistic
 from tabwright.operators.ensembles import side_by_side
 from tabwright.runtime import concurrently, materialize, union_all
 

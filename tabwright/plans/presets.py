@@ -7,9 +7,10 @@ from dataclasses import replace
 from tabwright.learning.bayes import GaussianBayes
 from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.forest import RandomForest
-from tabwright.learning.linear import Logistic, RadialSvm
+from tabwright.learning.logistic import Logistic
 from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace
+from tabwright.learning.svm import RadialSvm
 
 SEARCH_FOLDS = 3
 THRESHOLD_FOLDS = 5

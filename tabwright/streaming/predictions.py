@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import founders as fd
 from tabwright.functions import founder_columns as fc
-from tabwright.learning.linear import Logistic, LogisticModel
+from tabwright.learning.logistic import Logistic, LogisticModel
 from tabwright.operators.metrics import DEFAULT_THRESHOLD
 from tabwright.plans.baselines import MODEL_FILE
 from tabwright.plans.recipes import PREPARATION_FILE, prepare_train_only

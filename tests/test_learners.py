@@ -11,9 +11,10 @@ from tabwright.learning.binning import binned_blocks, feature_cuts
 from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.examples import Examples, collapse_copies
 from tabwright.learning.forest import RandomForest
-from tabwright.learning.linear import Logistic, RadialSvm
+from tabwright.learning.logistic import Logistic
 from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace, search
+from tabwright.learning.svm import RadialSvm
 from tests.helpers import feature_matrix, newton_logistic, pairwise_auc
 
 SCHEMA = "id bigint, target int, weight bigint, fold int, features array<double>"
@@ -74,6 +75,14 @@ def test_logistic_reaches_the_exact_minimum_and_counts_copies(spark, examples):
     assert scores_of(spark, Logistic(c=0.01).fit(examples)) == pytest.approx(exact, rel=1e-4)
 
 
+def test_logistic_models_that_share_their_scans_reach_the_same_minima(examples):
+    scores = cross_scores(examples, [Logistic(c=0.001), Logistic(c=1000)]).where("fold = 0").toPandas()
+    copies = TRAIN.loc[TRAIN.index.repeat(TRAIN.weight)].query("fold != 0")
+    for c, (_, rows) in zip((0.001, 1000), scores.sort_values("id").groupby("candidate_no")):
+        exact = newton_logistic(feature_matrix(copies), copies.target, c)(feature_matrix(TRAIN.query("fold == 0")))
+        assert rows.score.to_numpy() == pytest.approx(exact, rel=1e-6)
+
+
 def test_svm_follows_the_one_with_the_exact_kernel(spark, examples):
     inputs, sign, weight = feature_matrix(TRAIN), 2.0 * TRAIN.target.to_numpy() - 1, TRAIN.weight.to_numpy()
     gamma = 1 / (inputs.shape[1] * np.repeat(inputs, weight, axis=0).var())

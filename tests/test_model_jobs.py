@@ -10,9 +10,10 @@ import pytest
 from tabwright import founders as fd
 from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.forest import RandomForest
-from tabwright.learning.linear import Logistic, RadialSvm
+from tabwright.learning.logistic import Logistic
 from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace
+from tabwright.learning.svm import RadialSvm
 from tabwright.plans import baselines, blending, holdout, presets, recipes, single_models, sweeps, thresholded
 from tabwright.plans.cleaning import stratified_kfold, stratified_split
 from tabwright.plans.inputs import read_labels, read_test
