@@ -35,8 +35,7 @@ def split_fields(line: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field's text, or null if it is one of the missing-value tokens."""
-    tokens = F.split(F.lit("|".join(MISSING_TOKENS)), r"\|")
-    return F.when(~F.array_contains(tokens, field), field)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def column(name: str) -> Column:
 
 def double_literal(number: float) -> str:
     """SQL text that parses back to exactly this double."""
-    return f"double('{float(number)!r}')"
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
 def double_array(numbers: Iterable[float]) -> Column:
@@ -29,14 +30,6 @@ def double_array(numbers: Iterable[float]) -> Column:
     return F.expr(f"cast(array({', '.join(map(double_literal, numbers))}) as array<double>)")
 
 
-def balanced_sum(terms: Sequence[str]) -> str:
-    """SQL text that adds the terms pairwise. A flat chain of thousands would overflow the analyzer's stack."""
-    if len(terms) == 1:
-        return f"({terms[0]})"
-    middle = len(terms) // 2
-    return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})"
-
-
 def finite_sql(name: str) -> str:
     """``finite`` as SQL text."""
     number = f"double({quoted(name)})"

@@ -16,7 +16,8 @@ MAX_BINS = 32
 
 def feature_cuts(examples: Examples) -> list[list[float]]:
     """Per feature, the values that open a new bin: all but the first if they are few, else exact quantiles."""
-    counts = examples.rows.select(F.posexplode("features").alias("feature", "value")).groupBy("feature", "value").count()
+    cells = examples.rows.select(F.posexplode("features").alias("feature", "value"))
+    counts = cells.groupBy("feature", "value").count()
     ranked = running_totals(counts, ["feature"], ["value"], {"n_rows": F.col("count"), "n_values": F.lit(1)})
 
     def bin_of(rank: str) -> str:

@@ -30,12 +30,13 @@ from tabwright.learning.blocks import MAX_BLOCK_ROWS, Block, Blocks, pack, score
 from tabwright.learning.examples import Examples
 from tabwright.learning.trees import Limits, Tree, TreeGrower, to_bins
 from tabwright.operators.splits import SEED
-from tabwright.runtime import local_table
+from tabwright.runtime import local_table, materialize
 
 MAX_STAGES = 100
 MIN_CURVATURE = 1e-6
 MAX_NEWTON_STEP = 4.0
-TASKS_PER_CORE = 8
+TASKS_PER_CORE = 16
+MAX_FITS_PER_TASK = 32
 
 ValuedTrees = Sequence[tuple[Tree, np.ndarray]]
 
@@ -63,7 +64,7 @@ class _Stage(NamedTuple):
 
 
 def _start_margins(block: Block, base_margin: float) -> np.ndarray:
-    return np.full(len(block.keys), base_margin) if block.margins is None else block.margins.copy()
+    return np.full(len(block.keys), base_margin) if block.margins is None else block.margins.astype(np.float64)
 
 
 def _boost(block: Block, stage: _Stage, margins: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
@@ -99,7 +100,7 @@ def _summed_values(bins: np.ndarray, trees: ValuedTrees) -> np.ndarray:
 
 def _add_trees(block: Block, state: tuple[float, ValuedTrees]) -> np.ndarray:
     base_margin, trees = state
-    return _start_margins(block, base_margin) + _summed_values(block.features, trees)
+    return (_start_margins(block, base_margin) + _summed_values(block.features, trees)).astype(np.float32)
 
 
 def _margin_scores(block: Block, rows: np.ndarray, candidate_no: int) -> dict[int, np.ndarray]:
@@ -216,12 +217,14 @@ class BoostedTrees(Learner):
     @classmethod
     def _score_fits(cls, examples: Examples, fits: Sequence[Fit], with_training_rows: bool) -> DataFrame:
         """Held-out rows are carried along in the margins, so the trees themselves are not kept."""
-        blocks = examples.derived(binned_blocks, fits[0].learner.block_rows).spread(len(fits), TASKS_PER_CORE)
+        blocks = examples.derived(binned_blocks, fits[0].learner.block_rows)
+        blocks = blocks.spread(len(fits), TASKS_PER_CORE if blocks.n_blocks == 1 else 1, MAX_FITS_PER_TASK)
         n_stages = min(blocks.n_blocks, max(fit.learner.n_trees for fit in fits), MAX_STAGES)
         plan = _plan_stages(examples, fits, n_stages)
         candidates, held_out = [fit.candidate_no for fit in fits], [fit.held_out for fit in fits]
         if blocks.n_blocks == 1:
-            return blocks.scores(_boost_and_score, list(zip(candidates, plan[0])), held_out, with_training_rows)
+            states = list(zip(candidates, plan[0]))
+            return materialize(blocks.scores(_boost_and_score, states, held_out, with_training_rows))
         for stage_no, stages in enumerate(plan):
             blocks = _advance(blocks, stages, _run_stage(blocks, stages, stage_no))
         return blocks.scores(_margin_scores, candidates, held_out, with_training_rows)

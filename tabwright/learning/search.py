@@ -18,7 +18,7 @@ from tabwright.learning.examples import Examples
 from tabwright.operators.metrics import confusion_counts, roc_auc
 from tabwright.operators.reshape import with_place
 from tabwright.operators.splits import SEED
-from tabwright.runtime import local_table, materialize
+from tabwright.runtime import local_table
 
 Metric = Literal["accuracy", "auc"]
 
@@ -45,7 +45,7 @@ class SearchResult:
     """The outcome of a search.
 
     ``trials`` has ``params`` (JSON), ``fold_scores``, their mean ``cv_score``, ``train_score`` and ``place``
-    per candidate. ``out_of_fold`` holds the winner's score for every example, kept from the search.
+    per candidate. ``out_of_fold`` holds the winner's score for every example, without training it again.
     """
 
     trials: DataFrame
@@ -65,7 +65,7 @@ def search(
     spark, settings = examples.rows.sparkSession, space.settings()
     candidates = [replace(space.base, **setting) for setting in settings]
     scores = cross_scores(examples, candidates, with_training_rows=with_train_score)
-    scores = materialize(scores).withColumn("is_unseen", F.expr("fold = held_out"))
+    scores = scores.withColumn("is_unseen", F.expr("fold = held_out"))
 
     by, weight = ["candidate_no", "held_out", "is_unseen"], F.col("weight") if count_copies else None
     if metric == "auc":
@@ -77,10 +77,12 @@ def search(
     by_fold = "array_sort(collect_list(struct(held_out, measure)) filter (where is_unseen)).measure"
     # Adding the folds in their order, unlike avg, gives the same last bit and so the same winner on every run.
     mean = "try_divide(reduce(array_compact(fold_scores), 0D, (a, b) -> a + b), size(array_compact(fold_scores)))"
+    on_training_rows = "avg(measure) filter (where not is_unseen)"
+    params = local_table(spark, enumerate(map(json.dumps, settings)), "candidate_no int, params string")
     trials = (
         measured.groupBy("candidate_no")
-        .agg(F.expr(by_fold).alias("fold_scores"), F.expr("avg(measure) filter (where not is_unseen)").alias("train_score"))
-        .join(local_table(spark, enumerate(map(json.dumps, settings)), "candidate_no int, params string"), "candidate_no")
+        .agg(F.expr(by_fold).alias("fold_scores"), F.expr(on_training_rows).alias("train_score"))
+        .join(params, "candidate_no")
         .select("candidate_no", "params", "fold_scores", F.expr(mean).alias("cv_score"), "train_score")
     )
     trials = with_place(trials, F.desc_nulls_last("cv_score"), "candidate_no")

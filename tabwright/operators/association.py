@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,21 @@ NOISE_LEVEL = 0.05
 Pairs = Sequence[tuple[str, str]]
 
 
-def _paired_values(pairs: Pairs) -> Column:
-    """Expands a row to ``(pair_no, a, b)`` for every pair of columns."""
-    cells = ", ".join(f"{number}, {quoted(a)}, {quoted(b)}" for number, (a, b) in enumerate(pairs))
-    return F.expr(f"stack({len(pairs)}, {cells}) as (pair_no, a, b)")
+def _paired_values(frame: DataFrame, pairs: Pairs, value_of: Callable[[str], Column]) -> DataFrame:
+    """``(pair_no, a, b)`` for every row and pair of columns in which both values are there."""
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    positions = ", ".join(f"({number}, {names.index(a)}, {names.index(b)})" for number, (a, b) in enumerate(pairs))
+    return (
+        frame.select(F.array(*map(value_of, names)).alias("cells"))
+        .selectExpr("cells", f"inline(array({positions})) as (pair_no, a, b)")
+        .selectExpr("pair_no", "cells[a] as a", "cells[b] as b")
+        .where("a is not null and b is not null")
+    )
+
+
+def _level_code(name: str) -> Column:
+    """A 64-bit hash in place of a level, which is far quicker to count in a hundred pairs than its text."""
+    return F.expr(f"if({quoted(name)} is null, null, xxhash64({quoted(name)}))")
 
 
 def _pair_names(frame: DataFrame, pairs: Pairs) -> DataFrame:
@@ -34,9 +45,7 @@ def correlation_matrix(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     # Spark's corr divides by zero, which ANSI mode refuses, when a column is constant.
     r = F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
     correlations = (
-        frame.select([finite(name).alias(name) for name in names])
-        .select(_paired_values(pairs))
-        .na.drop()
+        _paired_values(frame, pairs, finite)
         .groupBy("pair_no")
         .agg(F.count("*").alias("n"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r).alias("r"))
     )
@@ -110,7 +119,7 @@ def _cramers_v() -> Column:
 
 def pair_associations(frame: DataFrame, pairs: Pairs) -> DataFrame:
     """Chi-square and Cramer's V of pairs of text columns, each over the rows where both have a value."""
-    cells = frame.select(_paired_values(pairs)).na.drop().groupBy("pair_no", "a", "b").count()
+    cells = _paired_values(frame, pairs, _level_code).groupBy("pair_no", "a", "b").count()
     tests = chi_square(materialize(cells.withColumnRenamed("count", "observed")), "pair_no")
     return tests.join(_pair_names(frame, pairs), "pair_no").select(
         "column_a", "column_b", "n", "chi_square", _cramers_v().alias("cramers_v")

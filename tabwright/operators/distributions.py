@@ -44,14 +44,7 @@ def histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def density_curves(values: DataFrame, by: Sequence[str], n_points: int = 200) -> DataFrame:
     """A Gaussian kernel density per group, at evenly spaced points from its smallest to its largest value."""
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    summary = local_table(values.sparkSession, collect_bounded(moments, MAX_GROUPS, "curves"), moments.schema)
-    curves = _kernel_density(values, by, summary, n_points, overhang=0)
+    curves = _kernel_density(values, by, summarize(values, by, quantiles={}), n_points, overhang=0)
     return curves.select(*by, "point_no", "n", "bandwidth", "x", "density")
 
 

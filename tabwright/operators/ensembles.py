@@ -130,7 +130,7 @@ def tune_blends(validation: DataFrame, n_models: int) -> list[Blend]:
 
 
 def apply_blends(rows: DataFrame, blends: Sequence[Blend]) -> DataFrame:
-    """Replace ``scores`` by one row per blend, with its name in ``blend``, its ``weights``, ``score`` and ``threshold``."""
+    """Replace ``scores`` by one row per ``blend``, with its ``weights``, ``score`` and ``threshold``."""
     outcomes = [
         F.struct(F.lit(blend.name), double_array(blend.weights), blend.score(), F.lit(blend.threshold))
         for blend in blends

@@ -1,144 +1,94 @@
-"""Exact quantiles without sorting or shuffling the values.
+"""Exact quantiles from two scans, without sorting or shuffling the table.
 
-Spark's ``percentile`` holds all of a group's distinct values in one task. Here a sketch brackets each wanted
-rank, and the next scan counts what lies below the bracket and looks only inside it. Every scan shrinks a
-bracket about 250 times: two scans do for five million values, and five for fifty trillion.
+Spark's ``percentile`` holds all of a group's distinct values in one task. Here the first scan's sketch brackets
+each quantile. The second only counts the values below a bracket, and ranks the few that lie inside it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.values import double_array
+from tabwright.operators.running_totals import running_totals
 from tabwright.runtime import collect_bounded, local_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MAX_GROUPS = 10_000
-GRID_STEPS = 1024
-SKETCH_ACCURACY = 4 * GRID_STEPS
-MAX_SORTED_VALUES = 20_000
+MAX_VALUES_PER_TASK = 500_000
 
-
-class _Bracket(NamedTuple):
-    """A closed range of one group that holds a wanted rank, with at most ``size`` values strictly inside."""
-
-    group: tuple
-    low: float
-    high: float
-    size: int
+# The sketch is off by at most 1 / SKETCH_ACCURACY of the ranks. A bracket leaves twice that on either side.
+SKETCH_ACCURACY = 1_000
+MARGIN = 2 / SKETCH_ACCURACY
+BRACKET_SHARE = 3 * MARGIN
 
 
 def summarize(
     values: DataFrame,
     by: Sequence[str],
     quantiles: Mapping[str, float] = QUARTILES,
-    max_sorted: int = MAX_SORTED_VALUES,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Per group of the finite doubles in ``value``: n, mean, std, min_value, max_value and exact quantiles.
 
     A quantile p is interpolated linearly at position p(n - 1) of the sorted values. The result is computed at
     once and has at most ``MAX_GROUPS`` rows, so it is safe to broadcast.
     """
+    edges = [edge for share in quantiles.values() for edge in (max(share - MARGIN, 0), min(share + MARGIN, 1))]
+    sketch = F.percentile_approx("value", double_array(edges), SKETCH_ACCURACY) if edges else F.array()
     statistics = values.groupBy(*by).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        _sketch(F.col("value")).alias("grid"),
+        sketch.alias("edges"),
     )
-    groups = {row[: len(by)]: row for row in collect_bounded(statistics, MAX_GROUPS, "groups to summarize")}
-    brackets = {
-        (group, rank): _bracket(group, rank, row.n, row.grid)
-        for group, row in groups.items()
-        for share in quantiles.values()
-        for rank in _neighbouring_ranks(share, row.n)
-    }
-    ranked = _values_at_ranks(values, by, brackets, max_sorted)
+    groups = collect_bounded(statistics.where("n > 0"), MAX_GROUPS, "groups to summarize")
 
-    def quantile(group: tuple, share: float) -> float:
-        n = groups[group].n
-        below, above = (ranked[group, rank] for rank in _neighbouring_ranks(share, n))
-        fraction = share * (n - 1) % 1
-        return below if below == above else below * (1 - fraction) + above * fraction
+    brackets = []
+    for group in groups:
+        for share, low, high in zip(quantiles.values(), group.edges[0::2], group.edges[1::2]):
+            if group.n < 2 * SKETCH_ACCURACY:
+                # In so small a group the margin is not sure to cover both neighbours of the position.
+                low, high = group.min_value, group.max_value
+            brackets.append((group[: len(by)], len(brackets), low, high, share * (group.n - 1)))
+    found = iter(_interpolate(values, by, brackets, max((group.n for group in groups), default=0), max_values_per_task))
 
     schema = StructType(statistics.schema.fields[:-1])
     for name in quantiles:
         schema.add(name, "double")
-    rows = [(*row[:-1], *(quantile(group, share) for share in quantiles.values())) for group, row in groups.items()]
-    return local_table(values.sparkSession, rows, schema)
-
-
-def _sketch(value: Column) -> Column:
-    return F.percentile_approx(
-        value, double_array(step / GRID_STEPS for step in range(GRID_STEPS + 1)), SKETCH_ACCURACY
-    )
-
-
-def _neighbouring_ranks(share: float, n: int) -> tuple[int, int]:
-    position = share * (n - 1)
-    return math.floor(position) + 1, math.ceil(position) + 1
+    return local_table(values.sparkSession, [(*group[:-1], *islice(found, len(quantiles))) for group in groups], schema)
 
 
-def _bracket(group: tuple, rank: int, n: int, grid: Sequence[float]) -> _Bracket:
-    """Bracket a rank among ``n`` sketched values, with a grid step of room for the sketch's error."""
-    step = rank * GRID_STEPS // n
-    return _Bracket(group, grid[max(step - 1, 0)], grid[min(step + 2, GRID_STEPS)], 4 * n // GRID_STEPS)
-
-
-def _values_at_ranks(
-    values: DataFrame, by: Sequence[str], brackets: dict[tuple, _Bracket], max_sorted: int
-) -> dict[tuple, float]:
-    """Narrow the bracket of every ``(group, rank)`` until it yields the value of that rank."""
-    found = {}
-    while True:
-        found |= {wanted: bracket.low for wanted, bracket in brackets.items() if bracket.low == bracket.high}
-        brackets = {wanted: bracket for wanted, bracket in brackets.items() if wanted not in found}
-        if not brackets:
-            return found
-        contents = _look_inside(values, by, list(set(brackets.values())), max_sorted)
-        for (group, rank), bracket in brackets.items():
-            content = contents[bracket]
-            inner_rank = rank - content.n_up_to_low
-            if inner_rank < 1:
-                found[group, rank] = bracket.low
-            elif inner_rank > content.n_inside:
-                found[group, rank] = bracket.high
-            elif bracket.size <= max_sorted:
-                found[group, rank] = content.inside[inner_rank - 1]
-            else:
-                brackets[group, rank] = _bracket(group, inner_rank, content.n_inside, content.grid)
-
-
-def _look_inside(
-    values: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket], max_sorted: int
-) -> dict[_Bracket, Row]:
-    """One scan that lists the values inside small brackets and sketches those inside large ones.
-
-    Values on an edge are only counted, so a value that fills most of a column costs nothing.
-    """
+def _interpolate(
+    values: DataFrame, by: Sequence[str], brackets: Sequence[tuple], largest_group: int, max_values_per_task: int
+) -> list[float]:
+    """The value at each bracket's position. What lies below a bracket is counted as its lower edge."""
+    if not brackets:
+        return []
     keyed = values.select(F.struct(*by).alias("group"), "value")
-    bounds = StructType.fromDDL("bracket_no int, low double, high double, is_small boolean")
-    table = local_table(
-        values.sparkSession,
-        [(it.group, number, it.low, it.high, it.size <= max_sorted) for number, it in enumerate(brackets)],
-        StructType([keyed.schema["group"], *bounds.fields]),
+    fields = StructType.fromDDL("bracket_no int, low double, high double, position double").fields
+    table = F.broadcast(local_table(values.sparkSession, brackets, StructType([keyed.schema["group"], *fields])))
+    counts = (
+        keyed.join(table, "group")
+        .where("value <= high")
+        .groupBy("bracket_no", "position", F.greatest("value", "low").alias("value"))
+        .count()
     )
-    inside = F.expr("if(value > low and value < high, value, null)")
-    contents = (
-        keyed.join(F.broadcast(table), "group")
-        .groupBy("bracket_no")
-        .agg(
-            F.expr("count_if(value <= low)").alias("n_up_to_low"),
-            F.count(inside).alias("n_inside"),
-            F.sort_array(F.collect_list(F.when(F.col("is_small"), inside))).alias("inside"),
-            _sketch(F.when(~F.col("is_small"), inside)).alias("grid"),
-        )
+    if largest_group * BRACKET_SHARE <= max_values_per_task:
+        ranked = counts.withColumn("n_up_to", F.sum("count").over(Window.partitionBy("bracket_no").orderBy("value")))
+    else:
+        ranked = running_totals(counts, ["bracket_no"], ["value"], {"n_up_to": F.col("count")})
+    neighbours = ranked.groupBy("bracket_no", "position").agg(
+        F.expr("min(value) filter (where n_up_to > floor(position))"),
+        F.expr("min(value) filter (where n_up_to > ceil(position))"),
     )
-    return {brackets[row.bracket_no]: row for row in contents.collect()}
+    return [
+        below if below == above else below * (1 - position % 1) + above * (position % 1)
+        for _, position, below, above in sorted(neighbours.collect())
+    ]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.runtime import materialize
+from tabwright.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 
 def running_totals(
@@ -29,8 +29,10 @@ def running_totals(
     if section is None:
         ranged = frame.repartitionByRange(*by, *order)
         frame = materialize(ranged.withColumn("_section", F.spark_partition_id()))
+        # There are only as many sections as tasks, so hashing them would give some tasks several.
+        placed = frame.repartitionById(shuffle_partitions(frame.sparkSession), "_section")
     else:
-        frame = frame.withColumn("_section", section)
+        placed = frame = frame.withColumn("_section", section)
 
     group = Window.partitionBy(F.lit(0), *by).orderBy("_section")
     earlier_sections = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -47,11 +49,11 @@ def running_totals(
         )
     )
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_section", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        frame.select("*", part)
-        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(offsets, "_part")
+        placed.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .select("*", part)
+        .join(broadcast_if_small(offsets), "_part")
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
         .drop("_part", "_section", *[f"_{name}" for name in amounts])
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import founders as fd
 from tabwright.functions import founder_columns as fc
-from tabwright.functions.values import finite, quoted
+from tabwright.functions.values import finite
 from tabwright.operators.reshape import IS_TRAIN, text_values
 from tabwright.plans.inputs import read_founders, read_test, read_train
 from tabwright.preparation.founder_recipes import FIVE_DUMMIES, UNANSWERED
-from tabwright.preparation.steps import Imputer, Indicators, LevelEncoder, Scaler
+from tabwright.preparation.steps import Imputer, LevelEncoder, Scaler
 from tabwright.sources.output import JobOutput
 from tabwright.sources.tables import Source
 
@@ -81,15 +81,12 @@ def encode_ordinal(spark: SparkSession, source: Source) -> DataFrame:
     return read_train(spark, source).select(fd.ID, *[fc.ordinal_code(name).alias(name) for name in fd.RATINGS])
 
 
-def _indicator_array(encoder: Indicators) -> Column:
-    return F.expr(f"cast(array({', '.join(map(quoted, encoder.labels()))}) as array<int>)")
-
-
 def one_hot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The test founders' nominal columns as indicators of train's levels, which are written as ``levels``."""
     encoder = LevelEncoder(fd.NOMINAL).fit(read_train(spark, source))
     JobOutput(spark, output).report("levels", **encoder.levels)
-    encoded = encoder.transform(read_test(spark, source)).select(fd.ID, _indicator_array(encoder).alias("indicators"))
+    indicators = F.concat(*fd.NOMINAL).cast("array<int>").alias("indicators")
+    encoded = encoder.transform(read_test(spark, source)).select(fd.ID, indicators)
     return encoded.withColumn("n_unseen", len(fd.NOMINAL) - F.array_size(F.array_remove("indicators", 0)))
 
 
@@ -97,7 +94,7 @@ def dummies_drop_first(spark: SparkSession, source: Source, output: str | None =
     """The names of each row's active dummies, over the levels of train and test; all names go to ``dummies``."""
     founders = read_founders(spark, source)
     encoder = LevelEncoder(FIVE_DUMMIES, drop_first=True).fit(founders)
-    names = list(encoder.labels().values())
+    names = [label for name in FIVE_DUMMIES for label in encoder.labels(name)]
     JobOutput(spark, output).report("dummies", names=names)
     active = [
         F.when(F.col(name).isin(levels), F.concat(F.lit(f"{name}_"), name)) for name, levels in encoder.levels.items()

@@ -32,7 +32,8 @@ from classes group by model, accuracy"""
 _F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 
 LEADERBOARD = f"""
-select model, tp + fp + fn + tn as n, accuracy, {_F1} as f1, log_loss, rank() over (order by accuracy desc)::int as place
+select model, tp + fp + fn + tn as n, accuracy, {_F1} as f1, log_loss,
+       rank() over (order by accuracy desc)::int as place
 from ({CONFUSION_COUNTS})
 join (select model, avg(-ln(greatest(case target when 1 then score else 1 - score end, 1e-15))) as log_loss
       from {LABELLED_SCORES} group by model) using (model)"""

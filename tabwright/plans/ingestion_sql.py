@@ -49,7 +49,8 @@ ACCEPTED_ROWS = f"""
 select line_id, {", ".join(f"{_number(name)} as {name}" for name in _NUMBERS)}, {", ".join(_TEXTS)}
 from {CHECKED_LINES} where reason is null"""
 
-REJECTED_LINES = f"select line_id, file_name, line_no, reason, line_text from {CHECKED_LINES} where reason != 'empty_line'"
+REJECTED_LINES = f"""
+select line_id, file_name, line_no, reason, line_text from {CHECKED_LINES} where reason != 'empty_line'"""
 
 INFERRED_SCHEMAS = f"""
 with {_LINES},

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
 from tabwright.learning.bayes import GaussianBayes
 from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
 from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace
+from tabwright.learning.spark_ml import SparkMl
 from tabwright.learning.svm import RadialSvm
+from tabwright.operators.splits import SEED
 
 SEARCH_FOLDS = 3
 THRESHOLD_FOLDS = 5
 
 FULL_FOREST = RandomForest(n_trees=100)
-TUNED_FOREST = RandomForest(n_trees=200, max_depth=10)
-SHALLOW_BOOSTING = BoostedTrees(n_trees=200, rate=0.1, max_depth=3)
+TUNED_FOREST = SparkMl(RandomForestClassifier, {"numTrees": 200, "maxDepth": 10, "seed": SEED})
+SHALLOW_BOOSTING = SparkMl(GBTClassifier, {"maxIter": 200, "stepSize": 0.1, "maxDepth": 3, "seed": SEED})
 SVM = RadialSvm(c=1.0, gamma="scale")
 TWO_LAYER_NETWORK = Network(layers=(64, 32), max_epochs=500)
 
@@ -34,7 +38,7 @@ THREE_BOOSTERS = {"boost_leaf": LEAF_BOOSTING, "boost_sampled": SAMPLED_BOOSTING
 FIVE_FAMILIES = {
     "logistic": Logistic(),
     "forest": FULL_FOREST,
-    "boosting": SHALLOW_BOOSTING,
+    "boosting": BoostedTrees(n_trees=200, rate=0.1, max_depth=3),
     "svm": SVM,
     "mlp": TWO_LAYER_NETWORK,
 }

@@ -7,7 +7,8 @@ from tabwright.plans.cleaning_sql import CLEAN_FOUNDERS, with_median, with_mode
 from tabwright.plans.inputs_sql import FOUNDERS, NOMINAL, NUMERIC, RATINGS, TARGET, finite, names
 
 _FOUR_RATINGS = names(RATINGS)[:4]
-_SIX_DUMMIES = "founder_gender, education_background, personal_status, founder_role, team_size_category, leadership_scope"
+_SIX_DUMMIES = """founder_gender, education_background, personal_status, founder_role, team_size_category,
+    leadership_scope"""
 _START_AGE = f"{step.CLIPPED_AGE} - years_with_startup"
 
 

@@ -50,8 +50,8 @@ def _attributes_without(*dropped: str) -> Keep:
 def _dummies_and_scale(dummies: Sequence[str], fit_where: str = f"{IS_TRAIN} = 1") -> list[Step | LearnedStep]:
     return [
         Code("stage_code", [fd.STAGE]),
-        LevelEncoder(dummies, drop_first=True),
         Scaler(CARRIED, fit_where),
+        LevelEncoder(dummies, drop_first=True, scale_where=fit_where),
         Assembler(CARRIED),
     ]
 

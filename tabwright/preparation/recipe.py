@@ -27,11 +27,9 @@ class Preparation(Transformer):
 
     def feature_names(self) -> list[str]:
         """The name of each element of ``features``."""
-        labels = {}
-        for step in self.steps:
-            if isinstance(step, Indicators):
-                labels |= step.labels()
-        return [labels.get(name, name) for name in self.steps[-1].columns]
+        encoders = [step for step in self.steps if isinstance(step, Indicators)]
+        labels = {name: encoder.labels(name) for encoder in encoders for name in encoder.levels}
+        return [label for name in self.steps[-1].columns for label in labels.get(name, [name])]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the learned fills, levels and scales as a JSON file."""

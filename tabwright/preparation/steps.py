@@ -9,15 +9,17 @@ sample deviation, and its encoder orders levels by frequency and drops the last.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
-from tabwright.functions.values import column, double_literal, finite, finite_sql, quoted
+from tabwright.functions.values import column, double_array, double_literal, finite, finite_sql, quoted
 from tabwright.operators.quantiles import summarize
 from tabwright.operators.reshape import columns_of_type, finite_values, unpivot
 from tabwright.runtime import collect_bounded
@@ -97,35 +99,34 @@ class Imputer(LearnedStep):
 
 @dataclass(eq=False)
 class Indicators(Step):
-    """Replace each column by one 0/1 column per listed level, at the end of the table.
+    """Replace each column by an array, at the end of the table, with one 0/1 element per listed level.
 
-    The new columns are numbered rather than named after the levels, because Spark would confuse levels that
-    differ only in case; ``labels`` gives the readable names. An unlisted value leaves all of them 0.
+    An unlisted value gives zeros. Given each level's ``shares`` of the training rows, the elements are
+    standardised. An array, unlike a column per level, keeps levels apart that differ only in case.
     """
 
     levels: Mapping[str, Sequence[str | None]]
+    shares: Mapping[str, Sequence[float]] | None = None
 
-    def labels(self) -> dict[str, str]:
-        """The readable name of every new column, in order."""
-        return {
-            f"{name}#{position}": f"{name}_{'<null>' if level is None else level}"
-            for name, levels in self.levels.items()
-            for position, level in enumerate(levels, 1)
-        }
+    def labels(self, name: str) -> list[str]:
+        """The names of the elements that replace a column."""
+        return [f"{name}_{'<null>' if level is None else level}" for level in self.levels[name]]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        def position_of(name: str, levels: Sequence[str | None]) -> Column:
-            of_null = levels.index(None) + 1 if None in levels else 0
-            return F.coalesce(F.array_position(F.lit(list(levels)).cast("array<string>"), column(name)), F.lit(of_null))
-
-        positions = frame.withColumns({name: position_of(name, levels) for name, levels in self.levels.items()})
-        return positions.selectExpr(
-            *[quoted(name) for name in frame.columns if name not in self.levels],
-            *[
-                f"int({quoted(name)} = {position}) as {quoted(f'{name}#{position}')}"
-                for name, levels in self.levels.items()
-                for position in range(1, len(levels) + 1)
-            ],
+        others = [F.expr(quoted(name)) for name in frame.columns if name not in self.levels]
+        return frame.select(*others, *[self._elements(name).alias(name) for name in self.levels])
+
+    def _elements(self, name: str) -> Column:
+        def all_set_to(bit: int) -> Column:
+            if self.shares is None:
+                return double_array([bit] * len(self.levels[name]))
+            return double_array((bit - share) / (math.sqrt(share * (1 - share)) or 1) for share in self.shares[name])
+
+        # The lambda also makes Spark compile the wide projection in pieces. As one whole-stage method it would
+        # be too long for the JVM to optimise, and run several times slower.
+        return F.transform(
+            F.lit(list(self.levels[name])).cast("array<string>"),
+            lambda level, at: F.when(column(name).eqNullSafe(level), all_set_to(1)[at]).otherwise(all_set_to(0)[at]),
         )
 
 
@@ -134,23 +135,28 @@ class LevelEncoder(LearnedStep):
     """Learn the levels of text columns, in code-point order.
 
     By default every level gets an indicator, and so does null if it occurs. Under ``drop_first`` neither the
-    first level nor null does.
+    first level nor null does. ``scale_where`` is a SQL condition for rows on which to standardise them.
     """
 
     columns: Sequence[str]
     drop_first: bool = False
+    scale_where: str | None = None
     max_levels: int = MAX_LEVELS
 
     def _fit(self, frame: DataFrame) -> Indicators:
-        distinct = unpivot(frame, {name: column(name) for name in self.columns}).distinct()
-        seen = collect_bounded(distinct, self.max_levels, f"levels in {', '.join(self.columns)}")
-
-        def levels(name: str) -> list[str | None]:
-            values = [row.value for row in seen if row.column_name == name]
-            texts = sorted(value for value in values if value is not None)
-            return texts[1:] if self.drop_first else texts + [None] * (None in values)
+        flagged = frame.withColumn("_is_counted", F.expr(self.scale_where or "false"))
+        cells = unpivot(flagged, {name: column(name) for name in self.columns}, keep=["_is_counted"])
+        counted = cells.groupBy("column_name", "value").agg(F.count_if("_is_counted"))
+        counts = {name: {} for name in self.columns}
+        for name, value, count in collect_bounded(counted, self.max_levels, f"levels in {', '.join(self.columns)}"):
+            counts[name][value] = count
 
-        return Indicators({name: levels(name) for name in self.columns})
+        levels, shares = {}, {}
+        for name, seen in counts.items():
+            texts, n_rows = sorted(value for value in seen if value is not None), sum(seen.values())
+            levels[name] = texts[1:] if self.drop_first else texts + [None] * (None in seen)
+            shares[name] = [seen[level] / max(n_rows, 1) for level in levels[name]]
+        return Indicators(levels, shares if self.scale_where else None)
 
 
 @dataclass(eq=False)
@@ -202,14 +208,17 @@ class Keep(Step):
 
 @dataclass(eq=False)
 class Assemble(Step):
-    """Replace the columns by one array of doubles, ``features``."""
+    """Replace the columns, which hold numbers or arrays of them, by one array of doubles: ``features``."""
 
     columns: Sequence[str]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        elements = ", ".join(f"double({quoted(name)})" for name in self.columns)
+        arrays, pieces = columns_of_type(frame, ArrayType), []
+        for is_array, names in groupby(self.columns, key=lambda name: name in arrays):
+            listed = ", ".join(quoted(name) if is_array else f"double({quoted(name)})" for name in names)
+            pieces.append(listed if is_array else f"array({listed})")
         others = [quoted(name) for name in frame.columns if name not in self.columns]
-        return frame.selectExpr(*others, f"array({elements}) as features")
+        return frame.selectExpr(*others, f"concat({', '.join(pieces)}) as features")
 
 
 @dataclass(eq=False)

@@ -12,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MAX_BROADCAST_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +64,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow table marked for broadcast if it proves to be short; otherwise left to a shuffle join."""
+    rows = frame.limit(max_rows + 1).collect()
+    return frame if len(rows) > max_rows else F.broadcast(local_table(frame.sparkSession, rows, frame.schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

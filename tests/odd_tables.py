@@ -93,7 +93,8 @@ def write_odd_tables(folder):
     ]
     train, test = founders[:120], founders[120:]
     test[0][fd.ROLE], test[1][fd.LEADERSHIP] = "Advisor", None
-    twins = [{**train[5], fd.ID: 1}, {**train[6], fd.ID: 2, fd.DEPENDENTS: NAN}, {**train[6], fd.ID: 3, fd.DEPENDENTS: None}]
+    twins = [{**train[5], fd.ID: 1}]
+    twins += [{**train[6], fd.ID: 2, fd.DEPENDENTS: NAN}, {**train[6], fd.ID: 3, fd.DEPENDENTS: None}]
     write_table(folder, fd.TRAIN, train + [train[0]] * 60 + train[1:4] + twins)
     write_table(folder, fd.TEST, test)
     write_table(folder, fd.TEMPLATE, [{**founder, fd.STATUS: fd.STAYED} for founder in test])

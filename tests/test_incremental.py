@@ -17,13 +17,14 @@ from tabwright.streaming.monitoring import stream_confusion_matrix, stream_daily
 from tabwright.streaming.monitoring_sql import DAILY_PREDICTIONS
 from tabwright.streaming.predictions import score_with_stored_model, stream_founder_scoring, stream_hard_vote
 from tests.helpers import assert_matches_sql, assert_same_rows, read_rows, write_rows
+from tests.odd_tables import CSV_FILES
 
 
 def three_arrivals(folder, table):
     rows = read_rows(folder, table)
     random.Random(3).shuffle(rows)
     if table is fd.CSV_LINES:
-        return [[row for row in rows if row["file_name"] == name] for name in sorted({row["file_name"] for row in rows})]
+        return [[row for row in rows if row["file_name"] == name] for name in CSV_FILES]
     return [rows[start::3] for start in range(3)]
 
 
@@ -67,7 +68,8 @@ def test_a_stopped_stream_neither_loses_nor_doubles_input(spark, odd_tables, tmp
         job(spark, source, output, max_files_per_batch=1)
     assert_matches_sql(job(spark, source, output, max_files_per_batch=1), sql, odd_tables)
     if job is stream_csv_ingest:
-        for name, statement in {"founders": ingestion_sql.ACCEPTED_ROWS, "quarantine": ingestion_sql.REJECTED_LINES}.items():
+        stored = {"founders": ingestion_sql.ACCEPTED_ROWS, "quarantine": ingestion_sql.REJECTED_LINES}
+        for name, statement in stored.items():
             assert_matches_sql(spark.read.parquet(str(output / name)).drop("batch_no"), statement, odd_tables)
 
 
@@ -80,7 +82,8 @@ def test_arriving_founders_are_scored_once_by_the_first_runs_model(spark, odd_ta
 
     streamed = stream_founder_scoring(spark, tmp_path, tmp_path / "out", max_files_per_batch=1).collect()
     assert all(0 <= row.score <= 1 for row in streamed)
-    assert_same_rows(streamed, score_with_stored_model(read_test(spark, odd_tables), str(tmp_path / "out/scorer")).collect())
+    in_one_batch = score_with_stored_model(read_test(spark, odd_tables), str(tmp_path / "out" / "scorer"))
+    assert_same_rows(streamed, in_one_batch.collect())
 
 
 def test_a_stopped_merge_leaves_a_readable_store_and_is_finished_later(spark, odd_tables, tmp_path, monkeypatch):

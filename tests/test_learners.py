@@ -149,7 +149,8 @@ def test_importances_find_the_two_telling_features(examples):
 )
 def test_a_folds_scores_depend_on_neither_its_labels_nor_the_row_order(spark, examples, learner):
     flipped = examples_of(spark, TRAIN.assign(target=TRAIN.target ^ (TRAIN.fold == 0).astype(int))[::-1])
-    before, after = (cross_scores(rows, [learner]).toPandas().set_index("id").sort_index() for rows in (examples, flipped))
+    before = cross_scores(examples, [learner]).toPandas().set_index("id").sort_index()
+    after = cross_scores(flipped, [learner]).toPandas().set_index("id").sort_index()
     assert list(before.index) == list(TRAIN.id) and (before.fold == before.held_out).all()
     unchanged = np.isclose(before.score, after.score, rtol=1e-6)
     assert unchanged[before.fold == 0].all() and unchanged[before.fold != 0].mean() < 0.2
@@ -170,7 +171,8 @@ def test_search_measures_each_fold_and_keeps_the_winners_scores(examples):
     assert [trial.place for trial in trials] == [1, 2, 3, 4] and result.best.max_depth == 4
     assert trials[0].train_score > trials[0].cv_score == result.best_score == max(trial.cv_score for trial in trials)
     copies = scores.iloc[np.repeat(np.arange(len(TRAIN)), TRAIN.weight)]
-    assert trials[0].fold_scores == pytest.approx([pairwise_auc(rows.target, rows.score) for _, rows in copies.groupby("fold")])
+    areas = [pairwise_auc(rows.target, rows.score) for _, rows in copies.groupby("fold")]
+    assert trials[0].fold_scores == pytest.approx(areas)
 
 
 def test_random_settings_are_distinct_and_repeatable():
@@ -181,7 +183,8 @@ def test_random_settings_are_distinct_and_repeatable():
 
 
 def test_copies_become_a_weight_and_null_features_zero(spark):
-    rows = spark.createDataFrame([(1, 1, [None, 2.0])] * 3 + [(2, None, [1.0, 1.0])], "id int, target int, features array<double>")
+    values = [(1, 1, [None, 2.0])] * 3 + [(2, None, [1.0, 1.0])]
+    rows = spark.createDataFrame(values, "id int, target int, features array<double>")
     examples = Examples.of(collapse_copies(rows, "id"), "id")
     assert examples.rows.collect() == [(1, 1, 3, 0, [0.0, 2.0])]
     with pytest.raises(ValueError, match="both classes"):

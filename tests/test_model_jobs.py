@@ -40,11 +40,12 @@ def by_founder(frame):
 def bayes_log_odds(train, features):
     inputs, target = feature_matrix(train), train.target.to_numpy()
 
-    def log_joint(members):
+    def log_likelihood(members):
         variance = members.var(axis=0) + 1e-9 * inputs.var(axis=0).max()
-        return np.log(len(members)) / inputs.shape[1] - np.log(variance) / 2 - (features - members.mean(axis=0)) ** 2 / variance / 2
+        return -(np.log(variance) + (features - members.mean(axis=0)) ** 2 / variance) / 2
 
-    return (log_joint(inputs[target == 1]) - log_joint(inputs[target == 0])).sum(axis=1)
+    prior = np.log(target.mean() / (1 - target.mean()))
+    return prior + (log_likelihood(inputs[target == 1]) - log_likelihood(inputs[target == 0])).sum(axis=1)
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +131,8 @@ def assert_cut_at_best_f1(spark, result, tables, output):
     assert (labelled.fold == folds.fold).all() and result[result.is_train == 0].fold.isna().all()
     (threshold,) = result.threshold.unique()
     best = max(helpers.f1_at(folds.target, labelled.score, cut) for cut in set(labelled.score.clip(0.01, 0.99)))
-    assert helpers.f1_at(folds.target, labelled.score, threshold) == best == read_report(output, "threshold")["out_of_fold_f1"]
+    assert helpers.f1_at(folds.target, labelled.score, threshold) == best
+    assert best == read_report(output, "threshold")["out_of_fold_f1"]
     assert (result[fd.STATUS] == np.where(result.score >= threshold, fd.LEFT, fd.STAYED)).all()
     assert read_label_file(output / "submission.csv") == labels_of(result[result.is_train == 0])
     return pairwise_auc(folds.target, labelled.score)
@@ -178,7 +180,8 @@ def test_the_winner_of_a_search_gives_all_scores(spark, small_tables, tmp_path,
     winner = pd.read_parquet(tmp_path / "trials").sort_values("cv_score").iloc[-1]
     assert set(zip(result.best_params, result.cv_auc)) == {(winner.params, winner.cv_score)}
     labelled = result.join(by_founder(read_labels(spark, small_tables)).target, how="inner")
-    assert np.mean([pairwise_auc(rows.target, rows.score) for _, rows in labelled.groupby("fold")]) == pytest.approx(winner.cv_score)
+    areas = [pairwise_auc(rows.target, rows.score) for _, rows in labelled.groupby("fold")]
+    assert np.mean(areas) == pytest.approx(winner.cv_score)
 
 
 def test_five_families_share_one_holdout(spark, medium_tables, tmp_path):
@@ -199,7 +202,8 @@ def test_five_families_share_one_holdout(spark, medium_tables, tmp_path):
 def test_forest_grid_measures_only_the_winner_on_the_holdout(spark, small_tables, tmp_path):
     trials = holdout.forest_grid_search(spark, small_tables, tmp_path).toPandas().sort_values("place")
     assert len(trials.groupby(["n_trees", "max_depth", "min_split", "min_leaf"])) == 54
-    assert trials.cv_accuracy.is_monotonic_decreasing and np.allclose(trials.cv_accuracy, trials.fold_accuracies.map(np.mean))
+    assert trials.cv_accuracy.is_monotonic_decreasing
+    assert np.allclose(trials.cv_accuracy, trials.fold_accuracies.map(np.mean))
     predictions = pd.read_parquet(tmp_path / "holdout_predictions")
     assert trials.holdout_accuracy.iloc[0] == (predictions.target == predictions.predicted).mean()
     assert trials.holdout_accuracy[1:].isna().all()
@@ -243,7 +247,8 @@ def test_two_family_sweep_reports_each_winner(spark, odd_tables, tmp_path):
     for name in families:
         rows, summary = result[result.model == name], read_report(tmp_path, f"summary_{name}")
         assert read_label_file(tmp_path / f"submission_{name}.csv") == labels_of(rows)
-        assert (json.loads(rows.best_params.iloc[0]), rows.cv_accuracy.iloc[0]) == (summary["best_params"], summary["cv_score"])
+        assert json.loads(rows.best_params.iloc[0]) == summary["best_params"]
+        assert rows.cv_accuracy.iloc[0] == summary["cv_score"]
 
 
 def test_six_families_are_blended_on_their_holdout_scores(spark, small_tables, tmp_path):

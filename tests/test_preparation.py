@@ -35,8 +35,9 @@ def test_the_smallest_value_wins_a_tied_mode(spark):
 )
 def test_levels_are_sorted_and_unseen_ones_give_zeros(spark, drop_first, names, rows):
     encoder = LevelEncoder(["x"], drop_first).fit(column_of(spark, ["b", "a", None, "c"], "string"))
-    assert list(encoder.labels().values()) == names
-    assert encoder.transform(column_of(spark, ["a", "c", None, "new"], "string")).collect() == rows
+    assert encoder.labels("x") == names
+    encoded = encoder.transform(column_of(spark, ["a", "c", None, "new"], "string"))
+    assert [tuple(row.x) for row in encoded.collect()] == rows
 
 
 def test_too_many_levels_are_refused(spark):

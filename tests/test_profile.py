@@ -62,7 +62,8 @@ def test_correlation_uses_each_pairs_own_rows(spark):
 
 def test_reports_on_an_empty_table_list_every_column(spark):
     empty = local_table(spark, [], "x double, text string")
-    assert {row[:4] for row in profile.health_report(empty).collect()} == {("x", "double", 0, 0), ("text", "string", 0, 0)}
+    health = profile.health_report(empty).collect()
+    assert {row[:4] for row in health} == {("x", "double", 0, 0), ("text", "string", 0, 0)}
     assert profile.numeric_summary(empty, ["x"]).first() == ("x", 0, *[None] * 7)
     assert profile.approx_numeric_summary(empty, ["x"]).first() == ("x", 0, *[None] * 5)
     assert set(profile.approx_cardinality(empty).collect()) == {("x", 0, 0), ("text", 0, 0)}
@@ -102,7 +103,8 @@ def test_columns_of_any_type_can_be_counted(spark):
     frame = spark.range(6).select(
         F.array(F.col("id") % 2).alias("list"), (F.col("id") > 0).alias("flag"), F.col("id").cast("decimal(5,1)")
     )
-    assert dict(profile.column_counts(frame).select("column_name", "n_distinct").collect()) == {"list": 2, "flag": 2, "id": 6}
+    counts = profile.column_counts(frame).select("column_name", "n_distinct")
+    assert dict(counts.collect()) == {"list": 2, "flag": 2, "id": 6}
 
 
 def test_reports_are_written_beside_each_other(spark, small_tables, tmp_path):

@@ -115,14 +115,16 @@ def test_stacking_and_splitting_gives_back_both_tables(spark):
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark):
     rows = spark.range(900).withColumn("kind", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50))
     lookup = spark.range(40).select(F.col("id").alias("kind"), (F.col("id") * 2).alias("double"))
-    assert_same_rows(join_lookup(rows, lookup, "kind", max_bytes=0).collect(), join_lookup(rows, lookup, "kind").collect())
+    salted = join_lookup(rows, lookup, "kind", max_bytes=0)
+    assert_same_rows(salted.collect(), join_lookup(rows, lookup, "kind").collect())
 
 
 def test_upserts_survive_replays_snapshots_and_unfinished_writes(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id int, value string", ["id"], snapshot_every=2)
     assert table.read().collect() == []
-    for batch_no, rows in [(0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "b")]), (2, [(3, "c")]), (3, [(1, "d")])]:
-        table.write(batch_no, local_table(spark, rows, table.schema))
+    batches = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, "d")]]
+    for batch_no in (0, 1, 1, 2, 3):
+        table.write(batch_no, local_table(spark, batches[batch_no], table.schema))
     assert sorted(table.read().collect()) == [(1, "d"), (2, "b"), (3, "c")]
     assert sorted(table.read(before=2).collect()) == [(1, "a"), (2, "b")]
 

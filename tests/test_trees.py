@@ -29,7 +29,8 @@ def error_of_greedy_tree(bins, response, weight, depth, min_rows):
     if not depth or not sides:
         return squared_error(response, weight)
     best = min(sides, key=lambda side: sum(squared_error(response[rows], weight[rows]) for rows in (side, ~side)))
-    return sum(error_of_greedy_tree(bins[rows], response[rows], weight[rows], depth - 1, min_rows) for rows in (best, ~best))
+    halves = [(bins[rows], response[rows], weight[rows]) for rows in (best, ~best)]
+    return sum(error_of_greedy_tree(*half, depth - 1, min_rows) for half in halves)
 
 
 @pytest.mark.parametrize(("depth", "min_rows"), [(1, 1), (3, 1), (4, 25)])
@@ -68,4 +69,5 @@ def test_nothing_to_split_gives_one_leaf(block):
 
 
 def test_a_value_on_a_cut_opens_its_bin():
-    assert to_bins(np.array([[-9.0, 5], [1, 5], [1.5, 5], [2, 5]]), [[1, 2], []]).tolist() == [[0, 0], [1, 0], [1, 0], [2, 0]]
+    features = np.array([[-9.0, 5], [1, 5], [1.5, 5], [2, 5]])
+    assert to_bins(features, [[1, 2], []]).tolist() == [[0, 0], [1, 0], [1, 0], [2, 0]]
