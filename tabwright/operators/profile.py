@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tabwright.functions.values import column, double_array, finite, present
 from tabwright.operators.cleaning import duplicate_count
@@ -153,18 +153,15 @@ def approx_numeric_summary(frame: DataFrame, names: Sequence[str], rank_error: f
     return _for_every_column(summary, names, ["n"])
 
 
-def approx_cardinality(frame: DataFrame, precision_bits: int = 15) -> DataFrame:
-    """Exact ``n_present`` and a HyperLogLog ``approx_distinct`` per column; 15 bits give about 0.6% error."""
-
-    def measures(field: StructField) -> dict[str, Column]:
-        value = present(field)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = value + 0.0  # Turns -0.0 into 0.0.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits)
-        n_present = F.count(value)
-        return {"n_present": n_present, "approx_distinct": F.least(F.hll_sketch_estimate(sketch), n_present)}
-
-    return _aggregate_each(frame, {field.name: measures(field) for field in frame.schema})
+def approx_cardinality(frame: DataFrame, relative_deviation: float = 0.01) -> DataFrame:
+    """Exact ``n_present`` and a HyperLogLog estimate ``approx_distinct`` per column, shuffling only sketches."""
+    # Hashing gives the columns a common type, so that one aggregate serves them all.
+    hashes = {field.name: F.when(present(field).isNotNull(), F.xxhash64(column(field.name))) for field in frame.schema}
+    estimate = F.least(F.approx_count_distinct("value", relative_deviation), F.count("value"))
+    counts = unpivot(frame, hashes).groupBy("column_name").agg(
+        F.count("value").alias("n_present"), estimate.alias("approx_distinct")
+    )
+    return _for_every_column(counts, frame.columns, ["n_present", "approx_distinct"])
 
 
 def skew_report(frame: DataFrame, names: Sequence[str]) -> DataFrame:
