@@ -70,23 +70,26 @@ def _count_in_nodes(block: Block, grove: _Grove) -> np.ndarray:
     return np.hstack(per_tree)
 
 
-def _vote(bins: np.ndarray, trees: CountedTrees) -> np.ndarray:
-    """The mean over the trees of the share of positives in each row's leaf."""
-    shares = ((counts[0] / np.maximum(counts[1], 1))[tree.leaves(bins)] for tree, counts in trees)
-    return sum(shares, np.zeros(len(bins))) / len(trees)
+def _positive_shares(counts: np.ndarray) -> np.ndarray:
+    return counts[0].astype(np.float64) / np.maximum(counts[1], 1)
 
 
 def _predict(features: np.ndarray, cuts: Sequence, trees: CountedTrees) -> np.ndarray:
-    return _vote(to_bins(features, cuts), trees)
+    bins = to_bins(features, cuts)
+    return sum(_positive_shares(counts)[tree.leaves(bins)] for tree, counts in trees) / len(trees)
 
 
 def _pruned_scores(block: Block, rows: np.ndarray, state: tuple[CountedTrees, dict]) -> dict[int, np.ndarray]:
+    """The scores of all candidates that are part of one forest, sending the rows down each tree only once."""
     trees, shapes = state
     bins = np.asfortranarray(block.features[rows])
-    return {
-        candidate_no: _vote(bins, [(tree.pruned(max_depth, min_split), counts) for tree, counts in trees[:n_trees]])
-        for candidate_no, (n_trees, max_depth, min_split) in shapes.items()
-    }
+    sums, scores = {limits: np.zeros(len(rows)) for _, limits in shapes.values()}, {}
+    for n_seen, (tree, counts) in enumerate(trees, 1):
+        leaf, shares = tree.leaves(bins), _positive_shares(counts)
+        for limits, total in sums.items():
+            total += shares[tree.merged_leaves(*limits)][leaf]
+        scores |= {no: sums[limits] / n_seen for no, (n_trees, limits) in shapes.items() if n_trees == n_seen}
+    return scores
 
 
 def _train(blocks: Blocks, width: int, fits: Sequence[Fit]) -> list[CountedTrees]:
@@ -158,7 +161,7 @@ class RandomForest(Learner):
             depths = [fit.learner.max_depth for fit in members]
             n_trees = max(fit.learner.n_trees for fit in members)
             largest.append(Fit(cls(n_trees, None if None in depths else max(depths), 2, min_leaf_rows, seed), held_out))
-            shapes.append({no: (it.n_trees, it.max_depth, it.min_split_rows) for it, _, no in members})
+            shapes.append({no: (it.n_trees, (it.max_depth, it.min_split_rows)) for it, _, no in members})
 
         blocks = examples.derived(binned_blocks, fits[0].learner.block_rows)
         states = list(zip(_train(blocks, examples.width, largest), shapes))

@@ -10,6 +10,8 @@ import numpy as np
 
 NO_CUT = 255
 MIN_GAIN = 1e-9
+
+# Rows are counted this many at a time, which keeps the temporary arrays in the processor's cache.
 CACHED_ROWS = 1024
 
 # A row adds weight * (ROW_UNIT + response) to a histogram, so one sum carries both the rows' weight and their
@@ -55,13 +57,21 @@ class Tree(NamedTuple):
 
     def pruned(self, max_depth: int | None, min_split_rows: int) -> Tree:
         """The tree that these stricter limits would have grown, with the same node numbers."""
-        max_depth = self.depth[-1] if max_depth is None else min(max_depth, self.depth[-1])
-        stops = (self.depth >= max_depth) | (self.size < min_split_rows)
-        return self._replace(
-            cut=np.where(stops, NO_CUT, self.cut),
-            child=np.where(stops, np.arange(len(stops), dtype=np.int32), self.child),
-            depth=np.minimum(self.depth, max_depth),
-        )
+        stops = self._stops(max_depth, min_split_rows)
+        nodes = np.arange(len(stops), dtype=np.int32)
+        return self._replace(cut=np.where(stops, NO_CUT, self.cut), child=np.where(stops, nodes, self.child))
+
+    def merged_leaves(self, max_depth: int | None, min_split_rows: int) -> np.ndarray:
+        """For each leaf, the leaf of the ``pruned`` tree that holds its rows."""
+        merged = np.arange(len(self.cut))
+        parents = np.flatnonzero(self._stops(max_depth, min_split_rows) & (self.cut != NO_CUT))
+        merged[self.child[parents]] = merged[self.child[parents] + 1] = parents
+        for _ in range(int(self.depth[-1]).bit_length()):
+            merged = _pick(merged, merged)
+        return merged
+
+    def _stops(self, max_depth: int | None, min_split_rows: int) -> np.ndarray:
+        return (self.depth >= (max_depth or math.inf)) | (self.size < min_split_rows)
 
 
 class Limits(NamedTuple):
