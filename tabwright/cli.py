@@ -44,13 +44,21 @@ def run_job(spark: SparkSession, job: Job, source: Source, output: str) -> DataF
     return result if writes and out.holds(result) else out.table(job.__name__, result)
 
 
+def parse_source(inputs: Sequence[str]) -> Source:
+    """Paths to search in order, or a path per table if all are written as ``TABLE=PATH``."""
+    pairs = [text.partition("=") for text in inputs]
+    if all(name.isidentifier() and path for name, _, path in pairs):
+        return {name: path for name, _, path in pairs}
+    return list(inputs)
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="tabwright", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
-    parser.add_argument("--input", nargs="+", required=True, help="folders or files; the first with a table is used")
+    parser.add_argument("--input", nargs="+", required=True, help="paths to search in order, or TABLE=PATH pairs")
     parser.add_argument("--output", required=True, help="the folder to write to; it is created if need be")
     parser.add_argument("--master", help="for example local[8]; leave it out under spark-submit")
     return parser
@@ -63,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(options.master), jobs[options.job], options.input, options.output)
+        result = run_job(build_session(options.master), jobs[options.job], parse_source(options.input), options.output)
     except (MissingInputError, MissingColumnsError) as error:
         print(f"tabwright: {error}", file=sys.stderr)
         return 2

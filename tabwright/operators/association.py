@@ -68,6 +68,7 @@ def crosstab(
         .agg(F.array(*per_class).alias("cells"), F.count_if(column(target).isin(*classes)).alias("total"))
         .transform(materialize)
     )
+    # One row per named column, so its size is fixed by the arguments.
     n_levels = categories.groupBy("column_name").agg(F.count("*").alias("n_levels"))
     share = F.when(F.col("n_levels") < max_levels, F.col("n") / F.col("total"))
     return (

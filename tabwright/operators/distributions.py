@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.normal import normal_density, with_normal_quantile
 from tabwright.functions.values import column, equal_width_bin, finite
-from tabwright.operators.quantiles import MAX_GROUPS, QUARTILES, summarize
+from tabwright.operators.quantiles import QUARTILES, summarize
 from tabwright.operators.running_totals import running_totals
-from tabwright.runtime import collect_bounded, local_table, materialize, shuffle_partitions
+from tabwright.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 WHISKER_REACH = 1.5
 
@@ -118,17 +118,19 @@ def qq_points(values: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.regr_slope("x", "z").alias("slope"), F.regr_intercept("x", "z").alias("intercept"))
     )
     points = _with_rank_quantile(_with_rank_quantile(runs, "z_first", "first_rank"), "z_last", "last_rank")
-    lines = local_table(values.sparkSession, collect_bounded(lines, MAX_GROUPS, "Q-Q plots"), lines.schema)
-    return points.drop("n").join(F.broadcast(lines), by)
+    return points.drop("n").join(broadcast_if_small(lines), by)
 
 
 def _each_rank(runs: DataFrame) -> DataFrame:
+    is_long = F.expr(f"last_rank - first_rank >= {RANK_STRIDES[-1]}")
+    pieces = runs.where(is_long)
     for stride in RANK_STRIDES:
-        runs = (
-            runs.withColumn("first_rank", F.expr(f"explode(sequence(first_rank, last_rank, {stride}))"))
+        pieces = (
+            pieces.withColumn("first_rank", F.expr(f"explode(sequence(first_rank, last_rank, {stride}))"))
             .withColumn("last_rank", F.expr(f"least(last_rank, first_rank + {stride - 1})"))
             .repartition(shuffle_partitions(runs.sparkSession), "first_rank")
         )
+    runs = runs.where(~is_long).unionByName(pieces)
     return runs.withColumn("rank", F.expr("explode(sequence(first_rank, last_rank))"))
 
 

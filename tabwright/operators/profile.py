@@ -94,12 +94,9 @@ def health_report(frame: DataFrame) -> DataFrame:
 
 def table_profile(frame: DataFrame) -> DataFrame:
     """``column_counts`` with the mean, deviation and exact median of the numeric columns beside it."""
-    counts, measures = column_counts(frame), ("mean", "std", "median")
-    numeric = columns_of_type(frame, NumericType)
-    if not numeric:
-        return counts.withColumns(dict.fromkeys(measures, F.lit(None).cast("double")))
-    summary = summarize(finite_values(frame, numeric), ["column_name"], {"median": 0.5})
-    return counts.join(summary.select("column_name", *measures), "column_name", "left")
+    numbers = finite_values(frame, columns_of_type(frame, NumericType))
+    summary = summarize(numbers, ["column_name"], {"median": 0.5}).select("column_name", "mean", "std", "median")
+    return column_counts(frame).join(summary, "column_name", "left")
 
 
 def column_roles(frame: DataFrame, key: str, target: str, max_levels: int = LOW_CARDINALITY) -> DataFrame:

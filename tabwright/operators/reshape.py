@@ -52,8 +52,9 @@ def unpivot(frame: DataFrame, values: Mapping[str, Column], keep: Sequence[str]
 
 
 def finite_values(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot the finite values of numeric columns."""
-    return unpivot(frame, {name: finite(name) for name in names}, keep).where("value is not null")
+    """Unpivot the finite values of numeric columns, of which there may be none."""
+    values = {name: finite(name) for name in names} or {"none": F.expr("double(null)")}
+    return unpivot(frame, values, keep).where("value is not null")
 
 
 def text_values(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -53,8 +53,7 @@ def qq_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each strongly skewed attribute against a normal distribution, with the line that fits best."""
     train = read_train(spark, source)
     skewed = profile.columns_to_transform(profile.skew_report(train, fd.NUMERIC))
-    values = finite_values(train, skewed) if skewed else finite_values(train, fd.NUMERIC).where("false")
-    return distributions.qq_points(values, ["column_name"])
+    return distributions.qq_points(finite_values(train, skewed), ["column_name"])
 
 
 def violin_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -22,7 +22,7 @@ _COLUMN_COUNTS = _per_column(
 
 DATA_HEALTH_REPORT = f"""
 select column_name, replace(lower(stored_type), 'varchar', 'string') as column_type, n_rows, n_present,
-       n_rows - n_present as n_missing, 100 * n_missing / n_rows as missing_pct, n_distinct,
+       n_rows - n_present as n_missing, 100 * n_missing / nullif(n_rows, 0) as missing_pct, n_distinct,
        case when n_missing > 0 then row_number() over (order by n_present, column_name)::int end as missing_rank,
        n_rows - (select count(*) from (select distinct {", ".join(map(_present, _ALL_COLUMNS))} from founders_train))
            as n_duplicate_rows

@@ -23,11 +23,15 @@ PREPARATION_FILE = "preparation.json"
 
 @dataclass(frozen=True)
 class Prepared:
-    """A fitted recipe with the raw rows to learn from, and the raw rows to predict: test, or a holdout."""
+    """A fitted recipe with the raw rows to learn from, and the raw rows to predict: test, or a holdout.
+
+    ``is_clean`` says that the training rows are already labelled and free of copies, which saves a shuffle.
+    """
 
     preparation: Preparation
     raw_train: DataFrame
     raw_unseen: DataFrame | None = None
+    is_clean: bool = False
 
     def train(self) -> DataFrame:
         """The features of every training row."""
@@ -39,7 +43,7 @@ class Prepared:
 
     def labelled(self) -> DataFrame:
         """The raw row of each labelled founder once, with its number of copies as ``weight``."""
-        return collapse_copies(self.raw_train, fd.ID)
+        return self.raw_train if self.is_clean else collapse_copies(self.raw_train, fd.ID)
 
     def examples(self, n_folds: int | None = None, founders: DataFrame | None = None) -> Examples:
         """The ``labelled`` founders, or some of them, ready for a learner.
@@ -69,7 +73,8 @@ def prepare_holdout(spark: SparkSession, source: Source) -> Prepared:
     """Clean the training table and set a fifth of it aside, to be predicted by models fitted on the rest."""
     labelled = founder_recipes.clean(read_train(spark, source)).where("target is not null")
     split = materialize(stratified_split(labelled, fd.ID))
-    return Prepared(founder_recipes.CLEAN_HOLDOUT.fit(split), split.where("not is_holdout"), split.where("is_holdout"))
+    preparation = founder_recipes.CLEAN_HOLDOUT.fit(split)
+    return Prepared(preparation, split.where("not is_holdout"), split.where("is_holdout"), is_clean=True)
 
 
 def _write(spark: SparkSession, prepared: Prepared, output: str | None, unseen: str = "test") -> DataFrame:

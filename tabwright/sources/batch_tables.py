@@ -6,7 +6,7 @@ leaves the earlier batches readable, and writing a batch number again does not d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,11 @@ class AppendTable:
         """Whether a batch was committed."""
         return files.is_complete(self.spark, self.folder(batch_no))
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, ascending."""
+    def batches(self, before: int | None = None) -> Iterator[int]:
+        """The numbers of the committed batches, newest first. Each is checked only when it is asked for."""
         names = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{BATCH}=")]
-        return sorted(filter(self.has, (int(name.partition("=")[2]) for name in names)))
+        numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+        return (number for number in numbers if (before is None or number < before) and self.has(number))
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, unless it was committed before."""
@@ -47,11 +48,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store the next batch."""
-        self.write(max(self.batches(), default=-1) + 1, rows)
+        self.write(next(self.batches(), -1) + 1, rows)
 
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
-        return self._scan(self.batches()).drop(BATCH)
+        return self._scan(list(self.batches())).drop(BATCH)
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(BATCH, "long")
@@ -91,6 +92,10 @@ class UpsertTable(AppendTable):
         return merged.select(self.schema.names)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        batches = [batch_no for batch_no in self.batches() if before is None or batch_no < before]
-        snapshot = max((batch_no for batch_no in batches if batch_no % self.snapshot_every == 0), default=0)
-        return [batch_no for batch_no in batches if batch_no >= snapshot]
+        """The last snapshot and the batches after it. Older folders are never read again, and may be archived."""
+        live = []
+        for batch_no in self.batches(before):
+            live.append(batch_no)
+            if batch_no % self.snapshot_every == 0:
+                break
+        return live

@@ -1,6 +1,6 @@
 import pandas as pd
 
-from tabwright.cli import find_jobs, main
+from tabwright.cli import find_jobs, main, parse_source
 
 
 def test_every_job_explains_itself():
@@ -17,6 +17,11 @@ def test_a_result_is_stored_once_whether_or_not_its_job_writes(spark, small_tabl
     assert (tmp_path / "one_hot" / "one_hot").is_dir() and (tmp_path / "one_hot" / "levels.json").is_file()
 
 
+def test_inputs_are_a_search_path_or_named_tables():
+    assert parse_source(["data", "s3a://bucket/day=1"]) == ["data", "s3a://bucket/day=1"]
+    assert parse_source(["founders_train=day=1/a.csv"]) == {"founders_train": "day=1/a.csv"}
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["clean_founders", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == 2
     assert "Cannot find the table founders_train" in capsys.readouterr().err

@@ -94,9 +94,9 @@ def test_a_stopped_merge_leaves_a_readable_store_and_is_finished_later(spark, od
     assert store.current.read().count() > 0
     assert_matches_sql(current_scores_upsert(spark, odd_tables, tmp_path), score_store_sql.STORED_SCORES, odd_tables)
 
-    batches, before = store.current.batches(), store.current.read().collect()
+    batches, before = list(store.current.batches()), store.current.read().collect()
     current_scores_upsert(spark, odd_tables, tmp_path)
-    assert store.current.batches() == batches
+    assert list(store.current.batches()) == batches
     store.merge(log.where("score_id % 2 = 0"))
     assert_same_rows(store.current.read().collect(), before)
     invalid = log.where("score is null or not score between 0 and 1").distinct()
