@@ -25,7 +25,7 @@ QUICK = {
     BoostedTrees: {"n_trees": 20},
     RandomForest: {},
     Network: {"max_epochs": 4},
-    RadialSvm: {"n_waves": 16, "max_iterations": 5},
+    RadialSvm: {"n_landmarks": 16, "max_iterations": 5},
 }
 
 
