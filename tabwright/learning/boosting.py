@@ -33,12 +33,17 @@ from tabwright.operators.splits import SEED
 from tabwright.runtime import local_table, materialize
 
 MAX_STAGES = 100
+
+# A leaf whose rows are all predicted with near certainty has almost no curvature, and would take a wild step.
 MIN_CURVATURE = 1e-6
 MAX_NEWTON_STEP = 4.0
+
+# Whole fits differ in cost, so they are dealt out in many small tasks. A task holds all its fits' margins.
 TASKS_PER_CORE = 16
 MAX_FITS_PER_TASK = 32
 
 ValuedTrees = Sequence[tuple[Tree, np.ndarray]]
+"""Trees with what each leaf adds to a row's margin."""
 
 
 class _Stage(NamedTuple):
@@ -86,10 +91,12 @@ def _boost(block: Block, stage: _Stage, margins: np.ndarray) -> Iterator[tuple[T
 
 
 def _propose(block: Block, stage: _Stage) -> list[tuple[tuple, np.ndarray]]:
+    """The first pass: new trees, as plain tuples for the way back, with this block's own sums."""
     return [(tuple(tree), sums) for tree, sums in _boost(block, stage, _start_margins(block, stage.base_margin))]
 
 
 def _leaf_sums(block: Block, stage: _Stage) -> np.ndarray:
+    """The second pass: gradient and curvature of every node, tree after tree."""
     per_tree = [sums for _, sums in _boost(block, stage, _start_margins(block, stage.base_margin))]
     return np.hstack([np.zeros((2, 0)), *per_tree])
 
@@ -99,6 +106,7 @@ def _summed_values(bins: np.ndarray, trees: ValuedTrees) -> np.ndarray:
 
 
 def _add_trees(block: Block, state: tuple[float, ValuedTrees]) -> np.ndarray:
+    """The third pass: the margins after the stage."""
     base_margin, trees = state
     return (_start_margins(block, base_margin) + _summed_values(block.features, trees)).astype(np.float32)
 
@@ -108,6 +116,7 @@ def _margin_scores(block: Block, rows: np.ndarray, candidate_no: int) -> dict[in
 
 
 def _boost_and_score(block: Block, rows: np.ndarray, state: tuple[int, _Stage]) -> dict[int, np.ndarray]:
+    """All three passes at once, for examples that fit in one block."""
     candidate_no, stage = state
     margins = _start_margins(block, stage.base_margin)
     for _ in _boost(block, stage, margins):
@@ -129,17 +138,17 @@ def _plan_stages(examples: Examples, fits: Sequence[Fit], n_stages: int) -> list
     seen = {fold: examples.without_fold(fold) for fold in {fit.held_out for fit in fits}}
 
     def stage(fit: Fit, stage_no: int) -> _Stage:
-        it = fit.learner
+        booster, training = fit.learner, seen[fit.held_out]
         return _Stage(
-            Limits(it.max_depth, it.max_leaves, it.min_leaf_rows, it.feature_share),
-            it.rate,
-            it.row_share,
-            it.l1,
-            it.l2,
-            it.seed,
-            fit.held_out,
-            base_margin=math.log(seen[fit.held_out].weight(1) / seen[fit.held_out].weight(0)),
-            tree_nos=range(it.n_trees * stage_no // n_stages, it.n_trees * (stage_no + 1) // n_stages),
+            limits=Limits(booster.max_depth, booster.max_leaves, booster.min_leaf_rows, booster.feature_share),
+            rate=booster.rate,
+            row_share=booster.row_share,
+            l1=booster.l1,
+            l2=booster.l2,
+            seed=booster.seed,
+            held_out=fit.held_out,
+            base_margin=math.log(training.weight(1) / training.weight(0)),
+            tree_nos=range(booster.n_trees * stage_no // n_stages, booster.n_trees * (stage_no + 1) // n_stages),
         )
 
     return [[stage(fit, stage_no) for fit in fits] for stage_no in range(n_stages)]

@@ -48,6 +48,7 @@ class _Grove(NamedTuple):
 
 
 def _grow(block: Block, grove: _Grove) -> list[tuple]:
+    """The first pass: a grove's trees, as plain tuples for the way back."""
     grower, trees = TreeGrower(block.features), []
     for tree_no in grove.tree_nos:
         draws, random = grove.bootstrap(block, tree_no)
@@ -57,6 +58,7 @@ def _grow(block: Block, grove: _Grove) -> list[tuple]:
 
 
 def _count_in_nodes(block: Block, grove: _Grove) -> np.ndarray:
+    """The second pass: the drawn positives and rows of every leaf, summed upwards a level at a time."""
     per_tree = []
     for tree_no, tree in zip(grove.tree_nos, grove.trees):
         draws, _ = grove.bootstrap(block, tree_no)
@@ -98,7 +100,8 @@ def _train(blocks: Blocks, width: int, fits: Sequence[Fit]) -> list[CountedTrees
     for fit_no, (forest, held_out, _) in enumerate(fits):
         limits = Limits(forest.max_depth, min_leaf_rows=forest.min_leaf_rows, features_per_node=math.isqrt(width))
         for first in range(0, forest.n_trees, TREES_PER_GROVE):
-            groves.append(_Grove(limits, forest.seed, held_out, range(forest.n_trees)[first:][:TREES_PER_GROVE]))
+            tree_nos = range(first, min(first + TREES_PER_GROVE, forest.n_trees))
+            groves.append(_Grove(limits, forest.seed, held_out, tree_nos))
             owners.append(fit_no)
     blocks = blocks.spread(len(groves))
     grown = blocks.visit(_grow, groves, turns=[grove.tree_nos.start // TREES_PER_GROVE for grove in groves])

@@ -12,8 +12,6 @@ from tabwright.functions.values import column, finite, quoted
 from tabwright.sources.tables import require_columns
 
 IS_TRAIN = "is_train"
-MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 256
 
 
 def columns_of_type(frame: DataFrame, kind: type[DataType], exclude: Collection[str] = ()) -> list[str]:
@@ -86,17 +84,3 @@ def with_place(report: DataFrame, *order: Column | str, ties_share: bool = False
 def preview(frame: DataFrame, key: str, n_rows: int = 5) -> DataFrame:
     """The first rows by ``key``."""
     return frame.orderBy(column(key)).limit(n_rows)
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Left-join a table with one row per key onto rows in which one key may be very frequent.
-
-    The lookup is measured first. A small one is broadcast; a large one is repeated under salts that spread
-    each key's rows over many tasks.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
-        return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(column, rows.columns)), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -60,12 +60,12 @@ def prepare(spark: SparkSession, source: Source, recipe: Recipe) -> Prepared:
     """Fit a recipe for predicting the test table."""
     founders = read_founders(spark, source)
     train, test = founders.where(f"{IS_TRAIN} = 1"), founders.where(f"{IS_TRAIN} = 0")
-    return Prepared(recipe.fit(train if recipe is founder_recipes.TRAIN_FITTED else founders), train, test)
+    return Prepared(recipe.fit(founders), train, test)
 
 
 def prepare_train_only(spark: SparkSession, source: Source) -> Prepared:
     """Fit the one recipe that needs no test table."""
-    train = read_train(spark, source).withColumn("target", fc.target())
+    train = read_train(spark, source).withColumns({IS_TRAIN: F.lit(1), "target": fc.target()})
     return Prepared(founder_recipes.TRAIN_FITTED.fit(train), train)
 
 

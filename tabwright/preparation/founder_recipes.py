@@ -15,7 +15,9 @@ from tabwright.preparation.recipe import Recipe
 from tabwright.preparation.steps import Assembler, Imputer, Keep, LearnedStep, LevelEncoder, Scaler, Step
 from tabwright.runtime import materialize
 
+# Columns that pass through a recipe and never become features.
 CARRIED = (fd.ID, IS_TRAIN, "target", "is_holdout", "weight", "fold")
+_IN_TRAIN = f"{IS_TRAIN} = 1"
 
 
 @dataclass(eq=False)
@@ -47,7 +49,7 @@ def _attributes_without(*dropped: str) -> Keep:
     return Keep([name for name in fd.ATTRIBUTES if name not in dropped], CARRIED)
 
 
-def _dummies_and_scale(dummies: Sequence[str], fit_where: str = f"{IS_TRAIN} = 1") -> list[Step | LearnedStep]:
+def _dummies_and_scale(dummies: Sequence[str], fit_where: str = _IN_TRAIN) -> list[Step | LearnedStep]:
     return [
         Code("stage_code", [fd.STAGE]),
         Scaler(CARRIED, fit_where),
@@ -83,8 +85,9 @@ TRAIN_FITTED = Recipe(
     Code("ordinal_code", fd.RATINGS),
     LevelEncoder(fd.NOMINAL),
     Assembler(CARRIED),
+    fit_where=_IN_TRAIN,
 )
-"""Fit on train alone, so it also suits rows that arrive later. Only the numeric block is scaled."""
+"""Learns from train alone, so it also suits rows that arrive later. Only the numeric block is scaled."""
 
 CLEAN_HOLDOUT = Recipe(
     Keep([*fd.ATTRIBUTES, "start_age"], CARRIED),

@@ -44,11 +44,15 @@ class Preparation(Transformer):
 
 
 class Recipe(Estimator):
-    """Steps that are fitted one after another, each on the output of those before. The last is an ``Assembler``."""
+    """Steps that are fitted one after another, each on the output of those before. The last is an ``Assembler``.
 
-    def __init__(self, *steps: Step | LearnedStep):
+    ``fit_where`` is a SQL condition for the rows that they may learn from.
+    """
+
+    def __init__(self, *steps: Step | LearnedStep, fit_where: str = "true"):
         super().__init__()
         self.steps = list(steps)
+        self.fit_where = fit_where
 
     def _fit(self, frame: DataFrame) -> Preparation:
-        return Preparation(Pipeline(stages=self.steps).fit(frame).stages)
+        return Preparation(Pipeline(stages=self.steps).fit(frame.where(self.fit_where)).stages)

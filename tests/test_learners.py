@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tabwright.learning.base import cross_scores
@@ -12,8 +13,9 @@ from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.examples import Examples, collapse_copies
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
-from tabwright.learning.network import Network
+from tabwright.learning.network import Network, _Epoch, _gradient, _initial_net
 from tabwright.learning.search import SearchSpace, search
+from tabwright.learning.spark_ml import SparkMl
 from tabwright.learning.svm import RadialSvm
 from tests.helpers import feature_matrix, newton_logistic, pairwise_auc
 
@@ -55,6 +57,7 @@ def name_of(learner):
 @pytest.mark.parametrize(
     "learner",
     [
+        SparkMl(RandomForestClassifier, {"maxDepth": 8, "seed": 1}),
         BOOSTER,
         replace(BOOSTER, block_rows=750),
         FOREST,
@@ -129,6 +132,22 @@ def test_loss_curve_falls_to_the_models_own_loss(spark, examples):
     assert curve.iloc[-1].tolist() == [19, TRAIN.weight.sum(), pytest.approx(final)]
 
 
+@pytest.mark.parametrize("activation", ["relu", "tanh"])
+def test_backpropagation_matches_finite_differences(activation):
+    net = _initial_net(Network(layers=(5, 3), activation=activation), 4, None)
+    inputs, target, weight = feature_matrix(TRAIN)[:20], TRAIN.target.to_numpy()[:20], TRAIN.weight.to_numpy()[:20]
+
+    def loss(weights):
+        margins = net.forward(net.layers(weights), inputs)[-1][:, 0]
+        penalty = 0.3 / 2 * sum((layer[:-1] ** 2).sum() for layer in net.layers(weights))
+        return (weight @ (np.logaddexp(0, margins) - target * margins) + penalty) / weight.sum()
+
+    weights = net.state[0].astype(float)
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    epoch = _Epoch(net, rate=0, l2=0.3, seed=0, held_out=None)
+    assert _gradient(epoch, net.layers(weights), inputs, target, weight) == pytest.approx(slopes, abs=1e-7)
+
+
 def test_importances_find_the_two_telling_features(examples):
     first, second, noise, constant = replace(FOREST, block_rows=750).fit(examples).importances()
     assert min(first, second) > 2 * noise and constant == 0

@@ -67,6 +67,12 @@ def test_a_stored_preparation_gives_later_rows_the_same_features(spark, odd_tabl
     assert_same_rows(later.collect(), written.select(fd.ID, "features").collect())
 
 
+def test_without_train_rows_only_the_fixed_codes_remain(spark, odd_tables, tmp_path):
+    write_table(tmp_path, fd.TRAIN, [])
+    features = recipes.recipe_train_fitted(spark, [tmp_path, odd_tables]).collect()
+    assert {len(row.features) for row in features} == {len(fd.RATINGS)}
+
+
 def test_a_numeric_column_without_train_values_is_left_out(spark, odd_tables, tmp_path):
     write_table(tmp_path, fd.TRAIN, [{**row, fd.DEPENDENTS: None} for row in read_rows(odd_tables, fd.TRAIN)])
     write_table(tmp_path, fd.TEST, read_rows(odd_tables, fd.TEST))

@@ -4,18 +4,18 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from tabwright import founders as fd
+from tabwright.operators import ingest
 from tabwright.operators.cleaning import nan_to_null
-from tabwright.operators.reshape import drop_columns, join_lookup, split_by_flag, tagged_union
-from tabwright.plans import cleaning, ingestion, submissions
+from tabwright.operators.reshape import drop_columns, split_by_flag, tagged_union
+from tabwright.plans import cleaning, ingestion, ingestion_sql, submissions
 from tabwright.plans.inputs import read_founders, read_train
 from tabwright.runtime import collect_bounded, local_table, materialize, shared_folder
 from tabwright.sources.batch_tables import UpsertTable
 from tabwright.sources.csv_lines import read_csv_lines
 from tabwright.sources.tables import MissingColumnsError, MissingInputError, read_csv
-from tests.helpers import assert_same_rows, labels_of, read_label_file, read_report
+from tests.helpers import assert_matches_sql, assert_same_rows, labels_of, read_label_file, read_report
 from tests.odd_tables import CSV_FILES, csv_lines
 
 
@@ -112,11 +112,10 @@ def test_stacking_and_splitting_gives_back_both_tables(spark):
     assert drop_columns(train, ["x", "y"], strict=False).columns == ["id", "label"]
 
 
-def test_a_lookup_too_large_to_broadcast_joins_the_same(spark):
-    rows = spark.range(900).withColumn("kind", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50))
-    lookup = spark.range(40).select(F.col("id").alias("kind"), (F.col("id") * 2).alias("double"))
-    salted = join_lookup(rows, lookup, "kind", max_bytes=0)
-    assert_same_rows(salted.collect(), join_lookup(rows, lookup, "kind").collect())
+def test_too_many_headers_to_broadcast_are_joined_chunk_by_chunk(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_LAYOUTS", 0)
+    monkeypatch.setattr(ingest, "LINES_PER_CHUNK", 3)
+    assert_matches_sql(ingestion.csv_ingest(spark, odd_tables), ingestion_sql.ACCEPTED_ROWS, odd_tables)
 
 
 def test_upserts_survive_replays_snapshots_and_unfinished_writes(spark, tmp_path):
