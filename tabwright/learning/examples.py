@@ -86,8 +86,9 @@ class Examples:
         return Examples(self.rows.where(f"fold != {fold}"), self.key, tallies)
 
     def as_vectors(self, features: Column | str = "features") -> DataFrame:
-        """``(label, weight, features)`` as Spark ML's estimators take them."""
-        return self.rows.select(F.col("target").alias("label"), "weight", array_to_vector(features).alias("features"))
+        """``(key, label, weight, features)`` as Spark ML's estimators take them."""
+        vector = array_to_vector(features).alias("features")
+        return self.rows.select(self.key, F.col("target").alias("label"), "weight", vector)
 
     def derived(self, build: Callable[..., Derived], *settings: Hashable) -> Derived:
         """``build(self, *settings)``, computed once for all the models that learn from these examples."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from tabwright.learning.base import Learner
 from tabwright.learning.examples import Examples, filled_features
+from tabwright.runtime import shuffle_partitions
+
+MIN_ROWS_PER_TASK = 2_500
 
 
 class SparkMlModel(Transformer):
@@ -35,4 +39,7 @@ class SparkMl(Learner):
     params: Mapping[str, object]
 
     def _fit(self, examples: Examples) -> SparkMlModel:
-        return SparkMlModel(self.classifier(weightCol="weight", **self.params).fit(examples.as_vectors()))
+        # Spark ML seeds its draws per partition, so the same seed gives the same model only on a fixed layout.
+        n_parts = min(shuffle_partitions(examples.rows.sparkSession), math.ceil(examples.n_rows / MIN_ROWS_PER_TASK))
+        vectors = examples.as_vectors().repartition(n_parts, examples.key).sortWithinPartitions(examples.key)
+        return SparkMlModel(self.classifier(weightCol="weight", **self.params).fit(vectors))

@@ -9,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 
 NO_CUT = 255
+MAX_BYTE_NODES = 256
+MIN_ROWS_PER_NODE = 256
 MIN_GAIN = 1e-9
 
 # Rows are counted this many at a time, which keeps the temporary arrays in the processor's cache.
@@ -20,9 +22,9 @@ ROW_UNIT = 2.0**21
 MAX_TOTAL_WEIGHT = 2**19
 
 
-def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def _pick(values: np.ndarray, positions: np.ndarray, axis: int = 0) -> np.ndarray:
     """``values[positions]`` for positions known to be valid, which halves the cost."""
-    return values.take(positions, axis=0, mode="wrap")
+    return values.take(positions, axis, mode="wrap")
 
 
 class Tree(NamedTuple):
@@ -53,7 +55,15 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row falls in."""
-        return self.descend(bins, np.zeros(len(bins), np.intp), self.depth[-1])
+        root = np.zeros(len(bins), np.intp)
+        if len(self.cut) > min(MAX_BYTE_NODES, len(bins) // MIN_ROWS_PER_NODE):
+            return self.descend(bins, root, self.depth[-1])
+        # For a small tree and many rows it is faster to ask every node about all rows, from the bottom up.
+        outcome = list(np.arange(len(self.cut), dtype=np.uint8))
+        for node in np.flatnonzero(self.cut != NO_CUT)[::-1]:
+            left, right = outcome[self.child[node] : self.child[node] + 2]
+            outcome[node] = left + (bins[:, self.feature[node]] >= self.cut[node]).view(np.uint8) * (right - left)
+        return root + outcome[0]
 
     def pruned(self, max_depth: int | None, min_split_rows: int) -> Tree:
         """The tree that these stricter limits would have grown, with the same node numbers."""
@@ -176,22 +186,23 @@ class TreeGrower:
                 cells += (slots[chunk] * n_cells).repeat(self.cells.shape[1])
             histograms += np.bincount(cells, _pick(amounts, rows[chunk]).repeat(self.cells.shape[1]), len(histograms))
         running = histograms.reshape(n_slots, n_cells).cumsum(axis=1)
-        return running.take(self.feature_end[splits], axis=1) - running.take(splits, axis=1)
+        return _pick(running, self.feature_end[splits], axis=1) - _pick(running, splits, axis=1)
 
     def _best_splits(
         self, totals: np.ndarray, right: np.ndarray, splits: np.ndarray, limits: Limits, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best split, as a position in ``splits``, and its gain."""
-        n, n_right = _weight(totals)[:, None], _weight(right)
-        n_left = n - n_right
+        n, n_right = _weight(totals), _weight(right)
+        n_left = n[:, None] - n_right
         allowed = np.minimum(n_left, n_right) >= limits.min_leaf_rows
         if limits.features_per_node:
             # Features are drawn in a random order, and beyond the quota until one of them can split the node.
             draws = random.random((len(n), self.bins.shape[1]), np.float32)
             quota = np.partition(draws, limits.features_per_node - 1, axis=1)[:, limits.features_per_node - 1]
-            draws = draws.take(self.feature[splits], axis=1) + ~allowed
+            draws = _pick(draws, self.feature[splits], axis=1) + ~allowed
             allowed &= draws <= np.maximum(quota, draws.min(axis=1))[:, None]
-        excess = (right - n_right * ROW_UNIT) * n - (totals[:, None] - n * ROW_UNIT) * n_right
-        gains = excess * excess * allowed / (n_left * n_right * n + MIN_GAIN)
+        # How much more response lies to the right than its share of the rows would explain.
+        excess = right - n_right * (totals / np.maximum(n, 1))[:, None]
+        gains = excess * excess * allowed / (n_left * n_right + MIN_GAIN)
         best = gains.argmax(axis=1)
-        return best, gains[np.arange(len(best)), best]
+        return best, gains[np.arange(len(best)), best] * n

@@ -42,6 +42,11 @@ def test_splits_are_the_greedy_least_squares_ones(block, depth, min_rows):
     assert error == pytest.approx(error_of_greedy_tree(bins, response, weight, depth, min_rows))
 
 
+def test_many_rows_reach_the_same_leaves_as_few(block):
+    tree, leaf = grow(block, max_leaves=20)
+    assert (tree.leaves(np.tile(block[0], (40, 1))) == np.tile(leaf, 40)).all()
+
+
 def test_leaf_limits_hold(block):
     tree, leaf = grow(block, max_leaves=11, min_leaf_rows=20)
     leaves = np.flatnonzero(tree.cut == NO_CUT)
