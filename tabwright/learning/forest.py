@@ -52,7 +52,7 @@ def _grow(block: Block, grove: _Grove) -> list[tuple]:
     grower, trees = TreeGrower(block.features), []
     for tree_no in grove.tree_nos:
         draws, random = grove.bootstrap(block, tree_no)
-        tree, _ = grower.grow(block.target, draws, grove.limits, random)
+        tree, _ = grower.grow(2 * block.target - 1, draws, grove.limits, random)
         trees.append(tuple(tree))
     return trees
 

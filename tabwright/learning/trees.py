@@ -107,7 +107,7 @@ def to_bins(features: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray
 class TreeGrower:
     """Grows least-squares trees on one block, level by level, from histograms of its rows.
 
-    For a 0/1 response the gain of a split is the fall in Gini impurity.
+    For a response of -1 or 1 the gain of a split is proportional to the fall in Gini impurity.
     """
 
     def __init__(self, bins: np.ndarray):
@@ -144,13 +144,10 @@ class TreeGrower:
         tree.size[0] = weight.sum()
         totals, right = amounts.sum(keepdims=True), self._right_sums(amounts, rows, None, 1, splits)
         while len(splits):
-            best, gain = self._best_splits(totals, right, splits, limits, random)
-            chosen = np.flatnonzero(gain > MIN_GAIN)
-            if n_nodes + 2 * len(chosen) > max_nodes:
-                chosen = np.argsort(-gain, kind="stable")[: (max_nodes - n_nodes) // 2]
+            chosen, best = self._best_splits(totals, right, splits, (max_nodes - n_nodes) // 2, limits, random)
             if not len(chosen):
                 break
-            parents, pairs, best = n_nodes - len(gain) + chosen, np.arange(0, 2 * len(chosen), 2), best[chosen]
+            parents, pairs = n_nodes - len(totals) + chosen, np.arange(0, 2 * len(chosen), 2)
             tree.feature[parents], tree.cut[parents] = self.feature[splits[best]], self.cut[splits[best]]
             tree.child[parents] = n_nodes + pairs
             node = tree.descend(self.bins, node, 1)
@@ -189,10 +186,20 @@ class TreeGrower:
         return _pick(running, self.feature_end[splits], axis=1) - _pick(running, splits, axis=1)
 
     def _best_splits(
-        self, totals: np.ndarray, right: np.ndarray, splits: np.ndarray, limits: Limits, random: np.random.Generator
+        self,
+        totals: np.ndarray,
+        right: np.ndarray,
+        splits: np.ndarray,
+        budget: int,
+        limits: Limits,
+        random: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best split, as a position in ``splits``, and its gain."""
-        n, n_right = _weight(totals), _weight(right)
+        """Which of a level's nodes to split, at most ``budget``, and for each a position in ``splits``."""
+        n = _weight(totals)
+        is_mixed = np.abs(totals - n * ROW_UNIT) < n
+        nodes = np.flatnonzero(is_mixed & (n >= 2 * limits.min_leaf_rows))
+        totals, n, right = totals[nodes], n[nodes], _pick(right, nodes)
+        n_right = _weight(right)
         n_left = n[:, None] - n_right
         allowed = np.minimum(n_left, n_right) >= limits.min_leaf_rows
         if limits.features_per_node:
@@ -202,7 +209,9 @@ class TreeGrower:
             draws = _pick(draws, self.feature[splits], axis=1) + ~allowed
             allowed &= draws <= np.maximum(quota, draws.min(axis=1))[:, None]
         # How much more response lies to the right than its share of the rows would explain.
-        excess = right - n_right * (totals / np.maximum(n, 1))[:, None]
+        excess = right - n_right * (totals / n)[:, None]
         gains = excess * excess * allowed / (n_left * n_right + MIN_GAIN)
         best = gains.argmax(axis=1)
-        return best, gains[np.arange(len(best)), best] * n
+        gain = gains[np.arange(len(best)), best] * n
+        chosen = (-gain).argsort(kind="stable")[: min(budget, np.count_nonzero(gain > MIN_GAIN))]
+        return nodes[chosen], best[chosen]

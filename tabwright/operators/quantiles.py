@@ -6,8 +6,10 @@ each quantile. The second only counts the values below a bracket, and ranks the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,17 @@ MARGIN = 2 / SKETCH_ACCURACY
 BRACKET_SHARE = 3 * MARGIN
 
 
+class _Bracket(NamedTuple):
+    """The range of a group's values in which a position is looked for."""
+
+    group: tuple
+    bracket_no: int
+    position: float
+    n: int
+    low: float = -math.inf
+    high: float = math.inf
+
+
 def summarize(
     values: DataFrame,
     by: Sequence[str],
@@ -53,11 +66,10 @@ def summarize(
     brackets = []
     for group in groups:
         for share, low, high in zip(quantiles.values(), group.edges[0::2], group.edges[1::2]):
-            if group.n < 2 * SKETCH_ACCURACY:
-                # In so small a group the margin is not sure to cover both neighbours of the position.
-                low, high = group.min_value, group.max_value
-            brackets.append((group[: len(by)], len(brackets), low, high, share * (group.n - 1)))
-    found = iter(_interpolate(values, by, brackets, max((group.n for group in groups), default=0), max_values_per_task))
+            bracket = _Bracket(group[: len(by)], len(brackets), share * (group.n - 1), group.n)
+            # In a small group the margin is not sure to cover both neighbours of the position.
+            brackets.append(bracket if group.n < 2 * SKETCH_ACCURACY else bracket._replace(low=low, high=high))
+    found = iter(_interpolate(values, by, brackets, max_values_per_task) if brackets else ())
 
     schema = StructType(statistics.schema.fields[:-1])
     for name in quantiles:
@@ -66,21 +78,19 @@ def summarize(
 
 
 def _interpolate(
-    values: DataFrame, by: Sequence[str], brackets: Sequence[tuple], largest_group: int, max_values_per_task: int
+    values: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket], max_values_per_task: int
 ) -> list[float]:
-    """The value at each bracket's position. What lies below a bracket is counted as its lower edge."""
-    if not brackets:
-        return []
+    """The value at each bracket's position. The counts prove it right; if a bracket missed, all values are ranked."""
     keyed = values.select(F.struct(*by).alias("group"), "value")
-    fields = StructType.fromDDL("bracket_no int, low double, high double, position double").fields
+    fields = StructType.fromDDL("bracket_no int, position double, n bigint, low double, high double").fields
     table = F.broadcast(local_table(values.sparkSession, brackets, StructType([keyed.schema["group"], *fields])))
     counts = (
         keyed.join(table, "group")
         .where("value <= high")
-        .groupBy("bracket_no", "position", F.greatest("value", "low").alias("value"))
+        .groupBy("bracket_no", "position", F.expr("if(value < low, double('-inf'), value)").alias("value"))
         .count()
     )
-    if largest_group * BRACKET_SHARE <= max_values_per_task:
+    if max(bracket.n for bracket in brackets) * BRACKET_SHARE <= max_values_per_task:
         ranked = counts.withColumn("n_up_to", F.sum("count").over(Window.partitionBy("bracket_no").orderBy("value")))
     else:
         ranked = running_totals(counts, ["bracket_no"], ["value"], {"n_up_to": F.col("count")})
@@ -88,7 +98,10 @@ def _interpolate(
         F.expr("min(value) filter (where n_up_to > floor(position))"),
         F.expr("min(value) filter (where n_up_to > ceil(position))"),
     )
+    rows = sorted(neighbours.collect())
+    if len(rows) < len(brackets) or any(below == -math.inf or above is None for _, _, below, above in rows):
+        return _interpolate(values, by, [bracket._replace(low=-math.inf, high=math.inf) for bracket in brackets], 0)
     return [
         below if below == above else below * (1 - position % 1) + above * (position % 1)
-        for _, position, below, above in sorted(neighbours.collect())
+        for _, position, below, above in rows
     ]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import dataclasses
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
+from pkgutil import resolve_name
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,19 @@ class Preparation(Transformer):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the learned fills, levels and scales as a JSON file."""
-        steps = [{"step": type(step).__name__, **dataclasses.asdict(step)} for step in self.steps]
+        steps = [{"step": f"{step.__module__}:{type(step).__name__}", **asdict(step)} for step in self.steps]
         files.write_text(spark, path, json.dumps(steps, indent=1, ensure_ascii=False))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preparation:
         """Read what ``save`` wrote."""
-        kinds = {kind.__name__: kind for kind in Step.__subclasses__()}
-        return cls([kinds[fields.pop("step")](**fields) for fields in json.loads(files.read_text(spark, path))])
+        steps = []
+        for fields in json.loads(files.read_text(spark, path)):
+            kind = resolve_name(fields.pop("step"))
+            if not issubclass(kind, Step):
+                raise ValueError(f"{path} names {kind}, which is no preparation step.")
+            steps.append(kind(**fields))
+        return cls(steps)
 
 
 class Recipe(Estimator):

@@ -44,7 +44,8 @@ class AppendTable:
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, unless it was committed before."""
         if not self.has(batch_no):
-            rows.select(self.schema.names).write.mode("overwrite").parquet(self.folder(batch_no))
+            writer = rows.select(self.schema.names).write.mode("overwrite").options(**files.WITH_COMMIT_MARKER)
+            writer.parquet(self.folder(batch_no))
 
     def append(self, rows: DataFrame) -> None:
         """Store the next batch."""

@@ -6,7 +6,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file in a folder once a write is committed. The option overrides clusters that turn it off.
 COMMIT_MARKER = "_SUCCESS"
+WITH_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def join(folder: str, *names: str) -> str:

@@ -41,7 +41,8 @@ class JobOutput:
     def csv(self, name: str, frame: DataFrame) -> None:
         """Write headed UTF-8 CSV, as a folder with one part per task."""
         verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        frame.write.mode("overwrite").options(**CSV_DIALECT, **verbatim).csv(self.path(name))
+        writer = frame.write.mode("overwrite").options(**CSV_DIALECT, **verbatim, **files.WITH_COMMIT_MARKER)
+        writer.csv(self.path(name))
 
     def report(self, name: str, **facts: object) -> None:
         """Log a few facts and keep them as ``<name>.json``."""
