@@ -164,7 +164,7 @@ class TreeGrower:
             smaller = pairs + (on_right < on_left)
             is_counted = np.zeros(n_nodes, bool)
             is_counted[first + smaller] = True
-            rows = np.flatnonzero(_pick(is_counted, node) & is_drawn)
+            rows = (_pick(is_counted, node) & is_drawn).nonzero()[0]
             counted = self._right_sums(amounts, rows, (node[rows] - first) >> 1, len(chosen), splits)
             right = (right[chosen] - counted).repeat(2, axis=0)
             right[smaller] = counted
@@ -197,7 +197,7 @@ class TreeGrower:
         """Which of a level's nodes to split, at most ``budget``, and for each a position in ``splits``."""
         n = _weight(totals)
         is_mixed = np.abs(totals - n * ROW_UNIT) < n
-        nodes = np.flatnonzero(is_mixed & (n >= 2 * limits.min_leaf_rows))
+        nodes = (is_mixed & (n >= 2 * limits.min_leaf_rows)).nonzero()[0]
         totals, n, right = totals[nodes], n[nodes], _pick(right, nodes)
         n_right = _weight(right)
         n_left = n[:, None] - n_right
