@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
+import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from importlib import resources
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+_contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +58,51 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new, unused path below the shared folder."""
+    return files.join(shared_folder(spark), "scratch", uuid.uuid4().hex)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, of known size, and read column by column."""
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Store the side of a join that has one row per key, and mark it for broadcast if it proves to be small.
+
+    A larger one is joined by a shuffle. As it is then a plain scan, Spark can split the other side's hot keys,
+    which it cannot do when the join sits directly on an aggregation.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    is_small = files.size(spark, path) <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(table) if is_small else table
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, also where it is not installed on the executors."""
+    context = spark.sparkContext
+    if context in _contexts_with_library:
+        return
+    content, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, entry in pending:
+            if entry.is_dir():
+                pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{scratch_path(spark)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.uri(spark, path))
+    _contexts_with_library.add(context)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. Fails, and never truncates, when it is not."""
     rows = frame.limit(limit + 1).collect()
