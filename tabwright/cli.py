@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +28,17 @@ def _is_job(function: Callable) -> bool:
     return is_public and required == ["spark", "source"] and signature.return_annotation == "DataFrame"
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module, by name."""
+    return {name: function for name, function in inspect.getmembers(module, inspect.isfunction) if _is_job(function)}
+
+
 def find_jobs() -> dict[str, Job]:
     """Every job in ``plans`` and ``streaming``, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: function for name, function in functions if _is_job(function)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
@@ -53,7 +58,7 @@ def parse_source(inputs: Sequence[str]) -> Source:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    listing = "\n".join(f"  {name:38}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="tabwright", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -64,9 +69,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, show its first rows and return the exit status."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    """Run one job, by default one of ``find_jobs``, show its first rows and return the exit status."""
+    jobs = jobs or find_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
