@@ -242,7 +242,7 @@ class JaccardJoin:
         return rows.selectExpr("key", "size", "nvl(first, key) as first", "nvl(n_links, 0) as n_links")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``n_links``."""
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``n_links``."""
         columns = "key.doc_id", "size as n_shingles", "first.doc_id as component_id", "n_links"
         return self._classified(docs).selectExpr(*columns)
 

@@ -207,7 +207,8 @@ class QualityClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the chance of being good (``quality``), ``keep``, and what each level says."""
-        return self._scored(docs).select("key.doc_id", "quality", "keep", "text_quality", "path_quality", "host_quality")
+        levels = "text_quality", "path_quality", "host_quality"
+        return self._scored(docs).select("key.doc_id", "quality", "keep", *levels)
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that reach the threshold, with all their columns."""
