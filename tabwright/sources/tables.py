@@ -6,10 +6,11 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tabwright.functions.csv_text import null_if_missing
+from tabwright.functions.csv_text import null_if_missing, split_fields
 from tabwright.functions.values import column, quoted
 from tabwright.sources import files
 
@@ -19,6 +20,7 @@ Source = Paths | Mapping[str, Paths]
 
 FORMATS = (".parquet", ".csv")
 CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+_MISFIT = "_misfit_record"
 
 
 class MissingInputError(FileNotFoundError):
@@ -89,15 +91,38 @@ def _typed_field(name: str, data_type: str) -> Column:
     return F.when(text.isNotNull(), value).alias(name)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def _csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: list[str], multi_line: bool) -> DataFrame:
+    """The fields as text. A short record is padded with nulls, but one that would shift the columns stops the job.
+
+    Spark notices a wrong number of fields only if it splits whole records, so it may not skip unused columns.
+    """
+    schema = ", ".join(f"{quoted(name)} string" for name in (*names, _MISFIT))
+    options = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _MISFIT}
+    text = reader.schema(schema).options(**CSV_DIALECT, **options, multiLine=multi_line).csv(path)
+    record = F.regexp_replace(_MISFIT, r"^[\r\n]+|[\r\n]+$", "")
+    complaint = "The CSV record that starts with '%s' has more fields than its header, or broken quotes: %.200s"
+    is_sound = F.col(_MISFIT).isNull() | (F.array_size(split_fields(record)) <= len(names))
+    stop = F.raise_error(F.format_string(complaint, column(names[0]), record))
+    return text.where(F.when(is_sound, True).otherwise(stop)).drop(_MISFIT)
+
+
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Read headed CSV, matching columns by name and turning missing-value tokens into null.
 
-    Without ``columns``, each type is inferred from all values, at the cost of one more scan. A value that
-    does not fit its declared type stops the job; ``operators.ingest`` sets such lines aside instead.
+    Without ``columns``, each type is inferred from all values, at the cost of one more scan. A record with too many
+    fields, or a value that does not fit its type, stops the job; ``operators.ingest`` sets such lines aside instead.
+
+    Files with line breaks inside quotes cannot be split over tasks. Unless ``multi_line`` says whether there are
+    any, a scan for lines with an open quote finds out.
     """
-    text = spark.read.options(**CSV_DIALECT, enforceSchema="false").csv(path)
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    headed = spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(path)
+    require_columns(headed, columns or (), path)
+    text = _csv_text(spark.read, path, headed.columns, multi_line)
     columns = columns or _infer_types(text)
-    require_columns(text, columns, path)
     return text.select([_typed_field(name, data_type) for name, data_type in columns.items()])
 
 
@@ -126,18 +151,21 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     )
 
 
+def stream_reader(spark: SparkSession, path: str, max_files_per_batch: int | None) -> tuple[DataStreamReader, str]:
+    """A reader for files as they arrive, and the pattern under which it is to load ``path``."""
+    reader = spark.readStream
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
+    folder, slash, name = path.rpartition("/")
+    return reader, f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path
+
+
 def read_stream(spark: SparkSession, source: Source, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, with its declared schema. Files added later are picked up too."""
     path = locate(spark, source, table)
-    reader, pattern = spark.readStream, path
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
-        folder, slash, name = path.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
+    reader, pattern = stream_reader(spark, path, max_files_per_batch)
     if not path.endswith(".csv"):
         return reader.schema(table.ddl).parquet(pattern)
-    as_text = Table(table.name, dict.fromkeys(table.columns, "string"))
-    text = reader.schema(as_text.ddl).options(**CSV_DIALECT, enforceSchema="false").csv(pattern)
+    text = _csv_text(reader, pattern, list(table.columns), multi_line=True)
     return text.select([_typed_field(name, data_type) for name, data_type in table.columns.items()])

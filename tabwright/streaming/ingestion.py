@@ -8,8 +8,9 @@ from tabwright import founders as fd
 from tabwright.operators import ingest
 from tabwright.runtime import materialize
 from tabwright.sources.batch_tables import AppendTable
+from tabwright.sources.csv_lines import numbered, stream_csv_lines
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Source, read_stream
+from tabwright.sources.tables import Source
 from tabwright.streaming.runner import store_batches
 
 
@@ -18,14 +19,15 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append arriving exports to ``founders`` and ``quarantine``, and return the ``ledger`` of all files so far.
 
-    An export must arrive whole, in one file of the line table, so that no state is kept between batches.
+    An export must arrive whole, as a CSV file or in one file of the line table, so that no state is kept.
     """
-    lines, out = read_stream(spark, source, fd.CSV_LINES, max_files_per_batch), JobOutput(spark, output)
+    lines, out = stream_csv_lines(spark, source, fd.CSV_LINES, max_files_per_batch), JobOutput(spark, output)
     founders = AppendTable(spark, out.path("founders"), f"line_id bigint, {fd.TRAIN.ddl}")
     quarantine = AppendTable(spark, out.path("quarantine"), ingest.QUARANTINE_SCHEMA)
     ledger = AppendTable(spark, out.path("ledger"), ingest.LEDGER_SCHEMA)
 
     def store(batch_no: int, batch: DataFrame) -> None:
+        batch = numbered(batch)
         checked = materialize(ingest.check_lines(batch, fd.TRAIN.columns, fd.ID))
         founders.write(batch_no, ingest.accepted_rows(checked))
         quarantine.write(batch_no, ingest.rejected_lines(checked))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tabwright import founders as fd
+from tabwright import runtime
 from tabwright.operators import ingest
 from tabwright.operators.cleaning import nan_to_null
 from tabwright.operators.reshape import drop_columns, split_by_flag, tagged_union
@@ -36,6 +37,23 @@ def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"real": "bigint"}).collect()
 
 
+def test_a_quoted_line_break_is_one_record_and_a_short_record_is_padded(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,note,label\n1,"two\nlines, ""quoted""",a\n2,short\n')
+    assert read_csv(spark, str(tmp_path / "t.csv")).collect() == [(1, 'two\nlines, "quoted"', "a"), (2, "short", None)]
+    with pytest.raises(SparkRuntimeException, match="broken quotes"):
+        read_csv(spark, str(tmp_path / "t.csv"), multi_line=False)
+
+
+@pytest.mark.parametrize("multi_line", [None, True])
+def test_a_record_with_too_many_fields_stops_a_job_that_reads_one_column_or_none(spark, tmp_path, multi_line):
+    # The unquoted comma is made up for the test.
+    (tmp_path / "t.csv").write_text("id,role,label\n1,CEO,a\n2,VP, Sales,b\n")
+    ids = read_csv(spark, str(tmp_path / "t.csv"), {"id": "bigint"}, multi_line)
+    for action in (ids.collect, ids.count):
+        with pytest.raises(SparkRuntimeException, match="more fields than its header.*2,VP, Sales,b"):
+            action()
+
+
 def test_absent_inputs_and_columns_are_named(spark, small_tables, tmp_path):
     with pytest.raises(MissingInputError, match="founders_train"):
         read_train(spark, tmp_path)
@@ -141,6 +159,13 @@ def test_checkpoints_go_to_the_sessions_shared_folder(spark):
     assert set(folder.glob("*/rdd-*")) - before and kept.count() == 3
 
 
+def test_a_join_side_is_broadcast_only_while_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 3)
+    tables = [runtime.lookup_table(spark.range(n_rows)) for n_rows in (3, 4)]
+    assert ["broadcast" in table._jdf.queryExecution().analyzed().toString() for table in tables] == [True, False]
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for table in tables for path in table.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
