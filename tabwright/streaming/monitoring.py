@@ -1,7 +1,7 @@
 """Watching the models while their scores arrive.
 
 A score may come any number of days late and must still count once. So these streams keep their state without
-a watermark; on a large log, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+a watermark, and ``session.SETTINGS`` keeps it in RocksDB instead of on the heap.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tabwright.sources.tables import Source, read_stream
 from tabwright.streaming.runner import store_batches
 
 METRICS_SCHEMA = "model string, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double"
+DAILY_SCHEMA = "model string, score_date date, n_events bigint, n_invalid bigint, n_left bigint, mean_score double"
 
 
 def stream_confusion_matrix(
@@ -57,19 +58,29 @@ def stream_confusion_matrix(
 def stream_daily_predictions(
     spark: SparkSession, source: Source, output: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each model's daily count of events, invalid scores and predicted leavers in ``daily_predictions``."""
+    """Keep each model's daily count of events, invalid scores and predicted leavers in ``daily_predictions``.
+
+    Repeats are dropped by an aggregation, which unlike ``dropDuplicates`` merges an event's copies before the shuffle.
+    An event is new if the first batch that brought it is also the last, and each batch adds its new events to the days.
+    """
     log, out = read_stream(spark, source, fd.SCORE_LOG, max_files_per_batch), JobOutput(spark, output)
-    valid_score = F.when(is_probability(F.col("score")), F.col("score"))
-    daily = (
-        log.dropDuplicates(["score_id"])
-        .groupBy("model", F.col("scored_at").cast("date").alias("score_date"))
-        .agg(
+    days = UpsertTable(spark, out.path("daily_predictions"), DAILY_SCHEMA, ["model", "score_date"])
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    new_events = log.withColumn("batch_time", F.current_timestamp()).groupBy(log.columns).agg(is_new).where("is_new")
+
+    def store(batch_no: int, events: DataFrame) -> None:
+        valid_score = F.when(is_probability(F.col("score")), F.col("score"))
+        added = events.groupBy("model", F.col("scored_at").cast("date").alias("score_date")).agg(
             F.count("*").alias("n_events"),
             F.count_if(valid_score.isNull()).alias("n_invalid"),
             F.count_if(valid_score >= DEFAULT_THRESHOLD).alias("n_left"),
             F.avg(valid_score).alias("mean_score"),
         )
-    )
-    table = UpsertTable(spark, out.path("daily_predictions"), daily.schema, ["model", "score_date"])
-    store_batches(daily, out, table.write)
-    return table.read()
+        n_valid = F.col("n_events") - F.col("n_invalid")
+        totals = [F.sum(name).alias(name) for name in ("n_events", "n_invalid", "n_left")]
+        mean = F.try_divide(F.sum(n_valid * F.col("mean_score")), F.sum(n_valid)).alias("mean_score")
+        revised = added.unionByName(days.read(before=batch_no, keys=added)).groupBy(days.keys).agg(*totals, mean)
+        days.write(batch_no, revised)
+
+    store_batches(new_events, out, store)
+    return days.read()

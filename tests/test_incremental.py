@@ -6,6 +6,7 @@ import pytest
 
 from tabwright import founders as fd
 from tabwright.plans import evaluation_sql, ingestion_sql, score_store_sql, submissions_sql
+from tabwright.plans.ingestion import csv_ingest
 from tabwright.plans.inputs import read_test
 from tabwright.plans.score_store import ScoreStore, current_scores_upsert
 from tabwright.sources.batch_tables import AppendTable
@@ -73,6 +74,22 @@ def test_a_stopped_stream_neither_loses_nor_doubles_input(spark, odd_tables, tmp
             assert_matches_sql(spark.read.parquet(str(output / name)).drop("batch_no"), statement, odd_tables)
 
 
+def test_raw_exports_stream_into_the_table_that_one_load_gives(spark, odd_tables, tmp_path):
+    for name, lines in CSV_FILES.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    assert_matches_sql(stream_csv_ingest(spark, tmp_path, tmp_path / "out", max_files_per_batch=2), LEDGER, odd_tables)
+    streamed = spark.read.parquet(str(tmp_path / "out" / "founders")).drop("batch_no")
+    assert_same_rows(streamed.collect(), csv_ingest(spark, tmp_path).collect())
+
+
+def test_an_event_that_fills_a_third_of_every_batch_counts_once(spark, odd_tables, tmp_path):
+    arrivals = three_arrivals(odd_tables, fd.SCORE_LOG)
+    for number, rows in enumerate(arrivals):
+        deliver(tmp_path, fd.SCORE_LOG, number, rows + arrivals[0][:1] * (len(rows) // 2))
+    days = stream_daily_predictions(spark, tmp_path, tmp_path / "out", max_files_per_batch=2)
+    assert_matches_sql(days, DAILY_PREDICTIONS, odd_tables)
+
+
 def test_arriving_founders_are_scored_once_by_the_first_runs_model(spark, odd_tables, tmp_path):
     first, *later = three_arrivals(odd_tables, fd.TEST)
     deliver(tmp_path, fd.TEST, 0, first)
