@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import founders as fd
 from tabwright.functions import founder_columns as fc
 from tabwright.functions.values import finite
 from tabwright.operators.reshape import IS_TRAIN, text_values
+from tabwright.operators.running_totals import running_totals
 from tabwright.plans.inputs import read_founders, read_test, read_train
 from tabwright.preparation.founder_recipes import FIVE_DUMMIES, UNANSWERED
 from tabwright.preparation.steps import Imputer, LevelEncoder, Scaler
+from tabwright.runtime import materialize
 from tabwright.sources.output import JobOutput
 from tabwright.sources.tables import Source
 
@@ -91,17 +93,24 @@ def one_hot(spark: SparkSession, source: Source, output: str | None = None) -> D
 
 
 def dummies_drop_first(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The names of each row's active dummies, over the levels of train and test; all names go to ``dummies``."""
+    """The names of each row's active dummies, over the levels of train and test; all names go to ``dummies``.
+
+    A row needs only each column's first level and the number of dummies, so there may be any number of levels.
+    """
     founders = read_founders(spark, source)
-    encoder = LevelEncoder(FIVE_DUMMIES, drop_first=True).fit(founders)
-    names = [label for name in FIVE_DUMMIES for label in encoder.labels(name)]
-    JobOutput(spark, output).report("dummies", names=names)
-    active = [
-        F.when(F.col(name).isin(levels), F.concat(F.lit(f"{name}_"), name)) for name, levels in encoder.levels.items()
-    ]
-    return founders.select(
-        fd.ID, IS_TRAIN, F.array_compact(F.array(*active)).alias("active_dummies"), F.lit(len(names)).alias("n_dummies")
-    )
+    levels = materialize(text_values(founders, FIVE_DUMMIES).distinct())
+    firsts = dict(levels.groupBy("column_name").agg(F.min("value")).collect())
+
+    def dummy(name: str, level: Column) -> Column:
+        return F.when(level != F.lit(firsts.get(name)), F.concat(F.lit(f"{name}_"), level))
+
+    name = F.coalesce(*[F.when(F.col("column_name") == it, dummy(it, F.col("value"))) for it in FIVE_DUMMIES])
+    column_no = F.array_position(F.lit(list(FIVE_DUMMIES)), F.col("column_name"))
+    dummies = levels.select(column_no.alias("column_no"), name.alias("name")).na.drop()
+    numbered = running_totals(dummies, [], ["column_no", "name"], {"place": F.lit(1)}).select("place", "name")
+    n_dummies = F.lit(JobOutput(spark, output).table("dummies", numbered).count()).alias("n_dummies")
+    active = F.array_compact(F.array(*[dummy(it, F.col(it)) for it in FIVE_DUMMIES])).alias("active_dummies")
+    return founders.select(fd.ID, IS_TRAIN, active, n_dummies)
 
 
 def standard_scale(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

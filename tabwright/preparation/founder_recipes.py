@@ -49,11 +49,10 @@ def _attributes_without(*dropped: str) -> Keep:
     return Keep([name for name in fd.ATTRIBUTES if name not in dropped], CARRIED)
 
 
-def _dummies_and_scale(dummies: Sequence[str], fit_where: str = _IN_TRAIN) -> list[Step | LearnedStep]:
+def _dummies_and_scale(dummies: Sequence[str], fit_where: str = _IN_TRAIN) -> list[Step | LearnedStep | tuple]:
     return [
         Code("stage_code", [fd.STAGE]),
-        Scaler(CARRIED, fit_where),
-        LevelEncoder(dummies, drop_first=True, scale_where=fit_where),
+        (Scaler(CARRIED, fit_where), LevelEncoder(dummies, drop_first=True, scale_where=fit_where)),
         Assembler(CARRIED),
     ]
 
@@ -81,9 +80,8 @@ TRAIN_FITTED = Recipe(
     _add(*_RAW_FEATURES),
     Keep([*fd.NUMERIC, *_RAW_FEATURES, *fd.RATINGS, *fd.NOMINAL], CARRIED),
     Imputer(medians=[*fd.NUMERIC, *_RAW_FEATURES], drop_empty=True),
-    Scaler(CARRIED),
+    (Scaler(CARRIED), LevelEncoder(fd.NOMINAL)),
     Code("ordinal_code", fd.RATINGS),
-    LevelEncoder(fd.NOMINAL),
     Assembler(CARRIED),
     fit_where=_IN_TRAIN,
 )

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from operator import methodcaller
 from pkgutil import resolve_name
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.preparation.steps import Indicators, LearnedStep, Step
+from tabwright.runtime import concurrently
 from tabwright.sources import files
 
 
@@ -52,13 +54,22 @@ class Preparation(Transformer):
 class Recipe(Estimator):
     """Steps that are fitted one after another, each on the output of those before. The last is an ``Assembler``.
 
-    ``fit_where`` is a SQL condition for the rows that they may learn from.
+    Steps in a tuple read different columns, and are fitted side by side. ``fit_where`` is a SQL condition for the
+    rows that the steps may learn from.
     """
 
-    def __init__(self, *steps: Step | LearnedStep, fit_where: str = "true"):
+    def __init__(self, *steps: Step | LearnedStep | tuple[LearnedStep, ...], fit_where: str = "true"):
         super().__init__()
         self.steps = list(steps)
         self.fit_where = fit_where
 
     def _fit(self, frame: DataFrame) -> Preparation:
-        return Preparation(Pipeline(stages=self.steps).fit(frame.where(self.fit_where)).stages)
+        frame, fitted, n_applied = frame.where(self.fit_where), [], 0
+        for step in self.steps:
+            if isinstance(step, Step):
+                fitted.append(step)
+                continue
+            frame, n_applied = Preparation(fitted[n_applied:]).transform(frame), len(fitted)
+            together = step if isinstance(step, tuple) else [step]
+            fitted += concurrently(frame.sparkSession, methodcaller("fit", frame), together)
+        return Preparation(fitted)

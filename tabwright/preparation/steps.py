@@ -10,8 +10,10 @@ sample deviation, and its encoder orders levels by frequency and drops the last.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import groupby
 
 from pyspark.ml import Estimator, Transformer
@@ -22,9 +24,10 @@ from pyspark.sql.types import ArrayType, NumericType
 from tabwright.functions.values import column, double_array, double_literal, finite, finite_sql, quoted
 from tabwright.operators.quantiles import summarize
 from tabwright.operators.reshape import columns_of_type, finite_values, unpivot
-from tabwright.runtime import collect_bounded
+from tabwright.runtime import collect_bounded, concurrently
 
-MAX_LEVELS = 2_000
+# Every level is an element of every row's features, which at this many take 8 MB per row.
+MAX_LEVELS = 1_000_000
 
 
 class Step(Transformer):
@@ -73,15 +76,14 @@ class Imputer(LearnedStep):
     drop_empty: bool = False
 
     def _fit(self, frame: DataFrame) -> FillGaps:
-        medians = self._medians(frame) if self.medians else {}
-        fills = {
-            **{name: medians.get(name) for name in self.medians},
-            **{name: self._mode(frame, name) for name in self.modes},
-            **self.constants,
-        }
+        work = [partial(self._medians, frame), *[partial(self._mode, frame, name) for name in self.modes]]
+        medians, *modes = concurrently(frame.sparkSession, operator.call, work)
+        fills = {**{name: medians.get(name) for name in self.medians}, **dict(zip(self.modes, modes)), **self.constants}
         return FillGaps(fills, [name for name, fill in fills.items() if fill is None and self.drop_empty])
 
     def _medians(self, frame: DataFrame) -> dict[str, float]:
+        if not self.medians:
+            return {}
         values = finite_values(frame, self.medians)
         if self.rank_error is None:
             summary = summarize(values, ["column_name"], {"median": 0.5})
