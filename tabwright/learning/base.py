@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.learning.examples import Examples
-from tabwright.runtime import concurrently, local_table, union_all
+from tabwright.runtime import concurrently, local_table, materialize, union_all
 
 
 class Fit(NamedTuple):
@@ -41,13 +41,13 @@ class Learner(ABC):
 
     @classmethod
     def _score_fits(cls, examples: Examples, fits: Sequence[Fit], with_training_rows: bool) -> DataFrame:
-        """Train the fits one by one. Families that can share scans between them override this."""
+        """Train the fits one by one, keeping only their scores. Families that can share scans override this."""
 
         def scores(fit: Fit) -> DataFrame:
             model = fit.learner.fit(examples.without_fold(fit.held_out))
             rows = examples.rows if with_training_rows else examples.rows.where(f"fold = {fit.held_out}")
             origin = {"candidate_no": F.lit(fit.candidate_no), "held_out": F.lit(fit.held_out)}
-            return model.transform(rows).withColumns(origin)
+            return materialize(model.transform(rows).withColumns(origin).drop("features"))
 
         return union_all(concurrently(examples.rows.sparkSession, scores, fits))
 

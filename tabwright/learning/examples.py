@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Hashable, Sequence
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import quoted
+from tabwright.operators.splits import SEED
 from tabwright.runtime import materialize
 
 Derived = TypeVar("Derived")
 
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 250_000
+MIN_TASKS = 256
+
 
 def filled_features() -> Column:
     """``features`` with 0, which is the mean after scaling, in place of null."""
@@ -22,6 +29,11 @@ def filled_features() -> Column:
     return F.when(has_gap, F.expr("transform(features, x -> coalesce(x, 0D))")).otherwise(F.col("features"))
 
 
+def as_matrix(features: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists, one matrix row each."""
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per labelled key, with its number of copies as ``weight``.
 
@@ -33,13 +45,31 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return distinct.select(key, "weight", "_copy.*")
 
 
+def _spread_copies(examples: Examples) -> DataFrame:
+    """One row per copy, dealt out by a hash of key and copy number, so that no task holds all copies of a key.
+
+    Spark ML seeds its draws per partition. The layout follows from the rows alone, so a seed means one model.
+    """
+    n_rows, key = examples.weight(), quoted(examples.key)
+    n_tasks = max(min(MIN_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    runs = examples.rows.selectExpr("*", f"explode(sequence(0, weight - 1, {MIN_ROWS_PER_TASK})) as first_copy")
+    copy_nos = f"explode(sequence(first_copy, least(first_copy + {MIN_ROWS_PER_TASK}, weight) - 1)) as copy_no"
+    copies = runs.repartition(n_tasks, key, "first_copy").selectExpr("*", copy_nos)
+    return materialize(
+        copies.repartition(n_tasks, key, "copy_no")
+        .sortWithinPartitions(key, "copy_no")
+        .select(key, "copy_no", "fold", F.col("target").alias("label"), array_to_vector("features").alias("features"))
+    )
+
+
 class Examples:
     """A checkpointed table ``(key, target, weight, fold, features)`` with one row per whole-number key."""
 
-    def __init__(self, rows: DataFrame, key: str, tallies: Sequence[Row]):
+    def __init__(self, rows: DataFrame, key: str, tallies: Sequence[Row], whole: Examples | None = None):
         self.rows = rows
         self.key = key
         self._tallies = tallies
+        self._whole = whole or self
         self._derived: dict[Hashable, object] = {}
         self._lock = threading.RLock()
 
@@ -83,7 +113,17 @@ class Examples:
         if fold is None:
             return self
         tallies = [tally for tally in self._tallies if tally.fold != fold]
-        return Examples(self.rows.where(f"fold != {fold}"), self.key, tallies)
+        return Examples(self.rows.where(f"fold != {fold}"), self.key, tallies, self._whole)
+
+    def copies(self, max_rows: int | None = None, seed: int = SEED) -> DataFrame:
+        """``label`` and ``features`` with one row per copy. All folds and models read one stored table.
+
+        Beyond ``max_rows``, a seeded hash picks about that many, the same share of each class.
+        """
+        rows = self._whole.derived(_spread_copies).where(F.col("fold").isin(self.folds))
+        if max_rows is not None:
+            rows = rows.where(F.pmod(F.xxhash64(F.lit(seed), self.key, "copy_no"), F.lit(self.weight())) < max_rows)
+        return rows.select("label", "features")
 
     def as_vectors(self, features: Column | str = "features") -> DataFrame:
         """``(key, label, weight, features)`` as Spark ML's estimators take them."""

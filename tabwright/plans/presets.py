@@ -1,44 +1,37 @@
-"""The model settings and search spaces of the founder jobs. Each job also accepts others."""
+"""The model settings and search spaces of the founder jobs. Each job also accepts others.
 
-from __future__ import annotations
-
-from dataclasses import replace
+Only settings that Spark ML acts on appear here. Its trees have no leaf limit, so 31 leaves are depth 5, and no
+penalty on leaf values. Its networks have no choice of activation, rate or penalty, so their iterations are tuned.
+"""
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from __future__ import annotations
 
 from tabwright.learning.bayes import GaussianBayes
-from tabwright.learning.boosting import BoostedTrees
-from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
-from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace
-from tabwright.learning.spark_ml import SparkMl
+from tabwright.learning.spark_ml import BoostedTrees, Network, RandomForest
 from tabwright.learning.svm import RadialSvm
-from tabwright.operators.splits import SEED
 
 SEARCH_FOLDS = 3
 THRESHOLD_FOLDS = 5
 
-FULL_FOREST = RandomForest(n_trees=100)
-TUNED_FOREST = SparkMl(RandomForestClassifier, {"numTrees": 200, "maxDepth": 10, "seed": SEED})
-SHALLOW_BOOSTING = SparkMl(GBTClassifier, {"maxIter": 200, "stepSize": 0.1, "maxDepth": 3, "seed": SEED})
+# Trees without a depth limit grow with their rows, and a model has to fit on one machine.
+FULL_FOREST = RandomForest(n_trees=100, max_fit_rows=100_000)
+TUNED_FOREST = RandomForest(n_trees=200, max_depth=10)
+SHALLOW_BOOSTING = BoostedTrees(n_trees=200, rate=0.1, max_depth=3)
 SVM = RadialSvm(c=1.0, gamma="scale")
-TWO_LAYER_NETWORK = Network(layers=(64, 32), max_epochs=500)
-
-# Three styles of boosting: limited by leaves, by depth on a sample, and by depth under a stronger penalty.
-_BY_LEAVES = BoostedTrees(max_depth=None, max_leaves=31, min_leaf_rows=20)
-_SAMPLED = BoostedTrees(l2=1.0)
-_BY_DEPTH = BoostedTrees(max_depth=6, l2=3.0)
+TWO_LAYER_NETWORK = Network(layers=(64, 32))
 
-LEAF_BOOSTING = replace(_BY_LEAVES, n_trees=1000, rate=0.05, feature_share=0.8)
-SAMPLED_BOOSTING = replace(_SAMPLED, n_trees=1000, rate=0.05, max_depth=7, row_share=0.8, feature_share=0.8)
-DEPTH_BOOSTING = replace(_BY_DEPTH, n_trees=1000, rate=0.05)
+# Three styles of boosting: few leaves that hold many rows, deep trees on samples, and plain trees of fixed depth.
+LEAF_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=5, min_leaf_rows=20, feature_share=0.8)
+SAMPLED_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=7, row_share=0.8, feature_share=0.8)
+DEPTH_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=6)
 THREE_BOOSTERS = {"boost_leaf": LEAF_BOOSTING, "boost_sampled": SAMPLED_BOOSTING, "boost_depth": DEPTH_BOOSTING}
 
 FIVE_FAMILIES = {
     "logistic": Logistic(),
     "forest": FULL_FOREST,
-    "boosting": BoostedTrees(n_trees=200, rate=0.1, max_depth=3),
+    "boosting": SHALLOW_BOOSTING,
     "svm": SVM,
     "mlp": TWO_LAYER_NETWORK,
 }
@@ -46,62 +39,51 @@ FIVE_FAMILIES = {
 STACK_BASES = {
     "boosting": BoostedTrees(n_trees=300, rate=0.05, max_depth=4),
     "forest": RandomForest(n_trees=300, max_depth=10),
-    "mlp": Network(layers=(100, 50), max_epochs=500),
+    "mlp": Network(layers=(100, 50)),
 }
 
-_FOREST_SHAPES = {"max_depth": (10, 20, None), "min_split_rows": (2, 5, 10), "min_leaf_rows": (1, 2, 4)}
-FOREST_GRID = SearchSpace(RandomForest(), {"n_trees": (100, 200), **_FOREST_SHAPES})
+_FOREST_DEPTHS = (10, 20, None)
+_ITERATIONS = (10, 20, 30, 50, 100, 400)
+
+FOREST_GRID = SearchSpace(
+    FULL_FOREST,
+    {"n_trees": (100, 200), "max_depth": _FOREST_DEPTHS, "min_split_rows": (2, 5, 10), "min_leaf_rows": (1, 2, 4)},
+)
 
 LOGISTIC_SEARCH = SearchSpace(Logistic(), {"c": [10 ** (-3 + 6 * step / 19) for step in range(20)]}, n_draws=15)
 
 BOOSTING_SEARCH = SearchSpace(
-    replace(_BY_LEAVES, n_trees=2000),
+    BoostedTrees(n_trees=2000),
     {
         "rate": (0.01, 0.03, 0.05, 0.1),
-        "max_leaves": (20, 31, 50, 70),
-        "max_depth": (None, 6, 8, 10),
+        "max_depth": (5, 6, 7),
         "min_leaf_rows": (10, 20, 50, 100),
         "row_share": (0.6, 0.8, 1.0),
         "feature_share": (0.6, 0.8, 1.0),
-        "l1": (0, 0.1, 0.5, 1.0),
-        "l2": (0, 0.1, 0.5, 1.0),
     },
     n_draws=50,
 )
 
 NETWORK_SEARCH = SearchSpace(
-    Network(max_epochs=400, standardize=True),
-    {
-        "layers": ((64,), (128,), (64, 32), (128, 64), (128, 128)),
-        "activation": ("relu", "tanh"),
-        "l2": (1e-5, 1e-4, 1e-3, 1e-2),
-        "rate": (0.0005, 0.001, 0.003, 0.01),
-    },
+    Network(standardize=True),
+    {"layers": ((64,), (128,), (64, 32), (128, 64), (128, 128)), "max_iterations": _ITERATIONS},
     n_draws=30,
 )
 
 TWO_FAMILIES = {
     "mlp": SearchSpace(
-        Network(max_epochs=800),
-        {
-            "layers": ((64,), (128,), (256,), (64, 32), (128, 64), (256, 128), (128, 128)),
-            "activation": ("relu", "tanh"),
-            "l2": (1e-5, 1e-4, 1e-3, 1e-2),
-            "rate": (1e-4, 3e-4, 1e-3, 3e-3, 1e-2),
-        },
+        Network(),
+        {"layers": ((64,), (128,), (256,), (64, 32), (128, 64), (256, 128), (128, 128)), "max_iterations": _ITERATIONS},
         n_draws=40,
     ),
     "boost_leaf": SearchSpace(
-        replace(_BY_LEAVES, n_trees=1200),
+        BoostedTrees(n_trees=1200),
         {
             "rate": (0.01, 0.03, 0.05),
-            "max_leaves": (31, 50, 70, 100),
-            "max_depth": (None, 6, 8, 10),
+            "max_depth": (5, 6, 7),
             "min_leaf_rows": (10, 20, 50, 100),
             "row_share": (0.7, 0.8, 1.0),
             "feature_share": (0.7, 0.8, 1.0),
-            "l1": (0, 0.1, 0.5),
-            "l2": (0, 0.1, 0.5),
         },
         n_draws=40,
     ),
@@ -113,36 +95,28 @@ FOUR_FAMILIES = {
         {"n_trees": (100, 200, 300), "rate": (0.01, 0.05, 0.1), "max_depth": (3, 4, 5), "row_share": (0.8, 0.9, 1.0)},
         n_draws=10,
     ),
-    "RandomForest": SearchSpace(RandomForest(), {"n_trees": (100, 200, 300), **_FOREST_SHAPES}, n_draws=10),
+    "RandomForest": SearchSpace(
+        FULL_FOREST,
+        {"n_trees": (100, 200, 300), "max_depth": _FOREST_DEPTHS, "min_leaf_rows": (1, 2, 3, 4, 5)},
+        n_draws=10,
+    ),
     "SVM": SearchSpace(RadialSvm(), {"c": (0.1, 1, 10), "gamma": ("scale", "auto")}, n_draws=10),
     "NeuralNetwork": SearchSpace(
-        Network(max_epochs=500),
-        {
-            "layers": ((50,), (100,), (50, 50), (100, 50)),
-            "activation": ("relu", "tanh"),
-            "l2": (1e-4, 1e-3),
-            "rate": (0.001, 0.01),
-        },
-        n_draws=10,
+        Network(), {"layers": ((50,), (100,), (50, 50), (100, 50)), "max_iterations": _ITERATIONS}, n_draws=10
     ),
 }
 
+_BOOSTING_500 = BoostedTrees(n_trees=500)
 _DEPTHS_AND_RATES = {"max_depth": (4, 6, 8), "rate": (0.03, 0.05, 0.1)}
 SIX_FAMILIES = {
     "logistic": LOGISTIC_SEARCH,
     "mlp": SearchSpace(
-        Network(max_epochs=600),
-        {"layers": ((64,), (128,), (64, 32), (128, 64)), "rate": (0.001, 0.003, 0.01), "l2": (1e-5, 1e-4, 1e-3)},
-        n_draws=15,
+        Network(), {"layers": ((64,), (128,), (64, 32), (128, 64)), "max_iterations": _ITERATIONS}, n_draws=15
     ),
     "nbayes": SearchSpace(GaussianBayes(), {"smoothing": [10 ** (-9 + 8 * step / 9) for step in range(10)]}, 15),
     "boost_leaf": SearchSpace(
-        replace(_BY_LEAVES, n_trees=500),
-        {"rate": (0.01, 0.03, 0.05), "max_leaves": (31, 50, 70), "min_leaf_rows": (10, 20, 50)},
-        n_draws=15,
-    ),
-    "boost_sampled": SearchSpace(
-        replace(_SAMPLED, n_trees=500), {**_DEPTHS_AND_RATES, "row_share": (0.7, 0.9, 1.0)}, n_draws=15
+        _BOOSTING_500, {"rate": (0.01, 0.03, 0.05), "max_depth": (5, 6, 7), "min_leaf_rows": (10, 20, 50)}, n_draws=15
     ),
-    "boost_depth": SearchSpace(replace(_BY_DEPTH, n_trees=500), {**_DEPTHS_AND_RATES, "l2": (1, 3, 5)}, n_draws=15),
+    "boost_sampled": SearchSpace(_BOOSTING_500, {**_DEPTHS_AND_RATES, "row_share": (0.7, 0.9, 1.0)}, n_draws=15),
+    "boost_depth": SearchSpace(_BOOSTING_500, _DEPTHS_AND_RATES, n_draws=15),
 }

@@ -3,26 +3,23 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from tabwright.learning import logistic
 from tabwright.learning.base import cross_scores
 from tabwright.learning.bayes import GaussianBayes
-from tabwright.learning.binning import binned_blocks, feature_cuts
-from tabwright.learning.boosting import BoostedTrees
 from tabwright.learning.examples import Examples, collapse_copies
-from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
-from tabwright.learning.network import Network, _Epoch, _gradient, _initial_net
 from tabwright.learning.search import SearchSpace, search
-from tabwright.learning.spark_ml import SparkMl
+from tabwright.learning.spark_ml import BoostedTrees, Network, RandomForest
 from tabwright.learning.svm import RadialSvm
 from tests.helpers import feature_matrix, newton_logistic, pairwise_auc
 
 SCHEMA = "id bigint, target int, weight bigint, fold int, features array<double>"
-BOOSTER = BoostedTrees(n_trees=60, rate=0.2, max_depth=4, min_leaf_rows=10, row_share=0.9, l1=0.1, l2=1)
-FOREST = RandomForest(n_trees=40)
-NETWORK = Network(layers=(16, 8), rate=0.03, max_epochs=20)
+BOOSTER = BoostedTrees(n_trees=8, rate=0.3, max_depth=4, min_leaf_rows=10, row_share=0.9)
+FOREST = RandomForest(n_trees=40, max_depth=10)
+NETWORK = Network(layers=(16,), max_iterations=40)
+STUMPS = BoostedTrees(n_trees=2, max_depth=1)
 
 
 def draw_rows(n_rows, seed):
@@ -51,23 +48,11 @@ def scores_of(spark, model, rows=UNSEEN, name="score"):
 
 
 def name_of(learner):
-    return f"{type(learner).__name__}-{getattr(learner, 'block_rows', '')}"
+    return type(learner).__name__
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [
-        SparkMl(RandomForestClassifier, {"maxDepth": 8, "seed": 1}),
-        BOOSTER,
-        replace(BOOSTER, block_rows=750),
-        FOREST,
-        replace(FOREST, block_rows=750),
-        NETWORK,
-        replace(NETWORK, activation="tanh", standardize=True, block_rows=750),
-    ],
-    ids=name_of,
-)
-def test_curved_boundaries_are_learned_in_one_block_or_many(spark, examples, learner):
+@pytest.mark.parametrize("learner", [BOOSTER, FOREST, NETWORK], ids=name_of)
+def test_curved_boundaries_are_learned(spark, examples, learner):
     predicted = scores_of(spark, learner.fit(examples)) > learner.neutral_score
     assert (predicted == UNSEEN.target).mean() > 0.88
 
@@ -78,12 +63,14 @@ def test_logistic_reaches_the_exact_minimum_and_counts_copies(spark, examples):
     assert scores_of(spark, Logistic(c=0.01).fit(examples)) == pytest.approx(exact, rel=1e-4)
 
 
-def test_logistic_models_that_share_their_scans_reach_the_same_minima(examples):
+@pytest.mark.parametrize("max_derivatives, precision", [(logistic.MAX_SHARED_DERIVATIVES, 1e-6), (0, 1e-4)])
+def test_logistic_searches_reach_the_minima_with_or_without_sharing(examples, monkeypatch, max_derivatives, precision):
+    monkeypatch.setattr(logistic, "MAX_SHARED_DERIVATIVES", max_derivatives)
     scores = cross_scores(examples, [Logistic(c=0.001), Logistic(c=1000)]).where("fold = 0").toPandas()
     copies = TRAIN.loc[TRAIN.index.repeat(TRAIN.weight)].query("fold != 0")
     for c, (_, rows) in zip((0.001, 1000), scores.sort_values("id").groupby("candidate_no")):
         exact = newton_logistic(feature_matrix(copies), copies.target, c)(feature_matrix(TRAIN.query("fold == 0")))
-        assert rows.score.to_numpy() == pytest.approx(exact, rel=1e-6)
+        assert rows.score.to_numpy() == pytest.approx(exact, rel=precision)
 
 
 def test_svm_follows_the_one_with_the_exact_kernel(spark, examples):
@@ -101,55 +88,55 @@ def test_svm_follows_the_one_with_the_exact_kernel(spark, examples):
     assert ((margins > 0) == UNSEEN.target).mean() > 0.88
 
 
-def test_blocks_hold_every_row_once_and_sum_through_several_levels(examples):
-    blocks = binned_blocks(examples, 150)
-    assert blocks.n_blocks == 20
-    totals = blocks.total(lambda block, power: np.array([(block.keys**power).sum()]), [0, 1])
-    assert [total[0] for total in totals] == [len(TRAIN), TRAIN.id.sum()]
+@pytest.mark.parametrize("learner", [STUMPS, RandomForest(n_trees=3, max_depth=1)], ids=name_of)
+def test_every_part_of_a_large_table_has_a_say_in_the_splits(spark, learner):
+    """The labels are noise, except that in one eighth of the rows they follow a cut that is that eighth's own."""
+    rows = spark.range(40_000).selectExpr("id", "array(pmod(hash(id), 1000) / 1000) as features")
+    for part, cut in {0: 0.25, 4: 0.5, 7: 0.75}.items():
+        target = F.expr(f"int(if(id div 5000 = {part}, features[0] > {cut}, hash(id, 1) > 0))")
+        model = learner.fit(Examples.of(rows.withColumn("target", target), "id"))
+        probes = UNSEEN[:2].assign(features=[[cut - 0.1], [cut + 0.1]])
+        below, above = scores_of(spark, model, probes)
+        assert above - below > 0.05
+
 
+@pytest.mark.parametrize("learner", [BOOSTER, FOREST, NETWORK], ids=name_of)
+def test_a_weight_counts_like_real_copies(spark, learner):
+    """One example, whose label goes against its neighbours', holds a third of the rows."""
+    heavy = TRAIN[:1].assign(id=-1, target=0, weight=2250, features=[[1.0, 1.0, 0.0, 1.0]])
+    copies = heavy.loc[[0] * 2250].assign(id=range(-2250, 0), weight=1)
+    tables = [examples_of(spark, pd.concat([TRAIN, extra])) for extra in (heavy, copies)]
+    (as_weight,), (as_copies,) = (scores_of(spark, learner.fit(table), heavy) for table in tables)
+    assert as_weight < 0.1 and as_weight == pytest.approx(as_copies, abs=0.03)
 
-def test_cuts_make_bins_of_equal_size(examples):
-    cuts = feature_cuts(examples)
-    assert np.ptp(np.bincount(np.searchsorted(cuts[0], feature_matrix(TRAIN)[:, 0], "right"))) <= 2
-    assert [len(of_feature) for of_feature in cuts] == [31, 31, 31, 0]
 
+def test_copies_are_spread_evenly_whatever_the_session_and_cut_only_on_request(spark):
+    rows = TRAIN.assign(weight=np.where(TRAIN.id == 0, 15_000, 10))
 
-def test_leaf_values_come_from_the_rows_of_all_blocks(spark, examples):
-    booster = BoostedTrees(n_trees=1, rate=0.5, max_depth=3, l1=2, l2=30, block_rows=750)
-    rows = TRAIN.assign(score=scores_of(spark, booster.fit(examples), TRAIN))
-    prior = np.average(rows.target, weights=rows.weight)
-    for score, leaf in rows[~np.isclose(rows.score, prior)].groupby("score"):
-        pull = leaf.weight @ (leaf.target - prior)
-        step = 0.5 * (pull - 2 * np.sign(pull)) / (leaf.weight.sum() * prior * (1 - prior) + 30)
-        assert np.log(score / (1 - score)) == pytest.approx(np.log(prior / (1 - prior)) + step)
+    def layout():
+        return examples_of(spark, rows).copies().groupBy(F.spark_partition_id()).count().collect()
+
+    sizes = dict(layout())
+    assert sum(sizes.values()) == rows.weight.sum() and max(sizes.values()) < 10_000
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert dict(layout()) == sizes
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    n_drawn, share = examples_of(spark, rows).copies(max_rows=5000).agg(F.count("*"), F.avg("label")).first()
+    assert (n_drawn, share) == pytest.approx((5000, np.average(rows.target, weights=rows.weight)), rel=0.06)
 
 
 def test_loss_curve_falls_to_the_models_own_loss(spark, examples):
-    model = replace(BOOSTER, n_trees=20, row_share=1, block_rows=1500).fit(examples)
+    model = replace(BOOSTER, row_share=1).fit(examples)
     curve, score = model.loss_curve(examples).toPandas().sort_values("iteration"), scores_of(spark, model, TRAIN)
-    assert list(curve.iteration) == list(range(20)) and curve.log_loss.is_monotonic_decreasing
+    assert list(curve.iteration) == list(range(8)) and curve.log_loss.is_monotonic_decreasing
     final = np.average(-np.log(np.where(TRAIN.target, score, 1 - score)), weights=TRAIN.weight)
-    assert curve.iloc[-1].tolist() == [19, TRAIN.weight.sum(), pytest.approx(final)]
-
-
-@pytest.mark.parametrize("activation", ["relu", "tanh"])
-def test_backpropagation_matches_finite_differences(activation):
-    net = _initial_net(Network(layers=(5, 3), activation=activation), 4, None)
-    inputs, target, weight = feature_matrix(TRAIN)[:20], TRAIN.target.to_numpy()[:20], TRAIN.weight.to_numpy()[:20]
-
-    def loss(weights):
-        margins = net.forward(net.layers(weights), inputs)[-1][:, 0]
-        penalty = 0.3 / 2 * sum((layer[:-1] ** 2).sum() for layer in net.layers(weights))
-        return (weight @ (np.logaddexp(0, margins) - target * margins) + penalty) / weight.sum()
-
-    weights = net.state[0].astype(float)
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    epoch = _Epoch(net, rate=0, l2=0.3, seed=0, held_out=None)
-    assert _gradient(epoch, net.layers(weights), inputs, target, weight) == pytest.approx(slopes, abs=1e-7)
+    assert curve.iloc[-1].tolist() == [7, TRAIN.weight.sum(), pytest.approx(final)]
 
 
 def test_importances_find_the_two_telling_features(examples):
-    first, second, noise, constant = replace(FOREST, block_rows=750).fit(examples).importances()
+    first, second, noise, constant = FOREST.fit(examples).importances()
     assert min(first, second) > 2 * noise and constant == 0
     assert first + second + noise == pytest.approx(1)
 
@@ -159,10 +146,9 @@ def test_importances_find_the_two_telling_features(examples):
     [
         Logistic(),
         GaussianBayes(),
-        replace(BOOSTER, n_trees=6),
-        replace(BOOSTER, n_trees=6, block_rows=1500),
-        replace(FOREST, n_trees=20, block_rows=1500),
-        replace(NETWORK, max_epochs=3, standardize=True, block_rows=1500),
+        replace(BOOSTER, n_trees=3),
+        replace(FOREST, n_trees=20, max_depth=5),
+        replace(NETWORK, max_iterations=3, standardize=True),
     ],
     ids=name_of,
 )
@@ -175,16 +161,8 @@ def test_a_folds_scores_depend_on_neither_its_labels_nor_the_row_order(spark, ex
     assert unchanged[before.fold == 0].all() and unchanged[before.fold != 0].mean() < 0.2
 
 
-def test_forests_that_share_trees_score_as_if_grown_alone(spark, examples):
-    candidates = [RandomForest(n_trees=5, max_depth=4), RandomForest(n_trees=15, min_split_rows=40), RandomForest(12)]
-    together = cross_scores(examples, candidates).toPandas().sort_values("id")
-    for number, candidate in enumerate(candidates[:2]):
-        alone = cross_scores(examples, [candidate]).toPandas().sort_values("id")
-        assert list(alone.score) == list(together[together.candidate_no == number].score)
-
-
 def test_search_measures_each_fold_and_keeps_the_winners_scores(examples):
-    space = SearchSpace(replace(BOOSTER, n_trees=30), {"max_depth": (1, 4), "l2": (1, 5)})
+    space = SearchSpace(replace(BOOSTER, n_trees=3), {"max_depth": (1, 4), "min_leaf_rows": (1, 50)})
     result = search(examples, space, "auc", with_train_score=True)
     trials, scores = result.trials.orderBy("place").collect(), result.out_of_fold.toPandas().sort_values("id")
     assert [trial.place for trial in trials] == [1, 2, 3, 4] and result.best.max_depth == 4
@@ -195,7 +173,7 @@ def test_search_measures_each_fold_and_keeps_the_winners_scores(examples):
 
 
 def test_random_settings_are_distinct_and_repeatable():
-    space = SearchSpace(BOOSTER, {"rate": (0.1, 0.2, 0.3), "l2": (0, 1, 2, 3)}, n_draws=7)
+    space = SearchSpace(BOOSTER, {"rate": (0.1, 0.2, 0.3), "max_depth": (1, 2, 3, 4)}, n_draws=7)
     assert len({tuple(setting.values()) for setting in space.settings()}) == 7
     assert space.settings() == replace(space).settings() != replace(space, seed=1).settings()
     assert len(replace(space, n_draws=99).settings()) == 12
@@ -211,4 +189,4 @@ def test_copies_become_a_weight_and_null_features_zero(spark):
 
 
 def test_models_score_an_empty_table(examples):
-    assert BOOSTER.fit(examples).transform(examples.rows.where(F.col("id") < 0)).collect() == []
+    assert STUMPS.fit(examples).transform(examples.rows.where(F.col("id") < 0)).collect() == []

@@ -1,37 +1,21 @@
-"""The training jobs from tables to files. Searches are handed small spaces; their own are checked by size."""
+"""The training jobs from tables to files. The long ones run in their quick form; full searches are checked by size."""
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabwright import founders as fd
-from tabwright.learning.boosting import BoostedTrees
-from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
-from tabwright.learning.network import Network
 from tabwright.learning.search import SearchSpace
-from tabwright.learning.svm import RadialSvm
-from tabwright.plans import baselines, blending, holdout, presets, recipes, single_models, sweeps, thresholded
+from tabwright.plans import baselines, blending, holdout, presets, quick, recipes, single_models, sweeps
 from tabwright.plans.cleaning import stratified_kfold, stratified_split
 from tabwright.plans.inputs import read_labels, read_test
 from tabwright.streaming.predictions import score_with_stored_model
 from tests import helpers
 from tests.helpers import feature_matrix, labels_of, newton_logistic, pairwise_auc, read_label_file, read_report
 
-QUICK = {
-    BoostedTrees: {"n_trees": 20},
-    RandomForest: {},
-    Network: {"max_epochs": 4},
-    RadialSvm: {"n_landmarks": 16, "max_iterations": 5},
-}
-
-
-def quick(space):
-    return replace(space, base=replace(space.base, **QUICK.get(type(space.base), {})), n_draws=2)
-
 
 def by_founder(frame):
     return frame.toPandas().sort_values(fd.ID).set_index(fd.ID, drop=False).rename_axis(None)
@@ -60,7 +44,7 @@ def test_search_spaces_have_their_full_size():
     assert sizes([presets.FOREST_GRID, presets.BOOSTING_SEARCH, presets.NETWORK_SEARCH]) == [54, 50, 30]
     assert sizes(presets.TWO_FAMILIES.values()) == [40, 40]
     assert sizes(presets.FOUR_FAMILIES.values()) == [10, 10, 6, 10]
-    assert sizes(presets.SIX_FAMILIES.values()) == [15, 15, 10, 15, 15, 15]
+    assert sizes(presets.SIX_FAMILIES.values()) == [15, 15, 10, 15, 15, 9]
 
 
 def test_logistic_baseline_is_the_exact_minimum(spark, compared_tables):
@@ -105,7 +89,25 @@ def test_stacked_scores_are_the_exact_logistic_combination(spark, small_tables):
 def test_nothing_is_predicted_when_nobody_has_left(spark, odd_tables, tmp_path, job):
     stayers = [row for row in helpers.read_rows(odd_tables, fd.TRAIN) if row[fd.STATUS] != fd.LEFT]
     helpers.write_table(tmp_path, fd.TRAIN, stayers)
-    assert job(spark, [tmp_path, odd_tables]).na.drop().collect() == []
+    rows = job(spark, [tmp_path, odd_tables]).collect()
+    if job is baselines.oof_predict:
+        assert rows and {(row.target, row.log_odds) for row in rows} == {(0, None)}
+    else:
+        assert rows == []
+
+
+def test_every_recipe_and_fold_has_a_row_with_one_leaver_and_empty_folds(spark, odd_tables, tmp_path):
+    rows = helpers.read_rows(odd_tables, fd.TRAIN)[:4]
+    statuses = [fd.LEFT, fd.STAYED, fd.STAYED, fd.STAYED]
+    helpers.write_table(tmp_path, fd.TRAIN, [{**row, fd.STATUS: status} for row, status in zip(rows, statuses)])
+    result = baselines.recipe_comparison(spark, [tmp_path, odd_tables]).drop("recipe", "n_features").collect()
+    helpers.assert_same_rows(result, [(fold, n, None, None, 1) for fold, n in enumerate([2, 1, 1, 0, 0])] * 5)
+
+
+def test_blends_report_how_many_test_founders_they_leave_out(spark, small_tables, tmp_path):
+    blended = blending.top_three_blend_submissions(spark, small_tables, tmp_path).toPandas()
+    n_left_out = read_test(spark, small_tables).count() - blended[fd.ID].nunique()
+    assert read_report(tmp_path, "summary")["n_test_founders_left_out"] == n_left_out > 0
 
 
 @pytest.mark.parametrize(
@@ -115,7 +117,7 @@ def test_nothing_is_predicted_when_nobody_has_left(spark, odd_tables, tmp_path,
         single_models.boosting_submission,
         single_models.svm_submission,
         single_models.mlp_submission,
-        single_models.stacking_submission,
+        quick.quick_stacking_submission,
     ],
     ids=lambda job: job.__name__,
 )
@@ -124,6 +126,9 @@ def test_submissions_mostly_agree_with_the_baseline(spark, medium_tables, baseli
     assert result.notna().all(axis=None)
     assert (result[fd.STATUS] == baseline[fd.STATUS]).mean() > 0.85
     assert read_label_file(tmp_path / "submission.csv") == labels_of(result)
+    if job is quick.quick_stacking_submission:
+        bases, log_odds = result.filter(like="score_").assign(constant=1), np.log(result.score / (1 - result.score))
+        assert np.allclose(bases @ np.linalg.lstsq(bases, log_odds)[0], log_odds) and len(bases.columns) == 4
 
 
 def assert_cut_at_best_f1(spark, result, tables, output):
@@ -139,26 +144,25 @@ def assert_cut_at_best_f1(spark, result, tables, output):
 
 
 def test_leaf_boosting_ranks_unseen_founders_well(spark, medium_tables, tmp_path):
-    result = by_founder(thresholded.leaf_boosting_f1_submission(spark, medium_tables, tmp_path))
+    result = by_founder(quick.quick_leaf_boosting_f1_submission(spark, medium_tables, tmp_path))
     assert 0.8 < assert_cut_at_best_f1(spark, result, medium_tables, tmp_path) < 0.9
 
 
 def test_boosting_on_odd_rows_writes_the_curve_of_its_final_model(spark, odd_tables, tmp_path):
-    result = by_founder(thresholded.depth_boosting_f1_submission(spark, odd_tables, tmp_path))
+    result = by_founder(quick.quick_depth_boosting_f1_submission(spark, odd_tables, tmp_path))
     assert_cut_at_best_f1(spark, result, odd_tables, tmp_path)
-    curve = single_models.training_curve(spark, odd_tables).toPandas().sort_values("iteration")
-    assert len(curve) == 1000 and curve.log_loss.between(0, np.log(2)).all() and curve.log_loss.diff().max() < 0.001
+    curve = quick.quick_training_curve(spark, odd_tables).toPandas().sort_values("iteration")
+    assert len(curve) == 30 and curve.log_loss.between(0, np.log(2)).all() and curve.log_loss.diff().max() < 0.001
     assert np.allclose(pd.read_parquet(tmp_path / "training_curve").sort_values("iteration"), curve)
 
 
 def test_sampled_boosting_on_odd_rows(spark, odd_tables, tmp_path):
-    result = by_founder(thresholded.sampled_boosting_f1_submission(spark, odd_tables, tmp_path))
+    result = by_founder(quick.quick_sampled_boosting_f1_submission(spark, odd_tables, tmp_path))
     assert_cut_at_best_f1(spark, result, odd_tables, tmp_path)
 
 
 def test_three_boosters_are_averaged(spark, small_tables, tmp_path):
-    boosters = {name: replace(booster, n_trees=40) for name, booster in presets.THREE_BOOSTERS.items()}
-    result = by_founder(thresholded.three_booster_blend_submission(spark, small_tables, tmp_path, boosters))
+    result = by_founder(quick.quick_three_booster_blend_submission(spark, small_tables, tmp_path))
     assert assert_cut_at_best_f1(spark, result, small_tables, tmp_path) > 0.7
     assert np.allclose(result.score, result[["score_leaf", "score_sampled", "score_depth"]].mean(axis=1))
     test, cut = result[result.is_train == 0], read_report(tmp_path, "threshold_boost_leaf")["threshold"]
@@ -166,16 +170,9 @@ def test_three_boosters_are_averaged(spark, small_tables, tmp_path):
     assert read_label_file(tmp_path / "submission_boost_leaf.csv") == labels_of(alone)
 
 
-@pytest.mark.parametrize(
-    ("job", "space"),
-    [
-        (thresholded.tuned_boosting_f1_submission, presets.BOOSTING_SEARCH),
-        (thresholded.tuned_mlp_f1_submission, presets.NETWORK_SEARCH),
-    ],
-    ids=["boosting", "network"],
-)
-def test_the_winner_of_a_search_gives_all_scores(spark, small_tables, tmp_path, job, space):
-    result = by_founder(job(spark, small_tables, tmp_path, quick(space)))
+@pytest.mark.parametrize("job", [quick.quick_tuned_boosting_f1_submission, quick.quick_tuned_mlp_f1_submission])
+def test_the_winner_of_a_search_gives_all_scores(spark, small_tables, tmp_path, job):
+    result = by_founder(job(spark, small_tables, tmp_path))
     assert_cut_at_best_f1(spark, result, small_tables, tmp_path)
     winner = pd.read_parquet(tmp_path / "trials").sort_values("cv_score").iloc[-1]
     assert set(zip(result.best_params, result.cv_auc)) == {(winner.params, winner.cv_score)}
@@ -197,11 +194,13 @@ def test_five_families_share_one_holdout(spark, medium_tables, tmp_path):
     features = holdout.top_features(spark, medium_tables).toPandas().sort_values("place")
     assert list(features.feature) == list(pd.read_parquet(tmp_path / "top_features").sort_values("place").feature)
     assert len(features) == 10 and features.importance.is_monotonic_decreasing and fd.STAGE in set(features.feature)
+    assert not {fd.LEADERSHIP, fd.INNOVATION} & set(features.feature)
 
 
 def test_forest_grid_measures_only_the_winner_on_the_holdout(spark, small_tables, tmp_path):
-    trials = holdout.forest_grid_search(spark, small_tables, tmp_path).toPandas().sort_values("place")
-    assert len(trials.groupby(["n_trees", "max_depth", "min_split", "min_leaf"])) == 54
+    trials = quick.quick_forest_grid_search(spark, small_tables, tmp_path).toPandas().sort_values("place")
+    settings = trials[["n_trees", "max_depth", "min_split", "min_leaf"]].itertuples(index=False)
+    assert sorted(settings) == [(25, 6, 2, 1), (25, 6, 2, 4), (25, 10, 2, 1), (25, 10, 2, 4)]
     assert trials.cv_accuracy.is_monotonic_decreasing
     assert np.allclose(trials.cv_accuracy, trials.fold_accuracies.map(np.mean))
     predictions = pd.read_parquet(tmp_path / "holdout_predictions")
@@ -210,7 +209,7 @@ def test_forest_grid_measures_only_the_winner_on_the_holdout(spark, small_tables
 
 
 def test_logistic_search_keeps_a_usable_model(spark, small_tables, tmp_path):
-    trials = baselines.logistic_random_search(spark, small_tables, tmp_path, quick(presets.LOGISTIC_SEARCH)).toPandas()
+    trials = baselines.logistic_random_search(spark, small_tables, tmp_path).toPandas()
     assert np.allclose(trials.c, 10 ** (-3 + 6 * trials.candidate / 19)) and (trials.train_auc > trials.cv_auc).all()
     assert score_with_stored_model(read_test(spark, small_tables), str(tmp_path)).toPandas().score.between(0, 1).all()
 
@@ -225,14 +224,14 @@ def test_recipes_are_compared_on_the_same_folds(spark, small_tables):
 
 
 def test_a_restarted_vote_completes_only_the_missing_file(spark, small_tables, tmp_path):
-    families = {name: quick(space) for name, space in presets.FOUR_FAMILIES.items()}
+    families = quick.quick_families(presets.FOUR_FAMILIES)
     failing = {**families, "SVM": SearchSpace(Logistic(), {"c": (0,)})}
     with pytest.raises(ZeroDivisionError):
         sweeps.four_model_vote_submission(spark, small_tables, tmp_path, failing)
     finished = set(tmp_path.glob("submission_*.csv/part-*"))
     assert len({part.parent for part in finished}) == 3
 
-    result = by_founder(sweeps.four_model_vote_submission(spark, small_tables, tmp_path, families))
+    result = by_founder(quick.quick_four_model_vote_submission(spark, small_tables, tmp_path))
     assert finished < set(tmp_path.glob("submission_*.csv/part-*"))
     for file_name, column in sweeps.VOTE_COLUMNS.items():
         assert read_label_file(tmp_path / file_name) == result[column].to_dict()
@@ -242,9 +241,8 @@ def test_a_restarted_vote_completes_only_the_missing_file(spark, small_tables, t
 
 
 def test_two_family_sweep_reports_each_winner(spark, odd_tables, tmp_path):
-    families = {name: quick(space) for name, space in presets.TWO_FAMILIES.items()}
-    result = sweeps.two_model_sweep(spark, odd_tables, tmp_path, families).toPandas()
-    for name in families:
+    result = quick.quick_two_model_sweep(spark, odd_tables, tmp_path).toPandas()
+    for name in presets.TWO_FAMILIES:
         rows, summary = result[result.model == name], read_report(tmp_path, f"summary_{name}")
         assert read_label_file(tmp_path / f"submission_{name}.csv") == labels_of(rows)
         assert json.loads(rows.best_params.iloc[0]) == summary["best_params"]
@@ -252,8 +250,8 @@ def test_two_family_sweep_reports_each_winner(spark, odd_tables, tmp_path):
 
 
 def test_six_families_are_blended_on_their_holdout_scores(spark, small_tables, tmp_path):
-    families = {name: quick(space) for name, space in presets.SIX_FAMILIES.items()}
-    result = by_founder(sweeps.six_model_blend_submissions(spark, small_tables, tmp_path, families))
+    families = presets.SIX_FAMILIES
+    result = by_founder(quick.quick_six_model_blend_submissions(spark, small_tables, tmp_path))
     target = by_founder(stratified_split(spark, small_tables).where("is_holdout")).target
     stored = {name: pd.read_parquet(tmp_path / f"scores_{name}").set_index(fd.ID).sort_index() for name in families}
     areas = {name: pairwise_auc(target, rows.score[target.index]) for name, rows in stored.items()}
