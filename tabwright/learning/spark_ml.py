@@ -31,6 +31,7 @@ from tabwright.runtime import concurrently, local_table
 
 DEEPEST_TREE = 30
 TREES_PER_GROVE = 25
+_VECTOR = "_vector"
 
 
 class SparkMlModel(Transformer):
@@ -43,19 +44,19 @@ class SparkMlModel(Transformer):
         scaler: StandardScalerModel | None = None,
     ):
         super().__init__()
-        self.scaler = scaler and scaler.setInputCol("_vector").setOutputCol("_scaled")
+        self.models = models
         self.shares = shares
-        self.models = [model.setFeaturesCol("_scaled" if scaler else "_vector") for model in models]
-        for model in self.models:
+        self.scaler = scaler
+        for model in models:
             model.setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol("")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({"_vector": array_to_vector(filled_features()), "score": F.lit(0.0)})
+        rows = rows.withColumns({_VECTOR: array_to_vector(filled_features()), "score": F.lit(0.0)})
         rows = self.scaler.transform(rows) if self.scaler else rows
         for model, share in zip(self.models, self.shares, strict=True):
             score = F.col("score") + share * vector_to_array("_chances")[1]
             rows = model.transform(rows).withColumn("score", score).drop("_chances")
-        return rows.withColumn("score", F.least("score", F.lit(1.0))).drop("_vector", "_scaled")
+        return rows.withColumn("score", F.least("score", F.lit(1.0))).drop(_VECTOR, "_scaled")
 
 
 class ForestModel(SparkMlModel):
@@ -71,7 +72,7 @@ class BoostedModel(SparkMlModel):
 
     def loss_curve(self, examples: Examples) -> DataFrame:
         """``(iteration, n_rows, log_loss)`` on the examples, copies included, after each tree."""
-        rows = examples.copies()
+        rows = examples.copies().withColumnRenamed("features", _VECTOR)
         # Spark ML reports the deviance, which is twice the log loss.
         losses = [deviance / 2 for deviance in self.models[0].evaluateEachIteration(rows)]
         curve = [(iteration, examples.weight(), loss) for iteration, loss in enumerate(losses)]
@@ -86,7 +87,7 @@ class SparkMlLearner(Learner):
     max_fit_rows: int | None = None
 
     def _fit(self, examples: Examples) -> SparkMlModel:
-        return self._fit_rows(examples.copies(self.max_fit_rows, self.seed))
+        return self._fit_rows(examples.copies(self.max_fit_rows, self.seed).withColumnRenamed("features", _VECTOR))
 
     @abstractmethod
     def _fit_rows(self, rows: DataFrame) -> SparkMlModel: ...
@@ -111,6 +112,7 @@ class RandomForest(SparkMlLearner):
         sizes = [min(TREES_PER_GROVE, self.n_trees - grown) for grown in range(0, self.n_trees, TREES_PER_GROVE)]
         seeds = np.random.default_rng(self.seed).integers(2**62, size=len(sizes)).tolist()
         forest = RandomForestClassifier(
+            featuresCol=_VECTOR,
             maxDepth=self.max_depth or DEEPEST_TREE,
             minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
             maxBins=self.max_bins,
@@ -135,6 +137,7 @@ class BoostedTrees(SparkMlLearner):
 
     def _fit_rows(self, rows: DataFrame) -> BoostedModel:
         booster = GBTClassifier(
+            featuresCol=_VECTOR,
             maxIter=self.n_trees,
             stepSize=self.rate,
             maxDepth=self.max_depth,
@@ -160,9 +163,9 @@ class Network(SparkMlLearner):
     standardize: bool = False
 
     def _fit_rows(self, rows: DataFrame) -> SparkMlModel:
-        shape = [len(rows.first().features), *self.layers, 2]
+        shape = [len(rows.first()[_VECTOR]), *self.layers, 2]
         network = MultilayerPerceptronClassifier(layers=shape, maxIter=self.max_iterations, seed=self.seed)
         if not self.standardize:
-            return SparkMlModel([network.fit(rows)])
-        scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(rows)
-        return SparkMlModel([network.setFeaturesCol("scaled").fit(scaler.transform(rows))], scaler=scaler)
+            return SparkMlModel([network.setFeaturesCol(_VECTOR).fit(rows)])
+        scaler = StandardScaler(withMean=True, inputCol=_VECTOR, outputCol="_scaled").fit(rows)
+        return SparkMlModel([network.setFeaturesCol("_scaled").fit(scaler.transform(rows))], scaler=scaler)
