@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from tabwright.runtime import ship_library
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Iterable]
 
@@ -31,11 +32,21 @@ def word_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches as small as a slice unless the session has chosen their size.
+
+    By default a batch holds 10,000 texts, and both the JVM and the Python worker keep several copies of it.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -46,6 +57,7 @@ def map_batches(
         for columns in function(batches):
             arrays = [typed(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
@@ -53,7 +65,8 @@ def map_batches(
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``SLICE_BYTES`` of ``text`` each."""
     for batch in batches:
-        slice_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        slice_no = (np.cumsum(lengths) - lengths) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:end]

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime import ship_library
+from tabwright.llm.batches import prepare_workers
 
 N_BUCKETS = 128
 WINDOWS_AT_ONCE = 1 << 14
@@ -62,7 +62,7 @@ def fingerprint(text: Column) -> Column:
 
     It depends on the value alone, so equal texts and repeated rows have equal fingerprints, and nothing is shuffled.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def digests(contents: pa.Array) -> pa.Array:
