@@ -18,7 +18,6 @@ from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.token_ids import token_pieces
 from tabwright.llm.tokenizer_files import tokenizer_path
 from tabwright.llm.url_filter import judge_urls
-from tabwright.runtime import local_table
 from tabwright.sources.tables import Source, read_table
 
 URL_RULES = (
@@ -68,7 +67,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, source: Source, tokeniz
 
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Allow or block every page by the longest host and path rule that fits its URL; without one it is allowed."""
-    rules = local_table(spark, URL_RULES, "verdict string, host string, path string")
+    fields = [F.lit(field) for rule in URL_RULES for field in rule]
+    rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *fields).alias("verdict", "host", "path"))
     return judge_urls(read_table(spark, source, PAGES).select("page_id", "url"), rules).drop("url")
 
 
