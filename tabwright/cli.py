@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import plans, streaming
 from tabwright.session import build_session
+from tabwright.sources.csv_records import UnclosedQuoteError
 from tabwright.sources.output import JobOutput
 from tabwright.sources.tables import MissingColumnsError, MissingInputError, Source
 
@@ -77,7 +78,7 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
     logging.getLogger("tabwright").setLevel(logging.INFO)
     try:
         result = run_job(build_session(options.master), jobs[options.job], parse_source(options.input), options.output)
-    except (MissingInputError, MissingColumnsError) as error:
+    except (MissingInputError, MissingColumnsError, UnclosedQuoteError) as error:
         print(f"tabwright: {error}", file=sys.stderr)
         return 2
     result.show(5)

@@ -1,4 +1,4 @@
-"""Loading raw founder exports."""
+"""Loading raw CSV exports."""
 
 from __future__ import annotations
 
@@ -9,7 +9,11 @@ from tabwright.operators import ingest
 from tabwright.runtime import materialize
 from tabwright.sources.csv_lines import read_csv_lines
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Source
+from tabwright.sources.tables import MissingInputError, Source, Table, find_csv_files, read_csv, search_paths
+
+TEXT_EXPORTS = Table(
+    "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+)
 
 
 def _checked_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,6 +28,21 @@ def csv_ingest(spark: SparkSession, source: Source, output: str | None = None) -
     return out.table("founders", ingest.accepted_rows(checked))
 
 
+def csv_multiline_ingest(
+    spark: SparkSession, source: Source, output: str | None = None, table: Table = TEXT_EXPORTS
+) -> DataFrame:
+    """Load CSV exports of free text, whose quoted fields hold line breaks, into a typed table.
+
+    Texts arrive unchanged, except that missing-value tokens become null. After a damaged record there is no telling
+    where the next one starts, so too many fields or an unclosed quote stop the load.
+    """
+    paths = search_paths(source, table)
+    for path in paths:
+        if exports := find_csv_files(spark, path):
+            return JobOutput(spark, output).table(table.name, read_csv(spark, exports, table.columns, multi_line=True))
+    raise MissingInputError(f"Cannot find any CSV file of {table.name}; looked in {paths}.")
+
+
 def csv_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the load: the lines that it would reject, each with its reason."""
     return ingest.rejected_lines(materialize(_checked_lines(spark, source).drop("record")))

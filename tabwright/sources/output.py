@@ -15,6 +15,8 @@ from tabwright.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
+VERBATIM_CSV = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 class JobOutput:
     """Writes named results below one folder. Writing a name again replaces that result and nothing else."""
@@ -40,9 +42,7 @@ class JobOutput:
 
     def csv(self, name: str, frame: DataFrame) -> None:
         """Write headed UTF-8 CSV, as a folder with one part per task."""
-        verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        writer = frame.write.mode("overwrite").options(**CSV_DIALECT, **verbatim, **files.WITH_COMMIT_MARKER)
-        writer.csv(self.path(name))
+        frame.write.mode("overwrite").options(**VERBATIM_CSV, **files.WITH_COMMIT_MARKER).csv(self.path(name))
 
     def report(self, name: str, **facts: object) -> None:
         """Log a few facts and keep them as ``<name>.json``."""

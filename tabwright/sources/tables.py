@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tabwright.functions.csv_text import null_if_missing, split_fields
 from tabwright.functions.values import column, quoted
+from tabwright.runtime import lookup_table
 from tabwright.sources import files
+from tabwright.sources.csv_records import read_records
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 Source = Paths | Mapping[str, Paths]
@@ -79,6 +81,14 @@ def locate(spark: SparkSession, source: Source, table: Table) -> str:
     raise MissingInputError(f"Cannot find the table {table.name}; looked in {paths}.")
 
 
+def find_csv_files(spark: SparkSession, path: str) -> str | None:
+    """``path`` if it is a CSV file, or else a pattern for the CSV files in it, if there are any."""
+    if path.endswith(".csv") and files.is_file(spark, path):
+        return path
+    pattern = files.join(path, "*.csv")
+    return pattern if files.has_match(spark, pattern) else None
+
+
 def _typed_field(name: str, data_type: str) -> Column:
     text = null_if_missing(column(name))
     if data_type == "string":
@@ -91,6 +101,11 @@ def _typed_field(name: str, data_type: str) -> Column:
     return F.when(text.isNotNull(), value).alias(name)
 
 
+def _sound_or_stop(is_sound: Column, origin: Column, record: Column) -> Column:
+    complaint = "A CSV record (%s) has more fields than its header, or broken quotes (stray or never closed): %.200s"
+    return F.when(is_sound, True).otherwise(F.raise_error(F.format_string(complaint, origin, record)))
+
+
 def _csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: list[str], multi_line: bool) -> DataFrame:
     """The fields as text. A short record is padded with nulls, but one that would shift the columns stops the job.
 
@@ -100,10 +115,30 @@ def _csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: list
     options = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _MISFIT}
     text = reader.schema(schema).options(**CSV_DIALECT, **options, multiLine=multi_line).csv(path)
     record = F.regexp_replace(_MISFIT, r"^[\r\n]+|[\r\n]+$", "")
-    complaint = "The CSV record that starts with '%s' has more fields than its header, or broken quotes: %.200s"
     is_sound = F.col(_MISFIT).isNull() | (F.array_size(split_fields(record)) <= len(names))
-    stop = F.raise_error(F.format_string(complaint, column(names[0]), record))
-    return text.where(F.when(is_sound, True).otherwise(stop)).drop(_MISFIT)
+    return text.where(_sound_or_stop(is_sound, column(names[0]), record)).drop(_MISFIT)
+
+
+def _multi_line_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The named fields as text, each file by its own header. Without names, the first file's header gives them."""
+    records = read_records(spark, path)
+    first_records = records.groupBy("file").agg(F.min(F.struct("place", "text")).alias("head"))
+    header = split_fields(F.col("head.text")).alias("header")
+    headers = lookup_table(first_records.select("file", F.col("head.place").alias("header_place"), header))
+    headers = headers.where(_sound_or_stop(F.col("header").isNotNull(), F.col("file"), F.lit("the header itself")))
+    names = names or [name for first in headers.orderBy("file").take(1) for name in first.header]
+    absent = F.array_except(F.lit(names), "header")
+    if lacking := headers.select("file", absent.alias("names")).where("size(names) > 0").first():
+        raise MissingColumnsError(f"{lacking.file} lacks the column(s) {', '.join(lacking.names)}.")
+
+    # As the output of a generator the fields are split once, and not again for each filter and column.
+    rows = (
+        records.join(headers, "file")
+        .where("place > header_place")
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+        .where(_sound_or_stop(F.array_size("fields") <= F.array_size("header"), F.col("file"), F.col("text")))
+    )
+    return rows.select([F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in names])
 
 
 def read_csv(
@@ -114,14 +149,17 @@ def read_csv(
     Without ``columns``, each type is inferred from all values, at the cost of one more scan. A record with too many
     fields, or a value that does not fit its type, stops the job; ``operators.ingest`` sets such lines aside instead.
 
-    Files with line breaks inside quotes cannot be split over tasks. Unless ``multi_line`` says whether there are
-    any, a scan for lines with an open quote finds out.
+    Records with line breaks inside quotes cost a shuffle, which joins their lines. Unless ``multi_line`` says whether
+    there are any, a scan for lines with an open quote finds out.
     """
     if multi_line is None:
         multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    headed = spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(path)
-    require_columns(headed, columns or (), path)
-    text = _csv_text(spark.read, path, headed.columns, multi_line)
+    if multi_line:
+        text = _multi_line_text(spark, path, list(columns or ()))
+    else:
+        headed = spark.read.options(**CSV_DIALECT).csv(path)
+        require_columns(headed, columns or (), path)
+        text = _csv_text(spark.read, path, headed.columns, multi_line=False)
     columns = columns or _infer_types(text)
     return text.select([_typed_field(name, data_type) for name, data_type in columns.items()])
 
