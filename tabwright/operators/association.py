@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.values import column, finite, quoted, wide_product
 from tabwright.operators.profile import LOW_CARDINALITY
 from tabwright.operators.reshape import lower_triangle, text_values, with_place
-from tabwright.runtime import local_table, materialize
+from tabwright.runtime import join_per_key, local_table, materialize
 
 NOISE_LEVEL = 0.05
 
@@ -100,13 +100,10 @@ def chi_square(cells: DataFrame, by: str) -> DataFrame:
     # All four cells of a 2 by 2 table have the same gap, so any one of them gives the whole statistic.
     opposite_expected = wide_product(n - row_total, n - column_total).cast("double") / n
     yates = F.max(F.try_divide(F.pow(F.greatest(gap - 0.5, F.lit(0.0)), 2) * n, expected * opposite_expected))
-    return (
-        cells.join(rows, [by, "a"])
-        .join(columns, [by, "b"])
-        .join(shapes, by)
-        .groupBy(by, "n", "n_rows", "n_columns")
-        .agg(F.when(F.expr("n_rows = 2 and n_columns = 2"), yates).otherwise(pearson).alias("chi_square"))
-    )
+    for totals, keys in ((rows, [by, "a"]), (columns, [by, "b"]), (shapes, [by])):
+        cells = join_per_key(cells, totals, keys)
+    statistic = F.when(F.expr("n_rows = 2 and n_columns = 2"), yates).otherwise(pearson)
+    return cells.groupBy(by, "n", "n_rows", "n_columns").agg(statistic.alias("chi_square"))
 
 
 def _cramers_v() -> Column:

@@ -125,6 +125,20 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return frame if len(rows) > max_rows else F.broadcast(local_table(frame.sparkSession, rows, frame.schema))
 
 
+def join_per_key(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join distinct rows to a narrow table with one row per key, however many of them share a key.
+
+    ``facts`` is broadcast if it proves to be short. Otherwise the rows of each key are salted, and its facts are
+    repeated for just the salts that it has.
+    """
+    spark = rows.sparkSession
+    if (short := broadcast_if_small(facts, MAX_BROADCAST_ROWS)) is not facts:
+        return rows.join(short, list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(shuffle_partitions(spark))))
+    repeated = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

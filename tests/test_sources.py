@@ -10,7 +10,7 @@ from tabwright import runtime
 from tabwright.operators import ingest
 from tabwright.operators.cleaning import nan_to_null
 from tabwright.operators.reshape import drop_columns, split_by_flag, tagged_union
-from tabwright.plans import cleaning, ingestion, ingestion_sql, submissions
+from tabwright.plans import cleaning, ingestion, ingestion_sql, profiling, profiling_sql, submissions
 from tabwright.plans.inputs import read_founders, read_train
 from tabwright.runtime import collect_bounded, local_table, materialize, shared_folder
 from tabwright.sources.batch_tables import UpsertTable
@@ -176,3 +176,8 @@ def test_a_table_beyond_its_bound_is_refused_not_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_totals_too_many_to_broadcast_are_joined_by_salt(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(profiling.association_ranking(spark, odd_tables), profiling_sql.ASSOCIATION_RANKING, odd_tables)
