@@ -94,6 +94,22 @@ def leaderboard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_place(measures, F.desc("accuracy"), ties_share=True)
 
 
+def calibration(scored: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per group and occupied bin of scores: ``n``, ``mean_score`` and the ``positive_share`` that it should equal.
+
+    Bins are equally wide and hold their lower edge; the last also holds 1. ``calibration_error`` is the group's mean
+    gap between score and share, weighted by ``n``.
+    """
+    # Multiplying by the number of bins would round scores just below an edge up onto it.
+    bin_no = sum(((F.col("score") >= edge / n_bins).cast("int") for edge in range(1, n_bins)), F.lit(0))
+    bins = scored.groupBy(*by, bin_no.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("target").alias("positive_share")
+    )
+    group = Window.partitionBy(F.lit(0), *by)
+    weighted_gaps = F.sum(F.expr("n * abs(mean_score - positive_share)")).over(group)
+    return bins.withColumn("calibration_error", weighted_gaps / F.sum("n").over(group))
+
+
 def _count_per_score(scored: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
     return scored.groupBy(*by, "score").agg(
         F.sum(F.when(_is_positive(), weight).otherwise(0)).alias("positives_at"),

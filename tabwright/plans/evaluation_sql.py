@@ -85,3 +85,11 @@ BEST_F1_THRESHOLD = f"select model, threshold, f1, tp, fp, fn, tn from {best_thr
 BEST_BALANCED_THRESHOLD = f"""
 select model, threshold, balanced_accuracy, tp / (tp + fn) as left_recall, tn / (tn + fp) as stayed_recall
 from {best_threshold(LABELLED_SCORES, "balanced_accuracy")}"""
+
+SCORE_CALIBRATION = f"""
+select *, sum(n * abs(mean_score - left_share)) over by_model / sum(n) over by_model as calibration_error
+from (select model, len([edge for edge in [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::double[]
+                         if edge <= score])::int as bin,
+             count(*) as n, avg(score) as mean_score, avg(target) as left_share
+      from {LABELLED_SCORES} group by model, bin)
+window by_model as (partition by model)"""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tabwright import founders as fd
 from tabwright.functions import founder_columns as fc
-from tabwright.operators import association, profile
+from tabwright.operators import association, drift, profile
 from tabwright.operators.reshape import lower_triangle
-from tabwright.plans.inputs import read_train
+from tabwright.plans.inputs import read_test, read_train
 from tabwright.runtime import concurrently, union_all
 from tabwright.sources.output import JobOutput
 from tabwright.sources.tables import Source, Table, read_table
@@ -70,6 +70,11 @@ def missingness_signal(spark: SparkSession, source: Source) -> DataFrame:
     return rates.withColumnsRenamed({"rate_missing": "left_rate_missing", "rate_present": "left_rate_present"})
 
 
+def train_test_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each attribute differs between train and test, before they are pooled or a validation is trusted."""
+    return drift.compare_tables(read_train(spark, source), read_test(spark, source), fd.ATTRIBUTES)
+
+
 def association_ranking(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The categorical attributes ranked by their association with leaving (bias-corrected Cramer's V)."""
     labelled = read_train(spark, source).where(fc.is_labelled())

@@ -127,3 +127,24 @@ ANY_TABLE_PROFILE = " union all ".join(
     group by column_name)"""
     for table in ("orders", "lineitem", "events", "documents")
 )
+
+
+def _comparison(name: str, is_numeric: bool) -> str:
+    value = finite(name) if is_numeric else name
+    up_to = "order by value" if is_numeric else "partition by value"
+    return f"""(
+    with shares as (
+        select distinct value, sum(in_train) over ({up_to}) / nullif(sum(in_train) over (), 0)
+               - sum(1 - in_train) over ({up_to}) / nullif(sum(1 - in_train) over (), 0) as gap
+        from (select {value} as value, 1 as in_train from founders_train union all select {value}, 0 from founders_test)
+        where value is not null)
+    select '{name}' as column_name,
+           (select count({value}) from founders_train) as n_train, (select count({value}) from founders_test) as n_test,
+           (select 100 * avg(({value} is null)::int) from founders_train) as train_missing_pct,
+           (select 100 * avg(({value} is null)::int) from founders_test) as test_missing_pct,
+           (select {"max(abs(gap))" if is_numeric else "sum(abs(gap)) / 2"} from shares) as distance)"""
+
+
+TRAIN_TEST_COMPARISON = " union all ".join(
+    _comparison(name, name in names(NUMERIC)) for name in names(f"{NUMERIC}, {CATEGORICAL}")
+)

@@ -71,3 +71,12 @@ def test_weight_search_finds_the_only_useful_model(spark):
     assert len(ensembles.weight_candidates(3)) == 232
     assert ensembles.tune_blends(validation, 3)[2].weights == (0.0, 1.0, 0.0)
     assert ensembles.tune_blends(validation.where("target = 1"), 3) == []
+
+
+def test_calibration_bins_hold_their_lower_edge_exactly(spark):
+    rows = [(0, 0.0), (1, 0.3), (0, 0.3), (1, np.nextafter(0.9, 0)), (1, 0.9), (0, 1.0)]
+    bins = metrics.calibration(local_table(spark, rows, SCORED), []).orderBy("bin").toPandas()
+    assert (bins.bin.tolist(), bins.n.tolist()) == ([0, 3, 8, 9], [1, 2, 1, 2])
+    assert bins.mean_score.tolist() == pytest.approx([0, 0.3, 0.9, 0.95])
+    assert bins.positive_share.tolist() == [0, 0.5, 1, 0.5]
+    assert bins.calibration_error.tolist() == pytest.approx([(2 * 0.2 + 0.1 + 2 * 0.45) / 6] * 4)
