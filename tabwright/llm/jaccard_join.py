@@ -9,6 +9,10 @@
 Many near copies would make step 3 list all their pairs. So groups of like size that throng around one shingle are
 first bundled into a *crowd*, which is filtered as one. A *cohort* is a crowd or a lone group. Members are compared in
 *tiles* of two bounded blocks, and a tile reports one row per member instead of one per link.
+
+Deduplication needs only the components, and a link between members that are already connected adds nothing to them.
+So there, large cohorts are first *probed* with about one tile per block. The largest component that this finds in a
+cohort is its *core*, and a second pass compares everything except cores that belong to the same component.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from tabwright.llm.batches import Columns, map_texts, whole_text
 from tabwright.llm.components import connected_components
 from tabwright.llm.rows import content_key, with_copies
 from tabwright.llm.shingles import shingle_frequencies, shingle_sets
-from tabwright.runtime import lookup_table, stored
+from tabwright.runtime import lookup_table, shuffle_partitions, stored
 
 # Prefixes are made long enough that linked sets share this many of their shingles, which chance rarely does.
 MIN_SHARED = 3
@@ -35,6 +39,9 @@ MIN_CROWD = 8
 SIZE_CLASS_RATIO = 1.1
 BLOCK_SHINGLES = 1 << 18
 COLUMNS_AT_ONCE = 4096
+# A second pass reads the corpus again, which only pays where it saves many tiles.
+MIN_PROBED_BLOCKS = 16
+SIDES = ("left", "right")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -63,7 +70,52 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def _every_block(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
+
+
+def _tiles(pairs: DataFrame, is_probed: Column) -> DataFrame:
+    """The one or two blocks of each tile of ``pairs``. The tiles of a probe join blocks like a binary tree."""
+
+    def block(side: str) -> Column:
+        fields = {"cohort": side, "n_blocks": f"n_{side}", "block": f"{side}_block"}
+        return F.struct(*[F.col(source).alias(name) for name, source in fields.items()])
+
+    children = F.expr("filter(array(2 * left_block + 1, 2 * left_block + 2), child -> child < n_right)")
+    tiles = (
+        pairs.withColumn("left_block", F.explode(_every_block("n_left")))
+        .repartition("left", "right", "left_block")
+        .withColumn("right_block", F.explode(F.when(is_probed, children).otherwise(_every_block("n_right"))))
+        .where("left != right or left_block <= right_block")
+        .withColumn("tile", F.monotonically_increasing_id())
+    )
+    blocks = F.array_distinct(F.array(*map(block, SIDES)))
+    sides = tiles.select("tile", (F.size(blocks) == 1).alias("alone"), F.posexplode(blocks).alias("side", "of"))
+    return stored(sides.select("tile", "alone", "side", "of.*"))
+
+
+def _split_at_cores(probed: DataFrame, sets: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make two cohorts of each probed one, its core and the rest: the pairs still in doubt, and their sets."""
+    cohorts = lookup_table(probed.select(F.explode(F.array(*SIDES)).alias("cohort")).distinct())
+    sets = stored(sets.join(cohorts, "cohort").join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))
+    largest = F.max(F.struct("count", "root"))["root"].alias("core")
+    cores = lookup_table(sets.groupBy("cohort", "root").count().groupBy("cohort").agg(largest))
+    for side in SIDES:
+        probed = probed.join(cores.toDF(side, f"{side}_core"), side)
+        probed = probed.withColumn(f"{side}_is_core", F.explode(F.lit([False, True])))
+    in_doubt = (
+        probed.where("not (left_is_core and right_is_core and left_core = right_core)")
+        .where("left != right or left_is_core <= right_is_core")
+        .select([F.xxhash64(side, f"{side}_is_core").alias(side) for side in SIDES])
+    )
+    return in_doubt, sets.join(cores, "cohort").withColumn("cohort", F.expr("xxhash64(cohort, root = core)"))
+
+
+def _in_lanes(tiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Seat members by way of salted copies, so that no task alone hands a small block to all tiles of a huge one."""
+    seat = ["cohort", "block", "lane"]
+    tiles = tiles.withColumn("lane", F.pmod(F.xxhash64("tile"), F.lit(shuffle_partitions(tiles.sparkSession))))
+    copies = tiles.select(seat).distinct().join(members, ["cohort", "block"]).repartition(*seat)
+    return tiles.join(copies, seat)
 
 
 @dataclass(frozen=True)
@@ -162,29 +214,13 @@ class JaccardJoin:
             .select("left", "right")
         )
 
-    def _tiles(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Cut the cohorts into blocks, and list the one or two blocks of each tile that has to be compared."""
+    def _in_blocks(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Add to pairs of cohorts how many blocks each is cut into."""
         n_blocks = F.ceil(F.greatest(F.count("*") / self.block_size, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-        cohorts = stored(sets.groupBy("cohort").agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks")))
-        pairs = pairs.union(cohorts.where("n_sets > 1").select("cohort", "cohort"))
-        for side in ("left", "right"):
-            sized = cohorts.select(F.col("cohort").alias(side), F.col("n_blocks").alias(f"n_{side}"))
-            pairs = pairs.join(sized, side)
-
-        def block(side: str) -> Column:
-            fields = {"cohort": side, "n_blocks": f"n_{side}", "block": f"{side}_block"}
-            return F.struct(*[F.col(source).alias(name) for name, source in fields.items()])
-
-        tiles = (
-            pairs.withColumn("left_block", _every_block("n_left"))
-            .repartition("left", "right", "left_block")
-            .withColumn("right_block", _every_block("n_right"))
-            .where("left != right or left_block <= right_block")
-            .withColumn("tile", F.monotonically_increasing_id())
-        )
-        blocks = F.array_distinct(F.array(block("left"), block("right")))
-        sides = tiles.select("tile", (F.size(blocks) == 1).alias("alone"), F.posexplode(blocks).alias("side", "of"))
-        return stored(sides.select("tile", "alone", "side", "of.*"))
+        cohorts = stored(sets.groupBy("cohort").agg(n_blocks.alias("n_blocks")))
+        for side in SIDES:
+            pairs = pairs.join(cohorts.toDF(side, f"n_{side}"), side)
+        return stored(pairs)
 
     def _members(self, texts: DataFrame, sets: DataFrame, tiles: DataFrame) -> DataFrame:
         """The whole sets that some tile needs, and no others, made again from their texts."""
@@ -209,8 +245,24 @@ class JaccardJoin:
         found = {"node": nodes, "anchor": nodes[_first_reachable(linked)], "n_links": linked @ n_rows}
         return pa.table({name: values[linked.any(axis=1)] for name, values in found.items()})
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
-        """Per row: its ``key``, ``size`` and ``n_links``, and the ``first`` key of its component."""
+    def _links(self, seated: DataFrame) -> DataFrame:
+        tiles = seated.select("tile", "alone", "side", "node", "n_rows", "shingles").groupBy("tile")
+        return stored(tiles.applyInArrow(lambda tile: self._verify(tile), "node bigint, anchor bigint, n_links bigint"))
+
+    def _settled(self, texts: DataFrame, probed: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+        """The roots after the second pass, which finds every link that joins two of the probe's components."""
+        pairs, sets = _split_at_cores(probed, sets, roots)
+        tiles = _tiles(self._in_blocks(pairs, sets), is_probed=F.lit(False))
+        if tiles.isEmpty():
+            return roots
+        found = self._links(_in_lanes(tiles, self._members(texts, sets, tiles)))
+        return connected_components(found.select("node", "anchor").union(roots).toDF(*SIDES))
+
+    def _classified(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Per row: its ``key``, ``size`` and ``n_links``, and the ``first`` key of its component.
+
+        Components are always exact. Without ``count_links``, ``n_links`` is only a lower bound.
+        """
         texts = docs.select(content_key("text"), whole_text())
         signed = self._sign(texts)
         postings = self._shared_postings(signed)
@@ -224,17 +276,22 @@ class JaccardJoin:
             .join(crowds, "group_id", "left")
             .select("set_id", "node", "key", "size", "n_rows", F.coalesce("crowd", "group_id").alias("cohort"))
         )
-        tiles = self._tiles(self._cohort_pairs(postings, crowds), sets)
-        seated = tiles.join(self._members(texts, sets, tiles), ["cohort", "block"]).drop("cohort", "block", "n_blocks")
-        schema = "node bigint, anchor bigint, n_links bigint"
-        found = stored(seated.groupBy("tile").applyInArrow(lambda tile: self._verify(tile), schema))
-
-        roots = connected_components(found.selectExpr("node as left", "anchor as right"))
+        with_themselves = sets.groupBy("cohort").count().where("count > 1").select("cohort", "cohort")
+        pairs = self._in_blocks(self._cohort_pairs(postings, crowds).union(with_themselves), sets)
+        is_probed = F.lit(not count_links) & (F.least("n_left", "n_right") >= MIN_PROBED_BLOCKS)
+        tiles = _tiles(pairs, is_probed)
+        found = self._links(tiles.join(self._members(texts, sets, tiles), ["cohort", "block"]))
+
+        roots = connected_components(found.select("node", "anchor").toDF(*SIDES))
+        tallies = found.select("node", "n_links")
+        if not pairs.where(is_probed).isEmpty():
+            roots = self._settled(texts, pairs.where(is_probed), sets, roots)
+            tallies = tallies.union(roots.select(F.explode(F.array("node", "root")), F.lit(0)))
         linked = stored(
-            sets.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            sets.join(tallies.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            .where("n_links is not null or n_rows > 1")
             .join(roots, "node", "left")
             .selectExpr("set_id", "key", "nvl(root, node) as root", "nvl(n_links, 0) + n_rows - 1 as n_links")
-            .where("n_links > 0")
         )
         firsts = lookup_table(linked.groupBy("root").agg(first_key.alias("first")))
         classes = lookup_table(linked.join(firsts, "root").select("set_id", "first", "n_links"))
@@ -244,10 +301,11 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``n_links``."""
         columns = "key.doc_id", "size as n_shingles", "first.doc_id as component_id", "n_links"
-        return self._classified(docs).selectExpr(*columns)
+        return self._classified(docs, count_links=True).selectExpr(*columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of ``docs`` per component, that with the smallest id, with all its columns."""
         stays = F.max((F.col("key") == F.col("first")).cast("bigint"))
-        decisions = self._classified(docs).groupBy("key").agg(F.count("*").alias("n_rows"), stays.alias("n_copies"))
+        rows = self._classified(docs, count_links=False)
+        decisions = rows.groupBy("key").agg(F.count("*").alias("n_rows"), stays.alias("n_copies"))
         return with_copies(docs, content_key("text"), decisions)

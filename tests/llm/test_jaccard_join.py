@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tabwright import runtime
-from tabwright.llm import jobs, jobs_sql
+from tabwright.llm import jaccard_join, jobs, jobs_sql
 from tabwright.llm.components import connected_components
 from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.runtime import local_table
@@ -66,6 +66,36 @@ def test_one_row_of_each_component_stays_also_where_all_shingles_are_hot(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
+@pytest.fixture
+def tiles_per_pass(monkeypatch):
+    counts, make_tiles = [], jaccard_join._tiles
+
+    def counted(*arguments, **options):
+        tiles = make_tiles(*arguments, **options)
+        counts.append(tiles.where("side = 0").count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
+def test_the_second_pass_finds_the_links_that_a_probe_misses(spark, tiles_per_pass):
+    # Each twin links only with its own, yet all are mostly one passage and so join the same crowd.
+    twins = [f"{prose(5, 100)} {prose(900 + no // 2, 6)} end{no}" for no in range(80)]
+    rows = list(enumerate([text for _, text in hard_corpus()] + twins))
+    kept = JaccardJoin(3, 0.9, block_size=2).deduplicate(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in brute_force(rows, 3, 0.9)})
+    assert len(tiles_per_pass) == 2 and all(tiles_per_pass)
+
+
+def test_the_tiles_for_dropping_near_copies_grow_with_their_number_and_not_its_square(spark, tiles_per_pass):
+    n_copies, block_size = 4000, 20
+    throng = [(no, f"{prose(0, 50)} end{no}") for no in range(n_copies)]
+    kept = JaccardJoin(block_size=block_size).deduplicate(documents(spark, throng))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(tiles_per_pass) <= n_copies // block_size
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
