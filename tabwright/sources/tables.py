@@ -138,7 +138,8 @@ def _multi_line_text(spark: SparkSession, path: str, names: list[str]) -> DataFr
         .withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
         .where(_sound_or_stop(F.array_size("fields") <= F.array_size("header"), F.col("file"), F.col("text")))
     )
-    return rows.select([F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in names])
+    positions = {name: F.array_position("header", name).cast("int") - 1 for name in names}
+    return rows.select([F.get("fields", position).alias(name) for name, position in positions.items()])
 
 
 def read_csv(
