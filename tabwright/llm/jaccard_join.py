@@ -13,6 +13,7 @@ first bundled into a *crowd*, which is filtered as one. A *cohort* is a crowd or
 Deduplication needs only the components, and a link between members that are already connected adds nothing to them.
 So there, large cohorts are first *probed* with about one tile per block. The largest component that this finds in a
 cohort is its *core*, and a second pass compares everything except cores that belong to the same component.
+Where links are counted, ``link_bounds`` first settles those in large cohorts that need no comparison.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Columns, map_texts, whole_text
 from tabwright.llm.components import connected_components
+from tabwright.llm.link_bounds import bound_links
 from tabwright.llm.rows import content_key, with_copies
 from tabwright.llm.shingles import shingle_frequencies, shingle_sets
 from tabwright.runtime import lookup_table, shuffle_partitions, stored
@@ -110,6 +112,12 @@ def _split_at_cores(probed: DataFrame, sets: DataFrame, roots: DataFrame) -> tup
     return in_doubt, sets.join(cores, "cohort").withColumn("cohort", F.expr("xxhash64(cohort, root = core)"))
 
 
+def _with_blocks(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets of each ``cohort`` that is wanted, dealt into its ``n_blocks``."""
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
+    return sets.join(lookup_table(wanted.select("cohort", "n_blocks").distinct()), "cohort").withColumn("block", block)
+
+
 def _in_lanes(tiles: DataFrame, members: DataFrame) -> DataFrame:
     """Seat members by way of salted copies, so that no task alone hands a small block to all tiles of a huge one."""
     seat = ["cohort", "block", "lane"]
@@ -222,11 +230,10 @@ class JaccardJoin:
             pairs = pairs.join(cohorts.toDF(side, f"n_{side}"), side)
         return stored(pairs)
 
-    def _members(self, texts: DataFrame, sets: DataFrame, tiles: DataFrame) -> DataFrame:
-        """The whole sets that some tile needs, and no others, made again from their texts."""
-        wanted = sets.join(lookup_table(tiles.select("cohort", "n_blocks").distinct()), "cohort")
-        block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int").alias("block")
-        chosen = texts.join(lookup_table(wanted.select("key", "node", "n_rows", "cohort", block)), "key").drop("key")
+    def _members(self, texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The whole sets of the cohorts that are wanted, and no others, made again from their texts."""
+        places = _with_blocks(sets, wanted).select("key", "node", "n_rows", "cohort", "block")
+        chosen = texts.join(lookup_table(places), "key").drop("key")
 
         def as_bytes(batch: pa.StringArray) -> Columns:
             return [[shingles.tobytes() for shingles in shingle_sets(batch, self.width)]]
@@ -258,6 +265,15 @@ class JaccardJoin:
         found = self._links(_in_lanes(tiles, self._members(texts, sets, tiles)))
         return connected_components(found.select("node", "anchor").union(roots).toDF(*SIDES))
 
+    def _counted(self, texts: DataFrame, large: DataFrame, sets: DataFrame) -> DataFrame:
+        """All links of pairs of large cohorts. Only members whose link a centre leaves in doubt are compared."""
+        cohorts = large.select("left", "n_left").union(large.select("right", "n_right")).toDF("cohort", "n_blocks")
+        bounds = bound_links(large, stored(self._members(texts, sets, cohorts)), *self._ratio)
+        tiles = _tiles(self._in_blocks(bounds.in_doubt, bounds.members), is_probed=F.lit(False))
+        if tiles.isEmpty():
+            return bounds.links
+        return bounds.links.unionByName(self._links(_in_lanes(tiles, _with_blocks(bounds.members, tiles))))
+
     def _classified(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """Per row: its ``key``, ``size`` and ``n_links``, and the ``first`` key of its component.
 
@@ -278,14 +294,17 @@ class JaccardJoin:
         )
         with_themselves = sets.groupBy("cohort").count().where("count > 1").select("cohort", "cohort")
         pairs = self._in_blocks(self._cohort_pairs(postings, crowds).union(with_themselves), sets)
-        is_probed = F.lit(not count_links) & (F.least("n_left", "n_right") >= MIN_PROBED_BLOCKS)
-        tiles = _tiles(pairs, is_probed)
+        is_large = F.least("n_left", "n_right") >= MIN_PROBED_BLOCKS
+        large = pairs.where(is_large)
+        tiles = _tiles(pairs.where(~is_large) if count_links else pairs, is_probed=is_large)
         found = self._links(tiles.join(self._members(texts, sets, tiles), ["cohort", "block"]))
+        if count_links and not large.isEmpty():
+            found = found.unionByName(self._counted(texts, large, sets))
 
         roots = connected_components(found.select("node", "anchor").toDF(*SIDES))
         tallies = found.select("node", "n_links")
-        if not pairs.where(is_probed).isEmpty():
-            roots = self._settled(texts, pairs.where(is_probed), sets, roots)
+        if not count_links and not large.isEmpty():
+            roots = self._settled(texts, large, sets, roots)
             tallies = tallies.union(roots.select(F.explode(F.array("node", "root")), F.lit(0)))
         linked = stored(
             sets.join(tallies.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -2,12 +2,14 @@ import random
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tabwright import runtime
 from tabwright.llm import jaccard_join, jobs, jobs_sql
 from tabwright.llm.components import connected_components
 from tabwright.llm.jaccard_join import JaccardJoin
+from tabwright.llm.link_bounds import slack_band
 from tabwright.runtime import local_table
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, prose
@@ -96,6 +98,30 @@ def test_the_tiles_for_dropping_near_copies_grow_with_their_number_and_not_its_s
     assert sum(tiles_per_pass) <= n_copies // block_size
 
 
+def test_links_in_large_cohorts_are_exact_where_centres_settle_only_some(spark, tiles_per_pass):
+    rows = hard_corpus()
+    found = JaccardJoin(3, 0.9, block_size=2).components(documents(spark, rows))
+    assert_same_rows(found.collect(), brute_force(rows, 3, 0.9))
+    assert len(tiles_per_pass) == 2 and all(tiles_per_pass)
+
+
+def test_links_among_close_near_copies_are_counted_without_a_comparison(spark, tiles_per_pass):
+    n_rows, n_texts = 4000, 3000
+    throng = [(no, f"{prose(0, 50)} end{no % n_texts}") for no in range(n_rows)]
+    found = JaccardJoin(block_size=20).components(documents(spark, throng))
+    assert sorted(found.collect()) == [(no, 47, 0, n_rows - 1) for no in range(n_rows)]
+    assert sum(tiles_per_pass) == 0
+
+
+@pytest.mark.parametrize("part, whole", [(1, 3), (4, 5), (1, 1)])
+def test_bands_never_promise_a_link_that_is_not_there(part, whole):
+    sets = [set(chosen) for size in range(1, 8) for chosen in combinations(range(7), size)]
+    for centre in map(np.arange, range(8)):
+        bands = [slack_band(np.array(sorted(own)), centre, part, whole) for own in sets]
+        for (one, band), (other, other_band) in combinations(zip(sets, bands), 2):
+            assert band + other_band < 0 or whole * len(one & other) >= part * len(one | other)
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
