@@ -8,6 +8,7 @@ pivots, ranks the vectors by footrule distance, and computes exact scores from t
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from tabwright.llm.batches import Columns, map_batches
 from tabwright.runtime import shuffle_partitions, stored
 
 VECTORS_AT_ONCE = 1024
+RERANK_STEP = 400
+# Fewer queries than this are not worth a copy of the index.
+MIN_BLOCK_SIZE = 1024
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -107,6 +111,12 @@ def _to_all(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
+def count_query_blocks(n_queries: int, block_size: int, n_shards: int, n_tasks: int) -> int:
+    """Each block costs a shuffled copy of the index, so blocks are full unless that would leave tasks idle."""
+    to_fill_tasks = min(math.ceil(n_tasks / n_shards), math.ceil(n_queries / MIN_BLOCK_SIZE))
+    return max(math.ceil(n_queries / block_size), to_fill_tasks, 1)
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """Every usable row of a table with ``vec_id`` and ``embedding``, with its nearest pivots.
@@ -137,17 +147,18 @@ class PermutationIndex:
         return cls(pivots, prefix_length, _with_permutations(usable, pivots, prefix_length))
 
     def search(
-        self, queries: DataFrame, k: int, step: int = 400, shard_size: int = 32768, block_size: int = 1024
+        self, queries: DataFrame, k: int, step: int = RERANK_STEP, shard_size: int = 32768, block_size: int = 32768
     ) -> DataFrame:
         """Each query's ``k`` nearest found, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
         The score is the inner product of the original vectors in double precision; ties go to the smaller id. A
-        query never finds its own id. Blocks of ``block_size`` queries meet shards of ``shard_size`` vectors, both
-        dealt by id, so popular pivots and repeated vectors overload no task. The number of candidates has no cap:
+        query never finds its own id. Blocks of up to ``block_size`` queries meet shards of ``shard_size`` vectors,
+        both dealt by id, so popular pivots and repeated vectors overload no task. The number of candidates has no cap:
         reranking goes on while it finds better ones, and a larger ``step`` makes it more patient.
         """
         asked = _with_permutations(_usable(queries), self.pivots, self.prefix_length)
-        n_shards, n_blocks = self.entries.count() // shard_size + 1, asked.count() // block_size + 1
+        n_shards, n_tasks = self.entries.count() // shard_size + 1, shuffle_partitions(queries.sparkSession)
+        n_blocks = count_query_blocks(asked.count(), block_size, n_shards, n_tasks)
         schema = StructType.fromDDL("query_id bigint, vec_id bigint, score double")
         arrow_schema, n_pivots = to_arrow_schema(schema), len(self.pivots.value)
 
@@ -161,10 +172,20 @@ class PermutationIndex:
 
         def tiled(rows: DataFrame, block: Column, shard: Column):
             placed = rows.select("*", block.alias("block"), shard.alias("shard"))
-            return placed.repartition(shuffle_partitions(rows.sparkSession), "block", "shard").groupBy("block", "shard")
+            return placed.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 
         blocks = tiled(asked, _dealt(n_blocks), _to_all(n_shards))
         shards = tiled(self.entries, _to_all(n_blocks), _dealt(n_shards))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         found = blocks.cogroup(shards).applyInArrow(search_shard, schema)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def recall(self, queries: DataFrame, k: int, step: int = RERANK_STEP) -> float:
+        """The share of the queries' true ``k`` nearest that a search finds; 1 if they have none.
+
+        The true ones come from scoring every row, so pass a few hundred queries to choose ``step`` for new data.
+        """
+        found = self.search(queries, k, step).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        true = self.search(queries, k, step=sys.maxsize).join(found, ["query_id", "vec_id"], "left")
+        n_hits, n_true = true.agg(F.count("hit"), F.count("*")).first()
+        return n_hits / n_true if n_true else 1.0

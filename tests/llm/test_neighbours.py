@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.llm import jobs
-from tabwright.llm.neighbours import PermutationIndex
+from tabwright.llm.neighbours import PermutationIndex, count_query_blocks
 from tabwright.llm.tables import EMBEDDINGS
 from tabwright.runtime import local_table
 from tests.helpers import read_rows
@@ -51,6 +51,23 @@ def test_no_candidates(spark, rows):
     assert PermutationIndex.build(table).search(table, 3).collect() == []
 
 
+def test_the_index_measures_its_own_recall_and_blocks_do_not_change_the_result(spark):
+    vectors = np.random.default_rng(1).normal(size=(1500, 32))
+    table = local_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, queries = PermutationIndex.build(table, n_pivots=64, prefix_length=8), table.where("vec_id % 30 = 0")
+    found = index.search(queries, 10, step=20)
+    assert sorted(found.collect()) == sorted(index.search(queries, 10, step=20, block_size=7).collect())
+    expected = recall(found.toPandas(), vectors, 30, 10)
+    assert expected < 1 and index.recall(queries, 10, step=20) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "n_queries, n_shards, n_blocks", [(0, 1, 1), (3000, 2, 3), (100_000, 100, 20), (5_000_000, 3000, 153)]
+)
+def test_the_index_is_copied_no_more_often_than_keeps_the_tasks_busy(n_queries, n_shards, n_blocks):
+    assert count_query_blocks(n_queries, 32768, n_shards, n_tasks=2000) == n_blocks
+
+
 def test_job_recall(spark, small_tables):
     rows = sorted(read_rows(small_tables, EMBEDDINGS), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
