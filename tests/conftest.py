@@ -11,10 +11,13 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Test folders that import this fixture get one Spark context, so they have to name the same folder.
+    shared = tmp_path_factory.getbasetemp() / "shared"
+    shared.mkdir(exist_ok=True)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(shared),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
