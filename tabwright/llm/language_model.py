@@ -1,137 +1,210 @@
 """Scoring texts with a probabilistic suffix tree that is counted over a whole corpus.
 
-The vocabulary is a table, which grows with the corpus. The tree's contexts and their usual successors make up at
-least a set share of all tokens, so their number has a bound, and only they and the frequent words are broadcast.
-Rare words are looked up by a join.
+The vocabulary and the tree are tables, which grow with the corpus. Only their most frequent entries are broadcast,
+and all others are looked up by a join. Bloom filters keep sequences that cannot matter out of the shuffles. Neither
+the size of the broadcast nor that of the filters has a bearing on the scores.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import Columns, Words, map_batches, map_texts, run_sums, split_words, text_slices, whole_text
-from tabwright.llm.suffix_tree import ABSENT, SuffixTree
+from tabwright.llm.batches import Columns, map_batches, map_texts, run_sums, split_words, text_slices, whole_text
+from tabwright.llm.key_filter import KeyFilter
+from tabwright.llm.suffix_tree import SuffixTree, sequence_keys
 from tabwright.runtime import stored
 
 # No word is empty, so this cannot be mistaken for one.
 END_TOKEN = ""
+HEAD_SIZE = 1_000_000
 
 
-def _tokens(texts: pa.StringArray) -> Words:
+def word_keys(words: Sequence[str]) -> np.ndarray:
+    """The keys under which the tree holds these words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words)).view(np.int64)
+
+
+class _Sequences(NamedTuple):
+    """The sequences of one ``length`` that end with each token of some texts, which start at ``offsets``."""
+
+    keys: np.ndarray
+    is_possible: np.ndarray
+    offsets: np.ndarray
+    length: int = 1
+
+    def within(self, known: KeyFilter) -> _Sequences:
+        return self._replace(is_possible=self.is_possible & known.may_hold(self.keys))
+
+    def extended(self) -> _Sequences:
+        """The sequences that are one word longer; one is possible if both its shorter parts are.
+
+        Every text closes with the end token, so that is also the only context of a text's first token.
+        """
+        is_possible = self.is_possible & np.roll(self.is_possible, 1)
+        if self.length > 1:
+            is_possible[self.offsets[:-1]] = False
+        return _Sequences(sequence_keys(np.roll(self.keys, 1), self.keys), is_possible, self.offsets, self.length + 1)
+
+
+def _tokens(texts: pa.StringArray) -> _Sequences:
     """The words of each text with A-Z lower-cased, and then the end token."""
     words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct, pa.array([END_TOKEN], words.distinct.type)])
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-    return Words(distinct, codes, words.offsets + np.arange(len(words.offsets)))
-
-
-def _ids(tokens: Words, frequent_words: pa.StringArray) -> np.ndarray:
-    return pc.index_in(tokens.distinct, frequent_words).fill_null(ABSENT).to_numpy().astype(np.int64)[tokens.codes]
+    keys = word_keys([*words.distinct.to_numpy(zero_copy_only=False), END_TOKEN])[codes]
+    return _Sequences(keys, np.ones(len(keys), bool), words.offsets + np.arange(len(words.offsets)))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
-            tokens = _tokens(rows["text"])
-            yield tokens.distinct, np.bincount(tokens.codes)
+            yield np.unique(_tokens(rows["text"]).keys, return_counts=True)
 
-    return map_batches(texts, count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_extensions(texts: DataFrame, frequent_words: pa.StringArray, tree: SuffixTree) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((frequent_words, tree))
+def _count_extensions(texts: DataFrame, frequent: Sequence[Broadcast], min_count: int) -> DataFrame:
+    """The frequent sequences of the next length, given a filter of the frequent ones of each shorter length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
-            words, so_far = shared.value
-            tokens = _tokens(rows["text"])
-            yield np.unique(so_far.extensions(_ids(tokens, words), tokens.offsets[:-1]), return_counts=True)
+            sequences = _tokens(rows["text"])
+            for known in frequent:
+                shorter, sequences = sequences.keys, sequences.within(known.value).extended()
+            places = np.flatnonzero(sequences.is_possible)
+            codes, distinct = pd.factorize(sequences.keys[places])
+            ends = np.empty(len(distinct), np.int64)
+            ends[codes] = places
+            # Equal contexts side by side compress better in the shuffle.
+            order = np.argsort(shorter[ends - 1])
+            yield shorter[ends[order] - 1], shorter[ends[order]], np.bincount(codes)[order]
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in batches:
+            yield sequence_keys(rows["context"].to_numpy(), rows["suffix"].to_numpy()), *rows.columns
+
+    schema = "context bigint, suffix bigint, n bigint"
+    counts = map_batches(texts, count, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return map_batches(counts.where(F.col("n") >= min_count), add_keys, f"key bigint, {schema}")
 
-    return map_batches(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+@dataclass(frozen=True)
+class _Head:
+    """The most frequent rows of ``SuffixTree.weights``, which would be the hot keys of a join."""
+
+    keys: np.ndarray
+    log_counts: np.ndarray
+    lifts: np.ndarray
+
+    @classmethod
+    def of(cls, weights: DataFrame, size: int) -> _Head:
+        # Counts that add up to N take fewer than sqrt(2 N) different values.
+        by_count = weights.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        left_out = by_count["n"].to_numpy()[np.cumsum(by_count["count"].to_numpy()) > size]
+        rows = weights.where(F.col("n") > int(left_out.max(initial=0))).select("key", "log_count", "lift").toArrow()
+        return cls(*(column.to_numpy() for column in rows.columns))
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return pd.Index(self.keys)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A model of the column ``text``. A null or blank text is just the end token, and repeated rows all count."""
+    """A model of the column ``text``. A null or blank text is just the end token, and repeated rows all count.
+
+    It is exact up to collisions of the 64-bit hashes of words and word sequences.
+    """
 
-    vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent_words: pa.StringArray
     tree: SuffixTree
+    weights: DataFrame
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        max_depth: int = 3,
-        min_share: float = 1e-6,
-        min_count: int = 4,
-        min_gain: float = 1.0,
-        prior_weight: float = 10.0,
+        cls, docs: DataFrame, max_depth: int = 3, min_count: int = 4, min_gain: float = 1.0, prior_weight: float = 10.0
     ) -> SuffixTreeModel:
         """Count all texts, once for the words and once more for each of up to ``max_depth`` words of context.
 
-        A word sequence is frequent from ``min_count`` occurrences and ``min_share`` of all tokens on, so there are at
-        most ``1 / min_share`` of each length. ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of
-        an empty table knows no token.
+        A word sequence is frequent from ``min_count`` occurrences on, whatever the size of the corpus.
+        ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of an empty table knows no token.
         """
         texts = docs.select(whole_text())
-        vocabulary = stored(_count_words(texts))
-        n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        is_frequent = F.col("n") >= max(min_count, math.ceil(min_share * n_tokens))
+        words = stored(_count_words(texts))
+        n_tokens, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-        head = vocabulary.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-        words, counts = head["word"].combine_chunks(), head["n"].to_numpy()
-        tree = SuffixTree(counts, (counts + 1) / (n_tokens + n_distinct + 1))
+        tree, frequent = SuffixTree(words.withColumn("chance", (F.col("n") + 1) / (n_tokens + n_distinct + 1))), ()
         while len(tree.levels) < max_depth:
-            found = _count_extensions(texts, words, tree).where(is_frequent).toArrow().sort_by("key")
-            if not len(found):
+            known = KeyFilter.of(tree.longest.where(F.col("n") >= min_count))
+            if not known.cells.any():
                 break
-            tree = tree.deepened(found["key"].to_numpy(), found["n"].to_numpy(), prior_weight)
-        return cls(vocabulary, n_tokens, n_distinct, words, tree.pruned(min_gain))
+            frequent = (*frequent, docs.sparkSession.sparkContext.broadcast(known))
+            tree = tree.deepened(_count_extensions(texts, frequent, min_count), prior_weight)
+        tree = tree.pruned(min_gain)
+        weights = tree.weights().withColumn("log_count", F.expr("if(is_word, log10(n + 1), 0)"))
+        return cls(n_tokens, n_distinct, tree, stored(weights))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, head_size: int = HEAD_SIZE) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and the log10 probability of the text.
 
         ``base_score`` is that of the add-one unigram model, in which all unknown words are one token, and ``score``
-        that of the tree. Null ids and repeated rows keep their rows, and other columns are ignored.
+        that of the tree. Null ids and repeated rows keep their rows, and other columns are ignored. Up to
+        ``head_size`` entries of the model are broadcast, and the rest are joined.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.frequent_words, self.tree))
-
-        def score_frequent(texts: pa.StringArray) -> Columns:
-            words, tree = shared.value
-            tokens = _tokens(texts)
-            ids, starts = _ids(tokens, words), tokens.offsets[:-1]
-            log_counts = np.log10(np.append(tree.word_counts, 0) + 1)[ids]
-            rare_offsets = np.append(0, np.cumsum(run_sums(ids == ABSENT, tokens.offsets))).astype(np.int32)
-            rare = pa.ListArray.from_arrays(rare_offsets, tokens.distinct.take(tokens.codes[ids == ABSENT]))
-            sums = (np.add.reduceat(values, starts) for values in (log_counts, tree.lifts(ids, starts)))
-            return np.diff(tokens.offsets), *sums, rare
-
-        added = "n_tokens bigint, log_counts double, lift double, rare array<string>"
-        partial = map_texts(docs.select("doc_id", whole_text()), score_frequent, added)
-        partial = stored(partial.withColumns({"row_no": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-        of_rare = (
-            partial.select("row_no", F.explode("rare").alias("word"))
-            .join(self.vocabulary, "word")
+        context, depth = docs.sparkSession.sparkContext, len(self.tree.levels)
+        shared = context.broadcast((_Head.of(self.weights, head_size), KeyFilter.of(self.weights)))
+
+        def score_head(texts: pa.StringArray) -> Columns:
+            head, known = shared.value
+            by_length = [_tokens(texts)]
+            for _ in range(depth):
+                by_length.append(by_length[-1].extended())
+            is_sought = np.column_stack([sequences.within(known).is_possible for sequences in by_length])
+            keys = np.column_stack([sequences.keys for sequences in by_length])[is_sought]
+            offsets = by_length[0].offsets
+            text_nos = np.repeat(np.arange(len(texts)), run_sums(is_sought.sum(axis=1), offsets))
+            places = head.index.get_indexer(keys)
+            in_head = places >= 0
+            rest_offsets = np.searchsorted(text_nos[~in_head], np.arange(len(offsets))).astype(np.int32)
+            text_nos, places = text_nos[in_head], places[in_head]
+            log_counts = head.log_counts[places]
+            n_known = np.bincount(text_nos[log_counts > 0], minlength=len(texts))
+            sums = (np.bincount(text_nos, values, len(texts)) for values in (log_counts, head.lifts[places]))
+            return np.diff(offsets), n_known, *sums, pa.ListArray.from_arrays(rest_offsets, keys[~in_head])
+
+        added = "n_tokens bigint, n_known bigint, log_counts double, lift double, rest array<bigint>"
+        partial = map_texts(docs.select("doc_id", whole_text()), score_head, added)
+        partial = stored(partial.withColumn("row_no", F.monotonically_increasing_id()))
+        # Both sides are plain scans, so Spark can split a key that was rare in training but is hot in these texts.
+        of_rest = (
+            partial.select("row_no", F.explode("rest").alias("key"))
+            .join(self.weights, "key")
             .groupBy("row_no")
-            .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
+            .agg(
+                F.count_if("is_word").alias("rest_known"),
+                F.sum("log_count").alias("rest_log_counts"),
+                F.sum("lift").alias("rest_lift"),
+            )
         )
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        base_score = F.expr("log_counts + nvl(rare_log_counts, 0)") - F.col("n_tokens") * log_total
-        return partial.join(of_rare, "row_no", "left").select(
+        base_score = F.expr("log_counts + nvl(rest_log_counts, 0)") - F.col("n_tokens") * log_total
+        return partial.join(of_rest, "row_no", "left").select(
             "doc_id",
             "n_tokens",
-            F.expr("n_tokens - n_rare + nvl(n_rare_known, 0) as n_known"),
+            F.expr("n_known + nvl(rest_known, 0) as n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + F.expr("lift + nvl(rest_lift, 0)")).alias("score"),
         )

@@ -1,120 +1,106 @@
-"""A probabilistic suffix tree over word ids (Ron, Singer and Tishby 1996), as one set of arrays per depth.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby 1996), as two Spark tables per depth.
 
 The root predicts by the add-one unigram model. A deeper node is a frequent context. It has estimates of its own for
 the tokens that often follow it, and gives what is left to all others in proportion to its parent, the context that is
 one word shorter. All probabilities are kept as lifts: log10 ratios to the parent's.
+
+A word sequence goes by a 64-bit hash, its ``key``. Its ``context`` is the key of all but its last word, and its
+``suffix`` that of all but its first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.runtime import stored, union_all
+
 
-ABSENT = -1
+def _scrambled(bits: np.ndarray) -> np.ndarray:
+    """The output function of SplitMix64."""
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from those of their two shorter parts."""
+    return _scrambled(_scrambled(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent word sequences of one length, each a context from the level before and the token after it."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    chances: np.ndarray
-    lifts: np.ndarray
-    # These three have an entry per context.
-    other_lifts: np.ndarray
-    gains: np.ndarray
-    is_retained: np.ndarray
+    """The frequent word sequences of one length, and the contexts that they extend.
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    ``sequences`` has each one's count ``n`` and the ``chance`` and ``lift`` of its last token. ``contexts`` has each
+    one's count ``context_n``, its ``parent``, its ``gain``, and the ``other_lift`` of the tokens that it does not list.
+    """
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key in this level, or ``ABSENT``."""
-        return self._index.get_indexer(keys)
+    sequences: DataFrame
+    contexts: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Tokens are places in the list of frequent words, whose counts and unigram chances are given, or ``ABSENT``."""
+    """``words`` has the ``key``, the count ``n`` and the unigram ``chance`` of every token."""
 
-    word_counts: np.ndarray
-    word_chances: np.ndarray
+    words: DataFrame
     levels: tuple[Level, ...] = ()
 
-    def _key(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return contexts * len(self.word_counts) + tokens
+    @property
+    def longest(self) -> DataFrame:
+        """The sequences of the deepest level, or the words if there is none."""
+        return self.levels[-1].sequences if self.levels else self.words.withColumn("suffix", F.lit(None).cast("bigint"))
 
-    def _walk(self, tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1, the frequent sequence that ends before each token and the one that ends with it.
+    def deepened(self, counts: DataFrame, prior_weight: float) -> SuffixTree:
+        """Add a level from the ``key``, ``context``, ``suffix`` and ``n`` of its sequences.
 
-        Every text closes with the end token, so that is also the only context of a text's first token.
+        A context's estimates are smoothed by ``prior_weight`` observations of its parent's.
         """
-        sequences = tokens
-        contexts = np.roll(sequences, 1)
-        yield contexts, sequences
-        for level in self.levels:
-            possible = np.flatnonzero((contexts != ABSENT) & (sequences != ABSENT))
-            sequences = np.full(len(tokens), ABSENT)
-            sequences[possible] = level.find(self._key(contexts[possible], tokens[possible]))
-            contexts = np.roll(sequences, 1)
-            contexts[starts] = ABSENT
-            yield contexts, sequences
-
-    def extensions(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The keys of all sequences that may be frequent in the next level, as both their shorter parts are."""
-        *_, (contexts, sequences) = self._walk(tokens, starts)
-        possible = (contexts != ABSENT) & (sequences != ABSENT)
-        return self._key(contexts[possible], tokens[possible])
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, prior_weight: float) -> SuffixTree:
-        """Add a level. A context's estimates are smoothed by ``prior_weight`` observations of its parent's."""
-        contexts, tokens = np.divmod(keys, len(self.word_counts))
-        if self.levels:
-            shorter = self.levels[-1]
-            suffixes = shorter.find(self._key(shorter.suffixes[contexts], tokens))
-            context_counts, parent_chances = shorter.counts, shorter.chances[suffixes]
-        else:
-            suffixes, context_counts, parent_chances = tokens, self.word_counts, self.word_chances[tokens]
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(context_counts))
-
+        as_context = self.longest.selectExpr("key as context", "n as context_n", "suffix as parent")
+        as_suffix = self.longest.selectExpr("key as suffix", "chance as parent_chance")
+        n, context_n, parent_chance = F.col("n"), F.col("context_n"), F.col("parent_chance")
         # One occurrence is taken off each count, since sequences are only listed when luck has favoured them.
-        chances = (counts - 1 + prior_weight * parent_chances) / (context_counts[contexts] + prior_weight)
-        lifts = np.log10(chances / parent_chances)
-        other_lifts = np.log10((1 - per_context(chances)) / (1 - per_context(parent_chances)))
-        weighted_divergence = per_context(counts * lifts) + (context_counts - per_context(counts)) * other_lifts
-        gains = weighted_divergence / np.maximum(per_context(None), 1)
-        level = Level(keys, counts, suffixes, chances, lifts, other_lifts, gains, per_context(None) > 0)
-        return replace(self, levels=(*self.levels, level))
+        chance = (n - 1 + prior_weight * parent_chance) / (context_n + prior_weight)
+        joined = counts.join(as_context, "context").join(as_suffix, "suffix")
+        sequences = stored(joined.withColumns({"chance": chance, "lift": F.log10(chance / parent_chance)}))
+
+        other_lift = F.log10((1 - F.sum("chance")) / (1 - F.sum(parent_chance)))
+        weighted_divergence = F.sum(n * F.col("lift")) + (context_n - F.sum(n)) * other_lift
+        contexts = sequences.groupBy("context", "context_n", "parent").agg(
+            other_lift.alias("other_lift"), (weighted_divergence / F.count("*")).alias("gain")
+        )
+        return replace(self, levels=(*self.levels, Level(sequences, contexts)))
 
     def pruned(self, min_gain: float) -> SuffixTree:
         """Retain the contexts that pass the divergence test, and their suffixes.
 
         A context passes if its count times its divergence from its parent is ``min_gain`` or more per estimate.
         """
-        levels, needed = list(self.levels), []
-        for depth in reversed(range(len(levels))):
-            is_retained = levels[depth].is_retained & (levels[depth].gains >= min_gain)
-            is_retained[needed] = True
-            levels[depth] = replace(levels[depth], is_retained=is_retained)
-            needed = levels[depth - 1].suffixes[is_retained] if depth else []
+        levels = []
+        for level in reversed(self.levels):
+            contexts, is_retained = level.contexts, F.col("gain") >= min_gain
+            if levels:
+                needed = levels[0].contexts.selectExpr("parent as context", "true as is_needed").distinct()
+                contexts, is_retained = contexts.join(needed, "context", "left"), is_retained | F.col("is_needed")
+            levels.insert(0, replace(level, contexts=stored(contexts.where(is_retained).drop("is_needed"))))
         return replace(self, levels=tuple(levels))
 
-    def lifts(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the longest retained suffix of its history, over its unigram chance."""
-        total, walk = np.zeros(len(tokens)), self._walk(tokens, starts)
-        contexts, _ = next(walk)
-        for level, (longer_contexts, sequences) in zip(self.levels, walk):
-            reached = np.flatnonzero((contexts != ABSENT) & level.is_retained[contexts])
-            is_listed = sequences[reached] != ABSENT
-            total[reached] += np.where(is_listed, level.lifts[sequences[reached]], level.other_lifts[contexts[reached]])
-            contexts = longer_contexts
-        return total
+    def weights(self) -> DataFrame:
+        """Per ``key``: its count ``n``, whether it ``is_word``, and the ``lift`` that each occurrence adds to a text.
+
+        A retained context adds its ``other_lift``, and a sequence that it lists adds the difference to its own lift.
+        Summed over a text, that gives each token its chance after the longest retained suffix of its history.
+        """
+        parts = [self.words.selectExpr("key", "n", "true as is_word", "0d as lift")]
+        for level in self.levels:
+            listed = level.sequences.join(level.contexts.select("context", "other_lift"), "context")
+            parts += [
+                level.contexts.selectExpr("context as key", "context_n as n", "false as is_word", "other_lift as lift"),
+                listed.selectExpr("key", "n", "false as is_word", "lift - other_lift as lift"),
+            ]
+        totals = F.max("n").alias("n"), F.max("is_word").alias("is_word"), F.sum("lift").alias("lift")
+        return union_all(parts).groupBy("key").agg(*totals)

@@ -1,14 +1,15 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 
-from tabwright.llm import jobs
-from tabwright.llm.language_model import END_TOKEN, SuffixTreeModel
-from tabwright.llm.suffix_tree import ABSENT
+from tabwright.llm import jobs, key_filter
+from tabwright.llm.language_model import END_TOKEN, SuffixTreeModel, word_keys
+from tabwright.llm.suffix_tree import sequence_keys
 from tabwright.llm.tables import DOCUMENTS
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words
@@ -33,15 +34,70 @@ def model(spark):
     return SuffixTreeModel.fit(documents(spark, [(no, chain_text(no)) for no in range(300)]))
 
 
+def key_of(words):
+    keys = word_keys(words)
+    while len(keys) > 1:
+        keys = sequence_keys(keys[:-1], keys[1:])
+    return keys.item()
+
+
+@cache
+def collected(table, key, value):
+    return dict(table.select(key, value).collect())
+
+
 def next_token_chances(model, history):
     """The chance of every frequent word after ``history``, and that of all other tokens together under None."""
-    words, tree = model.frequent_words.to_pylist(), model.tree
+    counts, word_chances = collected(model.tree.words, "key", "n"), collected(model.tree.words, "key", "chance")
+    tokens = [*"abcdepqx", END_TOKEN, *(f"rare{no}" for no in range(300))]
+    frequent = {word: word_chances[key] for word, key in zip(tokens, word_keys(tokens)) if counts.get(key, 0) >= 4}
 
     def lift(token):
-        return 10 ** tree.lifts(np.array([*map(words.index, history), token, words.index(END_TOKEN)]), [0])[-2]
+        total, before = 0, [END_TOKEN, *history]
+        for depth, level in enumerate(model.tree.levels[: len(before)], 1):
+            other_lift = collected(level.contexts, "context", "other_lift").get(key_of(before[-depth:]))
+            if other_lift is not None:
+                total += collected(level.sequences, "key", "lift").get(key_of([*before[-depth:], token]), other_lift)
+        return 10**total
+
+    chances = {word: chance * lift(word) for word, chance in frequent.items()}
+    return chances | {None: (1 - sum(frequent.values())) * lift("unseen")}
+
+
+def tree_scores(texts, training_texts):
+    """The scores under the default settings, token by token from plain counts of word tuples."""
+
+    def windows(text):
+        tokens = (END_TOKEN, *lowered_words(text), END_TOKEN)
+        return [tokens[max(end - 4, 0) : end] for end in range(2, len(tokens) + 1)]
+
+    counts = Counter(words[at:] for text in training_texts for words in windows(text) for at in range(len(words)))
+    total, listed = sum(n + 1 for words, n in counts.items() if len(words) == 1) + 1, defaultdict(list)
+    for words, n in counts.items():
+        if len(words) > 1 and n >= 4:
+            listed[words[:-1]].append(words)
+
+    @cache
+    def other_share(context):
+        return (1 - sum(map(chance, listed[context]))) / (1 - sum(chance(words[1:]) for words in listed[context]))
+
+    def chance(words):
+        if len(words) == 1:
+            return (counts[words] + 1) / total
+        if counts[words] < 4:
+            return other_share(words[:-1]) * chance(words[1:])
+        return (counts[words] - 1 + 10 * chance(words[1:])) / (counts[words[:-1]] + 10)
+
+    def gain(context, own):
+        of_own = sum(counts[words] * math.log10(chance(words) / chance(words[1:])) for words in own)
+        return (of_own + (counts[context] - sum(map(counts.get, own))) * math.log10(other_share(context))) / len(own)
+
+    retained = {words[at:] for words, own in listed.items() if gain(words, own) >= 1 for at in range(len(words))}
+
+    def longest_retained(words):
+        return words if len(words) == 1 or words[:-1] in retained else longest_retained(words[1:])
 
-    chances = {word: tree.word_chances[token] * lift(token) for token, word in enumerate(words)}
-    return chances | {None: (1 - tree.word_chances.sum()) * lift(ABSENT)}
+    return [sum(math.log10(chance(longest_retained(words))) for words in windows(text)) for text in texts]
 
 
 @pytest.mark.parametrize("history", ["", "c", "x", "a x", "c b x", "p p p", "d c a x p"])
@@ -54,8 +110,28 @@ def test_long_contexts_are_retained_only_where_they_tell_more(model):
     assert next_token_chances(model, ["c", "a", "x"])["p"] > 0.98
     assert next_token_chances(model, ["c", "b", "x"])["p"] < 0.01
     assert next_token_chances(model, ["c", "x"])["p"] == pytest.approx(0.5, abs=0.05)
-    two_words = model.tree.levels[1].is_retained
-    assert 2 <= two_words.sum() < len(two_words) / 3
+    assert 2 <= model.tree.levels[1].contexts.count() < model.tree.levels[0].sequences.count() / 3
+
+
+def test_four_occurrences_make_a_context_among_millions_of_tokens(spark):
+    filler = spark.range(0, 4200, 1, 4).selectExpr("repeat('a ', 1000) as text")
+    phrase = documents(spark, [(no, "u v w z") for no in range(4)])
+    model = SuffixTreeModel.fit(filler.union(phrase.select("text")))
+    scores = model.score(phrase).first()
+    assert model.n_tokens > 4_000_000 and scores.score > scores.base_score + 15
+
+
+@pytest.mark.parametrize("head_size, max_cells", [(1_000_000, key_filter.MAX_CELLS), (500, 256), (0, 1)])
+def test_scores_are_those_of_the_whole_tree_whatever_is_broadcast(
+    spark, small_tables, monkeypatch, head_size, max_cells
+):
+    monkeypatch.setattr(key_filter, "MAX_CELLS", max_cells)
+    texts = [None, "", "a"] * 5 + [row["text"] for row in read_rows(small_tables, DOCUMENTS)]
+    model = SuffixTreeModel.fit(documents(spark, list(enumerate(texts[:-30]))))
+    scores = sorted(model.score(documents(spark, list(enumerate(texts))), head_size).collect())
+    assert model.weights.count() > 500 and model.tree.levels[2].contexts.count() > 0
+    assert_same_rows([row[:4] for row in scores], unigram_scores(enumerate(texts), texts[:-30]))
+    assert [row.score for row in scores] == pytest.approx(tree_scores(texts, texts[:-30]), rel=1e-9)
 
 
 def test_score_is_the_product_of_the_next_token_chances(spark, model):
