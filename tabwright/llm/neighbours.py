@@ -64,12 +64,19 @@ def _with_permutations(vectors: DataFrame, pivots: Broadcast, prefix_length: int
 
 
 class _Shard:
-    """The inverted files over some of the vectors, which are in order of id."""
+    """The inverted files over some of the vectors, which are in order of id. Copies of a vector share one row."""
 
     def __init__(self, rows: pa.Table, n_pivots: int):
-        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]) + 0.0
+        as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, groups = np.unique(as_bytes, return_index=True, return_inverse=True)
+        self.copy_ids = ids[np.argsort(firsts[groups], kind="stable")]
+        firsts, self.n_copies = np.unique(firsts[groups], return_counts=True)
+        self.copy_starts = np.cumsum(self.n_copies) - self.n_copies
+        self.ids, self.vectors = ids[firsts], vectors[firsts]
         self.squared_norms = np.square(self.vectors / np.abs(self.vectors).max()).sum(axis=1)
-        pivots = _matrix(rows["pivots"], np.int32)
+        pivots = _matrix(rows["pivots"], np.int32)[firsts]
         self.prefix_length = pivots.shape[1]
         postings = np.sort(pivots.ravel().astype(np.int64) << 32 | np.arange(pivots.size)).astype(np.int32)
         ends = np.cumsum(np.bincount(pivots.ravel(), minlength=n_pivots))
@@ -88,19 +95,28 @@ class _Shard:
         promise = ((closeness + self.prefix_length) * self.squared_norms).astype(np.float32).view(np.int32)
         return np.sort(-promise.astype(np.int64) << 32 | np.arange(len(self.ids))) & 0xFFFFFFFF
 
+    def copies(self, rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``limit`` smallest ids of each row in turn, and how many each row gave."""
+        counts = np.minimum(self.n_copies[rows], limit)
+        shifts = np.repeat(self.copy_starts[rows] - (np.cumsum(counts) - counts), counts)
+        return self.copy_ids[shifts + np.arange(len(shifts))], counts
+
     def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, step: int) -> tuple:
-        """Rerank ``step`` rows at a time, until a whole step changes nothing among the best ``k``."""
+        """Rerank ``step`` distinct vectors at a time, until a whole step changes nothing among the best ``k``."""
         ranking = self.ranking(pivots)
-        ranking = ranking[self.ids[ranking] != query_id]
-        best, scores = ranking[:0], np.empty(0)
+        ranking = ranking[((self.ids != query_id) | (self.n_copies > 1))[ranking]]
+        best, scores = self.ids[:0], np.empty(0)
         for start in range(0, len(ranking), step):
             more = ranking[start : start + step]
-            rows, row_scores = np.append(best, more), np.append(scores, (self.vectors[more] * vector).sum(axis=1))
-            winners = np.lexsort((rows, -row_scores))[:k]
+            # Later copies lose the tie by id, and one of the first may be the query itself.
+            more_ids, counts = self.copies(more, k + 1)
+            more_scores, is_other = np.repeat((self.vectors[more] * vector).sum(axis=1), counts), more_ids != query_id
+            ids, id_scores = np.append(best, more_ids[is_other]), np.append(scores, more_scores[is_other])
+            winners = np.lexsort((ids, -id_scores))[:k]
             if winners.max() < len(best):
                 break
-            best, scores = rows[winners], row_scores[winners]
-        return np.full(len(best), query_id), self.ids[best], scores
+            best, scores = ids[winners], id_scores[winners]
+        return np.full(len(best), query_id), best, scores
 
 
 def _dealt(n_parts: int) -> Column:
@@ -154,7 +170,7 @@ class PermutationIndex:
         The score is the inner product of the original vectors in double precision; ties go to the smaller id. A
         query never finds its own id. Blocks of up to ``block_size`` queries meet shards of ``shard_size`` vectors,
         both dealt by id, so popular pivots and repeated vectors overload no task. The number of candidates has no cap:
-        reranking goes on while it finds better ones, and a larger ``step`` makes it more patient.
+        reranking goes on until ``step`` distinct vectors bring no better one, so a larger ``step`` is more patient.
         """
         asked = _with_permutations(_usable(queries), self.pivots, self.prefix_length)
         n_shards, n_tasks = self.entries.count() // shard_size + 1, shuffle_partitions(queries.sparkSession)

@@ -36,6 +36,24 @@ def test_recall_on_structureless_vectors_of_which_a_third_are_one(spark, norm_sp
     assert recall(found, vectors, 50, 20) >= 0.95
 
 
+def test_a_large_group_of_copies_does_not_hide_near_copies_of_other_lengths(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(3000, 48))
+    vectors[:1200] = vectors[0]
+    vectors[1200:1240] = vectors[0] + random.normal(0, 0.05, (40, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1200:1240] *= random.uniform(0.998, 1.004, (40, 1))
+    table = local_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = PermutationIndex.build(table).search(table.where("vec_id = 0"), 20).toPandas()
+    assert recall(found, vectors, len(vectors), 20) == 1
+
+
+def test_copies_fill_all_places_also_for_a_query_among_them(spark):
+    table = local_table(spark, enumerate([[1.0, 0.0]] * 9 + [[0.0, 1.0]]), SCHEMA)
+    found = PermutationIndex.build(table).search(table.where("vec_id in (1, 8)"), 3, step=1).collect()
+    assert [(row.query_id, row.vec_id) for row in sorted(found)] == [(1, 0), (1, 2), (1, 3), (8, 0), (8, 1), (8, 2)]
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [-1e-200, 0.0])]
     odd = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [9.0, 9.0, 9.0]]
