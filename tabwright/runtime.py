@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from importlib import resources
@@ -71,6 +71,51 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """The tables that one operator stores on its way. They are deleted at the end of the ``with`` block.
+
+    Each gets a new path of its own, and no other path is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_path(spark)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        files.delete(self.spark, self._folder)
+
+    def new_path(self) -> str:
+        """An unused path that is deleted with the rest."""
+        return files.join(self._folder, uuid.uuid4().hex)
+
+    def store(self, frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Like ``stored``, with options for the Parquet writer."""
+        path = self.new_path()
+        frame.write.options(**(options or {})).parquet(path)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def free(self, table: DataFrame) -> None:
+        """Delete early a table that ``store`` returned."""
+        files.delete(self.spark, self._paths.pop(table))
+
+    def join(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``join_per_key`` for facts of any width, which are measured in storage instead of being collected."""
+        facts = self.store(facts)
+        if _is_small(facts, self._paths[facts]):
+            return rows.join(F.broadcast(facts), list(keys))
+        return salted_join(self.store(rows), facts, keys)
+
+
+def _is_small(table: DataFrame, path: str) -> bool:
+    return files.size(table.sparkSession, path) <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store the side of a join that has one row per key, and mark it for broadcast if it proves to be small.
 
@@ -81,8 +126,7 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     frame.write.parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
-    is_small = files.size(spark, path) <= MAX_BROADCAST_BYTES and table.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if _is_small(table, path) else table
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -128,15 +172,18 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def join_per_key(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join distinct rows to a narrow table with one row per key, however many of them share a key.
 
-    ``facts`` is broadcast if it proves to be short. Otherwise the rows of each key are salted, and its facts are
-    repeated for just the salts that it has.
+    ``facts`` is broadcast if it proves to be short. Otherwise the join is salted.
     """
-    spark = rows.sparkSession
     if (short := broadcast_if_small(facts, MAX_BROADCAST_ROWS)) is not facts:
         return rows.join(short, list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(shuffle_partitions(spark))))
+    return salted_join(rows, facts, keys)
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Spread the distinct rows of each key over the tasks, and repeat its facts for just the salts that it has."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(shuffle_partitions(rows.sparkSession))))
     repeated = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

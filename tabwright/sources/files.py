@@ -88,6 +88,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds. Only for scratch folders that this run has made."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder."""
     system, location = _resolve(spark, path)
