@@ -7,13 +7,16 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.llm.collocations import CollocationMiner
+from tabwright.llm.decontamination import Decontaminator
 from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.language_model import SuffixTreeModel
+from tabwright.llm.merkle import MerkleManifest
 from tabwright.llm.mixing import Mix, mix_sources
 from tabwright.llm.neighbours import PermutationIndex
 from tabwright.llm.packing import pack
 from tabwright.llm.quality import QualityClassifier
-from tabwright.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tabwright.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.token_ids import token_pieces
 from tabwright.llm.tokenizer_files import tokenizer_path
@@ -29,6 +32,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2048, 0
+PHRASES_PER_LANGUAGE = 2000
 
 
 def _quality_classifier(spark: SparkSession, source: Source) -> QualityClassifier:
@@ -111,3 +115,32 @@ def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     scores = model.score(docs).withColumns({"held_out": _is_held_out(), "train_tokens": F.lit(model.n_tokens)})
     train_tokens = F.col("train_tokens").cast("bigint")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, source: Source) -> DataFrame:
+    """For every document, the words that lie in ten-word windows of the benchmark, and the items they come from."""
+    leaks = Decontaminator(read_table(spark, source, BENCHMARK)).report(read_table(spark, source, DOCUMENTS))
+    return leaks.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) as n_items",
+        "sha2(array_join(item_ids, ','), 256) as items_sha256",
+        "n_hit > 0 as contaminated",
+    )
+
+
+def redacted_documents(spark: SparkSession, source: Source) -> DataFrame:
+    """All documents, with a marker in place of each passage of the benchmark."""
+    docs = Decontaminator(read_table(spark, source, BENCHMARK)).redact(read_table(spark, source, DOCUMENTS))
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def collocations(spark: SparkSession, source: Source) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    return CollocationMiner().best(read_table(spark, source, DOCUMENTS), PHRASES_PER_LANGUAGE)
+
+
+def document_manifest(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's digest, the Merkle roots of its language and of the corpus, and its proof of membership."""
+    return MerkleManifest().build(read_table(spark, source, DOCUMENTS))
