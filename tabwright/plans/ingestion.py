@@ -9,7 +9,7 @@ from tabwright.operators import ingest
 from tabwright.runtime import materialize
 from tabwright.sources.csv_lines import read_csv_lines
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import MissingInputError, Source, Table, find_csv_files, read_csv, search_paths
+from tabwright.sources.tables import Source, Table, locate_csv_files, read_csv
 
 TEXT_EXPORTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -36,11 +36,8 @@ def csv_multiline_ingest(
     Texts arrive unchanged, except that missing-value tokens become null. After a damaged record there is no telling
     where the next one starts, so too many fields or an unclosed quote stop the load.
     """
-    paths = search_paths(source, table)
-    for path in paths:
-        if exports := find_csv_files(spark, path):
-            return JobOutput(spark, output).table(table.name, read_csv(spark, exports, table.columns, multi_line=True))
-    raise MissingInputError(f"Cannot find any CSV file of {table.name}; looked in {paths}.")
+    exports = read_csv(spark, locate_csv_files(spark, source, table), table.columns)
+    return JobOutput(spark, output).table(table.name, exports)
 
 
 def csv_quarantine(spark: SparkSession, source: Source) -> DataFrame:

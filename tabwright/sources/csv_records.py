@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.runtime import lookup_table, stored
+from tabwright.runtime import Scratch, lookup_table, stored
 
 _SPLIT = ["file", "split_start"]
 
@@ -19,49 +19,62 @@ class UnclosedQuoteError(ValueError):
     """A CSV file ends inside a quoted field."""
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Only a line feed ends a line, so that carriage returns stay in the text."""
-    return spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("text"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("n_quotes"),
+        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("n_open"),
     )
 
 
-def _quotes_before_splits(lines: DataFrame) -> DataFrame:
-    splits = stored(lines.groupBy(*_SPLIT).agg(F.sum("n_quotes").alias("n_quotes")))
-    if unclosed := splits.groupBy("file").agg(F.sum("n_quotes").alias("n")).where("n % 2 = 1").first():
+def _splits_with_open_quotes(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The splits in which some line is not a whole record, each with the ``n_before`` of open quotes in its file."""
+    splits = scratch.store(lines.groupBy(*_SPLIT).agg(F.sum("n_open").alias("n_open")))
+    if unclosed := splits.groupBy("file").agg(F.sum("n_open").alias("n")).where("n % 2 = 1").orderBy("file").first():
         raise UnclosedQuoteError(f"{unclosed.file} has a quote that is never closed.")
-    so_far = F.sum("n_quotes").over(Window.partitionBy("file").orderBy("split_start"))
-    return lookup_table(splits.select(*_SPLIT, (so_far - F.col("n_quotes")).alias("n_before")))
+    n_before = F.sum("n_open").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n_open")
+    return lookup_table(splits.withColumn("n_before", n_before).where("n_open > 0 or n_before % 2 = 1").drop("n_open"))
 
 
 def _in_order(place: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(place, "text")))["text"], "\n").alias("text")
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    place = F.struct("split_start", F.col("arrival").alias("piece_no")).alias("place")
+    return lines.select("file", place, "text", F.lit(True).alias("begins"), F.lit(True).alias("ends"))
+
+
+def _pieces(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The part of each record that lies in one split, and whether the record ``begins`` and ``ends`` in it."""
+    tangled = _splits_with_open_quotes(lines, scratch)
+    if tangled.isEmpty():
+        return _whole_lines(lines)
     so_far = Window.partitionBy(*_SPLIT).orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.withColumn("arrival", F.monotonically_increasing_id())
-        .join(_quotes_before_splits(lines), _SPLIT)
-        .withColumn("n_through", F.col("n_before") + F.sum("n_quotes").over(so_far))
-        .selectExpr("*", "(n_through - n_quotes) % 2 = 0 as begins", "n_through % 2 = 0 as ends")
+    joined = (
+        lines.join(tangled, _SPLIT)
+        .withColumn("n_through", F.col("n_before") + F.sum("n_open").over(so_far))
+        .selectExpr("*", "(n_through - n_open) % 2 = 0 as begins", "n_through % 2 = 0 as ends")
         .withColumn("piece_no", F.count_if("begins").over(so_far))
         .groupBy(*_SPLIT, "piece_no")
         .agg(_in_order("arrival"), F.bool_or("begins").alias("begins"), F.bool_or("ends").alias("ends"))
         .select("file", F.struct("split_start", "piece_no").alias("place"), "text", "begins", "ends")
     )
+    return joined.unionByName(_whole_lines(lines.join(tangled, _SPLIT, "left_anti")))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
     """``(file, place, text)`` for every record, headers included; ``place`` sorts the records of a file.
 
-    Records may end in LF or CRLF, which is not part of ``text``. Empty lines between records give no row.
+    Records may end in LF or CRLF, which is not part of ``text``. Empty lines between records give no row. Only the
+    splits that have a line break inside quotes are shuffled. Without ``multi_line``, every line is taken for a record.
     """
-    pieces = stored(_pieces(_lines(spark, path)))
+    lines = _lines(spark, paths)
+    with Scratch(spark) as scratch:
+        pieces = stored(_pieces(lines, scratch) if multi_line else _whole_lines(lines))
     # At most the first and the last piece of a split are not whole records.
     straddling = (
         pieces.where("not (begins and ends)")

@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,7 +22,6 @@ Source = Paths | Mapping[str, Paths]
 
 FORMATS = (".parquet", ".csv")
 CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
-_MISFIT = "_misfit_record"
 
 
 class MissingInputError(FileNotFoundError):
@@ -89,6 +88,15 @@ def find_csv_files(spark: SparkSession, path: str) -> str | None:
     return pattern if files.has_match(spark, pattern) else None
 
 
+def locate_csv_files(spark: SparkSession, source: Source, table: Table) -> str:
+    """``find_csv_files`` for the first path that has any."""
+    paths = search_paths(source, table)
+    for path in paths:
+        if found := find_csv_files(spark, path):
+            return found
+    raise MissingInputError(f"Cannot find any CSV file of {table.name}; looked in {paths}.")
+
+
 def _typed_field(name: str, data_type: str) -> Column:
     text = null_if_missing(column(name))
     if data_type == "string":
@@ -106,22 +114,11 @@ def _sound_or_stop(is_sound: Column, origin: Column, record: Column) -> Column:
     return F.when(is_sound, True).otherwise(F.raise_error(F.format_string(complaint, origin, record)))
 
 
-def _csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: list[str], multi_line: bool) -> DataFrame:
-    """The fields as text. A short record is padded with nulls, but one that would shift the columns stops the job.
+def _csv_text(records: DataFrame, names: list[str]) -> DataFrame:
+    """The named fields as text, each file by its own header. Without names, the first file's header gives them.
 
-    Spark notices a wrong number of fields only if it splits whole records, so it may not skip unused columns.
+    A short record is padded with nulls, but one that would shift the columns stops the job.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in (*names, _MISFIT))
-    options = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _MISFIT}
-    text = reader.schema(schema).options(**CSV_DIALECT, **options, multiLine=multi_line).csv(path)
-    record = F.regexp_replace(_MISFIT, r"^[\r\n]+|[\r\n]+$", "")
-    is_sound = F.col(_MISFIT).isNull() | (F.array_size(split_fields(record)) <= len(names))
-    return text.where(_sound_or_stop(is_sound, column(names[0]), record)).drop(_MISFIT)
-
-
-def _multi_line_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The named fields as text, each file by its own header. Without names, the first file's header gives them."""
-    records = read_records(spark, path)
     first_records = records.groupBy("file").agg(F.min(F.struct("place", "text")).alias("head"))
     header = split_fields(F.col("head.text")).alias("header")
     headers = lookup_table(first_records.select("file", F.col("head.place").alias("header_place"), header))
@@ -143,24 +140,20 @@ def _multi_line_text(spark: SparkSession, path: str, names: list[str]) -> DataFr
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multi_line: bool | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Mapping[str, str] | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read headed CSV, matching columns by name and turning missing-value tokens into null.
+    """Read headed CSV, matching each file's columns by name and turning missing-value tokens into null.
 
     Without ``columns``, each type is inferred from all values, at the cost of one more scan. A record with too many
-    fields, or a value that does not fit its type, stops the job; ``operators.ingest`` sets such lines aside instead.
+    fields or broken quotes, or a value that does not fit its type, stops the job; ``operators.ingest`` sets such lines
+    aside instead.
 
-    Records with line breaks inside quotes cost a shuffle, which joins their lines. Unless ``multi_line`` says whether
-    there are any, a scan for lines with an open quote finds out.
+    A first scan looks for line breaks inside quotes. ``multi_line=False`` saves it, and makes them an error.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    if multi_line:
-        text = _multi_line_text(spark, path, list(columns or ()))
-    else:
-        headed = spark.read.options(**CSV_DIALECT).csv(path)
-        require_columns(headed, columns or (), path)
-        text = _csv_text(spark.read, path, headed.columns, multi_line=False)
+    text = _csv_text(read_records(spark, path, multi_line is not False), list(columns or ()))
     columns = columns or _infer_types(text)
     return text.select([_typed_field(name, data_type) for name, data_type in columns.items()])
 
@@ -200,11 +193,7 @@ def stream_reader(spark: SparkSession, path: str, max_files_per_batch: int | Non
     return reader, f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path
 
 
-def read_stream(spark: SparkSession, source: Source, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, with its declared schema. Files added later are picked up too."""
-    path = locate(spark, source, table)
+def stream_parquet(spark: SparkSession, path: str, table: Table, max_files_per_batch: int | None) -> DataFrame:
+    """Parquet files as a stream, with a table's declared columns. Files added later are picked up too."""
     reader, pattern = stream_reader(spark, path, max_files_per_batch)
-    if not path.endswith(".csv"):
-        return reader.schema(table.ddl).parquet(pattern)
-    text = _csv_text(reader, pattern, list(table.columns), multi_line=True)
-    return text.select([_typed_field(name, data_type) for name, data_type in table.columns.items()])
+    return reader.schema(table.ddl).parquet(pattern).select(*map(column, table.columns))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import founders as fd
 from tabwright.operators import ingest
+from tabwright.plans.ingestion import TEXT_EXPORTS
 from tabwright.runtime import materialize
 from tabwright.sources.batch_tables import AppendTable
 from tabwright.sources.csv_lines import numbered, stream_csv_lines
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Source
+from tabwright.sources.tables import Source, Table, locate_csv_files
+from tabwright.streaming.arrivals import land_csv
 from tabwright.streaming.runner import store_batches
 
 
@@ -35,3 +37,15 @@ def stream_csv_ingest(
 
     store_batches(lines, out, store)
     return ledger.read()
+
+
+def stream_csv_multiline_ingest(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    max_files_per_batch: int | None = None,
+    table: Table = TEXT_EXPORTS,
+) -> DataFrame:
+    """Append arriving exports of free text to a typed table, which ends up as one load of them all would."""
+    exports = locate_csv_files(spark, source, table)
+    return land_csv(exports, table, JobOutput(spark, output), max_files_per_batch).read()

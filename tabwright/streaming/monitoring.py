@@ -18,7 +18,8 @@ from tabwright.plans.inputs import SCORE_KEYS, SCORE_ORDER, read_labels
 from tabwright.runtime import materialize
 from tabwright.sources.batch_tables import UpsertTable
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Source, read_stream
+from tabwright.sources.tables import Source
+from tabwright.streaming.arrivals import read_stream
 from tabwright.streaming.runner import store_batches
 
 METRICS_SCHEMA = "model string, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double"
@@ -32,7 +33,8 @@ def stream_confusion_matrix(
 
     A batch adds the scores that it makes current and takes out those they replace, rather than recounting.
     """
-    log, out = read_stream(spark, source, fd.SCORE_LOG, max_files_per_batch), JobOutput(spark, output)
+    out = JobOutput(spark, output)
+    log = read_stream(source, fd.SCORE_LOG, out, max_files_per_batch)
     labels = materialize(read_labels(spark, source))
     counted_schema = f"{fd.ID} bigint, model string, target int, score double"
     counted = UpsertTable(spark, out.path("counted_scores"), counted_schema, SCORE_KEYS)
@@ -63,7 +65,8 @@ def stream_daily_predictions(
     Repeats are dropped by an aggregation, which unlike ``dropDuplicates`` merges an event's copies before the shuffle.
     An event is new if the first batch that brought it is also the last, and each batch adds its new events to the days.
     """
-    log, out = read_stream(spark, source, fd.SCORE_LOG, max_files_per_batch), JobOutput(spark, output)
+    out = JobOutput(spark, output)
+    log = read_stream(source, fd.SCORE_LOG, out, max_files_per_batch)
     days = UpsertTable(spark, out.path("daily_predictions"), DAILY_SCHEMA, ["model", "score_date"])
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     new_events = log.withColumn("batch_time", F.current_timestamp()).groupBy(log.columns).agg(is_new).where("is_new")

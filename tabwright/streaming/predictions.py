@@ -15,7 +15,8 @@ from tabwright.preparation.recipe import Preparation
 from tabwright.sources import files
 from tabwright.sources.batch_tables import UpsertTable
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Source, read_stream
+from tabwright.sources.tables import Source
+from tabwright.streaming.arrivals import read_stream
 from tabwright.streaming.runner import catch_up, store_batches
 
 
@@ -34,8 +35,8 @@ def stream_founder_scoring(
 
     The first run fits and stores the ``scorer``. Later runs load it, so all founders meet the same model.
     """
-    founders, out = read_stream(spark, source, fd.TEST, max_files_per_batch), JobOutput(spark, output)
-    scorer = out.path("scorer")
+    out = JobOutput(spark, output)
+    founders, scorer = read_stream(source, fd.TEST, out, max_files_per_batch), out.path("scorer")
     if not files.is_complete(spark, scorer):
         prepared = prepare_train_only(spark, source)
         prepared.preparation.save(spark, files.join(scorer, PREPARATION_FILE))
@@ -51,8 +52,8 @@ def stream_hard_vote(
     spark: SparkSession, source: Source, output: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each founder's tally and majority label in ``votes`` while the four models' label rows arrive."""
-    tallies = tally_votes(read_stream(spark, source, fd.SUBMISSION_ROWS, max_files_per_batch))
     out = JobOutput(spark, output)
+    tallies = tally_votes(read_stream(source, fd.SUBMISSION_ROWS, out, max_files_per_batch))
     votes = UpsertTable(spark, out.path("votes"), tallies.schema, [fd.ID])
     store_batches(tallies, out, votes.write)
     return votes.read()

@@ -29,13 +29,6 @@ def field(text):
     return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_texts_survive_any_line_end_column_order_and_split(spark, tmp_path, tiny_splits):
     forward = ["id,text", *(f"{no},{field(text)}" for no, text in enumerate(TEXTS)), '90,""', '91,"NA"', "92,", "93"]
     backward = ["", "text,extra,id", *(f"{field(text)},,{no}" for no, text in enumerate(TEXTS)), ""]
