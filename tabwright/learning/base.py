@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import ClassVar, NamedTuple
 
@@ -11,7 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.learning.examples import Examples
-from tabwright.runtime import concurrently, local_table, materialize, union_all
+from tabwright.learning.fit_queue import run_fits
+from tabwright.learning.ledger import Ledger, Trial
+from tabwright.runtime import local_table, materialize, union_all
+
+
+class Model(Transformer):
+    """A fitted model. Its dataclass fields are its whole state, which ``model_store`` can save and load."""
+
+    def __post_init__(self) -> None:
+        super().__init__()
 
 
 class Fit(NamedTuple):
@@ -21,6 +32,10 @@ class Fit(NamedTuple):
     held_out: int | None = None
     candidate_no: int = 0
 
+    def trial(self, with_training_rows: bool) -> Trial:
+        """The name under which a ledger keeps this fit's scores."""
+        return Trial(repr(self.learner), self.held_out, with_training_rows)
+
 
 class Learner(ABC):
     """A model family with its settings, written as a frozen dataclass.
@@ -31,25 +46,45 @@ class Learner(ABC):
     neutral_score: ClassVar[float] = 0.5
     """The model predicts the positive class above this score."""
 
-    def fit(self, examples: Examples) -> Transformer:
+    def fit(self, examples: Examples) -> Model:
         """Train on all the examples."""
         _require_both_classes(examples)
         return self._fit(examples)
 
     @abstractmethod
-    def _fit(self, examples: Examples) -> Transformer: ...
+    def _fit(self, examples: Examples) -> Model: ...
+
+    def _shared_work(self, held_out: int) -> object:
+        """Fits for which this prints alike are handed to ``_score_fits`` together."""
+        return self, held_out
+
+    @classmethod
+    def _score_candidates(cls, examples: Examples, candidates: Sequence[Learner], rows: DataFrame) -> DataFrame:
+        """Fit candidates that share their work, and add their ``scores`` to ``rows``. By default they are all equal."""
+        scored = candidates[0].fit(examples).transform(rows)
+        return scored.withColumn("scores", F.array_repeat("score", len(candidates)))
 
     @classmethod
     def _score_fits(cls, examples: Examples, fits: Sequence[Fit], with_training_rows: bool) -> DataFrame:
-        """Train the fits one by one, keeping only their scores. Families that can share scans override this."""
+        """Train fold by fold, keeping only the scores. Families that can share scans between folds override this."""
 
-        def scores(fit: Fit) -> DataFrame:
-            model = fit.learner.fit(examples.without_fold(fit.held_out))
-            rows = examples.rows if with_training_rows else examples.rows.where(f"fold = {fit.held_out}")
-            origin = {"candidate_no": F.lit(fit.candidate_no), "held_out": F.lit(fit.held_out)}
-            return materialize(model.transform(rows).withColumns(origin).drop("features"))
+        def scores(held_out: int) -> DataFrame:
+            candidates, _, numbers = zip(*[fit for fit in fits if fit.held_out == held_out])
+            rows = examples.rows if with_training_rows else examples.rows.where(f"fold = {held_out}")
+            scored = cls._score_candidates(examples.without_fold(held_out), candidates, rows)
+            scored = materialize(scored.select(*rows.drop("features").columns, "scores"))
+            each = F.arrays_zip(F.lit(list(numbers)).alias("candidate_no"), F.col("scores").alias("score"))
+            return scored.select("*", F.lit(held_out).alias("held_out"), F.inline(each)).drop("scores")
 
-        return union_all(concurrently(examples.rows.sparkSession, scores, fits))
+        return union_all(map(scores, sorted({fit.held_out for fit in fits})))
+
+
+def shared_fits(fits: Sequence[Fit]) -> list[list[Fit]]:
+    """The fits in groups that are trained as one."""
+    groups = defaultdict(list)
+    for fit in fits:
+        groups[repr(fit.learner._shared_work(fit.held_out))].append(fit)
+    return list(groups.values())
 
 
 def cross_scores(
@@ -57,18 +92,34 @@ def cross_scores(
     candidates: Sequence[Learner],
     with_training_rows: bool = False,
     folds: Sequence[int] | None = None,
+    ledger: Ledger | None = None,
 ) -> DataFrame:
     """Score every example, per candidate of one family, with a model that never saw its fold.
 
     The result has the examples' columns without ``features``, and ``candidate_no``, ``held_out`` and
     ``score``. Under ``with_training_rows`` each model also scores the rows where ``fold != held_out``.
-    ``folds`` limits which folds are held out.
+    ``folds`` limits which folds are held out. What a ``ledger`` holds is not fitted again, and all else is added to it.
     """
-    folds = folds or examples.folds
+    spark, family, folds = examples.rows.sparkSession, type(candidates[0]), folds or examples.folds
     for fold in (None, *folds):
         _require_both_classes(examples.without_fold(fold))
     fits = [Fit(learner, fold, number) for number, learner in enumerate(candidates) for fold in folds]
-    return type(candidates[0])._score_fits(examples, fits, with_training_rows).drop("features")
+
+    def scores(group: Sequence[Fit]) -> DataFrame:
+        return family._score_fits(examples, group, with_training_rows).drop("features")
+
+    def numbered(group: Sequence[Fit]) -> list[tuple[Trial, int]]:
+        return [(fit.trial(with_training_rows), fit.candidate_no) for fit in group]
+
+    def record(group: Sequence[Fit]) -> None:
+        started = time.monotonic()
+        ledger.record(numbered(group), scores(group), started)
+
+    if ledger is None:
+        return union_all(run_fits(spark, scores, shared_fits(fits)))
+    done, distinct = ledger.trials(), {fit.trial(with_training_rows): fit for fit in fits}
+    run_fits(spark, record, shared_fits([fit for trial, fit in distinct.items() if trial not in done]))
+    return ledger.scores(numbered(fits))
 
 
 def join_parameters(

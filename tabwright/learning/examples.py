@@ -34,6 +34,11 @@ def as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
+
+
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per labelled key, with its number of copies as ``weight``.
 
@@ -115,12 +120,14 @@ class Examples:
         tallies = [tally for tally in self._tallies if tally.fold != fold]
         return Examples(self.rows.where(f"fold != {fold}"), self.key, tallies, self._whole)
 
-    def copies(self, max_rows: int | None = None, seed: int = SEED) -> DataFrame:
+    def copies(self, max_rows: int | None = None, seed: int = SEED, keys: Column | None = None) -> DataFrame:
         """``label`` and ``features`` with one row per copy. All folds and models read one stored table.
 
-        Beyond ``max_rows``, a seeded hash picks about that many, the same share of each class.
+        Beyond ``max_rows``, a seeded hash picks about that many, the same share of each class. ``keys`` is a condition
+        on the key that the copies have to meet as well.
         """
         rows = self._whole.derived(_spread_copies).where(F.col("fold").isin(self.folds))
+        rows = rows if keys is None else rows.where(keys)
         if max_rows is not None:
             rows = rows.where(F.pmod(F.xxhash64(F.lit(seed), self.key, "copy_no"), F.lit(self.weight())) < max_rows)
         return rows.select("label", "features")

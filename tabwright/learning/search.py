@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.functions import confusion
 from tabwright.learning.base import Learner, cross_scores
 from tabwright.learning.examples import Examples
+from tabwright.learning.ledger import Ledger
 from tabwright.operators.metrics import confusion_counts, roc_auc
 from tabwright.operators.reshape import with_place
 from tabwright.operators.splits import SEED
@@ -56,15 +57,21 @@ class SearchResult:
 
 
 def search(
-    examples: Examples, space: SearchSpace, metric: Metric, with_train_score: bool = False, count_copies: bool = True
+    examples: Examples,
+    space: SearchSpace,
+    metric: Metric,
+    with_train_score: bool = False,
+    count_copies: bool = True,
+    ledger: Ledger | None = None,
 ) -> SearchResult:
     """Measure every candidate on the examples' folds. The earlier candidate wins a tie.
 
     Training always counts an example's copies; without ``count_copies`` the measure takes each example once.
+    Candidates share their fits where the family allows it. With a ``ledger``, a stopped search goes on where it was.
     """
     spark, settings = examples.rows.sparkSession, space.settings()
     candidates = [replace(space.base, **setting) for setting in settings]
-    scores = cross_scores(examples, candidates, with_training_rows=with_train_score)
+    scores = cross_scores(examples, candidates, with_training_rows=with_train_score, ledger=ledger)
     scores = scores.withColumn("is_unseen", F.expr("fold = held_out"))
 
     by, weight = ["candidate_no", "held_out", "is_unseen"], F.col("weight") if count_copies else None

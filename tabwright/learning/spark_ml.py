@@ -1,82 +1,48 @@
-"""Forests, boosted trees and networks, all trained by Spark ML.
+"""What forests, boosted trees and networks have in common: Spark ML trains them.
 
-One algorithm runs at every size, and every fitted row counts toward every split and gradient. The copies of an
-example are given to Spark ML as rows, since it draws samples and counts leaves by rows, whatever their weight.
+One algorithm runs at every size. The copies of an example are given to Spark ML as rows, since it draws samples and
+counts leaves by rows, whatever their weight.
 """
 
 from __future__ import annotations
 
-import math
-from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.learning.base import Learner
+from tabwright.learning.base import Learner, Model
 from tabwright.learning.examples import Examples, filled_features
 from tabwright.operators.splits import SEED
-from tabwright.runtime import concurrently, local_table
 
-DEEPEST_TREE = 30
-TREES_PER_GROVE = 25
-_VECTOR = "_vector"
+VECTOR, SCALED_VECTOR = "_vector", "_scaled"
 
 
-class SparkMlModel(Transformer):
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Add ``features`` as the vector that the models read."""
+    return rows.withColumn(VECTOR, array_to_vector(filled_features()))
+
+
+@dataclass(eq=False)
+class SparkMlModel(Model):
     """Scores rows with the probability of the positive class, averaged over one or more models by ``shares``."""
 
-    def __init__(
-        self,
-        models: Sequence[ProbabilisticClassificationModel],
-        shares: Sequence[float] = (1.0,),
-        scaler: StandardScalerModel | None = None,
-    ):
-        super().__init__()
-        self.models = models
-        self.shares = shares
-        self.scaler = scaler
-        for model in models:
-            model.setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol("")
+    models: Sequence[ProbabilisticClassificationModel]
+    shares: Sequence[float] = (1.0,)
+    scaler: StandardScalerModel | None = None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({_VECTOR: array_to_vector(filled_features()), "score": F.lit(0.0)})
+        rows = with_vector(rows).withColumn("score", F.lit(0.0))
         rows = self.scaler.transform(rows) if self.scaler else rows
         for model, share in zip(self.models, self.shares, strict=True):
+            only_chances = {model.probabilityCol: "_chances", model.predictionCol: "", model.rawPredictionCol: ""}
             score = F.col("score") + share * vector_to_array("_chances")[1]
-            rows = model.transform(rows).withColumn("score", score).drop("_chances")
-        return rows.withColumn("score", F.least("score", F.lit(1.0))).drop(_VECTOR, "_scaled")
-
-
-class ForestModel(SparkMlModel):
-    """A forest, as several smaller ones."""
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the decrease in Gini impurity, averaged over the trees."""
-        return np.dot(self.shares, [grove.featureImportances.toArray() for grove in self.models]).tolist()
-
-
-class BoostedModel(SparkMlModel):
-    """Boosted trees."""
-
-    def loss_curve(self, examples: Examples) -> DataFrame:
-        """``(iteration, n_rows, log_loss)`` on the examples, copies included, after each tree."""
-        rows = examples.copies().withColumnRenamed("features", _VECTOR)
-        # Spark ML reports the deviance, which is twice the log loss.
-        losses = [deviance / 2 for deviance in self.models[0].evaluateEachIteration(rows)]
-        curve = [(iteration, examples.weight(), loss) for iteration, loss in enumerate(losses)]
-        return local_table(rows.sparkSession, curve, "iteration int, n_rows bigint, log_loss double")
+            rows = model.transform(rows, only_chances).withColumn("score", score).drop("_chances")
+        return rows.withColumn("score", F.least("score", F.lit(1.0))).drop(VECTOR, SCALED_VECTOR)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -86,86 +52,5 @@ class SparkMlLearner(Learner):
     seed: int = SEED
     max_fit_rows: int | None = None
 
-    def _fit(self, examples: Examples) -> SparkMlModel:
-        return self._fit_rows(examples.copies(self.max_fit_rows, self.seed).withColumnRenamed("features", _VECTOR))
-
-    @abstractmethod
-    def _fit_rows(self, rows: DataFrame) -> SparkMlModel: ...
-
-
-@dataclass(frozen=True)
-class RandomForest(SparkMlLearner):
-    """Bagged trees that try the square root of the features at each node.
-
-    No ``max_depth`` means Spark ML's own limit of 30. Spark ML has no least size for a split, so
-    ``min_split_rows`` is met by asking half of it of each leaf.
-    """
-
-    n_trees: int = 100
-    max_depth: int | None = None
-    min_split_rows: int = 2
-    min_leaf_rows: int = 1
-    max_bins: int = 32
-
-    def _fit_rows(self, rows: DataFrame) -> ForestModel:
-        """Trees are independent, so groves of them are grown side by side; one call would leave most cores idle."""
-        sizes = [min(TREES_PER_GROVE, self.n_trees - grown) for grown in range(0, self.n_trees, TREES_PER_GROVE)]
-        seeds = np.random.default_rng(self.seed).integers(2**62, size=len(sizes)).tolist()
-        forest = RandomForestClassifier(
-            featuresCol=_VECTOR,
-            maxDepth=self.max_depth or DEEPEST_TREE,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
-            maxBins=self.max_bins,
-            featureSubsetStrategy="sqrt",
-        )
-        groves = [{forest.numTrees: size, forest.seed: seed} for size, seed in zip(sizes, seeds)]
-        models = concurrently(rows.sparkSession, lambda grove: forest.fit(rows, grove), groves)
-        return ForestModel(models, [size / self.n_trees for size in sizes])
-
-
-@dataclass(frozen=True)
-class BoostedTrees(SparkMlLearner):
-    """Gradient boosting on the log loss. ``row_share`` is drawn anew per tree, and ``feature_share`` per node."""
-
-    n_trees: int = 100
-    rate: float = 0.1
-    max_depth: int = 3
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    max_bins: int = 32
-
-    def _fit_rows(self, rows: DataFrame) -> BoostedModel:
-        booster = GBTClassifier(
-            featuresCol=_VECTOR,
-            maxIter=self.n_trees,
-            stepSize=self.rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        return BoostedModel([booster.fit(rows)])
-
-
-@dataclass(frozen=True)
-class Network(SparkMlLearner):
-    """A feed-forward network with sigmoid ``layers``, trained by L-BFGS.
-
-    Spark ML has no weight penalty, so ``max_iterations`` is what keeps it from overfitting. Under ``standardize``
-    each fit first scales all features by its own rows.
-    """
-
-    layers: Sequence[int] = (100,)
-    max_iterations: int = 30
-    standardize: bool = False
-
-    def _fit_rows(self, rows: DataFrame) -> SparkMlModel:
-        shape = [len(rows.first()[_VECTOR]), *self.layers, 2]
-        network = MultilayerPerceptronClassifier(layers=shape, maxIter=self.max_iterations, seed=self.seed)
-        if not self.standardize:
-            return SparkMlModel([network.setFeaturesCol(_VECTOR).fit(rows)])
-        scaler = StandardScaler(withMean=True, inputCol=_VECTOR, outputCol="_scaled").fit(rows)
-        return SparkMlModel([network.setFeaturesCol("_scaled").fit(scaler.transform(rows))], scaler=scaler)
+    def _rows(self, examples: Examples, keys: Column | None = None) -> DataFrame:
+        return examples.copies(self.max_fit_rows, self.seed, keys).withColumnRenamed("features", VECTOR)

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.learning.base import Learner, cross_scores
+from tabwright.learning.base import Learner, Model, cross_scores
 from tabwright.learning.examples import Examples
+from tabwright.learning.fit_queue import run_fits
 from tabwright.learning.logistic import Logistic
 from tabwright.operators.ensembles import side_by_side
-from tabwright.runtime import concurrently, materialize, union_all
+from tabwright.operators.splits import stratified_folds
+from tabwright.runtime import materialize, union_all
 
 
-class Panel(Transformer):
+@dataclass(eq=False)
+class Panel(Model):
     """Several fitted models that score the same rows. Adds their scores, in order, as the array ``scores``."""
 
-    def __init__(self, models: Mapping[str, Transformer]):
-        super().__init__()
-        self.models = dict(models)
+    models: Mapping[str, Model]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         names = [f"score_{position}" for position in range(len(self.models))]
@@ -40,18 +41,17 @@ def fit_panel(examples: Examples, learners: Mapping[str, Learner]) -> tuple[Pane
 
     keys = [examples.key, "target", "weight", "fold"]
     work = [partial(out_of_fold, name) for name in learners] + [partial(it.fit, examples) for it in learners.values()]
-    results = concurrently(examples.rows.sparkSession, operator.call, work)
+    results = run_fits(examples.rows.sparkSession, operator.call, work)
     scores, models = results[: len(learners)], results[len(learners) :]
     return Panel(dict(zip(learners, models))), side_by_side(union_all(scores), keys, list(learners))
 
 
-class Stack(Transformer):
+@dataclass(eq=False)
+class Stack(Model):
     """Adds the base models' ``scores`` and the combined ``score``."""
 
-    def __init__(self, panel: Panel, combiner: Transformer):
-        super().__init__()
-        self.panel = panel
-        self.combiner = combiner
+    panel: Panel
+    combiner: Model
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         scored = self.panel.transform(rows).withColumnRenamed("features", "_features")
@@ -63,3 +63,16 @@ def fit_stack(examples: Examples, learners: Mapping[str, Learner], combiner: Lea
     """The combiner learns from out-of-fold scores, because a base model flatters itself on rows it has seen."""
     panel, out_of_fold = fit_panel(examples, learners)
     return Stack(panel, combiner.fit(Examples.of(out_of_fold.withColumnRenamed("scores", "features"), examples.key)))
+
+
+@dataclass(frozen=True)
+class Stacking(Learner):
+    """A stack as a learner like any other. It deals the examples that it is given into folds of its own."""
+
+    bases: Mapping[str, Learner]
+    combiner: Learner = Logistic()
+    n_folds: int = 3
+
+    def _fit(self, examples: Examples) -> Stack:
+        dealt = stratified_folds(examples.rows.drop("fold"), examples.key, n_folds=self.n_folds)
+        return fit_stack(Examples.of(dealt, examples.key), self.bases, self.combiner)

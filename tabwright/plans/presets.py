@@ -1,15 +1,20 @@
 """The model settings and search spaces of the founder jobs. Each job also accepts others.
 
-Only settings that Spark ML acts on appear here. Its trees have no leaf limit, so 31 leaves are depth 5, and no
-penalty on leaf values. Its networks have no choice of activation, rate or penalty, so their iterations are tuned.
+Only settings that take effect appear here. Spark ML's networks have no choice of activation, rate or penalty, so their
+layers and their limit on iterations are tuned.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tabwright.learning.bayes import GaussianBayes
+from tabwright.learning.boosting import BoostedTrees
+from tabwright.learning.forest import RandomForest
 from tabwright.learning.logistic import Logistic
+from tabwright.learning.network import Network
+from tabwright.learning.newton_boosting import NewtonBoosting
 from tabwright.learning.search import SearchSpace
-from tabwright.learning.spark_ml import BoostedTrees, Network, RandomForest
 from tabwright.learning.svm import RadialSvm
 
 SEARCH_FOLDS = 3
@@ -23,9 +28,10 @@ SVM = RadialSvm(c=1.0, gamma="scale")
 TWO_LAYER_NETWORK = Network(layers=(64, 32))
 
 # Three styles of boosting: few leaves that hold many rows, deep trees on samples, and plain trees of fixed depth.
-LEAF_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=5, min_leaf_rows=20, feature_share=0.8)
-SAMPLED_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=7, row_share=0.8, feature_share=0.8)
-DEPTH_BOOSTING = BoostedTrees(n_trees=1000, rate=0.05, max_depth=6)
+_LEAF_LIMITED = NewtonBoosting(max_depth=None, max_leaves=31, min_leaf_rows=20, l2=0)
+LEAF_BOOSTING = replace(_LEAF_LIMITED, n_trees=1000, rate=0.05, feature_share=0.8)
+SAMPLED_BOOSTING = NewtonBoosting(n_trees=1000, rate=0.05, max_depth=7, row_share=0.8, feature_share=0.8)
+DEPTH_BOOSTING = NewtonBoosting(n_trees=1000, rate=0.05, max_depth=6, l2=3)
 THREE_BOOSTERS = {"boost_leaf": LEAF_BOOSTING, "boost_sampled": SAMPLED_BOOSTING, "boost_depth": DEPTH_BOOSTING}
 
 FIVE_FAMILIES = {
@@ -36,6 +42,9 @@ FIVE_FAMILIES = {
     "mlp": TWO_LAYER_NETWORK,
 }
 
+STORED_FAMILIES = {"forest": TUNED_FOREST, "boosting": SHALLOW_BOOSTING, "mlp": TWO_LAYER_NETWORK}
+REFITTED_FAMILIES = {"logistic": Logistic(), "forest": TUNED_FOREST}
+
 STACK_BASES = {
     "boosting": BoostedTrees(n_trees=300, rate=0.05, max_depth=4),
     "forest": RandomForest(n_trees=300, max_depth=10),
@@ -50,16 +59,21 @@ FOREST_GRID = SearchSpace(
     {"n_trees": (100, 200), "max_depth": _FOREST_DEPTHS, "min_split_rows": (2, 5, 10), "min_leaf_rows": (1, 2, 4)},
 )
 
+ROUNDS_SEARCH = SearchSpace(SHALLOW_BOOSTING, {"n_trees": tuple(range(25, 301, 25))})
+
 LOGISTIC_SEARCH = SearchSpace(Logistic(), {"c": [10 ** (-3 + 6 * step / 19) for step in range(20)]}, n_draws=15)
 
 BOOSTING_SEARCH = SearchSpace(
-    BoostedTrees(n_trees=2000),
+    replace(_LEAF_LIMITED, n_trees=2000),
     {
         "rate": (0.01, 0.03, 0.05, 0.1),
-        "max_depth": (5, 6, 7),
+        "max_leaves": (20, 31, 50, 70),
+        "max_depth": (None, 6, 8, 10),
         "min_leaf_rows": (10, 20, 50, 100),
         "row_share": (0.6, 0.8, 1.0),
         "feature_share": (0.6, 0.8, 1.0),
+        "l1": (0, 0.1, 0.5, 1),
+        "l2": (0, 0.1, 0.5, 1),
     },
     n_draws=50,
 )
@@ -77,13 +91,16 @@ TWO_FAMILIES = {
         n_draws=40,
     ),
     "boost_leaf": SearchSpace(
-        BoostedTrees(n_trees=1200),
+        replace(_LEAF_LIMITED, n_trees=1200),
         {
             "rate": (0.01, 0.03, 0.05),
-            "max_depth": (5, 6, 7),
+            "max_leaves": (31, 50, 70, 100),
+            "max_depth": (None, 6, 8, 10),
             "min_leaf_rows": (10, 20, 50, 100),
             "row_share": (0.7, 0.8, 1.0),
             "feature_share": (0.7, 0.8, 1.0),
+            "l1": (0, 0.1, 0.5),
+            "l2": (0, 0.1, 0.5),
         },
         n_draws=40,
     ),
@@ -95,18 +112,14 @@ FOUR_FAMILIES = {
         {"n_trees": (100, 200, 300), "rate": (0.01, 0.05, 0.1), "max_depth": (3, 4, 5), "row_share": (0.8, 0.9, 1.0)},
         n_draws=10,
     ),
-    "RandomForest": SearchSpace(
-        FULL_FOREST,
-        {"n_trees": (100, 200, 300), "max_depth": _FOREST_DEPTHS, "min_leaf_rows": (1, 2, 3, 4, 5)},
-        n_draws=10,
-    ),
+    "RandomForest": SearchSpace(FULL_FOREST, {**FOREST_GRID.values, "n_trees": (100, 200, 300)}, n_draws=10),
     "SVM": SearchSpace(RadialSvm(), {"c": (0.1, 1, 10), "gamma": ("scale", "auto")}, n_draws=10),
     "NeuralNetwork": SearchSpace(
         Network(), {"layers": ((50,), (100,), (50, 50), (100, 50)), "max_iterations": _ITERATIONS}, n_draws=10
     ),
 }
 
-_BOOSTING_500 = BoostedTrees(n_trees=500)
+_BOOSTING_500 = NewtonBoosting(n_trees=500)
 _DEPTHS_AND_RATES = {"max_depth": (4, 6, 8), "rate": (0.03, 0.05, 0.1)}
 SIX_FAMILIES = {
     "logistic": LOGISTIC_SEARCH,
@@ -115,8 +128,10 @@ SIX_FAMILIES = {
     ),
     "nbayes": SearchSpace(GaussianBayes(), {"smoothing": [10 ** (-9 + 8 * step / 9) for step in range(10)]}, 15),
     "boost_leaf": SearchSpace(
-        _BOOSTING_500, {"rate": (0.01, 0.03, 0.05), "max_depth": (5, 6, 7), "min_leaf_rows": (10, 20, 50)}, n_draws=15
+        replace(_LEAF_LIMITED, n_trees=500),
+        {"rate": (0.01, 0.03, 0.05), "max_leaves": (31, 50, 70), "min_leaf_rows": (10, 20, 50)},
+        n_draws=15,
     ),
     "boost_sampled": SearchSpace(_BOOSTING_500, {**_DEPTHS_AND_RATES, "row_share": (0.7, 0.9, 1.0)}, n_draws=15),
-    "boost_depth": SearchSpace(_BOOSTING_500, _DEPTHS_AND_RATES, n_draws=15),
+    "boost_depth": SearchSpace(_BOOSTING_500, {**_DEPTHS_AND_RATES, "l2": (1, 3, 5)}, n_draws=15),
 }

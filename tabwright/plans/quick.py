@@ -1,8 +1,8 @@
 """The long training jobs on a small, stated budget, for a first look at new data.
 
-Spark ML runs one Spark job per level of every boosted tree, so a thousand trees take many minutes even on a small
-table, and the full searches take hours. Each job here is the job of the same name without ``quick_``. It fits on the
-same rows and folds and writes the same files, but with fewer trees and candidates.
+The full jobs take minutes even on a small table, and the widest searches hours. Each job here is the job of the same
+name without ``quick_``. It fits on the same rows and folds and writes the same files, but with fewer trees and
+candidates.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.learning.boosting import BoostedTrees
+from tabwright.learning.forest import RandomForest
+from tabwright.learning.network import Network
+from tabwright.learning.newton_boosting import NewtonBoosting
 from tabwright.learning.search import SearchSpace
-from tabwright.learning.spark_ml import BoostedTrees, Network, RandomForest
 from tabwright.plans import holdout, presets, single_models, sweeps, thresholded
 from tabwright.sources.tables import Source
 
-BOOSTERS = {name: replace(booster, n_trees=30, rate=0.1) for name, booster in presets.THREE_BOOSTERS.items()}
+BOOSTERS = {name: replace(it, n_trees=30, rate=0.1, trees_per_grove=6) for name, it in presets.THREE_BOOSTERS.items()}
 STACK_BASES = {
     **presets.STACK_BASES,
     "boosting": replace(presets.STACK_BASES["boosting"], n_trees=30, rate=0.2),
@@ -29,6 +32,7 @@ FOREST_GRID = SearchSpace(RandomForest(n_trees=25), {"max_depth": (6, 10), "min_
 N_DRAWS = 3
 SEARCH_VALUES = {
     BoostedTrees: {"n_trees": (12,), "rate": (0.2, 0.3), "max_depth": (3, 4, 5)},
+    NewtonBoosting: {"n_trees": (12,), "rate": (0.2, 0.3), "max_depth": (3, 4), "trees_per_grove": (4,)},
     RandomForest: {"n_trees": (25,), "max_depth": (6, 10)},
     Network: {"max_iterations": (10, 20)},
 }
@@ -49,7 +53,7 @@ def quick_training_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quick_leaf_boosting_f1_submission(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Submit 30 boosted trees of depth 5 with at least 20 rows per leaf, cut at the best out-of-fold F1."""
+    """Submit 30 boosted trees of at most 31 leaves with 20 rows each, cut at the best out-of-fold F1."""
     return thresholded.leaf_boosting_f1_submission(spark, source, output, BOOSTERS["boost_leaf"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -32,6 +33,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,7 +88,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        files.delete(self.spark, self._folder)
+        for path in (*self._paths.values(), self._folder):
+            files.delete(self.spark, path)
 
     def new_path(self) -> str:
         """An unused path that is deleted with the rest."""
@@ -100,8 +103,14 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, which keeps the partitions as they are."""
+        table = materialize(frame)
+        self._paths[table] = table._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        return table
+
     def free(self, table: DataFrame) -> None:
-        """Delete early a table that ``store`` returned."""
+        """Delete early a table that this scope has stored."""
         files.delete(self.spark, self._paths.pop(table))
 
     def join(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,9 +140,13 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, also where it is not installed on the executors."""
-    context = spark.sparkContext
-    if context in _contexts_with_library:
-        return
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_library:
+            _add_library(spark)
+            _contexts_with_library.add(spark.sparkContext)
+
+
+def _add_library(spark: SparkSession) -> None:
     content, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
     with zipfile.ZipFile(content, "w") as archive:
         for name, entry in pending:
@@ -143,8 +156,7 @@ def ship_library(spark: SparkSession) -> None:
                 archive.writestr(name, entry.read_bytes())
     path = f"{scratch_path(spark)}.zip"
     files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.uri(spark, path))
-    _contexts_with_library.add(context)
+    spark.sparkContext.addPyFile(files.uri(spark, path))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,4 +1,4 @@
-"""The training jobs from tables to files. The long ones run in their quick form; full searches are checked by size."""
+"""The training jobs from tables to files. The long ones run in their quick form here, and whole in test_full_jobs."""
 
 import json
 
@@ -44,7 +44,7 @@ def test_search_spaces_have_their_full_size():
     assert sizes([presets.FOREST_GRID, presets.BOOSTING_SEARCH, presets.NETWORK_SEARCH]) == [54, 50, 30]
     assert sizes(presets.TWO_FAMILIES.values()) == [40, 40]
     assert sizes(presets.FOUR_FAMILIES.values()) == [10, 10, 6, 10]
-    assert sizes(presets.SIX_FAMILIES.values()) == [15, 15, 10, 15, 15, 9]
+    assert sizes(presets.SIX_FAMILIES.values()) == [15, 15, 10, 15, 15, 15]
 
 
 def test_logistic_baseline_is_the_exact_minimum(spark, compared_tables):
