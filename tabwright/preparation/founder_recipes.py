@@ -16,7 +16,7 @@ from tabwright.preparation.steps import Assembler, Imputer, Keep, LearnedStep, L
 from tabwright.runtime import materialize
 
 # Columns that pass through a recipe and never become features.
-CARRIED = (fd.ID, IS_TRAIN, "target", "is_holdout", "weight", "fold")
+CARRIED = (fd.ID, "line_id", IS_TRAIN, "target", "is_holdout", "weight", "fold")
 _IN_TRAIN = f"{IS_TRAIN} = 1"
 
 

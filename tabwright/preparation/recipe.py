@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from operator import methodcaller
 from pkgutil import resolve_name
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.preparation.steps import Indicators, LearnedStep, Step
@@ -16,12 +16,11 @@ from tabwright.runtime import concurrently
 from tabwright.sources import files
 
 
-class Preparation(Transformer):
+@dataclass(eq=False)
+class Preparation(Step):
     """A fitted recipe. It turns any rows with the same columns, batch or stream, into the same features."""
 
-    def __init__(self, steps: Sequence[Step]):
-        super().__init__()
-        self.steps = list(steps)
+    steps: Sequence[Step]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         for step in self.steps:
