@@ -12,6 +12,7 @@ from tabwright.operators.reshape import IS_TRAIN, text_values
 from tabwright.operators.running_totals import running_totals
 from tabwright.plans.inputs import read_founders, read_test, read_train
 from tabwright.preparation.founder_recipes import FIVE_DUMMIES, UNANSWERED
+from tabwright.preparation.level_table import LevelTable
 from tabwright.preparation.steps import Imputer, LevelEncoder, Scaler
 from tabwright.runtime import materialize
 from tabwright.sources.output import JobOutput
@@ -92,6 +93,15 @@ def one_hot(spark: SparkSession, source: Source, output: str | None = None) -> D
     return encoded.withColumn("n_unseen", len(fd.NOMINAL) - F.array_size(F.array_remove("indicators", 0)))
 
 
+def sparse_one_hot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """``one_hot`` as the ``positions`` of each test founder's ones, for any number of ``levels``, which are a table."""
+    encoder = LevelTable.fit(read_train(spark, source), fd.NOMINAL)
+    JobOutput(spark, output).table("levels", encoder.levels)
+    encoded = encoder.with_positions(read_test(spark, source).select(fd.ID, *fd.NOMINAL))
+    n_unseen = (len(fd.NOMINAL) - F.array_size("positions")).alias("n_unseen")
+    return encoded.select(fd.ID, "positions", F.lit(encoder.n_levels).alias("n_levels"), n_unseen)
+
+
 def dummies_drop_first(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The names of each row's active dummies, over the levels of train and test; all names go to ``dummies``.
 

@@ -115,6 +115,11 @@ ONE_HOT = f"""
 select *, (10 - list_sum(indicators))::int as n_unseen
 from (select founder_id, {indicators(NOMINAL)} as indicators from founders_test)"""
 
+SPARSE_ONE_HOT = f"""
+select founder_id, [(no - 1)::int for no in range(1, len(indicators) + 1) if indicators[no] = 1] as positions,
+       len(indicators)::int as n_levels, n_unseen
+from ({ONE_HOT})"""
+
 _ACTIVE = ", ".join(
     f"case when {name} in {later_levels(name, FOUNDERS)} then '{name}_' || {name} end" for name in names(FIVE_DUMMIES)
 )
