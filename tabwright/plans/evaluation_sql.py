@@ -1,6 +1,6 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
-from tabwright.plans.inputs_sql import LABELLED_SCORES
+from tabwright.plans.inputs_sql import CURRENT_SCORES, LABELLED_SCORES, LABELS
 
 CONFUSION_COUNTS = f"""
 select model, count(*) filter (target = 1 and score >= 0.5) as tp, count(*) filter (target = 0 and score >= 0.5) as fp,
@@ -93,3 +93,29 @@ from (select model, len([edge for edge in [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.
              count(*) as n, avg(score) as mean_score, avg(target) as left_share
       from {LABELLED_SCORES} group by model, bin)
 window by_model as (partition by model)"""
+
+AUC_DIFFERENCES = f"""
+with scores as (
+    select * from {CURRENT_SCORES} join {LABELS} using (founder_id) join model_configs using (model)
+), paired as (
+    select a.model as model_a, b.model as model_b, founder_id, a.target,
+           unnest(['a', 'b']) as side, unnest([a.score, b.score]) as score
+    from scores a join scores b using (founder_id) where a.config_order < b.config_order
+), shares as (
+    select *, (
+        (rank() over (everyone order by score) + count(*) over (everyone order by score))
+        - (rank() over (own order by score) + count(*) over (own order by score))
+    ) / 2 / (count(*) over everyone - count(*) over own) as others_below
+    from paired
+    window everyone as (partition by model_a, model_b, side), own as (partition by model_a, model_b, side, target)
+), placements as (
+    select model_a, model_b, target,
+           max(if(target = 1, others_below, 1 - others_below)) filter (side = 'a') as a,
+           max(if(target = 1, others_below, 1 - others_below)) filter (side = 'b') as b
+    from shares group by model_a, model_b, founder_id, target
+)
+select model_a, model_b, count(*) filter (target = 1) as n_left, count(*) filter (target = 0) as n_stayed,
+       avg(a) as auc_a, avg(b) as auc_b,
+       sqrt(var_samp(a - b) filter (target = 1) / n_left + var_samp(a - b) filter (target = 0) / n_stayed) as std_error,
+       abs(auc_a - auc_b) > 1.96 * std_error as is_significant
+from placements where isfinite(a) group by model_a, model_b having n_left > 1 and n_stayed > 1"""
