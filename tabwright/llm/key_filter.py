@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,6 +14,18 @@ MAX_CELLS = 1 << 21
 KEYS_PER_CELL = 4
 # Three runs of six bits of a key each choose a bit of one 64-bit cell, and the bits above them choose the cell.
 BIT_SHIFTS, CELL_SHIFT = (0, 6, 12), 18
+KEYS_AT_ONCE = 1 << 13
+
+
+def in_cache_sized_steps(function: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Apply an element-wise function piece by piece, so that its intermediate arrays stay in the processor's cache."""
+
+    @wraps(function)
+    def stepwise(*arrays: np.ndarray) -> np.ndarray:
+        starts = range(0, max(len(arrays[0]), 1), KEYS_AT_ONCE)
+        return np.concatenate([function(*[it[start : start + KEYS_AT_ONCE] for it in arrays]) for start in starts])
+
+    return stepwise
 
 
 @dataclass(frozen=True)
@@ -32,6 +46,9 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False only for keys that the table lacks."""
+        return in_cache_sized_steps(self._probe)(keys)
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         bits = np.zeros_like(keys)
         for shift in BIT_SHIFTS:
             bits |= 1 << (keys >> shift & 63)

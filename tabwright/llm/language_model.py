@@ -1,8 +1,8 @@
 """Scoring texts with a probabilistic suffix tree that is counted over a whole corpus.
 
-The vocabulary and the tree are tables, which grow with the corpus. Only their most frequent entries are broadcast,
-and all others are looked up by a join. Bloom filters keep sequences that cannot matter out of the shuffles. Neither
-the size of the broadcast nor that of the filters has a bearing on the scores.
+The vocabulary and the tree are tables, which grow with the corpus. Only their most frequent entries are broadcast.
+All others are dealt to shards, which each block of texts asks with one compressed run. Bloom filters keep sequences
+that cannot matter out of the shuffles. Neither the size of the broadcast nor that of the filters bears on the scores.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import Columns, map_batches, map_texts, run_sums, split_words, text_slices, whole_text
+from tabwright.llm.batches import Columns, map_batches, run_sums, split_words, text_slices, whole_text
+from tabwright.llm.block_lookup import each_block
 from tabwright.llm.key_filter import KeyFilter
+from tabwright.llm.packed_counts import (
+    KEYS_IN_MEMORY,
+    LARGE_ROWS,
+    RUN_SCHEMA,
+    count_shards,
+    dealt_runs,
+    map_shards,
+    packed,
+    packed_run,
+    shards_of,
+    unpacked,
+    unpacked_run,
+)
 from tabwright.llm.suffix_tree import SuffixTree, sequence_keys
-from tabwright.runtime import stored
+from tabwright.runtime import Scratch, shuffle_partitions, stored
 
 # No word is empty, so this cannot be mistaken for one.
 END_TOKEN = ""
@@ -46,7 +61,9 @@ class _Sequences(NamedTuple):
     length: int = 1
 
     def within(self, known: KeyFilter) -> _Sequences:
-        return self._replace(is_possible=self.is_possible & known.may_hold(self.keys))
+        is_possible = self.is_possible.copy()
+        is_possible[self.is_possible] = known.may_hold(self.keys[self.is_possible])
+        return self._replace(is_possible=is_possible)
 
     def extended(self) -> _Sequences:
         """The sequences that are one word longer; one is possible if both its shorter parts are.
@@ -59,68 +76,165 @@ class _Sequences(NamedTuple):
         return _Sequences(sequence_keys(np.roll(self.keys, 1), self.keys), is_possible, self.offsets, self.length + 1)
 
 
-def _tokens(texts: pa.StringArray) -> _Sequences:
-    """The words of each text with A-Z lower-cased, and then the end token."""
-    words = split_words(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-    keys = word_keys([*words.distinct.to_numpy(zero_copy_only=False), END_TOKEN])[codes]
-    return _Sequences(keys, np.ones(len(keys), bool), words.offsets + np.arange(len(words.offsets)))
+class _Tokens(NamedTuple):
+    """The words of some texts with A-Z lower-cased, each text closed by the end token, as places in ``keys``."""
 
+    keys: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.StringArray) -> _Tokens:
+        words = split_words(pc.ascii_lower(texts))
+        places = np.insert(words.codes, words.offsets[1:], len(words.distinct))
+        keys = word_keys([*words.distinct.to_numpy(zero_copy_only=False), END_TOKEN])
+        return cls(keys, places, words.offsets + np.arange(len(words.offsets)))
+
+    def sequences(self) -> _Sequences:
+        return _Sequences(self.keys[self.places], np.ones(len(self.places), bool), self.offsets)
+
+
+def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in text_slices(batches):
+        yield [[packed(numbers)] for numbers in _Tokens.of(rows["text"])]
+
+
+def _stored_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    for block in each_block(batches):
+        yield _Tokens(*[unpacked(block[name].as_py()) for name in _Tokens._fields])
 
-def _count_words(texts: DataFrame) -> DataFrame:
+
+def _count_words(blocks: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            yield np.unique(_tokens(rows["text"]).keys, return_counts=True)
+        for tokens in _stored_tokens(batches):
+            yield tokens.keys, np.bincount(tokens.places)
+
+    return map_batches(blocks, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key among the distinct ones, and for each of those a place where it occurs."""
+    numbers, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return numbers, places
+
 
-    return map_batches(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+def _merged(runs: list[np.ndarray]) -> np.ndarray:
+    """The rows ``context``, ``suffix`` and ``n`` of several runs, with each sequence once."""
+    contexts, suffixes, counts = np.concatenate(runs, axis=1)
+    numbers, places = _distinct(sequence_keys(contexts, suffixes))
+    return np.stack([contexts[places], suffixes[places], np.bincount(numbers, counts).astype(np.int64)])
 
 
-def _count_extensions(texts: DataFrame, frequent: Sequence[Broadcast], min_count: int) -> DataFrame:
+def _count_extensions(blocks: DataFrame, frequent: Sequence[Broadcast], min_count: int, n_shards: int) -> DataFrame:
     """The frequent sequences of the next length, given a filter of the frequent ones of each shorter length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            sequences = _tokens(rows["text"])
-            for known in frequent:
+        for tokens in _stored_tokens(batches):
+            words = tokens.sequences()._replace(is_possible=frequent[0].value.may_hold(tokens.keys)[tokens.places])
+            shorter, sequences = words.keys, words.extended()
+            for known in frequent[1:]:
                 shorter, sequences = sequences.keys, sequences.within(known.value).extended()
-            places = np.flatnonzero(sequences.is_possible)
-            codes, distinct = pd.factorize(sequences.keys[places])
-            ends = np.empty(len(distinct), np.int64)
-            ends[codes] = places
-            # Equal contexts side by side compress better in the shuffle.
-            order = np.argsort(shorter[ends - 1])
-            yield shorter[ends[order] - 1], shorter[ends[order]], np.bincount(codes)[order]
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in batches:
-            yield sequence_keys(rows["context"].to_numpy(), rows["suffix"].to_numpy()), *rows.columns
-
-    schema = "context bigint, suffix bigint, n bigint"
-    counts = map_batches(texts, count, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return map_batches(counts.where(F.col("n") >= min_count), add_keys, f"key bigint, {schema}")
+            ends = np.flatnonzero(sequences.is_possible)
+            numbers, places = _distinct(sequences.keys[ends])
+            # Equal contexts side by side take next to no room.
+            order = np.argsort(shorter[ends[places] - 1])
+            ends, counts = ends[places[order]], np.bincount(numbers)[order]
+            yield dealt_runs(shards_of(sequences.keys[ends], n_shards), shorter[ends - 1], shorter[ends], counts)
+
+    def add_up(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
+        runs, n_unmerged = [], 0
+        for row in rows:
+            runs.append(row["run"])
+            if (n_unmerged := n_unmerged + row["run"].shape[1]) > KEYS_IN_MEMORY:
+                runs, n_unmerged = [_merged(runs)], 0
+        totals = _merged(runs)
+        contexts, suffixes, counts = totals[:, totals[2] >= min_count]
+        yield sequence_keys(contexts, suffixes), contexts, suffixes, counts
+
+    schema = "key bigint, context bigint, suffix bigint, n bigint"
+    return map_shards(map_batches(blocks, count, RUN_SCHEMA), add_up, schema)
 
 
 @dataclass(frozen=True)
-class _Head:
-    """The most frequent rows of ``SuffixTree.weights``, which would be the hot keys of a join."""
+class _Weights:
+    """Some rows of ``SuffixTree.weights``. ``values`` has each key's ``log_count`` and ``lift``, then zeros."""
 
     keys: np.ndarray
-    log_counts: np.ndarray
-    lifts: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, weights: DataFrame, size: int) -> _Head:
-        # Counts that add up to N take fewer than sqrt(2 N) different values.
-        by_count = weights.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-        left_out = by_count["n"].to_numpy()[np.cumsum(by_count["count"].to_numpy()) > size]
-        rows = weights.where(F.col("n") > int(left_out.max(initial=0))).select("key", "log_count", "lift").toArrow()
-        return cls(*(column.to_numpy() for column in rows.columns))
+    def of(cls, keys: np.ndarray, *values: np.ndarray) -> _Weights:
+        return cls(keys, np.pad(np.column_stack(values), [(0, 1), (0, 0)]))
 
     @cached_property
     def index(self) -> pd.Index:
         return pd.Index(self.keys)
 
 
+def _least_count_in_head(weights: DataFrame, size: int) -> int:
+    # Counts that add up to N take fewer than sqrt(2 N) different values.
+    by_count = weights.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    return int(by_count["n"].to_numpy()[np.cumsum(by_count["count"].to_numpy()) > size].max(initial=0)) + 1
+
+
+def _text_totals(text_nos: np.ndarray, values: np.ndarray, counts: np.ndarray | int = 1) -> tuple:
+    """The distinct texts of sorted entries, and for each its known words and sums of ``log_count`` and ``lift``."""
+    firsts = np.flatnonzero(np.diff(text_nos, prepend=-1))
+    return text_nos[firsts], np.stack([np.add.reduceat(it * counts, firsts) for it in (np.sign(values[0]), *values)])
+
+
+def _ask(rows: pa.RecordBatch, head: _Weights, known: KeyFilter, depth: int, n_shards: int) -> Columns:
+    """One block: what the head adds to its texts, and runs that say how often each text has each other key."""
+    tokens, totals, rest = _Tokens.of(rows["text"]), np.zeros((3, len(rows))), []
+    sequences, text_of = tokens.sequences(), np.repeat(np.arange(len(rows)), np.diff(tokens.offsets))
+    keys, text_nos, places = sequences.keys, text_of, head.index.get_indexer(tokens.keys)[tokens.places]
+    while True:
+        texts, sums = _text_totals(text_nos, head.values[places].T)
+        totals[:, texts] += sums
+        rest.append((keys[places < 0], text_nos[places < 0]))
+        if sequences.length > depth:
+            break
+        sequences = sequences.extended()
+        sought = np.flatnonzero(sequences.within(known).is_possible)
+        keys, text_nos = sequences.keys[sought], text_of[sought]
+        places = head.index.get_indexer(keys)
+
+    keys, text_nos = np.concatenate(rest, axis=1)
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    pairs, counts = np.unique(numbers * len(rows) + text_nos, return_counts=True)
+    keys = distinct[pairs // len(rows)]
+    runs = dealt_runs(shards_of(keys, n_shards), keys, pairs % len(rows), counts)
+    own = rows["doc_id"], np.diff(tokens.offsets), totals.ravel()
+    return *[pa.ListArray.from_arrays([0, len(it)], it) for it in own], *[[column] for column in runs]
+
+
+def _answer(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
+    """What a shard adds to the texts of each block. Its weights come first, without a ``block_no``."""
+    parts, weights = [np.zeros((3, 0), np.int64)], None
+    for row in rows:
+        if row["block_no"] is None:
+            parts.append(row["run"])
+            continue
+        if weights is None:
+            keys, *values = np.concatenate(parts, axis=1)
+            weights = _Weights.of(keys, *[bits.view(np.float64) for bits in values])
+        keys, text_nos, counts = row["run"][:, np.argsort(row["run"][1])]
+        texts, sums = _text_totals(text_nos, weights.values[weights.index.get_indexer(keys)].T, counts)
+        yield [row["block_no"]], [packed_run(texts, *sums.view(np.int64))]
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each block comes first, and then its answers."""
+    for _, rows in groupby(each_block(batches), lambda row: row["block_no"].as_py()):
+        block = next(rows)
+        totals = block["totals"].values.to_numpy().reshape(3, -1).copy()
+        for answer in (unpacked_run(row["run"].as_py()) for row in rows):
+            totals[:, answer[0]] += answer[1:].view(np.float64)
+        yield block["doc_ids"].values, block["n_tokens"].values, totals[0].astype(np.int64), *totals[1:]
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A model of the column ``text``. A null or blank text is just the end token, and repeated rows all count.
@@ -130,81 +244,81 @@ class SuffixTreeModel:
 
     n_tokens: int
     n_distinct: int
-    tree: SuffixTree
+    depth: int
     weights: DataFrame
+    tree: SuffixTree | None = None
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_depth: int = 3, min_count: int = 4, min_gain: float = 1.0, prior_weight: float = 10.0
+        cls,
+        docs: DataFrame,
+        max_depth: int = 3,
+        min_count: int = 4,
+        min_gain: float = 1.0,
+        prior_weight: float = 10.0,
+        keep_tree: bool = True,
     ) -> SuffixTreeModel:
         """Count all texts, once for the words and once more for each of up to ``max_depth`` words of context.
 
         A word sequence is frequent from ``min_count`` occurrences on, whatever the size of the corpus.
-        ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of an empty table knows no token.
+        ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of an empty table knows no token. Scoring needs
+        only the ``weights``, which hold the whole tree; without ``keep_tree`` the tables that led to them are deleted.
         """
-        texts = docs.select(whole_text())
-        words = stored(_count_words(texts))
-        n_tokens, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-        tree, frequent = SuffixTree(words.withColumn("chance", (F.col("n") + 1) / (n_tokens + n_distinct + 1))), ()
-        while len(tree.levels) < max_depth:
-            known = KeyFilter.of(tree.longest.where(F.col("n") >= min_count))
-            if not known.cells.any():
-                break
-            frequent = (*frequent, docs.sparkSession.sparkContext.broadcast(known))
-            tree = tree.deepened(_count_extensions(texts, frequent, min_count), prior_weight)
-        tree = tree.pruned(min_gain)
-        weights = tree.weights().withColumn("log_count", F.expr("if(is_word, log10(n + 1), 0)"))
-        return cls(n_tokens, n_distinct, tree, stored(weights))
+        spark, schema = docs.sparkSession, ", ".join(f"{name} binary" for name in _Tokens._fields)
+        with Scratch(spark) as scratch:
+            blocks = scratch.store(map_batches(docs.select(whole_text()), _token_blocks, schema), LARGE_ROWS)
+            store = stored if keep_tree else scratch.store
+            words = store(_count_words(blocks))
+            n_tokens, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+            chance = (F.col("n") + 1) / (n_tokens + n_distinct + 1)
+            tree, frequent = SuffixTree(words.withColumn("chance", chance), store), ()
+            while len(tree.levels) < max_depth:
+                known = KeyFilter.of(tree.longest.where(F.col("n") >= min_count))
+                if not known.cells.any():
+                    break
+                frequent = (*frequent, spark.sparkContext.broadcast(known))
+                counts = _count_extensions(blocks, frequent, min_count, count_shards(spark, n_tokens))
+                tree = tree.deepened(counts, prior_weight)
+            scratch.free(blocks)
+            tree = tree.pruned(min_gain)
+            weights = tree.weights().selectExpr("key", "n", "if(is_word, log10(n + 1), 0) as log_count", "lift")
+            return cls(n_tokens, n_distinct, len(tree.levels), stored(weights), tree if keep_tree else None)
 
     def score(self, docs: DataFrame, head_size: int = HEAD_SIZE) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and the log10 probability of the text.
 
         ``base_score`` is that of the add-one unigram model, in which all unknown words are one token, and ``score``
         that of the tree. Null ids and repeated rows keep their rows, and other columns are ignored. Up to
-        ``head_size`` entries of the model are broadcast, and the rest are joined.
+        ``head_size`` entries of the model are broadcast, and the rest are asked for.
         """
-        context, depth = docs.sparkSession.sparkContext, len(self.tree.levels)
-        shared = context.broadcast((_Head.of(self.weights, head_size), KeyFilter.of(self.weights)))
-
-        def score_head(texts: pa.StringArray) -> Columns:
-            head, known = shared.value
-            by_length = [_tokens(texts)]
-            for _ in range(depth):
-                by_length.append(by_length[-1].extended())
-            is_sought = np.column_stack([sequences.within(known).is_possible for sequences in by_length])
-            keys = np.column_stack([sequences.keys for sequences in by_length])[is_sought]
-            offsets = by_length[0].offsets
-            text_nos = np.repeat(np.arange(len(texts)), run_sums(is_sought.sum(axis=1), offsets))
-            places = head.index.get_indexer(keys)
-            in_head = places >= 0
-            rest_offsets = np.searchsorted(text_nos[~in_head], np.arange(len(offsets))).astype(np.int32)
-            text_nos, places = text_nos[in_head], places[in_head]
-            log_counts = head.log_counts[places]
-            n_known = np.bincount(text_nos[log_counts > 0], minlength=len(texts))
-            sums = (np.bincount(text_nos, values, len(texts)) for values in (log_counts, head.lifts[places]))
-            return np.diff(offsets), n_known, *sums, pa.ListArray.from_arrays(rest_offsets, keys[~in_head])
-
-        added = "n_tokens bigint, n_known bigint, log_counts double, lift double, rest array<bigint>"
-        partial = map_texts(docs.select("doc_id", whole_text()), score_head, added)
-        partial = stored(partial.withColumn("row_no", F.monotonically_increasing_id()))
-        # Both sides are plain scans, so Spark can split a key that was rare in training but is hot in these texts.
-        of_rest = (
-            partial.select("row_no", F.explode("rest").alias("key"))
-            .join(self.weights, "key")
-            .groupBy("row_no")
-            .agg(
-                F.count_if("is_word").alias("rest_known"),
-                F.sum("log_count").alias("rest_log_counts"),
-                F.sum("lift").alias("rest_lift"),
-            )
-        )
-        log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        base_score = F.expr("log_counts + nvl(rest_log_counts, 0)") - F.col("n_tokens") * log_total
-        return partial.join(of_rest, "row_no", "left").select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_known + nvl(rest_known, 0) as n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.expr("lift + nvl(rest_lift, 0)")).alias("score"),
-        )
+        spark, depth, least = docs.sparkSession, self.depth, _least_count_in_head(self.weights, head_size)
+        in_head, columns = F.col("n") >= least, ("key", "log_count", "lift")
+        head = _Weights.of(*[it.to_numpy() for it in self.weights.where(in_head).select(*columns).toArrow()])
+        shared = spark.sparkContext.broadcast((head, KeyFilter.of(self.weights)))
+        n_shards, id_type = count_shards(spark, self.weights.count()), docs.schema["doc_id"].dataType.simpleString()
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for rows in text_slices(batches):
+                yield _ask(rows, *shared.value, depth, n_shards)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for keys, *values in ([it.to_numpy() for it in rows.columns] for rows in batches):
+                yield dealt_runs(shards_of(keys, n_shards), keys, *[it.view(np.int64) for it in values])
+
+        block_schema = f"""doc_ids array<{id_type}>, n_tokens array<bigint>, totals array<double>,
+            shard array<bigint>, run array<binary>"""
+        with Scratch(spark) as scratch:
+            blocks = map_batches(docs.select("doc_id", whole_text()), ask, block_schema)
+            blocks = scratch.store(blocks.withColumn("block_no", F.monotonically_increasing_id()), LARGE_ROWS)
+            questions = blocks.select("block_no", F.inline(F.arrays_zip("shard", "run")))
+            rest = map_batches(self.weights.where(~in_head).select(*columns), deal, RUN_SCHEMA)
+            at_shards = questions.unionByName(rest, allowMissingColumns=True)
+            answers = map_shards(at_shards, _answer, "block_no bigint, run binary", "block_no")
+            answered = blocks.drop("shard", "run").unionByName(answers, allowMissingColumns=True)
+            answered = answered.repartition(shuffle_partitions(spark), "block_no")
+            schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, log_counts double, lift double"
+            totals = stored(map_batches(answered.sortWithinPartitions("block_no", "run"), _add_answers, schema))
+        base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
+        scores = base_score.alias("base_score"), (base_score + F.col("lift")).alias("score")
+        return totals.select("doc_id", "n_tokens", "n_known", *scores)

@@ -1,17 +1,22 @@
-"""Counting 64-bit keys as sorted, compressed runs, so that a shuffle moves a few bytes per key and not a row."""
+"""Shuffling 64-bit keys as sorted, compressed runs, so that a key costs a few bytes and not a row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.llm.batches import Columns, map_batches
+from tabwright.runtime import shuffle_partitions
 
 KEYS_IN_MEMORY = 1 << 21
-RUN_SCHEMA = "shard bigint, keys binary, counts binary"
+RUN_SCHEMA = "shard bigint, run binary"
 # Parquet measures its pages and row groups only every hundred rows, unless it is told otherwise.
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -53,23 +58,47 @@ class SortedCounts:
         self._parts, self.n_entries = [(keys[firsts], np.add.reduceat(counts[order], firsts))], len(firsts)
         return self._parts[0]
 
-    def runs(self, n_shards: int) -> tuple[list[int], list[bytes], list[bytes]]:
-        """The columns of ``RUN_SCHEMA``: the keys dealt evenly to shards, by a hash."""
-        keys, counts = self.merged()
-        shards = ((keys.view(np.uint64) * _SCATTER >> 32) % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(shards, kind="stable")
-        used, firsts = np.unique(shards[order], return_index=True)
-        runs = [packed_run(keys[order[a:b]], counts[order[a:b]]) for a, b in pairwise([*firsts, len(keys)])]
-        return used.tolist(), [run[0] for run in runs], [run[1] for run in runs]
+
+def packed_run(keys: np.ndarray, *others: np.ndarray) -> bytes:
+    """Sorted keys, as their differences, and columns of whole numbers that go with them."""
+    return packed(np.concatenate([[len(keys)], np.diff(keys, prepend=0), *others]))
+
+
+def unpacked_run(content: bytes) -> np.ndarray:
+    """What ``packed_run`` was given, one row each."""
+    numbers = unpacked(content)
+    columns = numbers[1:].reshape(-1, numbers[0])
+    columns[0] = np.cumsum(columns[0])
+    return columns
+
+
+def count_shards(spark: SparkSession, n_keys: int) -> int:
+    """Enough shards for all tasks, and for each to fit in memory."""
+    return max(shuffle_partitions(spark), math.ceil(n_keys / KEYS_IN_MEMORY))
+
+
+def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Deal keys evenly, by a hash."""
+    return ((keys.view(np.uint64) * _SCATTER >> 32) % n_shards).astype(np.min_scalar_type(n_shards))
+
+
+def dealt_runs(shards: np.ndarray, keys: np.ndarray, *others: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The columns of ``RUN_SCHEMA``: one ``packed_run`` for each shard that has keys, in order of the shards."""
+    order = np.argsort(shards, kind="stable")
+    used, firsts = np.unique(shards[order], return_index=True)
+    columns = [column[order] for column in (keys, *others)]
+    return used.tolist(), [packed_run(*[it[a:b] for it in columns]) for a, b in pairwise([*firsts, len(keys)])]
 
 
-def packed_run(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted keys, as their differences, and their counts."""
-    return packed(np.diff(keys, prepend=0)), packed(counts)
+def map_shards(
+    runs: DataFrame, function: Callable[[int, Iterator[dict]], Iterator[Columns]], schema: str, *order: str
+) -> DataFrame:
+    """Bring each shard's rows together, and stream them through ``function`` with their ``run`` unpacked."""
 
+    def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row | {"run": unpacked_run(row["run"])} for batch in batches for row in batch.to_pylist())
+        for shard, own in groupby(rows, itemgetter("shard")):
+            yield from function(shard, own)
 
-def runs_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Counted]]]:
-    """Rows of ``RUN_SCHEMA`` that are sorted by shard, unpacked one at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for shard, runs in groupby(rows, itemgetter("shard")):
-        yield shard, ((np.cumsum(unpacked(run["keys"])), unpacked(run["counts"])) for run in runs)
+    gathered = runs.repartition(shuffle_partitions(runs.sparkSession), "shard").sortWithinPartitions("shard", *order)
+    return map_batches(gathered, each_shard, schema)

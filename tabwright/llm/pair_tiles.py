@@ -6,9 +6,9 @@ address. All other tiles are nearly empty, and are kept as sorted coordinates.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Columns, map_batches
-from tabwright.llm.packed_counts import KEYS_IN_MEMORY, RUN_SCHEMA, SortedCounts, packed_run, runs_by_shard
-from tabwright.runtime import shuffle_partitions
+from tabwright.llm.packed_counts import (
+    KEYS_IN_MEMORY,
+    RUN_SCHEMA,
+    SortedCounts,
+    count_shards,
+    dealt_runs,
+    map_shards,
+    packed_run,
+    shards_of,
+)
 
 TASKS_PER_SALT = 256
 
@@ -49,10 +57,9 @@ class Tiling:
         ``n_pairs`` bounds the occurrences, and sizes the shards. Every task has a share of every dense tile, so those
         are added up in two steps: first for ``TASKS_PER_SALT`` tasks at a time, then cell by cell.
         """
-        n_shards = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_pairs / KEYS_IN_MEMORY))
+        n_shards = count_shards(blocks.sparkSession, n_pairs)
         runs = map_batches(blocks, lambda batches: self._count(pairs_of(batches), width, n_shards), RUN_SCHEMA)
-        runs = runs.repartition(shuffle_partitions(blocks.sparkSession), "shard").sortWithinPartitions("shard")
-        cells = map_batches(runs, lambda batches: self._add_up(batches, width, min_count), "key bigint, n bigint")
+        cells = map_shards(runs, partial(self._add_up, width=width, min_count=min_count), "key bigint, n bigint")
         return cells.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
     def dense_tiles(self) -> np.ndarray:
@@ -73,28 +80,32 @@ class Tiling:
             dense += np.bincount(addresses, minlength=len(dense))
             sparse.add(*np.unique(left[~is_dense] * width + right[~is_dense], return_counts=True))
             if sparse.n_entries >= KEYS_IN_MEMORY:
-                yield sparse.runs(n_shards)
+                yield _dealt(sparse, n_shards)
                 sparse = SortedCounts()
-        yield sparse.runs(n_shards)
+        yield _dealt(sparse, n_shards)
 
         salt = TaskContext.get().partitionId() // TASKS_PER_SALT
         for tile_no, counts in enumerate(dense.reshape(len(tiles), 1 << 2 * bits)):
             if len(cells := np.flatnonzero(counts)):
-                yield [[value] for value in (~(salt * len(tiles) + tile_no), *packed_run(cells, counts[cells]))]
+                yield [~(salt * len(tiles) + tile_no)], [packed_run(cells, counts[cells])]
 
-    def _add_up(self, batches: Iterable[pa.RecordBatch], width: int, min_count: int) -> Iterator[Columns]:
+    def _add_up(self, shard: int, rows: Iterator[dict], width: int, min_count: int) -> Iterator[Columns]:
         """A sparse shard has all counts of its cells, and so can drop the rare ones."""
         side, tiles = 1 << self.side_bits, self.dense_tiles()
-        for shard, runs in runs_by_shard(batches):
-            if shard >= 0:
-                sparse = SortedCounts()
-                for run in runs:
-                    sparse.add(*run)
-                keys, counts = sparse.merged()
-                yield keys[counts >= min_count], counts[counts >= min_count]
-            else:
-                dense, (top, left) = np.zeros(side * side, np.int64), tiles[~shard % len(tiles)] * side
-                for cells, counts in runs:
-                    dense[cells] += counts
-                cells = np.flatnonzero(dense)
-                yield (top + cells // side) * width + left + cells % side, dense[cells]
+        if shard >= 0:
+            sparse = SortedCounts()
+            for row in rows:
+                sparse.add(*row["run"])
+            keys, counts = sparse.merged()
+            yield keys[counts >= min_count], counts[counts >= min_count]
+        else:
+            dense, (top, left) = np.zeros(side * side, np.int64), tiles[~shard % len(tiles)] * side
+            for cells, counts in (row["run"] for row in rows):
+                dense[cells] += counts
+            cells = np.flatnonzero(dense)
+            yield (top + cells // side) * width + left + cells % side, dense[cells]
+
+
+def _dealt(sparse: SortedCounts, n_shards: int) -> Columns:
+    keys, counts = sparse.merged()
+    return dealt_runs(shards_of(keys, n_shards), keys, counts)

@@ -10,13 +10,15 @@ A word sequence goes by a 64-bit hash, its ``key``. Its ``context`` is the key o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.runtime import stored, union_all
+from tabwright.llm.key_filter import in_cache_sized_steps
+from tabwright.runtime import union_all
 
 
 def _scrambled(bits: np.ndarray) -> np.ndarray:
@@ -26,6 +28,7 @@ def _scrambled(bits: np.ndarray) -> np.ndarray:
     return bits ^ bits >> 31
 
 
+@in_cache_sized_steps
 def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of sequences, from those of their two shorter parts."""
     return _scrambled(_scrambled(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
@@ -45,9 +48,13 @@ class Level:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``words`` has the ``key``, the count ``n`` and the unigram ``chance`` of every token."""
+    """``words`` has the ``key``, the count ``n`` and the unigram ``chance`` of every token.
+
+    ``store`` is what writes the tables of the levels.
+    """
 
     words: DataFrame
+    store: Callable[[DataFrame], DataFrame]
     levels: tuple[Level, ...] = ()
 
     @property
@@ -66,7 +73,7 @@ class SuffixTree:
         # One occurrence is taken off each count, since sequences are only listed when luck has favoured them.
         chance = (n - 1 + prior_weight * parent_chance) / (context_n + prior_weight)
         joined = counts.join(as_context, "context").join(as_suffix, "suffix")
-        sequences = stored(joined.withColumns({"chance": chance, "lift": F.log10(chance / parent_chance)}))
+        sequences = self.store(joined.withColumns({"chance": chance, "lift": F.log10(chance / parent_chance)}))
 
         other_lift = F.log10((1 - F.sum("chance")) / (1 - F.sum(parent_chance)))
         weighted_divergence = F.sum(n * F.col("lift")) + (context_n - F.sum(n)) * other_lift
@@ -86,7 +93,7 @@ class SuffixTree:
             if levels:
                 needed = levels[0].contexts.selectExpr("parent as context", "true as is_needed").distinct()
                 contexts, is_retained = contexts.join(needed, "context", "left"), is_retained | F.col("is_needed")
-            levels.insert(0, replace(level, contexts=stored(contexts.where(is_retained).drop("is_needed"))))
+            levels.insert(0, replace(level, contexts=self.store(contexts.where(is_retained).drop("is_needed"))))
         return replace(self, levels=tuple(levels))
 
     def weights(self) -> DataFrame:
