@@ -49,5 +49,10 @@ def run_fits(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     if threading.current_thread().name.startswith(_WORKER_NAME):
         # A worker takes back what nobody has started, so that workers never all wait for queued work.
         futures = [_run_here(job, item) if future.cancel() else future for future, item in zip(futures, items)]
-    wait(futures)
+    try:
+        wait(futures)
+    finally:
+        # After an interrupt, nothing more is started.
+        for future in futures:
+            future.cancel()
     return [future.result() for future in futures]

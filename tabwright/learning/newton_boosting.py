@@ -15,15 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.learning.base import Model
 from tabwright.learning.boosting import BoostedTrees, scores_after
+from tabwright.learning.categories import run_lengths, with_categories
 from tabwright.learning.examples import Examples, as_matrix
 from tabwright.learning.leaves import LEAVES, Nodes, with_leaves
-from tabwright.learning.spark_ml import with_vector
+from tabwright.learning.spark_ml import VECTOR
 from tabwright.runtime import Scratch, ship_library
 
 MIN_CURVATURE = 1e-3
@@ -37,6 +39,7 @@ def _probability(margin: np.ndarray) -> np.ndarray:
 class NewtonModel(Model):
     """The trees in ``groves``, and what each of their leaves adds to the ``log_odds``, in one row per tree."""
 
+    run_lengths: Sequence[int]
     groves: Sequence[RandomForestRegressionModel]
     log_odds: np.ndarray
 
@@ -67,7 +70,7 @@ class NewtonModel(Model):
         return losses.agg(F.lit(n_rows).cast("bigint").alias("n_rows"), (F.sum("loss") / n_rows).alias("log_loss"))
 
     def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        placed = with_leaves(with_vector(rows), self.groves)
+        placed = with_leaves(with_categories(rows, self.run_lengths), self.groves)
         return placed.withColumn(LEAVES, F.slice(LEAVES, 1, len(self.log_odds)))
 
 
@@ -102,7 +105,10 @@ class NewtonBoosting(BoostedTrees):
     def _fit(self, examples: Examples) -> NewtonModel:
         spark, settings, groves, log_odds = examples.rows.sparkSession, self._tree_settings(), [], []
         ship_library(spark)
-        rows, earlier = self._rows(examples).withColumn("margin", F.lit(0.0)), None
+        rows, earlier = self._rows(examples).select("label", vector_to_array(VECTOR).alias("features")), None
+        # Spark ML allows a feature no more categories than there are bins or rows.
+        lengths = run_lengths(rows, examples.width, min(self.max_bins, rows.count()) - 1)
+        rows = with_categories(rows, lengths).select("label", VECTOR, F.lit(0.0).alias("margin"))
         seeds = np.random.default_rng(self.seed).integers(2**62, size=math.ceil(self.n_trees / self.trees_per_grove))
         with Scratch(spark) as scratch:
             for seed in seeds.tolist():
@@ -114,7 +120,7 @@ class NewtonBoosting(BoostedTrees):
                 values = self._leaf_values(placed, self._kept_leaves(spark, groves[-1], 1 << settings["maxDepth"]))
                 log_odds.append(values)
                 rows, earlier = _advanced(placed, values), placed
-        return NewtonModel(groves, np.concatenate(log_odds)[: self.n_trees])
+        return NewtonModel(lengths, groves, np.concatenate(log_odds)[: self.n_trees])
 
     def _kept_leaves(self, spark: SparkSession, grove: RandomForestRegressionModel, width: int) -> np.ndarray:
         """Per tree and grown leaf, the number of the leaf that it is part of under ``max_leaves``."""

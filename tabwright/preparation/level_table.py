@@ -45,7 +45,8 @@ class LevelTable:
     @cached_property
     def _columns(self) -> list[Row]:
         n_bytes = F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("n_bytes")
-        sizes = self.levels.groupBy("column_name").agg(F.min("position").alias("start"), F.count("*").alias("n"), n_bytes)
+        start = F.min("position").alias("start")
+        sizes = self.levels.groupBy("column_name").agg(start, F.count("*").alias("n"), n_bytes)
         return sorted(sizes.collect(), key=lambda size: size.start)
 
     @property

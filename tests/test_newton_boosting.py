@@ -5,8 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tabwright.learning.categories import run_lengths, with_categories
 from tabwright.learning.leaves import LEAVES
 from tabwright.learning.newton_boosting import NewtonBoosting
+from tabwright.runtime import local_table
 from tests.test_learners import TRAIN, UNSEEN, draw_rows, examples_of, scores_of
 
 BOOSTER = NewtonBoosting(n_trees=20, rate=0.2, max_depth=4, min_leaf_rows=10, l1=0.5, l2=3, trees_per_grove=8)
@@ -53,6 +55,14 @@ def test_splits_chosen_ahead_predict_about_as_well_as_those_chosen_every_round(s
     assert accuracies[0] > max(0.88, accuracies[1] - 0.02)
 
 
+def test_only_indicators_that_exclude_each_other_become_one_feature(spark):
+    values = [[0.5, 1, 0, 0, 1, 0, 2], [1, 0, 1, 0, 0, 1, 0], [0, 0, 0, 1, 1, 0, 1], [None, 0, 0, 0, 0, 0, 0]]
+    rows = local_table(spark, [[row] for row in values], "features array<double>")
+    assert run_lengths(rows, 7, max_length=9) == [1, 3, 2, 1] and run_lengths(rows, 7, max_length=2) == [1, 2, 1, 2, 1]
+    vectors = [list(row[1]) for row in with_categories(rows, [1, 3, 2, 1]).collect()]
+    assert vectors == [[0.5, 1, 1, 2], [1, 2, 2, 0], [0, 3, 1, 1], [0, 0, 0, 0]]
+
+
 def test_a_tree_needs_some_limit(spark):
     with pytest.raises(ValueError, match="max_depth or max_leaves"):
         NewtonBoosting(max_depth=None).fit(examples_of(spark, TRAIN))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
+from tabwright import founders as fd
 from tabwright.learning import fit_queue, forest
 from tabwright.learning.base import Fit, cross_scores, shared_fits
 from tabwright.learning.bayes import GaussianBayes
@@ -21,7 +22,8 @@ from tabwright.learning.network import Network
 from tabwright.learning.newton_boosting import NewtonBoosting
 from tabwright.learning.search import SearchSpace, search
 from tabwright.learning.spark_ml import with_vector
-from tabwright.plans import presets
+from tabwright.plans import presets, sweeps
+from tests.helpers import read_rows, write_table
 from tests.test_learners import TRAIN, examples_of, scores_of
 
 FOLD_0 = TRAIN.query("fold == 0")
@@ -92,15 +94,16 @@ def test_a_node_with_too_few_rows_is_not_split(spark, examples):
 
 
 @pytest.mark.parametrize(
-    "booster, calls",
+    "booster, counts, calls",
     [
-        (BoostedTrees(max_depth=2, row_share=0.8), {"GBTClassifier": 1}),
-        (NewtonBoosting(max_depth=3, trees_per_grove=5), {"RandomForestRegressor": 2}),
+        (BoostedTrees(max_depth=2, row_share=0.8), (3, 6, 9), {"GBTClassifier": 1}),
+        (NewtonBoosting(max_depth=3, trees_per_grove=5), (3, 6, 9), {"RandomForestRegressor": 2}),
+        pytest.param(BoostedTrees(max_depth=2), (100, 200, 300), {"GBTClassifier": 1}, marks=pytest.mark.slow),
     ],
-    ids=["gradient", "newton"],
+    ids=["gradient", "newton", "hundreds"],
 )
-def test_every_number_of_rounds_comes_from_one_fit(spark, examples, fitted, booster, calls):
-    candidates = candidates_of(SearchSpace(booster, {"n_trees": (3, 6, 9)}))
+def test_every_number_of_rounds_comes_from_one_fit(spark, examples, fitted, booster, counts, calls):
+    candidates = candidates_of(SearchSpace(booster, {"n_trees": counts}))
     shared = shared_scores(examples, candidates)
     assert fitted == calls
     assert np.allclose(shared, separate_scores(spark, examples, candidates), rtol=0, atol=1e-11)
@@ -140,6 +143,24 @@ def test_a_stopped_search_refits_nothing_that_it_had_finished(spark, examples, f
     assert sorted(resumed.out_of_fold.collect()) == sorted(straight.out_of_fold.collect())
 
 
+def test_a_stopped_sweep_goes_on_unless_its_input_has_changed(spark, odd_tables, fitted, monkeypatch, tmp_path):
+    families = {
+        "boosting": SearchSpace(BoostedTrees(max_depth=1), {"n_trees": (1, 2)}),
+        "forest": SearchSpace(RandomForest(n_trees=2), {"max_depth": (1, 2)}),
+    }
+    source, output, fit = [tmp_path, odd_tables], tmp_path / "out", BoostedTrees._fit
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(BoostedTrees, "_fit", lambda booster, seen: fit(booster, seen) if 0 in seen.folds else 1 / 0)
+        sweeps.four_model_sweep(spark, source, output, families)
+    assert fitted == {"GBTClassifier": 2, "RandomForestClassifier": 4}
+
+    assert sweeps.four_model_sweep(spark, source, output, families).count() == 2 * len(read_rows(odd_tables, fd.TEST))
+    assert fitted == {"GBTClassifier": 4, "RandomForestClassifier": 4}
+    write_table(tmp_path, fd.TRAIN, read_rows(odd_tables, fd.TRAIN)[1:])
+    sweeps.four_model_sweep(spark, source, output, families)
+    assert fitted == {"GBTClassifier": 8, "RandomForestClassifier": 8}
+
+
 def test_a_ledger_serves_families_that_fit_all_folds_at_once_and_repeated_candidates(spark, examples, tmp_path):
     space = SearchSpace(GaussianBayes(), {"smoothing": (1e-9, 10, 1e-9)})
     ledger = Ledger(spark, str(tmp_path))
