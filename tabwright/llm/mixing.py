@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Columns, map_batches, word_count
-from tabwright.llm.rows import content_key, with_copies
+from tabwright.llm.rows import content_key, unpacked, whole_row, with_copies
 from tabwright.operators.running_totals import running_totals
-from tabwright.runtime import collect_bounded, local_table, stored
+from tabwright.runtime import collect_bounded, local_table, salted_join, stored
 
 MAX_SOURCES = 200_000
 POINTS_PER_TASK = 1 << 22
@@ -120,8 +120,21 @@ class Mix:
         return self.documents.join(taken, "row_no", "left").fillna(0, ["taken"])
 
     def ledger(self) -> DataFrame:
-        """Per document: its size, its source's size and target, and the words ``taken`` from it, repeats counted."""
-        return self._with_taken().select("key.doc_id", "size", "source_size", "target", "taken", "source")
+        """Per document: its size, its source's size and target, and the words ``taken`` from it, repeats counted.
+
+        ``slots`` are the places in the mix of the blocks that hold those words, in rising order.
+        """
+        slots = F.sort_array(F.collect_set("slot")).alias("slots")
+        uses = self.spans.groupBy("row_no").agg(F.sum("length").alias("taken"), slots)
+        columns = "key.doc_id", "size", "source_size", "target", "nvl(taken, 0) as taken", "source"
+        return self.documents.join(uses, "row_no", "left").selectExpr(*columns, "nvl(slots, array()) as slots")
+
+    def placed_documents(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``whole_documents``, each with its ``epoch`` and the ``slot`` in which it begins."""
+        begun = self.spans.groupBy("row_no", "epoch").agg(F.min("slot").alias("slot"), F.sum("length").alias("taken"))
+        places = begun.join(self.documents, "row_no").where("2 * taken >= size").select("key", "epoch", "slot")
+        rows = docs.select(whole_row(docs), _document_key()).dropDuplicates(["key"])
+        return unpacked(salted_join(stored(places), rows, ["key"]), {"epoch": F.col("epoch"), "slot": F.col("slot")})
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The planned rows of ``docs``, once per epoch that takes them.

@@ -112,7 +112,10 @@ def pack(pieces: DataFrame, capacity: int, plan: Evolution = Evolution()) -> Dat
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """The training sequences of packed token pieces: their ``ids``, and the ``doc_ids`` and ``offsets`` within."""
+    """The training sequences of packed token pieces: their ``ids``, and the ``doc_ids`` and ``offsets`` within.
+
+    Every piece is listed, also under a null or repeated id. Other columns are ignored, and no pieces give no rows.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     boundaries = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")

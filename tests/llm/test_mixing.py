@@ -53,7 +53,9 @@ def test_mix_meets_its_targets_in_equal_blocks_whatever_the_partitions(spark, ma
 
 def test_whole_documents_come_once_per_epoch(spark):
     docs = documents(spark, [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (3, None, "x"), (4, "d", "y")])
-    mixed = mix_sources(docs, {"x": 1}, scale=9, max_epochs=2).whole_documents(docs)
+    mix = mix_sources(docs, {"x": 1}, scale=9, max_epochs=2)
+    mixed, placed = mix.whole_documents(docs), mix.placed_documents(docs)
+    assert_same_rows(placed.collect(), [(*row, epoch, 0) for row in docs.take(3) for epoch in (0, 1)])
     assert mixed.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, None: 2}
 
@@ -61,10 +63,10 @@ def test_whole_documents_come_once_per_epoch(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_without_words(spark, rows):
     ledger = mix_sources(documents(spark, rows), {None: 1}).ledger()
-    assert ledger.collect() == [(1, 0, 0, 0.0, 0, None)] * len(rows)
+    assert ledger.collect() == [(1, 0, 0, 0.0, 0, None, [])] * len(rows)
 
 
-def test_job_weighs_sources_in_code_point_order(spark, small_tables):
+def test_job_weighs_sources_in_code_point_order_and_follows_the_schedule(spark, small_tables):
     ledger = jobs.source_mix(spark, small_tables).toPandas()
     sources = ledger.groupby("source").agg(words=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
     per_weight = sources.target / np.resize([5, 2, 1], len(sources))
@@ -72,3 +74,10 @@ def test_job_weighs_sources_in_code_point_order(spark, small_tables):
     assert sources.target.sum() == pytest.approx(1.5 * sources.words.sum())
     assert (sources.target <= 2 * sources.words).all() and np.allclose(per_weight[is_free], per_weight.max())
     assert (sources.taken - sources.target).abs().max() <= 0.5
+
+    # The schedule point by point: a point is its index with the bits reversed, and cells beyond the blocks are skipped.
+    cells = np.repeat(sources.index, -(-sources.taken // 1024))
+    n_bits = len(cells).bit_length()
+    points = [int(f"{index:0{n_bits}b}"[::-1], 2) for index in range(1 << n_bits)]
+    filled = ledger.explode("slots").dropna(subset="slots")
+    assert set(zip(filled.slots, filled.source)) == set(enumerate(cells[at] for at in points if at < len(cells)))

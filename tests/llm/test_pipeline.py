@@ -1,7 +1,13 @@
 from collections import Counter
+from itertools import batched
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tabwright.llm import jobs
 from tabwright.llm.tables import DOCUMENTS, LABELS
+from tabwright.llm.tokenizer_files import tokenizer_path
 from tests.helpers import read_rows, write_table
 
 
@@ -33,3 +39,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_pa
     n_unique_words, n_mixed_words = (sum(len(row.text.split()) for row in rows) for rows in inputs[2:])
     assert 1.45 < n_mixed_words / n_unique_words < 1.55
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == mixed
+
+
+def test_an_empty_corpus_with_clashing_columns_gives_no_pieces(spark, small_tables, tmp_path):
+    empty = spark.createDataFrame([], DOCUMENTS.ddl).selectExpr("*", "1 as key", "2 as row", "3 as length")
+    empty.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, [tmp_path, small_tables]).collect() == []
+
+
+def test_sequences_hold_the_tokenizers_ids_and_their_places_in_the_mix(spark, small_tables):
+    tokenizer, copies = Tokenizer.from_file(tokenizer_path(jobs.PACKING_TOKENIZER, None)), {}
+    for sequence in jobs.training_sequences(spark, small_tables).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        assert sum(map(len, pieces)) <= jobs.SEQUENCE_LENGTH
+        for *copy, piece in zip(sequence.doc_ids, sequence.epochs, sequence.slots, pieces, strict=True):
+            copies.setdefault(tuple(copy), []).append(piece.tolist())
+
+    texts, slots = {row["doc_id"]: row["text"] for row in read_rows(small_tables, DOCUMENTS)}, {}
+    for (doc_id, epoch, slot), pieces in sorted(copies.items()):
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, jobs.END_OF_DOCUMENT_ID]
+        assert sorted(pieces) == sorted(map(list, batched(ids, jobs.SEQUENCE_LENGTH)))
+        assert epoch == 0 or slots[doc_id] <= slot
+        slots[doc_id] = slot
+    assert {epoch for _, epoch, _ in copies} == {0, 1} and len(set(slots.values())) > 20
