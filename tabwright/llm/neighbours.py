@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.llm.batches import Columns, map_batches
-from tabwright.runtime import shuffle_partitions, stored
+from tabwright.runtime import collect_bounded, shuffle_partitions, stored, union_all
 
 VECTORS_AT_ONCE = 1024
 RERANK_STEP = 400
+N_TRIAL_QUERIES, TARGET_RECALL = 64, 0.97
+MAX_LENGTHS = 1000
 # Fewer queries than this are not worth a copy of the index.
 MIN_BLOCK_SIZE = 1024
 
@@ -101,13 +103,21 @@ class _Shard:
         shifts = np.repeat(self.copy_starts[rows] - (np.cumsum(counts) - counts), counts)
         return self.copy_ids[shifts + np.arange(len(shifts))], counts
 
-    def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, step: int) -> tuple:
-        """Rerank ``step`` distinct vectors at a time, until a whole step changes nothing among the best ``k``."""
+    def needed_depth(self, trials: Iterable[tuple], k: int) -> int:
+        """How far down their rankings the trial queries have ``TARGET_RECALL`` of their true ``k`` nearest."""
+        places = []
+        for query_id, vector, pivots in trials:
+            ranking = self.ranking(pivots)
+            scores = np.where(self.ids == query_id, -np.inf, self.vectors @ vector)[ranking]
+            places.extend(np.argsort(-scores, kind="stable")[:k])
+        return math.ceil(np.quantile(places, TARGET_RECALL)) + 1
+
+    def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, depth: int, step: int) -> tuple:
+        """Rerank ``depth`` distinct vectors, and then ``step`` at a time until those change none of the best ``k``."""
         ranking = self.ranking(pivots)
         ranking = ranking[((self.ids != query_id) | (self.n_copies > 1))[ranking]]
         best, scores = self.ids[:0], np.empty(0)
-        for start in range(0, len(ranking), step):
-            more = ranking[start : start + step]
+        for more in filter(len, np.split(ranking, range(depth, len(ranking), step))):
             # Later copies lose the tie by id, and one of the first may be the query itself.
             more_ids, counts = self.copies(more, k + 1)
             more_scores, is_other = np.repeat((self.vectors[more] * vector).sum(axis=1), counts), more_ids != query_id
@@ -119,6 +129,10 @@ class _Shard:
         return np.full(len(best), query_id), best, scores
 
 
+def _each_query(queries: pa.Table) -> Iterator[tuple]:
+    return zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), _matrix(queries["pivots"], np.int32))
+
+
 def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 
@@ -138,8 +152,9 @@ class PermutationIndex:
     """Every usable row of a table with ``vec_id`` and ``embedding``, with its nearest pivots.
 
     Rows take no part, in the index or as queries, if the id is null or the vector is null, zero, holds a null or
-    non-finite component, or has another length than most indexed vectors. Of rows that share an id, the one with the
-    largest vector counts. Other columns are ignored, and an empty table gives no neighbours.
+    non-finite component, or has another length than most indexed vectors; ``nearest_of_same_length`` searches those
+    too. Of rows that share an id, the one with the largest vector counts. Other columns are ignored, and an empty table
+    gives no neighbours.
     """
 
     pivots: Broadcast
@@ -163,7 +178,7 @@ class PermutationIndex:
         return cls(pivots, prefix_length, _with_permutations(usable, pivots, prefix_length))
 
     def search(
-        self, queries: DataFrame, k: int, step: int = RERANK_STEP, shard_size: int = 32768, block_size: int = 32768
+        self, queries: DataFrame, k: int, step: int | None = None, shard_size: int = 32768, block_size: int = 32768
     ) -> DataFrame:
         """Each query's ``k`` nearest found, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -171,19 +186,23 @@ class PermutationIndex:
         query never finds its own id. Blocks of up to ``block_size`` queries meet shards of ``shard_size`` vectors,
         both dealt by id, so popular pivots and repeated vectors overload no task. The number of candidates has no cap:
         reranking goes on until ``step`` distinct vectors bring no better one, so a larger ``step`` is more patient.
+
+        How well the ranking works depends on the data. So without ``step``, each shard first answers a seeded sample of
+        ``N_TRIAL_QUERIES`` exactly, and every query is reranked at least as deep as those needed.
         """
         asked = _with_permutations(_usable(queries), self.pivots, self.prefix_length)
         n_shards, n_tasks = self.entries.count() // shard_size + 1, shuffle_partitions(queries.sparkSession)
         n_blocks = count_query_blocks(asked.count(), block_size, n_shards, n_tasks)
         schema = StructType.fromDDL("query_id bigint, vec_id bigint, score double")
         arrow_schema, n_pivots = to_arrow_schema(schema), len(self.pivots.value)
+        trials = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(0 if step else N_TRIAL_QUERIES).toArrow()
 
         def search_shard(block: pa.Table, rows: pa.Table) -> pa.Table:
             if not len(block) or not len(rows):
                 return arrow_schema.empty_table()
             shard = _Shard(rows.sort_by("vec_id"), n_pivots)
-            each = zip(block["vec_id"].to_numpy(), _matrix(block["embedding"]), _matrix(block["pivots"], np.int32))
-            found = [shard.nearest(*query, k, step) for query in each]
+            depth = step or max(RERANK_STEP, shard.needed_depth(_each_query(trials), k))
+            found = [shard.nearest(*query, k, depth, step or RERANK_STEP) for query in _each_query(block)]
             return pa.table([np.concatenate(values) for values in zip(*found)], arrow_schema)
 
         def tiled(rows: DataFrame, block: Column, shard: Column):
@@ -196,12 +215,19 @@ class PermutationIndex:
         found = blocks.cogroup(shards).applyInArrow(search_shard, schema)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def recall(self, queries: DataFrame, k: int, step: int = RERANK_STEP) -> float:
+    def recall(self, queries: DataFrame, k: int, step: int | None = None) -> float:
         """The share of the queries' true ``k`` nearest that a search finds; 1 if they have none.
 
-        The true ones come from scoring every row, so pass a few hundred queries to choose ``step`` for new data.
+        The true ones come from scoring every row, so pass no more than a few hundred queries.
         """
         found = self.search(queries, k, step).select("query_id", "vec_id", F.lit(1).alias("hit"))
         true = self.search(queries, k, step=sys.maxsize).join(found, ["query_id", "vec_id"], "left")
         n_hits, n_true = true.agg(F.count("hit"), F.count("*")).first()
         return n_hits / n_true if n_true else 1.0
+
+
+def nearest_of_same_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``PermutationIndex.search`` with an index for each length of query, as other lengths have no inner product."""
+    length = F.size("embedding")
+    lengths = collect_bounded(_usable(queries).select(length).distinct(), MAX_LENGTHS, "lengths of vectors") or [(0,)]
+    return union_all(PermutationIndex.build(vectors.where(length == size)).search(queries, k) for (size,) in lengths)

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabwright.llm import jobs
-from tabwright.llm.neighbours import PermutationIndex, count_query_blocks
+from tabwright.llm.neighbours import PermutationIndex, count_query_blocks, nearest_of_same_length
 from tabwright.llm.tables import EMBEDDINGS
 from tabwright.runtime import local_table
 from tests.helpers import read_rows
@@ -36,6 +37,21 @@ def test_recall_on_structureless_vectors_of_which_a_third_are_one(spark, norm_sp
     assert recall(found, vectors, 50, 20) >= 0.95
 
 
+@pytest.mark.parametrize("dimension, spread", [(64, "normal"), (384, "normal"), (768, "normal"), (64, "random")])
+def test_recall_holds_in_many_dimensions_and_without_negative_components(spark, dimension, spread):
+    vectors = getattr(np.random.default_rng(3), spread)(size=(12_000, dimension))
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})).checkpoint()
+    found = nearest_of_same_length(table, table.where("vec_id % 80 = 0"), 20).toPandas()
+    assert recall(found, vectors, 80, 20) >= 0.93
+
+
+def test_each_length_is_searched_apart(spark):
+    table = local_table(spark, enumerate([[1, 0], [2, 1], [3, 0], [1, 1, 1], [0, 0, 2]]), SCHEMA)
+    found = nearest_of_same_length(table, table.where("vec_id in (0, 3)"), 5)
+    assert sorted(found.collect()) == [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (3, 1, 4, 2.0)]
+    assert nearest_of_same_length(table, table.limit(0), 5).collect() == []
+
+
 def test_a_large_group_of_copies_does_not_hide_near_copies_of_other_lengths(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(3000, 48))
