@@ -13,14 +13,15 @@ from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.language_model import SuffixTreeModel
 from tabwright.llm.merkle import MerkleManifest
 from tabwright.llm.mixing import Mix, mix_sources
-from tabwright.llm.neighbours import PermutationIndex
-from tabwright.llm.packing import pack
+from tabwright.llm.neighbours import nearest_of_same_length
+from tabwright.llm.packing import assemble_sequences, pack
 from tabwright.llm.quality import QualityClassifier
 from tabwright.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.token_ids import token_pieces
 from tabwright.llm.tokenizer_files import tokenizer_path
 from tabwright.llm.url_filter import judge_urls
+from tabwright.runtime import Scratch
 from tabwright.sources.tables import Source, read_table
 
 URL_RULES = (
@@ -44,29 +45,44 @@ def _mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), scale=1.5, max_epochs=2)
 
 
+def _pieces(docs: DataFrame, tokenizers: str | None) -> DataFrame:
+    return token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Stage: drop the documents that the quality classifier rejects."""
+    """Stage: drop the documents that the quality classifier rejects.
+
+    Null and blank texts go. Repeated rows share their fate, null ids are judged like others, and no rows give none.
+    """
     return _quality_classifier(spark, source).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Stage: of documents that are linked by a similarity of 0.8 on five-word shingles, keep the first."""
+    """Stage: of documents that are linked by a similarity of 0.8 on five-word shingles, keep the first.
+
+    A null id comes last, and one of repeated rows stays. Texts without words link with nothing and all stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Stage: every document as often as the mix takes it, which is twice at most."""
+    """Stage: every document as often as the mix takes it, which is twice at most.
+
+    Null is a source like any other, each repeat of a row is a document, and texts without words are never taken.
+    """
     return _mix(docs).whole_documents(docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, source: Source, tokenizers: str | None = None) -> DataFrame:
-    """Stage: one row per piece of a document, with a checksum of its ids and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    """Stage: one row per piece of a document, with a checksum of its ids and its place in a sequence.
+
+    A null text is the end id alone, a long one is cut, and every row is packed, also under a null or repeated id.
+    """
+    return pack(_pieces(docs, tokenizers).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,10 +108,24 @@ def packed_pieces(spark: SparkSession, source: Source, tokenizers: str | None =
     return pack_documents(spark, read_table(spark, source, DOCUMENTS), source, tokenizers)
 
 
+def training_sequences(spark: SparkSession, source: Source, tokenizers: str | None = None) -> DataFrame:
+    """The token ``ids`` of the sequences to train on, after filtering by quality, deduplicating, mixing and packing.
+
+    For each piece in a sequence there is its document, its offset, and the slot and epoch that it has in the mix.
+    """
+    with Scratch(spark) as scratch:
+        docs = read_table(spark, source, DOCUMENTS)
+        for stage in (keep_good_documents, drop_near_duplicates):
+            docs = scratch.store(stage(spark, docs, source))
+        placed = _mix(docs).placed_documents(docs).select(F.struct("doc_id", "slot", "epoch").alias("doc_id"), "text")
+        sequences = assemble_sequences(pack(_pieces(placed, tokenizers), SEQUENCE_LENGTH))
+    return sequences.withColumns({f"{name}s": F.col("doc_ids")[name] for name in ("slot", "epoch", "doc_id")})
+
+
 def nearest_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
     vectors = read_table(spark, source, EMBEDDINGS)
-    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+    return nearest_of_same_length(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
