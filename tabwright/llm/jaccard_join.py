@@ -10,6 +10,9 @@ Many near copies would make step 3 list all their pairs. So groups of like size
 first bundled into a *crowd*, which is filtered as one. A *cohort* is a crowd or a lone group. Members are compared in
 *tiles* of two bounded blocks, and a tile reports one row per member instead of one per link.
 
+Pages from one template throng too, without being similar. A group is *aloof* if so many of its rarest shingles are its
+own that no set of its size could link with it. Two aloof groups never link, so they form crowds that need no tiles.
+
 Deduplication needs only the components, and a link between members that are already connected adds nothing to them.
 So there, large cohorts are first *probed* with about one tile per block. The largest component that this finds in a
 cohort is its *core*, and a second pass compares everything except cores that belong to the same component.
@@ -176,23 +179,30 @@ class JaccardJoin:
         """Collapse the rows into groups and list their prefix shingles, except those that one group has alone.
 
         Only shingles whose counter bounds their number are gathered to find that out; hot ones are all kept.
+        ``n_before`` counts the rarer shingles of the group's set. Of a group with several sets, these are shared too.
         """
-        groups = signed.select("group_id", "size", "prefix", "n_cold").distinct()
-        postings = groups.select("group_id", "size", "n_cold", F.posexplode("prefix").alias("place", "shingle"))
-        cold, hot = (
-            postings.where(side).select("shingle", "group_id", "size") for side in ("place < n_cold", "place >= n_cold")
-        )
+        is_one_set = (F.min(F.xxhash64("set_id")) == F.max(F.xxhash64("set_id"))).alias("is_one_set")
+        groups = signed.groupBy("group_id", "size", "prefix", "n_cold").agg(is_one_set)
+        postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        columns = "shingle", "group_id", "size", "if(is_one_set, place, 0) as n_before"
+        cold, hot = (postings.where(side).selectExpr(*columns) for side in ("place < n_cold", "place >= n_cold"))
         n_groups = F.count("*").over(Window.partitionBy("shingle"))
         return stored(cold.withColumn("n", n_groups).where("n > 1").drop("n").unionByName(hot))
 
-    @staticmethod
-    def _crowds(postings: DataFrame) -> DataFrame:
-        """For each group in a crowd: the ``crowd``, named after the busiest of its shingles, and its range of sizes."""
-        size_class = F.floor(F.log(SIZE_CLASS_RATIO, "size"))
-        posted = postings.select("group_id", "size", F.xxhash64("shingle", size_class).alias("crowd"))
+    def _crowds(self, postings: DataFrame) -> DataFrame:
+        """For each group in a crowd: the ``crowd``, named after the busiest of its shingles, and its range of sizes.
+
+        The rarest shingle that linked sets share is in both prefixes, so neither shares any before its first posting.
+        If that leaves each too little for a set of its own size, it leaves one of them too little for the other.
+        """
+        (part, whole), size_class = self._ratio, F.floor(F.log(SIZE_CLASS_RATIO, "size"))
+        posted = postings.select("group_id", "size", "n_before", F.xxhash64("shingle", size_class).alias("crowd"))
         busy = lookup_table(posted.groupBy("crowd").count().where(F.col("count") >= MIN_CROWD))
-        busiest = F.max(F.struct("count", "crowd"))["crowd"].alias("crowd")
-        homes = stored(posted.join(busy, "crowd").groupBy("group_id").agg(F.max("size").alias("size"), busiest))
+        busiest = F.max(F.struct("count", "crowd")).alias("busiest")
+        is_aloof = F.expr(f"{part + whole} * (size - min(n_before)) < {2 * part} * size").alias("is_aloof")
+        homes = posted.join(busy, "crowd", "left").groupBy("group_id", "size").agg(busiest, is_aloof)
+        crowd = F.xxhash64("busiest.crowd", "is_aloof").alias("crowd")
+        homes = stored(homes.where("busiest.count is not null").select("group_id", "size", "is_aloof", crowd))
         ranges = homes.groupBy("crowd").agg(F.min("size").alias("least"), F.max("size").alias("most"))
         return lookup_table(homes.join(lookup_table(ranges), "crowd").drop("size"))
 
@@ -204,7 +214,11 @@ class JaccardJoin:
         """
         part, whole = self._ratio
         cohorts = postings.join(crowds, "group_id", "left").selectExpr(
-            "shingle", "nvl(crowd, group_id) as cohort", "nvl(least, size) as least", "nvl(most, size) as most"
+            "shingle",
+            "nvl(crowd, group_id) as cohort",
+            "nvl(least, size) as least",
+            "nvl(most, size) as most",
+            "nvl(is_aloof, false) as is_aloof",
         )
         cohorts = stored(cohorts.distinct())
         sizes_fit = f"{part} * a.least <= {whole} * b.most and {part} * b.least <= {whole} * a.most"
@@ -215,6 +229,7 @@ class JaccardJoin:
         return (
             cohorts.alias("a")
             .join(cohorts.alias("b"), F.expr(f"a.shingle = b.shingle and a.cohort < b.cohort and {sizes_fit}"))
+            .where("not (a.is_aloof and b.is_aloof)")
             .selectExpr("a.cohort as left", "b.cohort as right", needed)
             .groupBy("left", "right", "needed")
             .count()
@@ -290,9 +305,10 @@ class JaccardJoin:
             .groupBy("set_id", "group_id", "size")
             .agg(F.min("row_no").alias("node"), F.count("*").alias("n_rows"), first_key.alias("key"))
             .join(crowds, "group_id", "left")
-            .select("set_id", "node", "key", "size", "n_rows", F.coalesce("crowd", "group_id").alias("cohort"))
+            .select("set_id", "node", "key", "size", "n_rows", "is_aloof", F.nvl("crowd", "group_id").alias("cohort"))
         )
-        with_themselves = sets.groupBy("cohort").count().where("count > 1").select("cohort", "cohort")
+        cohort_sizes = sets.where("is_aloof is not true").groupBy("cohort").count()
+        with_themselves = cohort_sizes.where("count > 1").select("cohort", "cohort")
         pairs = self._in_blocks(self._cohort_pairs(postings, crowds).union(with_themselves), sets)
         is_large = F.least("n_left", "n_right") >= MIN_PROBED_BLOCKS
         large = pairs.where(is_large)

@@ -113,6 +113,21 @@ def test_links_among_close_near_copies_are_counted_without_a_comparison(spark, t
     assert sum(tiles_per_pass) == 0
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, tiles_per_pass):
+    n_pages, block_size = 3000, 20
+    pages = [(no, prose(0, 102) + "".join(f" own{no}x{word}" for word in range(9 + no % 3))) for no in range(n_pages)]
+    docs = documents(spark, [*pages, (n_pages, pages[7][1] + " more")])
+    join = JaccardJoin(3, 0.9, block_size=block_size)
+    assert sorted(join.components(docs).where("n_links > 0").collect()) == [(7, 110, 7, 1), (n_pages, 111, 7, 1)]
+    assert join.deduplicate(docs).count() == n_pages
+    assert max(tiles_per_pass) <= 3 * n_pages // block_size
+
+
+def test_the_bare_template_still_links_with_its_pages(spark):
+    rows = [(no, f"{prose(0, 102)} {prose(no + 1, no % 14)}") for no in range(140)]
+    assert_same_rows(JaccardJoin(3, 0.9).components(documents(spark, rows)).collect(), brute_force(rows, 3, 0.9))
+
+
 @pytest.mark.parametrize("part, whole", [(1, 3), (4, 5), (1, 1)])
 def test_bands_never_promise_a_link_that_is_not_there(part, whole):
     sets = [set(chosen) for size in range(1, 8) for chosen in combinations(range(7), size)]
