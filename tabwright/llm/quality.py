@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Columns, map_texts, split_words, whole_text
-from tabwright.llm.rows import content_key, without_keys
+from tabwright.llm.rows import content_key, unpacked, whole_row, without_keys
 from tabwright.llm.url_filter import url_host, url_path
 from tabwright.runtime import lookup_table, stored
 
@@ -131,7 +131,8 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     """Add ``host_quality``, ``path_quality`` and ``prior`` to rows with ``host``, ``path`` and ``text_quality``.
 
     The first two are posterior means. ``prior`` is the path's without the row itself, so that no evidence counts
-    twice. Rows reach the shuffle only as sums per path, and a null ``text_quality`` adds nothing to them.
+    twice. Rows reach the shuffle only as sums per path, and a null ``text_quality`` adds nothing to them. The three
+    columns replace any of the same name, and are null where the host or path is.
     """
     paths = stored(
         scored.where("text_quality is not null")
@@ -159,16 +160,20 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
         (F.col("n") + trust).alias("path_say"),
         (F.col("total") + trust * rest_of_host).alias("path_said"),
     )
-    return scored.join(lookup_table(sites), ["host", "path"], "left").select(
-        *scored.columns,
-        "host_quality",
-        F.expr("path_said / path_say as path_quality"),
-        F.expr("(path_said - text_quality) / (path_say - 1) as prior"),
-    )
+    added = {
+        "host_quality": F.col("host_quality"),
+        "path_quality": F.expr("path_said / path_say"),
+        "prior": F.expr("(path_said - row.text_quality) / (path_say - 1)"),
+    }
+    rows = scored.select(whole_row(scored), "host", "path")
+    return unpacked(rows.join(lookup_table(sites), ["host", "path"], "left"), added)
 
 
 def with_sites(pages: DataFrame) -> DataFrame:
-    """Add ``host`` and ``path``, here the URL's first folder, to a table with the column ``url``."""
+    """Add ``host`` and ``path``, here the URL's first folder, to a table with the column ``url``.
+
+    Both are empty for a null or malformed URL, and replace any columns of the same name. Every row stays.
+    """
     first_folder = F.regexp_extract(url_path(F.col("url")), "^/([^/]*/)?", 0)
     return pages.withColumns({"host": url_host(F.col("url")), "path": first_folder})
 

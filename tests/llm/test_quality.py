@@ -26,6 +26,7 @@ def test_sparse_sites_shrink_toward_their_host_and_sparse_hosts_toward_the_corpu
             rows += [(f"http://h{host_no}.test/p{path_no}/{no}", float(random.random() < rate)) for no in range(200)]
     lone = [("http://h0.test/new/1", 1.0), ("http://h11.test/new/1", 1.0), ("http://new.test/", 1.0), (None, 0.0)]
     pages = with_sites(local_table(spark, rows + lone, "url string, text_quality double"))
+    pages = pages.selectExpr("*", *[f"'extra' as {name}" for name in ("host_quality", "path_say", "prior", "row")])
     priors = with_site_priors(pages).toPandas().fillna("").set_index("url")
 
     on_bad_host, on_good_host, on_new_host, without_url = priors.prior[[url or "" for url, _ in lone]]
