@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arc import read_arc
 from tabwright.llm.archive_files import ArchiveError, next_line, read_block, read_records, split_http, write_records
-from tabwright.runtime import lookup_table, stored
+from tabwright.runtime import lookup_table, salted_join, stored
 
 # The columns of a table of WARC records, with the header fields that they stand for.
 FIELDS = {
@@ -167,3 +167,22 @@ def convert_arc(
     """
     records = as_warc_records(read_arc(spark, path))
     write_warc(records if min_revisit_bytes is None else with_revisits(records, min_revisit_bytes, precedence), folder)
+
+
+def resolved_captures(records: DataFrame, name: Column) -> DataFrame:
+    """Per capture in ``read_warc``'s records: its ``name``, ``payload_bytes``, ``payload_digest`` and ``record_type``.
+
+    A revisit has the size of the record that it repeats, and that one's name as ``refers_to``; both are null if no such
+    record is among them. Equal revisits are counted, and a much revisited record is salted, before the join.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    digest = F.when(is_revisit, F.col("payload_digest")).otherwise(F.sha1("payload")).alias("payload_digest")
+    original = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("original")
+    facts = name.alias("name"), F.length("payload").cast("bigint").alias("payload_bytes"), digest, "record_type"
+    captures = stored(records.where("record_type != 'warcinfo'").select(*facts, original))
+
+    whole, revisits = captures.where(~is_revisit), captures.where(is_revisit).drop("payload_bytes")
+    originals = whole.groupBy("original").agg(F.max("name").alias("refers_to"), F.max("payload_bytes").alias("size"))
+    resolved = salted_join(revisits.groupBy(revisits.columns).count(), originals, ["original"], "left")
+    resolved = resolved.selectExpr("*", "size as payload_bytes", "explode(sequence(1, count))")
+    return whole.unionByName(resolved, allowMissingColumns=True).select(*captures.columns[:-1], "refers_to")

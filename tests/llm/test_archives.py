@@ -8,10 +8,13 @@ import uuid
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.llm.arc import parse_arc, read_arc
 from tabwright.llm.archive_files import ArchiveError
-from tabwright.llm.warc import as_warc_records, convert_arc, parse_warc, read_warc, with_revisits
+from tabwright.llm.warc import as_warc_records, convert_arc, parse_warc, read_warc, resolved_captures, with_revisits
+from tabwright.runtime import local_table
+from tests.helpers import assert_same_rows
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 PAGE = b"\nhttp://not.a/record 1.1.1.1 19990101000000 text/html 3\n\r\n\r\n" + bytes(range(256)) * 5
@@ -114,3 +117,13 @@ def test_an_empty_folder_converts_to_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), min_revisit_bytes=1)
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_revisits_are_resolved_also_when_repeated_or_without_their_original(spark):
+    digest = hashlib.sha1(b"page").hexdigest()
+    records = [("warcinfo", None, "0", None, None, b"about"), ("response", "a", "1", None, digest, b"page")]
+    records += [("revisit", "b", "2", "1", digest, b"")] * 3 + [("revisit", None, "3", "lost", digest, b"")]
+    schema = "record_type string, url string, record_id string, refers_to string, payload_digest string, payload binary"
+    expected = [("a", 4, digest, "response", None), (None, None, digest, "revisit", None)]
+    captures = resolved_captures(local_table(spark, records, schema), F.col("url"))
+    assert_same_rows(captures.collect(), expected + [("b", 4, digest, "revisit", "a")] * 3)

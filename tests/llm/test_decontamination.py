@@ -2,14 +2,17 @@
 
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabwright.llm import jobs, jobs_sql
-from tabwright.llm.decontamination import WINDOWS_PER_PASSAGE, Decontaminator
+from tabwright.llm.decontamination import SEPARATORS, WINDOWS_PER_PASSAGE, Decontaminator
+from tabwright.llm.word_scan import scan_words
 from tabwright.llm.wu_manber import WuManber
 from tabwright.runtime import local_table
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -79,6 +82,14 @@ def test_the_search_finds_every_occurrence_and_nothing_else(length, symbols, tex
     assert sorted(zip(*found)) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZ9 ,é😀", max_size=6), min_size=3), st.integers(0, 2))
+def test_words_are_found_in_any_slice_of_a_batch(texts, skipped):
+    scanned = scan_words(pa.array(texts)[skipped:], SEPARATORS)
+    found = [scanned.words[first:end].to_pylist() for first, end in pairwise(scanned.offsets)]
+    assert found == [words_of(text) for text in texts[skipped:]]
+
+
 def test_the_shift_table_skips_most_of_an_unrelated_text():
     chance = np.random.default_rng(0)
     search = WuManber(chance.integers(5000, size=2009), np.arange(2000), 10)
