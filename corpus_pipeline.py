@@ -1,4 +1,7 @@
-"""From raw documents to packed training sequences: filter by quality, deduplicate, mix and pack."""
+"""From raw documents to a packing into training sequences: filter by quality, deduplicate, mix and pack.
+
+The result says where each piece goes. The job ``training_sequences`` gives the sequences' token ids as well.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next.
+
+    Columns other than those of ``DOCUMENTS`` are left behind, and an empty table gives an empty result. Each stage
+    says what it makes of nulls and repeated rows.
+    """
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
