@@ -26,7 +26,8 @@ class Panel(Model):
     models: Mapping[str, Model]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        names = [f"score_{position}" for position in range(len(self.models))]
+        # Numbered after the columns so far, so that a panel within a panel takes other names.
+        names = [f"_score_{len(rows.columns) + position}" for position in range(len(self.models))]
         for name, model in zip(names, self.models.values()):
             rows = model.transform(rows).select(*rows.columns, F.col("score").alias(name))
         return rows.withColumn("scores", F.array(*names)).drop(*names)
