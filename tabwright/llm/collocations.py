@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Columns, map_batches, text_slices, whole_text
@@ -133,15 +133,9 @@ class CollocationMiner:
 
     def best(self, docs: DataFrame, per_language: int) -> DataFrame:
         """Each language's first ``phrases`` with their ``rank``: by score, then count, then their UTF-8 bytes."""
-
-        def leading(phrases: DataFrame, *group: Column) -> DataFrame:
-            order = Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-            return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
-
-        # Ranking in heats first keeps a large language out of any single task.
-        heat = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
-        best = leading(leading(self.phrases(docs), heat))
-        return best.selectExpr("lang", "bigint(rank) as rank", "phrase", "a", "l", "r", "n", "score")
+        phrases = self.phrases(docs).withColumns({"looseness": -F.col("score"), "rarity": -F.col("a")})
+        ranked = running_totals(phrases, ["lang"], ["looseness", "rarity", "phrase"], {"rank": F.lit(1)})
+        return ranked.where(F.col("rank") <= per_language).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
     def _count(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
         """Each language's number of words, and for each length the ranked table of what is frequent."""
@@ -160,7 +154,7 @@ class CollocationMiner:
         while len(ranked) < self.max_words:
             n_phrases, n_occurrences = ranked[-1].agg(F.count("*"), F.sum("n")).first()
             if n_phrases * n_words >= 1 << 63:
-                raise OverflowError(f"{n_phrases:,} phrases and {n_words:,} words have too many pairs; raise min_count.")
+                raise OverflowError(f"{n_phrases:,} phrases by {n_words:,} words is too many pairs; raise min_count.")
             renumbered = map_with_ids(blocks.drop("ns"), keys_of, ranked[-1], _renumbered, _ID_BLOCKS)
             earlier, blocks = blocks, scratch.store(renumbered, LARGE_ROWS)
             scratch.free(earlier)
@@ -184,11 +178,13 @@ class CollocationMiner:
         """
         word, n_words = "substring_index(key, ' ', 1)", max(ranked[0].count(), 1)
         last_words = ranked[0].selectExpr("id as word_id", f"{word} as word")
-        shorter = ranked[0].selectExpr("id", "lang", f"array({word}) as words", "array(n) as starts", "array(n) as ends")
+        counts = "array(n) as starts", "array(n) as ends"
+        shorter = ranked[0].selectExpr("id", "lang", f"array({word}) as words", *counts)
         for pairs in ranked[1:]:
             longer = pairs.selectExpr("id", "n as a", f"key div {n_words} as start_id", f"key % {n_words} as word_id")
             longer = scratch.join(longer, last_words, ["word_id"])
-            longer = scratch.join(longer, shorter.selectExpr("id as start_id", "lang", "words", "starts"), ["start_id"])
+            starts = shorter.selectExpr("id as start_id", "lang", "words", "starts")
+            longer = scratch.join(longer, starts, ["start_id"])
             longer = longer.withColumn("words", F.expr("array_append(words, word)"))
             longer = longer.withColumn("rest", F.expr("slice(words, 2, size(words))"))
             longer = scratch.join(longer, shorter.selectExpr("lang", "words as rest", "ends"), ["lang", "rest"])

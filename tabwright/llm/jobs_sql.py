@@ -87,7 +87,8 @@ with pieces as (
         from documents)
 ), counts as (
     select lang, words, count(*) as f
-    from (select lang, unnest([w[i:i + k - 1] for i in range(1, len(w) - k + 2)]) as words from pieces, range(1, 5) t(k))
+    from (
+        select lang, unnest([w[i:i + k - 1] for i in range(1, len(w) - k + 2)]) as words from pieces, range(1, 5) t(k))
     group by all
 ), totals as (
     select lang, sum(len(w))::bigint as n from pieces group by lang
@@ -100,7 +101,8 @@ with pieces as (
     join counts r on r.lang = c.lang and r.words = c.words[k + 1:]
     qualify row_number() over (partition by c.lang, phrase order by score, k) = 1
 )
-select lang, row_number() over (partition by lang order by score desc, a desc, phrase) as rank, phrase, a, l, r, n, score
+select lang, row_number() over (partition by lang order by score desc, a desc, phrase) as rank,
+    phrase, a, l, r, n, score
 from cuts c join totals using (lang)
 where not exists (
     select 1 from candidates longer
