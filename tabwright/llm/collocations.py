@@ -23,7 +23,7 @@ from tabwright.llm.packed_counts import LARGE_ROWS, packed, unpacked
 from tabwright.llm.pair_tiles import Pairs, Tiling
 from tabwright.llm.word_scan import byte_set, scan_words
 from tabwright.operators.running_totals import running_totals
-from tabwright.runtime import Scratch, shuffle_partitions, stored, union_all
+from tabwright.runtime import Scratch, stored, union_all
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAKS, SEPARATORS = byte_set(_BREAKS), byte_set(_BREAKS + b" \t")
