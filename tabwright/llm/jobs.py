@@ -141,7 +141,7 @@ def similar_documents(spark: SparkSession, source: Source) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score all documents with a suffix tree that has not seen a seventh of them. A null id is not held out."""
     docs = read_table(spark, source, DOCUMENTS)
-    model = SuffixTreeModel.fit(docs.where(~_is_held_out()))
+    model = SuffixTreeModel.fit(docs.where(~_is_held_out()), keep_tree=False)
     scores = model.score(docs).withColumns({"held_out": _is_held_out(), "train_tokens": F.lit(model.n_tokens)})
     train_tokens = F.col("train_tokens").cast("bigint")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import Columns, map_batches, run_sums, split_words, text_slices, whole_text
+from tabwright.llm.batches import Columns, map_batches, split_words, text_slices, whole_text
 from tabwright.llm.block_lookup import each_block
 from tabwright.llm.key_filter import KeyFilter
 from tabwright.llm.packed_counts import (
@@ -154,7 +154,7 @@ def _count_extensions(blocks: DataFrame, frequent: Sequence[Broadcast], min_coun
         yield sequence_keys(contexts, suffixes), contexts, suffixes, counts
 
     schema = "key bigint, context bigint, suffix bigint, n bigint"
-    return map_shards(map_batches(blocks, count, RUN_SCHEMA), add_up, schema)
+    return map_shards(map_batches(blocks, count, RUN_SCHEMA), add_up, schema, n_shards)
 
 
 @dataclass(frozen=True)
@@ -261,8 +261,9 @@ class SuffixTreeModel:
         """Count all texts, once for the words and once more for each of up to ``max_depth`` words of context.
 
         A word sequence is frequent from ``min_count`` occurrences on, whatever the size of the corpus.
-        ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of an empty table knows no token. Scoring needs
-        only the ``weights``, which hold the whole tree; without ``keep_tree`` the tables that led to them are deleted.
+        ``SuffixTree`` explains ``min_gain`` and ``prior_weight``. A model of an empty table knows no token.
+        Scoring needs only the ``weights``, which hold the whole tree. Without ``keep_tree``, the tables that led to
+        them are deleted.
         """
         spark, schema = docs.sparkSession, ", ".join(f"{name} binary" for name in _Tokens._fields)
         with Scratch(spark) as scratch:
@@ -281,6 +282,8 @@ class SuffixTreeModel:
                 counts = _count_extensions(blocks, frequent, min_count, count_shards(spark, n_tokens))
                 tree = tree.deepened(counts, prior_weight)
             scratch.free(blocks)
+            for known in frequent:
+                known.destroy()
             tree = tree.pruned(min_gain)
             weights = tree.weights().selectExpr("key", "n", "if(is_word, log10(n + 1), 0) as log_count", "lift")
             return cls(n_tokens, n_distinct, len(tree.levels), stored(weights), tree if keep_tree else None)
@@ -314,7 +317,7 @@ class SuffixTreeModel:
             questions = blocks.select("block_no", F.inline(F.arrays_zip("shard", "run")))
             rest = map_batches(self.weights.where(~in_head).select(*columns), deal, RUN_SCHEMA)
             at_shards = questions.unionByName(rest, allowMissingColumns=True)
-            answers = map_shards(at_shards, _answer, "block_no bigint, run binary", "block_no")
+            answers = map_shards(at_shards, _answer, "block_no bigint, run binary", n_shards, "block_no")
             answered = blocks.drop("shard", "run").unionByName(answers, allowMissingColumns=True)
             answered = answered.repartition(shuffle_partitions(spark), "block_no")
             schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, log_counts double, lift double"

@@ -16,6 +16,7 @@ from tabwright.llm.batches import Columns, map_batches
 from tabwright.runtime import shuffle_partitions
 
 KEYS_IN_MEMORY = 1 << 21
+SHARDS_PER_TASK = 16
 RUN_SCHEMA = "shard bigint, run binary"
 # Parquet measures its pages and row groups only every hundred rows, unless it is told otherwise.
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
@@ -91,7 +92,11 @@ def dealt_runs(shards: np.ndarray, keys: np.ndarray, *others: np.ndarray) -> tup
 
 
 def map_shards(
-    runs: DataFrame, function: Callable[[int, Iterator[dict]], Iterator[Columns]], schema: str, *order: str
+    runs: DataFrame,
+    function: Callable[[int, Iterator[dict]], Iterator[Columns]],
+    schema: str,
+    n_shards: int,
+    *order: str,
 ) -> DataFrame:
     """Bring each shard's rows together, and stream them through ``function`` with their ``run`` unpacked."""
 
@@ -100,5 +105,5 @@ def map_shards(
         for shard, own in groupby(rows, itemgetter("shard")):
             yield from function(shard, own)
 
-    gathered = runs.repartition(shuffle_partitions(runs.sparkSession), "shard").sortWithinPartitions("shard", *order)
-    return map_batches(gathered, each_shard, schema)
+    n_tasks = max(shuffle_partitions(runs.sparkSession), n_shards // SHARDS_PER_TASK)
+    return map_batches(runs.repartition(n_tasks, "shard").sortWithinPartitions("shard", *order), each_shard, schema)

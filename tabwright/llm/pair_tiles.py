@@ -59,7 +59,8 @@ class Tiling:
         """
         n_shards = count_shards(blocks.sparkSession, n_pairs)
         runs = map_batches(blocks, lambda batches: self._count(pairs_of(batches), width, n_shards), RUN_SCHEMA)
-        cells = map_shards(runs, partial(self._add_up, width=width, min_count=min_count), "key bigint, n bigint")
+        add_up = partial(self._add_up, width=width, min_count=min_count)
+        cells = map_shards(runs, add_up, "key bigint, n bigint", n_shards)
         return cells.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
     def dense_tiles(self) -> np.ndarray:
