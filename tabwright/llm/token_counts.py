@@ -4,22 +4,37 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cached_property
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, cached_property, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabwright.llm.batches import Columns, map_texts, run_sums, whole_text
-from tabwright.llm.rows import content_key
+from tabwright.llm.batches import Columns, map_batches, run_sums, text_slices, whole_text
 from tabwright.llm.tokenizer_files import read_definition
-from tabwright.llm.transducers import MergeCounter, Splitter
+from tabwright.llm.transducers import BETWEEN_PIECES, MergeCounter, Passage, Splitter
+from tabwright.runtime import shuffle_partitions, stored
 
-# From the first to the last place at which both transducers start afresh, whatever state they were in.
-_SETTLED = re.compile(r"(?<=\S)[ \n].*\S(?=[ \n])", re.DOTALL)
+MAPS_PER_GROUP = 32
+# A cut between pieces depends on fewer characters than this on either side.
+SPLITTER_MEMORY = 8
+_EMPTY_STRETCH = [(BETWEEN_PIECES, BETWEEN_PIECES, 0)]
+
+
+class Chunk(NamedTuple):
+    """The bytes of ``window`` from ``entry_at`` to ``exit_at``. The rest of it is shared with the neighbours."""
+
+    window: str
+    entry_at: int
+    exit_at: int
 
 
 def _require_byte_level_bpe(spec: dict) -> None:
@@ -42,6 +57,11 @@ class CompiledTokenizer:
         self._definition = definition
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special_pattern = "|".join(rf"\Q{special}\E" for special in specials)
+        self._specials = specials
+        self._reach = max([*map(len, spec["model"]["vocab"]), *(len(special.encode()) for special in specials)])
+        # Where special strings can overlap, which of them count depends on text at any distance.
+        suffixes = tuple(special[start:] for special in specials for start in range(1, len(special)))
+        self.can_cut = not any(special.startswith(suffixes) for special in specials)
 
     @cached_property
     def _splitter(self) -> Splitter:
@@ -60,7 +80,8 @@ class CompiledTokenizer:
         offsets = parts.offsets.to_numpy()
         return run_sums(self._count_ordinary(parts.flatten()), offsets) + np.diff(offsets) - 1
 
-    def _count_ordinary(self, texts: pa.StringArray) -> np.ndarray:
+    def _pieces(self, texts: pa.StringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """The pieces of all texts, and the offsets at which each text's pieces start."""
         joined = "".join(texts.to_pylist())
         text_offsets = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy())])
         code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
@@ -68,62 +89,119 @@ class CompiledTokenizer:
         # UTF-8 takes one more byte from each of these code points on.
         extra = sum(np.searchsorted(np.flatnonzero(code_points >= at), piece_offsets) for at in (0x80, 0x800, 0x10000))
         buffers = [None, pa.py_buffer(piece_offsets + extra), pa.py_buffer(joined.encode())]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(piece_offsets) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(piece_offsets) - 1, buffers)
+        return pieces, np.searchsorted(piece_offsets, text_offsets)
+
+    def _count_ordinary(self, texts: pa.StringArray) -> np.ndarray:
+        pieces, offsets = self._pieces(texts)
+        pieces = pieces.dictionary_encode()
         counts = np.fromiter(map(self._counter.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        return run_sums(counts[pieces.indices.to_numpy()], np.searchsorted(piece_offsets, text_offsets))
+        return run_sums(counts[pieces.indices.to_numpy()], offsets)
+
+    def cut(self, text: str, size: int) -> Iterator[Chunk]:
+        """Chunks of ``size`` characters, each with enough of its neighbours to tell the pieces around its seams."""
+        margin = 2 * self._reach + SPLITTER_MEMORY
+        for start in range(0, len(text), size):
+            before, own = text[max(0, start - margin) : start], text[start : start + size]
+            after = text[start + size : start + size + margin]
+            yield Chunk(before + own + after, len(before.encode()), len((before + own).encode()))
+
+    def state_maps(self, chunks: Iterable[Chunk]) -> list[list[Passage]]:
+        """For each chunk, every state in which it can be entered, with the states it then leaves and its tokens."""
+        specials = {special.encode() for special in self._specials}
+        count_piece = cache(lambda piece: 1 if piece in specials else self._counter.count(piece))
+        return [self._state_map(chunk, count_piece) for chunk in chunks]
+
+    def _window_pieces(self, window: str) -> list[bytes]:
+        parts = re.split(f"({'|'.join(map(re.escape, self._specials))})", window) if self._specials else [window]
+        pieces, offsets = self._pieces(pa.array(parts))
+        each = np.split(pieces.to_numpy(zero_copy_only=False), offsets[1:-1])
+        each[1::2] = [[special.encode()] for special in parts[1::2]]
+        return [piece for own in each for piece in own]
+
+    def _state_map(self, chunk: Chunk, count_piece: Callable[[bytes], int]) -> list[Passage]:
+        """A seam near the start of its piece moves back there, which leaves one state. Only long pieces are cut."""
+        pieces, passages, reach = self._window_pieces(chunk.window), self._counter.passages, self._reach
+        starts = [0, *accumulate(map(len, pieces))]
+        first, last = (bisect_right(starts, seam) - 1 for seam in (chunk.entry_at, chunk.exit_at))
+        into_first, into_last = chunk.entry_at - starts[first], chunk.exit_at - starts[last]
+        if into_first > reach and first == last:
+            return list(passages(pieces[first], into_first, into_last, reach))
+        heads = passages(pieces[first], into_first, None, reach) if into_first > reach else _EMPTY_STRETCH
+        tails = list(passages(pieces[last], None, into_last, reach)) if into_last > reach else _EMPTY_STRETCH
+        between = sum(map(count_piece, pieces[first + (into_first > reach) : last]))
+        return [(entered, left, head + between + tail) for entered, _, head in heads for _, left, tail in tails]
 
-    def state_maps(self, chunks: pa.StringArray) -> Columns:
-        """What chunks cut from anywhere in a text do to the transducers, as ``(open ends, tokens)``.
 
-        A chunk's map cannot be a table over all states, and need not be: the entry state matters only up to the
-        first word end, and the exit state depends only on what follows the last. So the map is those two ends and
-        the count between them. Maps compose by joining the ends and adding the counts.
-        """
-        ends, middles = [], []
-        for chunk in chunks.to_pylist():
-            start, end = found.span() if (found := _SETTLED.search(chunk)) else (0, 0)
-            ends.append(chunk[:start] + chunk[end:])
-            middles.append(chunk[start:end])
-        return ends, self.count(pa.array(middles, pa.string()))
+def compose(earlier: Sequence[Passage], later: Sequence[Passage]) -> list[Passage]:
+    """The state map of two neighbouring chunks together. This is associative."""
+    onward = defaultdict(list)
+    for entered, left, n_tokens in later:
+        onward[entered].append((left, n_tokens))
+    return [(entered, left, before + after) for entered, seam, before in earlier for left, after in onward[seam]]
 
 
-def _in_order(value: str) -> Column:
-    return F.array_sort(F.collect_list(F.struct("chunk_no", value)))[value]
+def _as_bytes(state_map: Sequence[Passage]) -> bytes:
+    return np.array(state_map, "<i8").tobytes()
+
+
+def _from_bytes(content: bytes) -> list[Passage]:
+    return np.frombuffer(content, "<i8").reshape(-1, 3).tolist()
+
+
+def _composed(maps: DataFrame, most_chunks: int) -> DataFrame:
+    """The upward sweep of a prefix scan, which is all that a total needs: compose neighbours until one map is left."""
+
+    def compose_all(groups: pa.Array) -> pa.Array:
+        return pa.array([_as_bytes(reduce(compose, map(_from_bytes, it.as_py()))) for it in groups], pa.binary())
+
+    def totals(whole_maps: pa.Array) -> pa.Array:
+        return pa.array([n_tokens for [(_, _, n_tokens)] in map(_from_bytes, whole_maps.to_pylist())], pa.int64())
+
+    in_order = F.array_sort(F.collect_list(F.struct("chunk_no", "state_map")))["state_map"].alias("state_map")
+    while most_chunks > 1:
+        groups = maps.groupBy("row", F.expr(f"chunk_no div {MAPS_PER_GROUP}").alias("chunk_no")).agg(in_order)
+        maps = groups.withColumn("state_map", F.arrow_udf(compose_all, "binary")("state_map"))
+        most_chunks = -(-most_chunks // MAPS_PER_GROUP)
+    return maps.select("row", F.arrow_udf(totals, "bigint")("state_map").alias("n_tokens"))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_size: int = 1 << 16) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every whole text, without added special tokens.
 
-    Texts of up to ``chunk_size`` bytes are counted where they are read. Longer ones are cut into chunks of that
-    many characters and spread over the cluster, and the chunks' state maps are composed; the counts are the same.
+    The table is read once. Texts of up to ``chunk_size`` bytes are counted on the way. Longer ones are cut into chunks
+    of that many characters and spread over the cluster, and the chunks' state maps are composed; the counts are the
+    same. No text is cut for a tokenizer whose special strings can overlap.
 
     A null text is empty and has no tokens. Null ids are kept, repeated rows come back as often as they came,
     other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(CompiledTokenizer(read_definition(spark, tokenizer_file)))
-    texts = docs.select("doc_id", whole_text()).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
-    is_long = F.col("n_bytes") > chunk_size
-
-    def counted(frame: DataFrame) -> DataFrame:
-        return map_texts(frame, lambda batch: [tokenizer.value.count(batch)], "n_tokens bigint")
-
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_size}}}"), 0)
-    chunks = (
-        texts.where(is_long)
-        .select(content_key("text"), "n_bytes", "text")
-        .select("key", "n_bytes", F.posexplode(cut).alias("chunk_no", "text"))
-        .groupBy("key", "n_bytes", "chunk_no", "text")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    composed = (
-        map_texts(chunks, lambda batch: tokenizer.value.state_maps(batch), "ends string, between bigint")
-        .groupBy("key", "n_bytes", "n_rows")
-        .agg(F.array_join(_in_order("ends"), "").alias("text"), F.sum("between").alias("between"))
-    )
-    long_counts = (
-        counted(composed)
-        .withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
-        .select("key.doc_id", "n_bytes", (F.col("n_tokens") + F.col("between")).alias("n_tokens"))
+    texts = docs.select("doc_id", whole_text()).selectExpr(
+        "struct(doc_id, bigint(octet_length(text)) as n_bytes, monotonically_increasing_id() as row_no) as row", "text"
     )
-    return counted(texts.where(~is_long)).unionByName(long_counts)
+    row_type = texts.schema["row"].dataType.simpleString()
+
+    def count_or_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in text_slices(batches):
+            is_long = (pc.binary_length(rows["text"]).to_numpy() > chunk_size) & tokenizer.value.can_cut
+            if len(short := rows.filter(~is_long)):
+                yield short["row"], tokenizer.value.count(short["text"]), *[pa.nulls(len(short))] * 4
+            for place in np.flatnonzero(is_long).tolist():
+                chunks = list(tokenizer.value.cut(rows["text"][place].as_py(), chunk_size))
+                yield rows["row"].take([place] * len(chunks)), pa.nulls(len(chunks)), range(len(chunks)), *zip(*chunks)
+
+    def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in batches:
+            maps = tokenizer.value.state_maps(Chunk(**it) for it in rows.select(Chunk._fields).to_pylist())
+            yield rows["row"], rows["chunk_no"], list(map(_as_bytes, maps))
+
+    schema = f"row {row_type}, n_tokens bigint, chunk_no bigint, window string, entry_at int, exit_at int"
+    parts = stored(map_batches(texts, count_or_cut, schema))
+    counts = parts.where("chunk_no is null").select("row", "n_tokens")
+    if most_chunks := parts.agg(F.max("chunk_no") + 1).first()[0]:
+        chunks = parts.where("chunk_no is not null").repartition(shuffle_partitions(spark), "row", "chunk_no")
+        maps = map_batches(chunks, map_chunks, f"row {row_type}, chunk_no bigint, state_map binary")
+        counts = counts.unionByName(_composed(maps, most_chunks))
+    return counts.select("row.doc_id", "row.n_bytes", "n_tokens")

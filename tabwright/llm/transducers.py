@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from enum import IntEnum
 from functools import cache
 
@@ -18,6 +18,10 @@ Char = IntEnum("Char", "LETTER S_T_M_D R_V L E NUMBER OTHER APOSTROPHE SPACE BLA
 State = IntEnum("State", "START LETTERS NUMBERS OTHERS APOSTROPHE WANTS_E WANTS_L SPACE BLANK", start=0)
 CUT_HERE, CUT_BEFORE_PREVIOUS = 1, 2
 
+# A chunk's state map lists its passages: the state at its entry, the state at its exit, and the tokens emitted between.
+Passage = tuple[int, int, int]
+BETWEEN_PIECES = 0
+
 # The characters of the English contractions that the split pattern knows: 's 't 'm 'd 're 've 'll.
 NAMED_CHARS = {"'": Char.APOSTROPHE, " ": Char.SPACE, "l": Char.L, "e": Char.E}
 NAMED_CHARS |= dict.fromkeys("stmd", Char.S_T_M_D) | dict.fromkeys("rv", Char.R_V)
@@ -149,6 +153,7 @@ class MergeCounter:
                 raise ValueError("Every merge must make a new token out of earlier ones.")
             self._parts.append((number[left], number[right]))
             number[left + right] = len(self._parts) - 1
+        self._lengths = {token: len(spelling) for spelling, token in number.items()}
         self._merged = {parts: token for token, parts in enumerate(self._parts) if parts}
 
         self._children: dict[int, int] = {}
@@ -220,3 +225,44 @@ class MergeCounter:
             state_no = transition >> shift
             total += transition & mask
         return total - len(piece) * self._NOTHING_EMITTED
+
+    def _trace(self, piece: bytes) -> list[tuple[int, int, int]]:
+        """For each prefix of the piece, by its length: the bytes of its first and last token, and its count."""
+        trace, state_no, mask = [(0, 0, 0)], 0, (1 << self._EMITTED_BITS) - 1
+        for byte in piece:
+            transition = self._transitions.get(state_no << 8 | byte) or self._compile(state_no, byte)
+            state_no = transition >> self._EMITTED_BITS
+            last = self._lengths[memoryview(self._states[state_no]).cast("i")[-2]]
+            trace.append((trace[-last][0] or last, last, trace[-1][2] + (transition & mask) - self._NOTHING_EMITTED))
+        return trace
+
+    def _states_at(self, piece: bytes, seam: int, reach: int) -> dict[tuple[int, int], int]:
+        """The span of every token that could hold the byte at ``seam``, with a number that both chunks agree on."""
+        spans = []
+        for start in range(seam - reach, seam + 1):
+            node = 0
+            for end, byte in enumerate(piece[start : start + reach], start + 1):
+                if not (node := self._children.get(node << 8 | byte)):
+                    break
+                if end > seam and node in self._token_at:
+                    spans.append((start, end))
+        return {span: number for number, span in enumerate(spans, BETWEEN_PIECES + 1)}
+
+    def passages(self, piece: bytes, entry_at: int | None, exit_at: int | None, reach: int) -> Iterator[Passage]:
+        """The state map of a piece between two seams, which are more than the longest token's ``reach`` into it.
+
+        The state at a seam is the token that lies there, and it counts for the chunk after it. None stands for the
+        piece's own start or end. Passages that agree at every seam have only neighbours that BPE would leave side by
+        side, so exactly one chain of them leads through a whole piece.
+        """
+        entries = None if entry_at is None else self._states_at(piece, entry_at, reach)
+        exits = None if exit_at is None else self._states_at(piece, exit_at, reach)
+        ends = {end for _, end in exits} if exits else {len(piece)}
+        for start in {start for start, _ in entries} if entries else {0}:
+            trace = self._trace(piece[start : max(ends)])
+            for end in ends:
+                first, last, n_tokens = trace[end - start]
+                entered = entries.get((start, start + first)) if entries else BETWEEN_PIECES
+                left = exits.get((end - last, end)) if exits else BETWEEN_PIECES
+                if entered is not None and left is not None:
+                    yield entered, left, n_tokens - bool(exits)

@@ -1,5 +1,6 @@
 import json
 import random
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tabwright.llm import jobs
 from tabwright.llm.tables import DOCUMENTS
-from tabwright.llm.token_counts import CompiledTokenizer, count_tokens
+from tabwright.llm.token_counts import CompiledTokenizer, compose, count_tokens
 from tabwright.llm.tokenizer_files import tokenizer_path
 from tabwright.llm.transducers import MergeCounter
 from tests.helpers import assert_same_rows, read_rows
@@ -54,6 +55,45 @@ def test_chunks_compose_wherever_they_are_cut(spark, path, library_count, chunk_
     assert_same_rows(counts.collect(), [(no, len((text or "").encode()), library_count(text)) for no, text in rows])
 
 
+def unbroken_texts():
+    """Runs of one kind of character, which the split pattern leaves whole, alone and after one another."""
+    chance = random.Random(1)
+    runs = [unit * (700 // len(unit)) for unit in ("x", "ab", "=", "0", " ", "\n", "中", "ÃÂ", "<|endoftext|>")]
+    runs += ["".join(chance.choices(alphabet, k=900)) for alphabet in ("etaoinshr", "0123456789", "-=_.", "é中文😀")]
+    return runs + ["".join(run[: chance.randrange(500)] for run in chance.sample(runs, 4)) for _ in range(12)]
+
+
+@pytest.mark.parametrize("chunk_size", [7, 131, 400])
+def test_state_maps_compose_in_any_grouping_also_inside_a_piece(path, library_count, chunk_size):
+    def by_halves(maps):
+        middle = len(maps) // 2
+        return compose(by_halves(maps[:middle]), by_halves(maps[middle:])) if middle else maps[0]
+
+    tokenizer = CompiledTokenizer(Path(path).read_text())
+    for text in unbroken_texts() + ["".join(tricky_texts(60, 30))]:
+        maps = tokenizer.state_maps(tokenizer.cut(text, chunk_size))
+        assert reduce(compose, maps) == by_halves(maps) == [(0, 0, library_count(text))]
+
+
+def test_a_chunk_without_white_space_counts_its_own_tokens_for_each_entry_state(path, library_count):
+    tokenizer = CompiledTokenizer(Path(path).read_text())
+    _, middle, _ = tokenizer.state_maps(tokenizer.cut("x" * 3000, 1000))
+    assert len({entered for entered, _, _ in middle}) > 1
+    assert all(abs(n_tokens - library_count("x" * 1000)) <= 4 for _, _, n_tokens in middle)
+
+
+def test_the_table_is_read_once(spark, path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, ODD_TEXTS).select("doc_id", "text")
+    assert len(count_tokens(docs.mapInArrow(watched, docs.schema), path).collect()) == n_read.value == len(ODD_TEXTS)
+
+
 def test_empty_table_and_unsuitable_tokenizer(spark, path):
     assert count_tokens(documents(spark, []), path).collect() == []
     with pytest.raises(ValueError, match="byte-level"):
