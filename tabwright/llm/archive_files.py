@@ -89,22 +89,45 @@ def _open_member(record: bytes, level: int) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
+def _in_units(members: Iterable[bytes], unit: int) -> Iterator[bytes]:
+    """Join open members into one row per ``unit`` bytes. Empty members make up the rows for one that spans several."""
+    pending, n_bytes = [], 0
+    for member in members:
+        pending.append(member)
+        n_units, n_bytes = divmod(n_bytes + len(member) + 1, unit)
+        if n_units:
+            yield b"\0".join(pending)
+            yield from [_open_member(b"", 1)] * (n_units - 1)
+            pending = []
+    if pending:
+        yield b"\0".join(pending)
+
+
 def write_records(
-    rows: DataFrame, folder: str, suffix: str, serialize: Callable[[Iterator[dict]], Iterator[bytes]], level: int
+    rows: DataFrame,
+    folder: str,
+    suffix: str,
+    serialize: Callable[[Iterator[dict]], Iterator[bytes]],
+    level: int,
+    file_bytes: int | None = None,
 ) -> None:
-    """Write one file per task into a new folder, each record as a gzip member of its own, as replay tools expect.
+    """Write files into a new folder, each record as a gzip member of its own, as replay tools expect.
+
+    A task starts another file after the record that reaches ``file_bytes``; without them it writes just one.
 
     Spark has no writer for raw bytes, but its text writer passes them through and commits the files safely. It
-    ends each row with a separator, for which the member's own closing zero byte is used.
+    ends each row with a separator, for which the member's own closing zero byte is used. It can limit a file
+    only by its rows, so these are made to stand for equally many bytes.
     """
+    unit = min(SLICE_BYTES, file_bytes or SLICE_BYTES)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = (batch[at : at + ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
         records = serialize(row for run in runs for row in run.to_pylist())
-        return _as_columns((_open_member(record, level),) for record in records)
+        return _as_columns((row,) for row in _in_units((_open_member(record, level) for record in records), unit))
 
     lines = map_batches(rows, members, "member binary").select(F.col("member").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
+    lines.write.option("maxRecordsPerFile", (file_bytes or 0) // unit).text(folder, compression="none", lineSep="\0")
     for name in files.list_names(rows.sparkSession, folder):
         if name.endswith(".txt"):
             path = files.join(folder, name)

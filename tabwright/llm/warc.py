@@ -88,9 +88,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path, "*.{warc,warc.gz}", parse_warc, SCHEMA)
 
 
-def write_warc(records: DataFrame, folder: str, level: int = 3) -> None:
-    """Write records as ``.warc.gz`` files into a new folder. Null fields are left out; a null payload is empty."""
-    write_records(records.select(*FIELDS, "http_headers", "payload"), folder, ".warc.gz", _serialize, level)
+def write_warc(records: DataFrame, folder: str, level: int = 3, file_bytes: int = 10**9) -> None:
+    """Write records as ``.warc.gz`` files into a new folder. Null fields are left out; a null payload is empty.
+
+    A file ends with the record that reaches ``file_bytes``, by default the size that the WARC standard recommends.
+    """
+    write_records(records.select(*FIELDS, "http_headers", "payload"), folder, ".warc.gz", _serialize, level, file_bytes)
 
 
 def _name_based_id(*parts: Column | str) -> Column:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import uuid
 import zlib
 
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arc import parse_arc, read_arc
 from tabwright.llm.archive_files import ArchiveError
-from tabwright.llm.warc import as_warc_records, convert_arc, parse_warc, read_warc, resolved_captures, with_revisits
+from tabwright.llm.warc import (
+    as_warc_records,
+    convert_arc,
+    parse_warc,
+    read_warc,
+    resolved_captures,
+    with_revisits,
+    write_warc,
+)
 from tabwright.runtime import local_table
 from tests.helpers import assert_same_rows
 
@@ -127,3 +136,16 @@ def test_revisits_are_resolved_also_when_repeated_or_without_their_original(spar
     expected = [("a", 4, digest, "response", None), (None, None, digest, "revisit", None)]
     captures = resolved_captures(local_table(spark, records, schema), F.col("url"))
     assert_same_rows(captures.collect(), expected + [("b", 4, digest, "revisit", "a")] * 3)
+
+
+@pytest.mark.parametrize("file_bytes, sizes", [(20_000, [3000] * 40 + [70_000, 0, 5]), (8 << 20, [1 << 20] * 20)])
+def test_one_task_rolls_its_files_over_by_size(spark, tmp_path, file_bytes, sizes):
+    payloads = [random.Random(no).randbytes(size) for no, size in enumerate(sizes)]
+    captures = [record("ftp://a.test/ 10.0.0.1 19961104142106 no-type", payload) for payload in payloads]
+    (tmp_path / "one.arc").write_bytes(b"".join([VERSION_1[0], *captures]))
+    records, folder = as_warc_records(read_arc(spark, str(tmp_path))), tmp_path / "warc"
+    write_warc(records.where("record_type != 'warcinfo'"), str(folder), file_bytes=file_bytes)
+
+    written = [path.stat().st_size for path in folder.glob("part-*.warc.gz")]
+    assert len(written) > 2 and max(written) < file_bytes + max(sizes) + 1000
+    assert [row.payload for row in read_warc(spark, str(folder)).orderBy("file", "record_no").collect()] == payloads
