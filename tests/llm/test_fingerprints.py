@@ -1,4 +1,7 @@
+from itertools import combinations
+
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tabwright.llm import fingerprints
@@ -18,6 +21,21 @@ def plain_difference(left, right):
     return body + 4 * sum(min(step, 8) for step in steps)
 
 
+def plain_counts(data):
+    counts = [0] * 128
+    for start in range(len(data)):
+        window = data[start : start + 5].ljust(5, b"\0")
+        for triplet in ((0, *others) for others in combinations(range(1, 5), 2)):
+            value = sum(window[place] * 256**place for place in triplet)
+            counts[value * (xxhash.xxh64_intdigest(bytes(triplet)) | 1) % 2**64 // 2**57] += 1
+    return counts
+
+
+def test_buckets_count_as_a_loop_over_all_triplets_does():
+    for data in [bytes(range(256)), *[(text or "").encode() for _, text in ODD_TEXTS]]:
+        assert bucket_counts(data).tolist() == plain_counts(data)
+
+
 def test_every_byte_of_a_long_text_counts(monkeypatch):
     data = prose(0, 9000).encode()
     counts = bucket_counts(data)
