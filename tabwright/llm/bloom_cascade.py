@@ -66,7 +66,7 @@ class BloomCascade:
     levels: tuple[BloomLevel, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> BloomCascade:
+    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: float = MAX_CASCADE_BYTES) -> BloomCascade:
         """Build on two tables with the column ``key``. Repeats count once, and a null key is never listed."""
         flagged = listed.selectExpr("key", "true as listed").union(universe.selectExpr("key", "false as listed"))
         in_doubt = flagged.where("key is not null").groupBy("key").agg(F.bool_or("listed").alias("listed"))

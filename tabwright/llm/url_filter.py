@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade, CascadeTooLargeError
 from tabwright.llm.rows import unpacked, whole_row
-from tabwright.runtime import lookup_table, stored
+from tabwright.runtime import Scratch, stored
 
 URL_PATTERN = r"://([^/?#]*)([^?#]*)"
 
@@ -53,19 +56,49 @@ def _candidates(max_labels: int, path_lengths: list[int]) -> Column:
     return F.flatten(F.transform(hosts, lambda host: F.transform(lengths, lambda length: candidate(host, length))))
 
 
-def _decide_by_cascade(urls: DataFrame, listed: DataFrame, max_bytes: int) -> DataFrame:
-    universe = urls.select(F.explode("candidates.key").alias("key"))
-    is_rule = BloomCascade.build(listed, universe, max_bytes)
-    is_block = BloomCascade.build(listed.where("blocks"), listed, max_bytes)
-    longest = F.array_max(F.filter("candidates", lambda candidate: is_rule.contains(candidate["key"])))
-    return urls.withColumn("rule", longest["key"]).withColumn("blocks", is_block.contains(F.col("rule")))
+class _Share(NamedTuple):
+    """The keys whose hash leaves ``remainder`` when divided by ``divisor``."""
 
+    divisor: int = 1
+    remainder: int = 0
 
-def _decide_by_join(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    fitting = urls.select("candidates").distinct().select("candidates", F.inline("candidates")).join(listed, "key")
-    longest = fitting.groupBy("candidates").agg(F.max(F.struct("total", "of_host", "key", "blocks")).alias("best"))
-    decided = longest.select("candidates", F.col("best.key").alias("rule"), "best.blocks")
-    return urls.join(lookup_table(decided), "candidates", "left")
+    def has(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.divisor)) == self.remainder
+
+    def halves(self) -> tuple[_Share, _Share]:
+        return _Share(2 * self.divisor, self.remainder), _Share(2 * self.divisor, self.remainder + self.divisor)
+
+
+def _best_rules(listed: DataFrame, universe: DataFrame, max_bytes: int, share: _Share = _Share()) -> Iterator[Column]:
+    """The longest of the ``candidates`` that is a rule, once for each share of the keys whose cascades fit."""
+    rules, keys = (table.where(share.has(F.col("key"))) for table in (listed, universe))
+    if not (n_rules := rules.count()):
+        return
+    room = max_bytes if n_rules > 1 else math.inf
+    try:
+        is_rule = BloomCascade.build(rules, keys, room)
+        is_block = BloomCascade.build(rules.where("blocks"), rules, room)
+    except CascadeTooLargeError:
+        universe = universe if share.divisor > 1 else stored(universe.distinct())
+        for half in share.halves():
+            yield from _best_rules(listed, universe, max_bytes, half)
+    else:
+        fitting = F.filter("candidates", lambda it: share.has(it["key"]) & is_rule.contains(it["key"]))
+        yield F.array_max(F.transform(fitting, lambda it: it.withField("blocks", is_block.contains(it["key"]))))
+
+
+def _decide(urls: DataFrame, listed: DataFrame, max_bytes: int) -> DataFrame:
+    """Add the ``best`` rule. The rows are stored between shares, so that no task is sent the cascades of two."""
+    shares = _best_rules(listed, urls.select(F.explode("candidates.key").alias("key")), max_bytes)
+    decided = urls.withColumn("best", next(shares, F.lit(None).cast("struct<key: string, blocks: boolean>")))
+    with Scratch(urls.sparkSession) as scratch:
+        so_far = None
+        for best in shares:
+            earlier, so_far = so_far, scratch.store(decided)
+            if earlier:
+                scratch.free(earlier)
+            decided = so_far.withColumn("best", F.greatest("best", best))
+        return stored(decided) if so_far else decided
 
 
 def judge_urls(
@@ -78,7 +111,8 @@ def judge_urls(
     listed with both verdicts blocks. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     Rules are looked up in Bloom filter cascades over all keys of ``pages``, which is read twice and must not change
-    meanwhile. A list of millions of rules that outgrows ``max_cascade_bytes`` is joined instead, to the same effect.
+    meanwhile. A list of millions of rules is halved by a hash until each cascade fits ``max_cascade_bytes`` or holds
+    one rule. Every further share costs one more pass over the rows, and still no join.
 
     A null URL, or one without ``://``, has an empty host and path. A rule with a null host or verdict is ignored,
     and a null path is empty. Every row comes back, repeats too; the four columns replace any of the same name.
@@ -87,9 +121,6 @@ def judge_urls(
     max_labels, lengths = listed.agg(F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
     urls = pages.select(whole_row(pages), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("candidates", _candidates(max_labels or 1, sorted(lengths)))
-    try:
-        decided = _decide_by_cascade(urls, listed, max_cascade_bytes)
-    except CascadeTooLargeError:
-        decided = _decide_by_join(urls, listed)
+    decided = _decide(urls, listed, max_cascade_bytes).selectExpr("*", "best.key as rule", "best.blocks")
     verdict = F.when(F.col("rule").isNull(), default).when(F.col("blocks"), "block").otherwise("allow")
     return unpacked(decided, {name: F.col(name) for name in ("host", "path", "rule")} | {"verdict": verdict})

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def test_cascade_is_exact_on_its_universe_where_one_filter_is_not(spark):
 
 
 @pytest.mark.parametrize("max_cascade_bytes", [MAX_CASCADE_BYTES, 0])
-def test_longest_rule_wins_with_and_without_room_for_a_cascade(spark, max_cascade_bytes):
+def test_longest_rule_wins_in_one_cascade_and_in_one_per_rule(spark, max_cascade_bytes):
     odd_rules = [("allow", "Both.test", None), ("block", "both.test", ""), ("block", None, "/"), (None, "org", "/")]
     rules = local_table(spark, [*jobs.URL_RULES, *jobs.URL_RULES, *odd_rules], RULES)
     pages = local_table(spark, [(url, 1, 2, 3) for url, *_ in JUDGED], "url string, Host int, row int, candidates int")
@@ -47,6 +49,27 @@ def test_longest_rule_wins_with_and_without_room_for_a_cascade(spark, max_cascad
     assert_same_rows(judged.drop("row", "candidates").collect(), JUDGED)
 
 
+def test_a_list_that_outgrows_one_cascade_is_judged_as_by_a_loop_and_never_joined(spark, monkeypatch):
+    chance = random.Random(0)
+
+    def site(n_labels, n_folders):
+        return ".".join(chance.choices("abcdef", k=n_labels)), "/" + "/".join(chance.choices("xyz", k=n_folders))
+
+    listed = {site(chance.randint(2, 3), chance.randint(0, 2)): chance.choice(["allow", "block"]) for _ in range(150)}
+    sites = [site(4, 3) for _ in range(500)]
+
+    def plain_verdict(host, path):
+        fitting = [rule for rule in listed if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        return host, path, best and "".join(best), listed.get(best, "allow")
+
+    rules = local_table(spark, [(verdict, *rule) for rule, verdict in listed.items()], RULES)
+    pages = local_table(spark, [(f"http://{host}{path}",) for host, path in sites], "url string")
+    monkeypatch.setattr(type(pages), "join", None)
+    judged = judge_urls(pages, rules, max_cascade_bytes=len(listed))
+    assert_same_rows(judged.drop("url").collect(), [plain_verdict(*it) for it in sites])
+
+
 def test_empty_tables(spark):
     pages, rules = local_table(spark, [("http://a.net/",)], "url string"), local_table(spark, jobs.URL_RULES, RULES)
     assert judge_urls(pages.limit(0), rules).collect() == []
