@@ -15,7 +15,7 @@ from tabwright.llm.merkle import MerkleManifest
 from tabwright.llm.mixing import Mix, mix_sources
 from tabwright.llm.neighbours import nearest_of_same_length
 from tabwright.llm.packing import assemble_sequences, pack
-from tabwright.llm.quality import QualityClassifier
+from tabwright.llm.quality import QualityClassifier, with_sites
 from tabwright.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.token_ids import token_pieces
@@ -34,6 +34,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2048, 0
 PHRASES_PER_LANGUAGE = 2000
+MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*+>"
 
 
 def _quality_classifier(spark: SparkSession, source: Source) -> QualityClassifier:
@@ -133,6 +134,17 @@ def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
     return _quality_classifier(spark, source).score(read_table(spark, source, DOCUMENTS))
 
 
+def page_quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each page's chance of being good, from its text without markup, its host and the first folder of its path.
+
+    Pages have no labels, so the text model is learnt from the labelled documents.
+    """
+    text = F.trim(F.regexp_replace(F.regexp_replace("html", MARKUP, " "), r"\s+", " "))
+    pages = read_table(spark, source, PAGES).select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    labels, docs = read_table(spark, source, LABELS), read_table(spark, source, DOCUMENTS)
+    return QualityClassifier(labels, labelled_docs=docs).score(with_sites(pages)).withColumnRenamed("doc_id", "page_id")
+
+
 def similar_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's component and number of links, at a similarity of 0.9 on three-word shingles."""
     return JaccardJoin(width=3, threshold=0.9).components(read_table(spark, source, DOCUMENTS))

@@ -1,6 +1,6 @@
 """Scoring quality by hierarchical empirical Bayes.
 
-A logistic model on text statistics gives each document's evidence. The prior that this evidence meets comes from
+A logistic model on a text's statistics and words gives its evidence. The prior that this evidence meets comes from
 the other documents under the same path, shrunk toward the rest of the host, which is shrunk toward the whole corpus.
 How far each level is trusted is estimated from how much paths and hosts really differ (Jewell 1975).
 """
@@ -8,6 +8,7 @@ How far each level is trusted is estimated from how much paths and hosts really
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import Columns, map_texts, split_words, whole_text
+from tabwright.llm.batches import Columns, map_texts, whole_text
 from tabwright.llm.rows import content_key, unpacked, whole_row, without_keys
 from tabwright.llm.url_filter import url_host, url_path
+from tabwright.llm.word_evidence import WordEvidence, text_cells
 from tabwright.runtime import lookup_table, stored
 
 # The kinds of bytes whose shares of a text are features.
@@ -37,18 +39,19 @@ MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 1.0, 1e9
 MIN_PRIOR = 1e-4
 
 
-def text_features(texts: pa.StringArray) -> Columns:
-    """Per text, the square roots of the shares in ``BYTE_KINDS`` and ``WORD_FEATURES``; null if it has no word."""
-    words = split_words(texts)
+def text_features(texts: pa.StringArray, words: WordEvidence) -> Columns:
+    """Per text, the roots of the shares in ``BYTE_KINDS`` and ``WORD_FEATURES``, then its words' evidence, or null."""
 
-    def features(text: bytes, codes: np.ndarray) -> np.ndarray:
+    def features(text: bytes, codes: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> np.ndarray | None:
+        if not len(codes):
+            return None
         byte_shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _IS_OF_KIND / len(text)
-        counts, lines = np.unique(codes, return_counts=True)[1], text.split(b"\n")
         word_shares = np.array([len(counts), counts.max(), np.count_nonzero(codes[1:] == codes[:-1])]) / len(codes)
-        return np.sqrt([*byte_shares, *word_shares, 1 - len(set(lines)) / len(lines), len(codes) ** -0.5])
+        lines = text.split(b"\n")
+        roots = np.sqrt([*byte_shares, *word_shares, 1 - len(set(lines)) / len(lines), len(codes) ** -0.5])
+        return np.append(roots, words.of(cells)).astype(np.float32)
 
-    each = zip(texts.cast(pa.binary()).to_pylist(), np.split(words.codes, words.offsets[1:-1]))
-    return [[features(text, codes).astype(np.float32) if len(codes) else None for text, codes in each]]
+    return [[features(text, *own) for text, own in zip(texts.cast(pa.binary()).to_pylist(), text_cells(texts))]]
 
 
 def _newton_weights(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -78,15 +81,29 @@ def _chance(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def _fit_evidence(described: DataFrame, labels: DataFrame, max_rows: int) -> tuple[Column, float]:
-    """The log likelihood ratio of good to bad as an expression on ``features``, and the labels' share of good."""
+def _seeded_sample(table: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the smallest hashes. No more than about twice as many are sorted."""
+    hashed = stored(table.select(F.pmod(F.xxhash64("*"), F.lit(1 << 40)).alias("draw"), "*"))
+    drawn = hashed.where(F.col("draw") / (1 << 40) * hashed.count() < 2 * max_rows)
+    return drawn.orderBy(*hashed.columns).limit(max_rows).drop("draw")
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``target`` for a sample of the labelled ids. No other text is shuffled."""
     verdicts = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    examples = described.where("features is not null").select("key", "key.doc_id", "features").distinct()
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 40)).alias("draw")
-    labelled = stored(examples.join(verdicts, "doc_id").select(draw, "features", "target"))
-    drawn = labelled.where(F.col("draw") / (1 << 40) * labelled.count() < 2 * max_rows)
-    sample = drawn.orderBy(*labelled.columns).limit(max_rows).toArrow()
+    chosen = _seeded_sample(docs.select("doc_id").distinct().join(verdicts, "doc_id"), max_rows)
+    return stored(docs.select("doc_id", whole_text()).join(lookup_table(chosen), "doc_id"))
+
 
+def _describer(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What replaces a table's ``text`` by its ``features``, with the words weighed on these examples."""
+    words = examples.sparkSession.sparkContext.broadcast(WordEvidence.fit(examples))
+    return lambda table: map_texts(table, lambda texts: text_features(texts, words.value), "features array<float>")
+
+
+def _fit_evidence(described: DataFrame, max_rows: int) -> tuple[Column, float]:
+    """The log likelihood ratio of good to bad as an expression on ``features``, and the labels' share of good."""
+    sample = _seeded_sample(described.where("features is not null").distinct(), max_rows).toArrow()
     targets = sample["target"].to_numpy()
     if len(set(targets)) < 2:
         return F.when(F.col("features").isNotNull(), 0.0), 1 - MIN_PRIOR
@@ -183,7 +200,8 @@ class QualityClassifier:
     """Scores tables with ``doc_id``, ``text`` and the two columns that ``host`` and ``path`` name.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad) for some documents. The text model is fitted on a seeded
-    sample of at most ``max_fit_rows`` of them; the site statistics cover all documents.
+    sample of at most ``max_fit_rows`` of them; the site statistics cover all documents. If the labels belong to
+    another table than the one that is scored, ``labelled_docs`` names it.
 
     A text without words scores 0. A null host or path is the empty one. Null ids are scored but match no label;
     other label values are ignored and repeated ones averaged. Unless the labels hold both classes there is no
@@ -196,6 +214,7 @@ class QualityClassifier:
     path: str = "path"
     threshold: float = 0.5
     max_fit_rows: int = 100_000
+    labelled_docs: DataFrame | None = None
 
     def _key(self) -> Column:
         return content_key(self.host, self.path, "text")
@@ -203,9 +222,10 @@ class QualityClassifier:
     def _scored(self, docs: DataFrame) -> DataFrame:
         host, path = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (self.host, self.path))
         texts = docs.select(self._key(), host.alias("host"), path.alias("path"), whole_text())
-        described = stored(map_texts(texts, text_features, "features array<float>"))
-        evidence, base_rate = _fit_evidence(described, self.labels, self.max_fit_rows)
-        scored = described.select("key", "host", "path", evidence.alias("evidence"))
+        examples = _labelled_texts(self.labelled_docs or docs, self.labels, self.max_fit_rows)
+        describe = _describer(examples)
+        evidence, base_rate = _fit_evidence(describe(examples), self.max_fit_rows)
+        scored = stored(describe(texts)).select("key", "host", "path", evidence.alias("evidence"))
         scored = scored.withColumn("text_quality", _chance(F.col("evidence") + _log_odds(F.lit(base_rate))))
         quality = F.coalesce(_chance(F.col("evidence") + _log_odds(F.col("prior"))), F.lit(0.0))
         return with_site_priors(scored).withColumns({"quality": quality, "keep": quality >= self.threshold})

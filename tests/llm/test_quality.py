@@ -1,9 +1,15 @@
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tabwright.llm import jobs
 from tabwright.llm.quality import QualityClassifier, with_site_priors, with_sites
-from tabwright.llm.tables import DOCUMENTS, LABELS
+from tabwright.llm.tables import DOCUMENTS, LABELS, PAGES
+from tabwright.llm.word_evidence import N_BUCKETS, N_FOLDS, WordEvidence, text_cells
 from tabwright.runtime import local_table
 from tabwright.sources.tables import read_table
 from tests.helpers import assert_same_rows
@@ -38,6 +44,60 @@ def test_sparse_sites_shrink_toward_their_host_and_sparse_hosts_toward_the_corpu
     assert abs(posterior - own) < 0.3 * abs(host - own)
 
 
+def test_priors_are_those_of_a_regression_on_all_other_rows(spark):
+    random, rows = np.random.default_rng(1), []
+    for host in "abcdef":
+        of_host = random.normal(0.5, 0.1)
+        for path, of_path in enumerate(random.normal(of_host, 0.1, random.integers(1, 6))):
+            rows += [(host, f"/{path}/", value) for value in random.normal(of_path, 0.2, random.integers(1, 14))]
+    hosts, paths, values = map(np.array, zip(*rows))
+    same_row, same_host = np.eye(len(rows)), hosts[:, None] == hosts
+    levels = same_row, same_host & (paths[:, None] == paths), same_host
+
+    # The three variances are those under which each level's sum of squares is as expected.
+    forms = [same / same.sum(axis=1) - 1 / len(rows) for same in levels]
+    expected = [[np.trace(form @ same) for same in levels] for form in forms]
+    within, of_paths, of_hosts = np.linalg.solve(expected, [values @ form @ values for form in forms])
+    shared = of_paths * levels[1] + of_hosts * same_host
+
+    def predicted(covariances, seen):
+        among_seen = (shared + within * same_row)[seen][:, seen]
+        return values.mean() + covariances[seen] @ np.linalg.solve(among_seen, values[seen] - values.mean())
+
+    table = local_table(spark, rows, "host string, path string, text_quality double")
+    found, everything = with_site_priors(table).toPandas().set_index("text_quality").loc[values], slice(None)
+    assert list(found.prior) == pytest.approx([predicted(row, own == 0) for row, own in zip(shared, same_row)])
+    assert list(found.path_quality) == pytest.approx([predicted(row, everything) for row in shared])
+    assert list(found.host_quality) == pytest.approx([predicted(of_hosts * row, everything) for row in same_host])
+
+
+def test_word_evidence_is_that_of_plain_counts_over_the_other_folds(spark):
+    targets = {prose(no, 5 + no, vocabulary=60 + 40 * (no % 2)): float(no % 2) for no in range(40)}
+
+    def plain_evidence(text):
+        bad, good = counts = Counter(), Counter()
+        for other, target in targets.items():
+            if xxh3_64_intdigest(other.encode()) % N_FOLDS != xxh3_64_intdigest(text.encode()) % N_FOLDS:
+                counts[int(target)].update({xxh3_64_intdigest(word) % N_BUCKETS for word in other.encode().split()})
+        share = (good.total() + 1) / (good.total() + bad.total() + 2)
+        buckets = [xxh3_64_intdigest(word) % N_BUCKETS for word in set(text.encode().split())]
+        odds = [(good[bucket] + 2 * share) / (bad[bucket] + 2 * (1 - share)) for bucket in buckets]
+        return np.mean(np.log(odds)) - math.log(share / (1 - share))
+
+    examples = local_table(spark, [*targets.items(), *list(targets.items())[:5]], "text string, target double")
+    words, texts = WordEvidence.fit(examples), [*targets, "never seen"]
+    found = [words.of(cells) for _, _, cells in text_cells(pa.array(texts))]
+    assert found == pytest.approx(list(map(plain_evidence, texts)), abs=1e-5)
+
+
+def test_words_tell_apart_texts_of_the_same_shape(spark):
+    # The made-up junk differs from the good texts in nothing but its vocabulary.
+    rows = [(no, prose(no, 60, vocabulary=400).replace("w", "vw"[no % 2])) for no in range(200)]
+    labels = local_table(spark, [(no, no % 2) for no in range(100)], "doc_id bigint, quality int")
+    kept = QualityClassifier(labels, host="source", path="size").keep_good(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 200, 2))
+
+
 def test_the_site_decides_where_the_text_does_not(spark):
     # The shouting texts are made-up junk. One text is labelled good as often as bad.
     good, junk = [prose(no, 80) for no in range(60)], [prose(no, 80).upper().replace(" ", "!! ") for no in range(60)]
@@ -62,3 +122,11 @@ def test_job_scores_every_document(spark, small_tables):
     scores = jobs.quality_scores(spark, small_tables).toPandas()
     assert sorted(scores.doc_id) == list(range(200)) and scores.quality.between(0, 1).all()
     assert 0.75 < scores.keep.mean() < 0.95
+
+
+def test_pages_are_scored_under_their_own_hosts_and_paths(spark, small_tables):
+    scores = jobs.page_quality_scores(spark, small_tables).toPandas().set_index("page_id")
+    pages = with_sites(read_table(spark, small_tables, PAGES)).toPandas().set_index("page_id")
+    assert sorted(scores.index) == sorted(pages.index) and scores.quality.between(0, 1).all()
+    assert scores.host_quality.groupby(pages.host).nunique().max() == 1
+    assert scores.path_quality.groupby([pages.host, pages.path]).nunique().max() == 1
