@@ -8,7 +8,7 @@ that cannot matter out of the shuffles. Neither the size of the broadcast nor th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import Columns, map_batches, split_words, text_slices, whole_text
+from tabwright.llm.batches import SLICE_BYTES, Columns, map_batches, split_words, text_slices, whole_text
 from tabwright.llm.block_lookup import each_block
 from tabwright.llm.key_filter import KeyFilter
 from tabwright.llm.packed_counts import (
@@ -35,6 +35,7 @@ from tabwright.llm.packed_counts import (
     map_shards,
     packed,
     packed_run,
+    rough_order,
     shards_of,
     unpacked,
     unpacked_run,
@@ -45,11 +46,13 @@ from tabwright.runtime import Scratch, shuffle_partitions, stored
 # No word is empty, so this cannot be mistaken for one.
 END_TOKEN = ""
 HEAD_SIZE = 1_000_000
+WORDS_PER_BLOCK = SLICE_BYTES // 16
 
 
-def word_keys(words: Sequence[str]) -> np.ndarray:
+def word_keys(words: Sequence[str] | pa.StringArray) -> np.ndarray:
     """The keys under which the tree holds these words."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words)).view(np.int64)
+    spellings = pa.array(words).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
 
 
 class _Sequences(NamedTuple):
@@ -61,8 +64,8 @@ class _Sequences(NamedTuple):
     length: int = 1
 
     def within(self, known: KeyFilter) -> _Sequences:
-        is_possible = self.is_possible.copy()
-        is_possible[self.is_possible] = known.may_hold(self.keys[self.is_possible])
+        is_possible, places = self.is_possible.copy(), np.flatnonzero(self.is_possible)
+        is_possible[places] = known.may_hold(self.keys[places])
         return self._replace(is_possible=is_possible)
 
     def extended(self) -> _Sequences:
@@ -87,7 +90,7 @@ class _Tokens(NamedTuple):
     def of(cls, texts: pa.StringArray) -> _Tokens:
         words = split_words(pc.ascii_lower(texts))
         places = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-        keys = word_keys([*words.distinct.to_numpy(zero_copy_only=False), END_TOKEN])
+        keys = np.append(word_keys(words.distinct), word_keys([END_TOKEN]))
         return cls(keys, places, words.offsets + np.arange(len(words.offsets)))
 
     def sequences(self) -> _Sequences:
@@ -104,14 +107,6 @@ def _stored_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
         yield _Tokens(*[unpacked(block[name].as_py()) for name in _Tokens._fields])
 
 
-def _count_words(blocks: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for tokens in _stored_tokens(batches):
-            yield tokens.keys, np.bincount(tokens.places)
-
-    return map_batches(blocks, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and for each of those a place where it occurs."""
     numbers, distinct = pd.factorize(keys)
@@ -120,11 +115,34 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, places
 
 
-def _merged(runs: list[np.ndarray]) -> np.ndarray:
-    """The rows ``context``, ``suffix`` and ``n`` of several runs, with each sequence once."""
-    contexts, suffixes, counts = np.concatenate(runs, axis=1)
-    numbers, places = _distinct(sequence_keys(contexts, suffixes))
-    return np.stack([contexts[places], suffixes[places], np.bincount(numbers, counts).astype(np.int64)])
+def _shard_totals(rows: Iterator[dict], key_of: Callable[..., np.ndarray]) -> np.ndarray:
+    """Merge runs whose last row is a count, and whose other rows give the key."""
+
+    def merged(runs: list[np.ndarray]) -> np.ndarray:
+        *parts, counts = np.concatenate(runs, axis=1)
+        numbers, places = _distinct(key_of(*parts))
+        return np.stack([*(part[places] for part in parts), np.bincount(numbers, counts).astype(np.int64)])
+
+    runs, n_unmerged = [], 0
+    for row in rows:
+        runs.append(row["run"])
+        if (n_unmerged := n_unmerged + row["run"].shape[1]) > KEYS_IN_MEMORY:
+            runs, n_unmerged = [merged(runs)], 0
+    return merged(runs)
+
+
+def _count_words(blocks: DataFrame) -> DataFrame:
+    n_shards = count_shards(blocks.sparkSession, blocks.count() * WORDS_PER_BLOCK)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tokens in _stored_tokens(batches):
+            keys = tokens.keys[order := rough_order(tokens.keys)]
+            yield dealt_runs(shards_of(keys, n_shards), keys, np.bincount(tokens.places)[order])
+
+    def add_up(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
+        yield _shard_totals(rows, lambda keys: keys)
+
+    return map_shards(map_batches(blocks, count, RUN_SCHEMA), add_up, "key bigint, n bigint", n_shards)
 
 
 def _count_extensions(blocks: DataFrame, frequent: Sequence[Broadcast], min_count: int, n_shards: int) -> DataFrame:
@@ -139,17 +157,12 @@ def _count_extensions(blocks: DataFrame, frequent: Sequence[Broadcast], min_coun
             ends = np.flatnonzero(sequences.is_possible)
             numbers, places = _distinct(sequences.keys[ends])
             # Equal contexts side by side take next to no room.
-            order = np.argsort(shorter[ends[places] - 1])
+            order = rough_order(shorter[ends[places] - 1])
             ends, counts = ends[places[order]], np.bincount(numbers)[order]
             yield dealt_runs(shards_of(sequences.keys[ends], n_shards), shorter[ends - 1], shorter[ends], counts)
 
     def add_up(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
-        runs, n_unmerged = [], 0
-        for row in rows:
-            runs.append(row["run"])
-            if (n_unmerged := n_unmerged + row["run"].shape[1]) > KEYS_IN_MEMORY:
-                runs, n_unmerged = [_merged(runs)], 0
-        totals = _merged(runs)
+        totals = _shard_totals(rows, sequence_keys)
         contexts, suffixes, counts = totals[:, totals[2] >= min_count]
         yield sequence_keys(contexts, suffixes), contexts, suffixes, counts
 
@@ -172,6 +185,10 @@ class _Weights:
     def index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The two rows of values for places in ``index``, with zeros for -1."""
+        return self.values.take(places, axis=0).T
+
 
 def _least_count_in_head(weights: DataFrame, size: int) -> int:
     # Counts that add up to N take fewer than sqrt(2 N) different values.
@@ -191,9 +208,10 @@ def _ask(rows: pa.RecordBatch, head: _Weights, known: KeyFilter, depth: int, n_s
     sequences, text_of = tokens.sequences(), np.repeat(np.arange(len(rows)), np.diff(tokens.offsets))
     keys, text_nos, places = sequences.keys, text_of, head.index.get_indexer(tokens.keys)[tokens.places]
     while True:
-        texts, sums = _text_totals(text_nos, head.values[places].T)
+        texts, sums = _text_totals(text_nos, head.at(places))
         totals[:, texts] += sums
-        rest.append((keys[places < 0], text_nos[places < 0]))
+        missing = np.flatnonzero(places < 0)
+        rest.append((keys[missing], text_nos[missing]))
         if sequences.length > depth:
             break
         sequences = sequences.extended()
@@ -202,10 +220,11 @@ def _ask(rows: pa.RecordBatch, head: _Weights, known: KeyFilter, depth: int, n_s
         places = head.index.get_indexer(keys)
 
     keys, text_nos = np.concatenate(rest, axis=1)
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    pairs, counts = np.unique(numbers * len(rows) + text_nos, return_counts=True)
-    keys = distinct[pairs // len(rows)]
-    runs = dealt_runs(shards_of(keys, n_shards), keys, pairs % len(rows), counts)
+    order = rough_order(keys)
+    keys, text_nos = keys[order], text_nos[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=0) | np.diff(text_nos, prepend=-1))
+    keys, text_nos, counts = keys[firsts], text_nos[firsts], np.diff(firsts, append=len(keys))
+    runs = dealt_runs(shards_of(keys, n_shards), keys, text_nos, counts)
     own = rows["doc_id"], np.diff(tokens.offsets), totals.ravel()
     return *[pa.ListArray.from_arrays([0, len(it)], it) for it in own], *[[column] for column in runs]
 
@@ -220,8 +239,10 @@ def _answer(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
         if weights is None:
             keys, *values = np.concatenate(parts, axis=1)
             weights = _Weights.of(keys, *[bits.view(np.float64) for bits in values])
-        keys, text_nos, counts = row["run"][:, np.argsort(row["run"][1])]
-        texts, sums = _text_totals(text_nos, weights.values[weights.index.get_indexer(keys)].T, counts)
+        keys, text_nos, counts = row["run"]
+        # NumPy sorts narrow numbers by counting.
+        order = np.argsort(text_nos.astype(np.min_scalar_type(text_nos.max())), kind="stable")
+        texts, sums = _text_totals(text_nos[order], weights.at(weights.index.get_indexer(keys)[order]), counts[order])
         yield [row["block_no"]], [packed_run(texts, *sums.view(np.int64))]
 
 

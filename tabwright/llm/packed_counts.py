@@ -26,13 +26,25 @@ Counted = tuple[np.ndarray, np.ndarray]
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed. Their bytes are grouped by weight, as the high ones hardly vary."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Whole numbers, compressed. Their bytes are grouped by weight, as the high ones hardly vary or are not needed."""
+    digits = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
+    width = max(1, (int(digits.view("<u8").max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(digits.T[:width]).ravel(), 1)
 
 
 def unpacked(content: bytes) -> np.ndarray:
     """What ``packed`` was given."""
-    return np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(memoryview(content)[1:]), np.uint8).reshape(content[0], -1)
+    digits = np.zeros((planes.shape[1], 8), np.uint8)
+    for weight, plane in enumerate(planes):
+        digits[:, weight] = plane
+    return digits.view("<i8").ravel()
+
+
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes by their high bits. That packs as well as the exact one, at a third the cost."""
+    n_bits = len(hashes).bit_length()
+    return np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes))) & (1 << n_bits) - 1
 
 
 class SortedCounts:
@@ -61,7 +73,7 @@ class SortedCounts:
 
 
 def packed_run(keys: np.ndarray, *others: np.ndarray) -> bytes:
-    """Sorted keys, as their differences, and columns of whole numbers that go with them."""
+    """Keys as their differences, which are small if they are sorted, and columns of whole numbers that go with them."""
     return packed(np.concatenate([[len(keys)], np.diff(keys, prepend=0), *others]))
 
 
