@@ -42,7 +42,7 @@ def unpacked(content: bytes) -> np.ndarray:
 
 
 def rough_order(hashes: np.ndarray) -> np.ndarray:
-    """The stable order of 64-bit hashes by their high bits. That packs as well as the exact one, at a third the cost."""
+    """The stable order of 64-bit hashes by their high bits. It packs as well as the exact one, and is quicker."""
     n_bits = len(hashes).bit_length()
     return np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes))) & (1 << n_bits) - 1
 
