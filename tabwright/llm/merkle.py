@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import column
 from tabwright.operators.running_totals import running_totals
-from tabwright.runtime import stored
+from tabwright.runtime import local_table, stored
 
 PROOF_TYPE = "array<struct<before: array<string>, after: array<string>>>"
 
@@ -41,6 +41,36 @@ def proof_digest(proof: Column) -> Column:
     return _digest(F.flatten(F.transform(proof, lambda step: F.concat(step["before"], step["after"]))))
 
 
+def _siblings(side: str) -> str:
+    """SQL for one side of a ``step``, cut anew into digests: a proof folds alike however its text is divided."""
+    return f"regexp_extract_all(array_join(step.{side}, ''), '.{{64}}', 0)"
+
+
+def _sound_entries(manifest: DataFrame, key: Column, root: str) -> DataFrame:
+    """``(key, leaf, path, runs)`` of the distinct entries that fold to ``root``, both arrays from the root down.
+
+    ``path`` has the place of the leaf's ancestor in each run, and ``runs`` the digests there, with null for it.
+    """
+    before, after = _siblings("before"), _siblings("after")
+    path = F.expr(f"transform(reverse(proof), step -> size({before})) as path")
+    runs = F.expr(f"transform(reverse(proof), step -> concat({before}, array(string(null)), {after})) as runs")
+    sound = manifest.where(folded_root(F.col("leaf"), F.col("proof")) == root)
+    return sound.select(key.alias("key"), "leaf", path, runs).distinct()
+
+
+def _withheld(entries: DataFrame) -> DataFrame:
+    """As ``leaf``, the nodes that some proof names as a sibling but that none passes through.
+
+    Every proof visits the root's run, but a task reduces its visits to at most one run's places before the shuffle.
+    """
+    visits = entries.selectExpr("path", "posexplode(runs) as (level, run)")
+    runs = visits.groupBy(F.expr("slice(path, 1, level)")).agg(
+        F.expr("collect_set(path[level]) as visited"), F.expr("max(run) as run")
+    )
+    nodes = runs.selectExpr("visited", "posexplode(run) as (place, leaf)")
+    return nodes.where("not array_contains(visited, place)").select("leaf")
+
+
 def _ranked(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each node's ``rank`` within its ``tree``, from 0, and the tree's ``n_nodes``."""
     counted = running_totals(nodes, ["tree"], order, {"place": F.lit(1)})
@@ -108,18 +138,25 @@ class MerkleManifest:
     def verify(self, rows: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
         """Compare a dataset with a stored manifest, trusting nothing but ``root``.
 
-        Per key and ``leaf``: its ``n_rows`` in the dataset, its ``n_proofs`` that fold to the root, and a ``status``.
-        That is "intact" if they are equally many, "missing" if rows are lacking and else "unproven". So an altered
-        row is reported twice: as missing under its old leaf, and as unproven under its new one.
+        Per key and ``leaf``: its ``n_rows`` in the dataset, its ``n_proofs`` that fold to the root from distinct
+        places, and a ``status``. That is "intact" if they are equally many, "missing" if rows are lacking and else
+        "unproven". So an altered row is reported twice: missing under its old leaf, and unproven under its new one.
+
+        Rows that were dropped from the manifest as well leave a gap in the tree. Each largest subtree without a proof
+        is reported as "withheld", under its digest and a null key; with no sound proof at all, that is the root. So the
+        dataset is the one that ``root`` commits to exactly if every status is "intact".
         """
-        key = column(self.key)
         leaf = leaf_digest([column(name) for name in self.fields]).alias("leaf")
-        found = rows.select(key, leaf, F.lit(True).alias("is_row"))
-        sound = manifest.where(folded_root(F.col("leaf"), F.col("proof")) == root)
-        listed = sound.select(key, "leaf", F.lit(False).alias("is_row"))
-        counts = [F.count_if("is_row").alias("n_rows"), F.count_if(~F.col("is_row")).alias("n_proofs")]
+        found = rows.select(column(self.key).alias("key"), leaf, F.lit(True).alias("is_row"))
+        entries = stored(_sound_entries(manifest, column(self.key), root))
+        lone_root = local_table(rows.sparkSession, [[root]], "leaf string").dropna()
+        gaps = lone_root if entries.isEmpty() else _withheld(entries)
+
+        seen = found.unionByName(entries.selectExpr("key", "leaf", "false as is_row")).groupBy("key", "leaf")
+        counted = seen.agg(F.count_if("is_row").alias("n_rows"), F.count_if(~F.col("is_row")).alias("n_proofs"))
         status = "case when n_rows = n_proofs then 'intact' when n_rows < n_proofs then 'missing' else 'unproven' end"
-        return found.unionByName(listed).groupBy(key, "leaf").agg(*counts).withColumn("status", F.expr(status))
+        withheld = gaps.selectExpr("null as key", "leaf", "0L as n_rows", "0L as n_proofs", "'withheld' as status")
+        return counted.withColumn("status", F.expr(status)).unionByName(withheld).withColumnRenamed("key", self.key)
 
     def _prove(self, nodes: DataFrame, largest: int, from_tops: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``(node, above)`` for ranked nodes in trees of at most ``largest``. ``above`` holds the proof and the roots.

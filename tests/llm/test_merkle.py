@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.llm import jobs, jobs_sql
-from tabwright.llm.merkle import MerkleManifest, proof_digest
+from tabwright.llm.merkle import PROOF_TYPE, MerkleManifest, proof_digest
 from tabwright.llm.tables import DOCUMENTS
 from tabwright.runtime import local_table, stored
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -88,6 +88,45 @@ def test_verification_names_altered_lost_added_and_forged_rows(spark):
     assert_same_rows(faults, [(0, "missing"), (0, "unproven"), (1, "missing"), (3, "unproven"), (99, "unproven")])
 
 
+TWENTY = [(no, f"text {no}", "en", "web", 6) for no in range(20)]
+
+
+@pytest.fixture(scope="module")
+def twenty_proofs(spark):
+    return stored(MerkleManifest().build(corpus(spark, TWENTY)))
+
+
+def faults_of(spark, rows, manifest, root):
+    checked = MerkleManifest().verify(corpus(spark, rows), manifest, root)
+    return checked.where("status != 'intact'").select("doc_id", "leaf", "status").collect()
+
+
+@pytest.mark.parametrize("merged", [False, True], ids=["plain proofs", "siblings run together"])
+def test_rows_dropped_or_repeated_along_with_their_proofs_are_found(spark, twenty_proofs, merged):
+    _, leaves, _, (root, *_), _ = zip(*plain_manifest(TWENTY, 8))
+    kept = twenty_proofs.where("doc_id != 2 and doc_id not between 8 and 15")
+    if merged:
+        sides = ", ".join(f"array(array_join(step.{side}, '')) as {side}" for side in ("before", "after"))
+        kept = kept.withColumn("proof", F.expr(f"transform(proof, step -> struct({sides}))"))
+    rows = [*TWENTY[:2], *TWENTY[3:8], *TWENTY[16:], TWENTY[19]]
+    faults = faults_of(spark, rows, kept.union(twenty_proofs.where("doc_id = 19")), root)
+    gaps = [(None, node, "withheld") for node in (leaves[2], digest(leaves[8:16]))]
+    assert_same_rows(faults, [*gaps, (19, leaves[19], "unproven")])
+
+
+def test_without_any_proof_the_root_itself_is_withheld(spark, twenty_proofs):
+    root, nothing = twenty_proofs.first().root, twenty_proofs.limit(0)
+    assert_same_rows(faults_of(spark, [], nothing, root), [(None, root, "withheld")])
+    assert not faults_of(spark, [], nothing, None)
+
+
+def test_an_untouched_dataset_is_intact_with_all_its_copies_and_odd_rows(spark):
+    entries = list(plain_manifest(ROWS, 8))
+    schema = f"doc_id bigint, leaf string, subroot string, root string, proof {PROOF_TYPE}"
+    checked = MerkleManifest().verify(corpus(spark, ROWS), local_table(spark, entries, schema), entries[0][3])
+    assert_same_rows(checked.groupBy("status").sum("n_rows").collect(), [("intact", len(ROWS))])
+
+
 def test_job_agrees_with_sql(spark, small_tables):
     manifest = jobs.document_manifest(spark, small_tables)
     digests = manifest.withColumn("proof_sha256", proof_digest(F.col("proof"))).drop("proof")
