@@ -50,13 +50,22 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return distinct.select(key, "weight", "_copy.*")
 
 
+def count_fit_tasks(n_rows: int) -> int:
+    """The number of tasks that a fit's rows are dealt to.
+
+    A few tasks are a power of two. A fit takes hundreds of passes, and with one task more than there are cores, each
+    pass would wait for a second wave.
+    """
+    few = min(MIN_TASKS, max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1))
+    return max(1 << few.bit_length() - 1, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def _spread_copies(examples: Examples) -> DataFrame:
     """One row per copy, dealt out by a hash of key and copy number, so that no task holds all copies of a key.
 
     Spark ML seeds its draws per partition. The layout follows from the rows alone, so a seed means one model.
     """
-    n_rows, key = examples.weight(), quoted(examples.key)
-    n_tasks = max(min(MIN_TASKS, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_tasks, key = count_fit_tasks(examples.weight()), quoted(examples.key)
     runs = examples.rows.selectExpr("*", f"explode(sequence(0, weight - 1, {MIN_ROWS_PER_TASK})) as first_copy")
     copy_nos = f"explode(sequence(first_copy, least(first_copy + {MIN_ROWS_PER_TASK}, weight) - 1)) as copy_no"
     copies = runs.repartition(n_tasks, key, "first_copy").selectExpr("*", copy_nos)
