@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -75,6 +76,10 @@ class Ledger:
         scores = self.spark.read.parquet(*paths).join(self._numbers(numbered), list(Trial._fields))
         return scores.drop("learner", "with_training_rows")
 
+    def model_folder(self, description: str) -> str:
+        """Where a model that was fitted on all folds is kept."""
+        return files.join(self.folder, "models", hashlib.sha256(description.encode()).hexdigest())
+
     def _numbers(self, numbered: Sequence[tuple[Trial, int]]) -> DataFrame:
         rows = [(*trial, number) for trial, number in numbered]
         return F.broadcast(local_table(self.spark, rows, f"{_TRIAL_SCHEMA}, candidate_no int"))

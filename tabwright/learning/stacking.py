@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tabwright.learning.base import Learner, Model, cross_scores
 from tabwright.learning.examples import Examples
 from tabwright.learning.fit_queue import run_fits
+from tabwright.learning.ledger import Ledger
 from tabwright.learning.logistic import Logistic
+from tabwright.learning.model_store import load_or_fit
 from tabwright.operators.ensembles import side_by_side
 from tabwright.operators.splits import stratified_folds
 from tabwright.runtime import materialize, union_all
@@ -33,15 +35,26 @@ class Panel(Model):
         return rows.withColumn("scores", F.array(*names)).drop(*names)
 
 
-def fit_panel(examples: Examples, learners: Mapping[str, Learner]) -> tuple[Panel, DataFrame]:
-    """The learners fitted on all examples, and their out-of-fold ``scores`` side by side per example."""
+def fit_panel(
+    examples: Examples, learners: Mapping[str, Learner], ledger: Ledger | None = None
+) -> tuple[Panel, DataFrame]:
+    """The learners fitted on all examples, and their out-of-fold ``scores`` side by side per example.
+
+    A ``ledger`` keeps each fold's scores and each final model as it finishes. After a stop, or a change of one learner,
+    only what it lacks is fitted.
+    """
+
+    def final_model(name: str) -> Model:
+        if ledger is None:
+            return learners[name].fit(examples)
+        return load_or_fit(learners[name], examples, ledger.model_folder(f"{name} {learners[name]!r}"))
 
     def out_of_fold(name: str) -> DataFrame:
-        scores = cross_scores(examples, [learners[name]])
+        scores = cross_scores(examples, [learners[name]], ledger=ledger)
         return materialize(scores.select(*keys, F.lit(name).alias("model"), "score"))
 
     keys = [examples.key, "target", "weight", "fold"]
-    work = [partial(out_of_fold, name) for name in learners] + [partial(it.fit, examples) for it in learners.values()]
+    work = [partial(step, name) for step in (out_of_fold, final_model) for name in learners]
     results = run_fits(examples.rows.sparkSession, operator.call, work)
     scores, models = results[: len(learners)], results[len(learners) :]
     return Panel(dict(zip(learners, models))), side_by_side(union_all(scores), keys, list(learners))
@@ -60,9 +73,11 @@ class Stack(Model):
         return combined.drop("features").withColumnRenamed("_features", "features")
 
 
-def fit_stack(examples: Examples, learners: Mapping[str, Learner], combiner: Learner = Logistic()) -> Stack:
+def fit_stack(
+    examples: Examples, learners: Mapping[str, Learner], combiner: Learner = Logistic(), ledger: Ledger | None = None
+) -> Stack:
     """The combiner learns from out-of-fold scores, because a base model flatters itself on rows it has seen."""
-    panel, out_of_fold = fit_panel(examples, learners)
+    panel, out_of_fold = fit_panel(examples, learners, ledger)
     return Stack(panel, combiner.fit(Examples.of(out_of_fold.withColumnRenamed("scores", "features"), examples.key)))
 
 

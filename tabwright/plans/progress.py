@@ -24,3 +24,8 @@ def open_ledger(out: JobOutput, source: Source, features: str, tables: Sequence[
     """The ledger for this input. ``features`` names the way in which the job turns it into examples and folds."""
     stamp = input_stamp(out.spark, source, features, tables)
     return Ledger(out.spark, files.join(out.path("ledger"), f"{features}_{stamp}"))
+
+
+def ledger_for_restarts(spark: SparkSession, source: Source, output: str | None, features: str) -> Ledger | None:
+    """``open_ledger`` in ``output``. Without one, a job writes to a new folder in which no restart would look."""
+    return None if output is None else open_ledger(JobOutput(spark, output), source, features)

@@ -14,16 +14,20 @@ from tabwright.learning import fit_queue, forest
 from tabwright.learning.base import Fit, cross_scores, shared_fits
 from tabwright.learning.bayes import GaussianBayes
 from tabwright.learning.boosting import BoostedTrees
+from tabwright.learning.examples import MAX_ROWS_PER_TASK, count_fit_tasks
 from tabwright.learning.fit_queue import run_fits
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.leaves import LEAVES, Nodes, with_leaves
 from tabwright.learning.ledger import RECEIPT, Ledger
+from tabwright.learning.model_store import MANIFEST
 from tabwright.learning.network import Network
 from tabwright.learning.newton_boosting import NewtonBoosting
 from tabwright.learning.search import SearchSpace, search
 from tabwright.learning.spark_ml import with_vector
-from tabwright.plans import presets, sweeps
-from tests.helpers import read_rows, write_table
+from tabwright.learning.stacking import fit_stack
+from tabwright.plans import presets, sweeps, thresholded
+from tabwright.sources import files
+from tests.helpers import assert_same_rows, read_rows, write_table
 from tests.test_learners import TRAIN, examples_of, scores_of
 
 FOLD_0 = TRAIN.query("fold == 0")
@@ -161,6 +165,45 @@ def test_a_stopped_sweep_goes_on_unless_its_input_has_changed(spark, odd_tables,
     assert fitted == {"GBTClassifier": 8, "RandomForestClassifier": 8}
 
 
+def test_a_stopped_stack_fits_only_what_it_lacks(spark, examples, fitted, monkeypatch, tmp_path):
+    bases = {"boosting": BoostedTrees(n_trees=2, max_depth=2), "forest": RandomForest(n_trees=2, max_depth=2)}
+    ledger, fit = Ledger(spark, str(tmp_path)), BoostedTrees._fit
+
+    def tree_fits():
+        return fitted.pop("GBTClassifier", 0), fitted.pop("RandomForestClassifier", 0)
+
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(BoostedTrees, "_fit", lambda booster, seen: fit(booster, seen) if 0 in seen.folds else 1 / 0)
+        fit_stack(examples, bases, ledger=ledger)
+    assert tree_fits() == (3, 4)
+
+    resumed = fit_stack(examples, bases, ledger=ledger)
+    assert tree_fits() == (1, 0)
+
+    # An empty manifest is what a stop leaves of a model that was being saved.
+    for manifest in tmp_path.glob(f"models/*/{MANIFEST}"):
+        files.write_text(spark, str(manifest), "")
+    fit_stack(examples, {**bases, "forest": RandomForest(n_trees=2, max_depth=1)}, ledger=ledger)
+    assert tree_fits() == (1, 4)
+    assert scores_of(spark, resumed) == pytest.approx(scores_of(spark, fit_stack(examples, bases)), abs=1e-6)
+
+
+def test_a_finished_boosting_job_writes_the_same_again_without_a_fit(spark, odd_tables, fitted, tmp_path):
+    def run():
+        booster = NewtonBoosting(n_trees=2, max_depth=2, trees_per_grove=2)
+        return thresholded.depth_boosting_f1_submission(spark, odd_tables, tmp_path, booster).collect()
+
+    first = run()
+    assert fitted.pop("RandomForestRegressor") == presets.THRESHOLD_FOLDS + 1
+    assert_same_rows(run(), first)
+    assert not fitted
+
+
+def test_a_fit_has_a_power_of_two_of_tasks_until_they_are_full():
+    assert [count_fit_tasks(n_rows) for n_rows in (0, 10_000, 10_001, 90_000, 160_000, 10**7)] == [1, 1, 2, 8, 16, 256]
+    assert count_fit_tasks(1000 * MAX_ROWS_PER_TASK + 1) == 1001
+
+
 def test_a_ledger_serves_families_that_fit_all_folds_at_once_and_repeated_candidates(spark, examples, tmp_path):
     space = SearchSpace(GaussianBayes(), {"smoothing": (1e-9, 10, 1e-9)})
     ledger = Ledger(spark, str(tmp_path))
