@@ -140,6 +140,17 @@ class Decontaminator:
         item_ids = F.sort_array(F.array_compact("item_ids")).alias("item_ids")
         return self._search(docs, F.col("doc_id")).select("doc_id", "n_words", n_hit, item_ids, "spans")
 
+    def item_report(self, docs: DataFrame) -> DataFrame:
+        """``(item_id, n_documents, first_doc_id)`` per item: the rows in which any of its windows occurs.
+
+        This is for a corpus that a model has already seen: only the items that count 0 still test it fairly. Tasks
+        count their own rows first, so an item that a third of the corpus quotes costs no more than any other.
+        """
+        hits = self.report(docs).selectExpr("explode(item_ids) as item_id", "doc_id", "true as is_hit")
+        items = self.benchmark.select(F.col("item_id").cast("string")).dropna()
+        both = hits.unionByName(items, allowMissingColumns=True).groupBy("item_id")
+        return both.agg(F.count("is_hit").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
         """The rows in which no window occurs, with all their columns."""
         return unpacked(self._search(docs, whole_row(docs)).where("size(spans) = 0"))

@@ -172,6 +172,11 @@ def benchmark_leaks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def leaked_items(spark: SparkSession, source: Source) -> DataFrame:
+    """For every benchmark item, the number of documents that hold one of its ten-word windows, and the first."""
+    return Decontaminator(read_table(spark, source, BENCHMARK)).item_report(read_table(spark, source, DOCUMENTS))
+
+
 def redacted_documents(spark: SparkSession, source: Source) -> DataFrame:
     """All documents, with a marker in place of each passage of the benchmark."""
     docs = Decontaminator(read_table(spark, source, BENCHMARK)).redact(read_table(spark, source, DOCUMENTS))

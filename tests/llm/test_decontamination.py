@@ -127,6 +127,21 @@ def test_empty_tables(spark):
     assert_same_rows(report.collect(), [(1, 2, 0, [], []), (2, 0, 0, [], [])])
 
 
+@pytest.mark.parametrize("docs", [DOCS, []], ids=["odd rows", "no rows"])
+def test_each_item_counts_the_documents_that_quote_it(spark, docs):
+    quoting = {item_id: [] for item_id, _ in ITEMS if item_id is not None}
+    for doc_id, _, _, item_ids, *_ in plain_report(docs, ITEMS, 10):
+        for item_id in item_ids:
+            quoting[item_id].append(doc_id)
+    expected = [(item_id, len(ids), min(set(ids) - {None}, default=None)) for item_id, ids in quoting.items()]
+    assert_same_rows(Decontaminator(benchmark(spark, ITEMS)).item_report(documents(spark, docs)).collect(), expected)
+
+
+def test_items_and_documents_report_the_same_leaks(spark, small_tables):
+    n_leaks = jobs.leaked_items(spark, small_tables).groupBy().sum("n_documents").first()[0]
+    assert 0 < n_leaks == jobs.benchmark_leaks(spark, small_tables).groupBy().sum("n_items").first()[0]
+
+
 def test_job_agrees_with_sql(spark, small_tables):
     leaks = jobs.benchmark_leaks(spark, small_tables)
     assert_matches_sql(leaks, jobs_sql.BENCHMARK_LEAKS, small_tables)
