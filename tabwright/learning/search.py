@@ -40,6 +40,10 @@ class SearchSpace:
             return grid
         return [grid[position] for position in sorted(random.Random(self.seed).sample(range(len(grid)), self.n_draws))]
 
+    def candidates(self) -> list[Learner]:
+        """``base`` under each of the ``settings``."""
+        return [replace(self.base, **setting) for setting in self.settings()]
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -69,9 +73,15 @@ def search(
     Training always counts an example's copies; without ``count_copies`` the measure takes each example once.
     Candidates share their fits where the family allows it. With a ``ledger``, a stopped search goes on where it was.
     """
-    spark, settings = examples.rows.sparkSession, space.settings()
-    candidates = [replace(space.base, **setting) for setting in settings]
-    scores = cross_scores(examples, candidates, with_training_rows=with_train_score, ledger=ledger)
+    scores = cross_scores(examples, space.candidates(), with_training_rows=with_train_score, ledger=ledger)
+    return rank_candidates(scores, examples.key, space, metric, count_copies)
+
+
+def rank_candidates(
+    scores: DataFrame, key: str, space: SearchSpace, metric: Metric, count_copies: bool = True
+) -> SearchResult:
+    """The outcome of a search, from the ``cross_scores`` of its candidates."""
+    spark, settings = scores.sparkSession, space.settings()
     scores = scores.withColumn("is_unseen", F.expr("fold = held_out"))
 
     by, weight = ["candidate_no", "held_out", "is_unseen"], F.col("weight") if count_copies else None
@@ -98,8 +108,8 @@ def search(
     out_of_fold = scores.where(F.col("is_unseen") & (F.col("candidate_no") == winner.candidate_no))
     return SearchResult(
         trials=local_table(spark, rows, trials.schema),
-        best=candidates[winner.candidate_no],
+        best=space.candidates()[winner.candidate_no],
         best_params=winner.params,
         best_score=winner.cv_score,
-        out_of_fold=out_of_fold.select(examples.key, "target", "fold", "score"),
+        out_of_fold=out_of_fold.select(key, "target", "fold", "score"),
     )
