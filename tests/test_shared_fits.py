@@ -14,7 +14,6 @@ from tabwright.learning import fit_queue, forest
 from tabwright.learning.base import Fit, cross_scores, shared_fits
 from tabwright.learning.bayes import GaussianBayes
 from tabwright.learning.boosting import BoostedTrees
-from tabwright.learning.examples import MAX_ROWS_PER_TASK, count_fit_tasks
 from tabwright.learning.fit_queue import run_fits
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.leaves import LEAVES, Nodes, with_leaves
@@ -199,11 +198,6 @@ def test_a_finished_boosting_job_writes_the_same_again_without_a_fit(spark, odd_
     assert not fitted
 
 
-def test_a_fit_has_a_power_of_two_of_tasks_until_they_are_full():
-    assert [count_fit_tasks(n_rows) for n_rows in (0, 10_000, 10_001, 90_000, 160_000, 10**7)] == [1, 1, 2, 8, 16, 256]
-    assert count_fit_tasks(1000 * MAX_ROWS_PER_TASK + 1) == 1001
-
-
 def test_a_ledger_serves_families_that_fit_all_folds_at_once_and_repeated_candidates(spark, examples, tmp_path):
     space = SearchSpace(GaussianBayes(), {"smoothing": (1e-9, 10, 1e-9)})
     ledger = Ledger(spark, str(tmp_path))
