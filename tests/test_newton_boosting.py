@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from tabwright.learning.categories import run_lengths, with_categories
 from tabwright.learning.leaves import LEAVES
@@ -66,3 +67,11 @@ def test_only_indicators_that_exclude_each_other_become_one_feature(spark):
 def test_a_tree_needs_some_limit(spark):
     with pytest.raises(ValueError, match="max_depth or max_leaves"):
         NewtonBoosting(max_depth=None).fit(examples_of(spark, TRAIN))
+
+
+def test_the_categories_are_stored_before_the_trees_read_them(spark, monkeypatch, capsys):
+    fit = RandomForestRegressor._fit
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda forest, rows: rows.explain() or fit(forest, rows))
+    NewtonBoosting(n_trees=1, max_depth=1, trees_per_grove=1).fit(examples_of(spark, TRAIN))
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and "features" not in plan
