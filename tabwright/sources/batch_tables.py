@@ -55,6 +55,10 @@ class AppendTable:
         """The table as of its last committed batch."""
         return self._scan(list(self.batches())).drop(BATCH)
 
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows that one committed batch has stored."""
+        return self._scan([batch_no]).drop(BATCH)
+
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(BATCH, "long")
         if not batches:

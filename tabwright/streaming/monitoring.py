@@ -1,7 +1,7 @@
 """Watching the models while their scores arrive.
 
-A score may come any number of days late and must still count once. So these streams keep their state without
-a watermark, and ``session.SETTINGS`` keeps it in RocksDB instead of on the heap.
+A score may come any number of days late and must still count once. So these streams have no watermark, and what they
+remember grows with the log. It lies in a stored table or in RocksDB, never on the heap.
 """
 
 from __future__ import annotations
@@ -31,18 +31,24 @@ def stream_confusion_matrix(
 ) -> DataFrame:
     """Keep each model's confusion counts and accuracy in ``metrics`` while newer scores replace older ones.
 
-    A batch adds the scores that it makes current and takes out those they replace, rather than recounting.
+    A batch adds the scores that it makes current and takes out those they replace, rather than recounting. The table
+    ``counted_scores`` is the stream's only memory.
     """
     out = JobOutput(spark, output)
     log = read_stream(source, fd.SCORE_LOG, out, max_files_per_batch)
     labels = materialize(read_labels(spark, source))
-    counted_schema = f"{fd.ID} bigint, model string, target int, score double"
+    counted_schema = f"{fd.ID} bigint, model string, target int, score double, scored_at timestamp_ntz, score_id bigint"
     counted = UpsertTable(spark, out.path("counted_scores"), counted_schema, SCORE_KEYS)
     metrics = UpsertTable(spark, out.path("metrics"), METRICS_SCHEMA, ["model"], snapshot_every=1)
 
-    def store(batch_no: int, current: DataFrame) -> None:
-        added = materialize(current.join(labels, fd.ID).select(counted.schema.names))
-        counted.write(batch_no, added)
+    def store(batch_no: int, arrived: DataFrame) -> None:
+        newest = latest(arrived, SCORE_KEYS, SCORE_ORDER).join(labels, fd.ID)
+        version = F.struct(*SCORE_ORDER, "score")
+        known = counted.read(before=batch_no).select(*SCORE_KEYS, version.alias("known"))
+        is_newer = F.col("known").isNull() | (version > F.col("known"))
+        counted.write(batch_no, newest.join(known, list(SCORE_KEYS), "left").where(is_newer).drop("known"))
+        # A snapshot also holds the unchanged scores, each of which then replaces itself.
+        added = counted.read_batch(batch_no)
         replaced = counted.read(before=batch_no, keys=added)
         signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
         changes = confusion_counts(signed, ["model"], weight=F.col("sign"))
@@ -53,7 +59,7 @@ def stream_confusion_matrix(
         )
         metrics.write(batch_no, totals.withColumn("accuracy", confusion.accuracy()))
 
-    store_batches(latest(log.where(is_probability(F.col("score"))), SCORE_KEYS, SCORE_ORDER), out, store)
+    store_batches(log.where(is_probability(F.col("score"))), out, store, has_state=False)
     return metrics.read()
 
 

@@ -2,25 +2,48 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabwright.runtime import materialize
+from tabwright.session import STATE_SETTINGS
 from tabwright.sources.output import JobOutput
 
+_starting = threading.Lock()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with the state in RocksDB, unless the session chose otherwise. The stream keeps a copy of the settings."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def catch_up(writer: DataStreamWriter, out: JobOutput) -> None:
     """Process all input that has arrived, then stop. The next run with this output folder goes on from there."""
-    writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    writer = writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True)
+    _start(writer, out.spark).awaitTermination()
 
 
-def store_batches(stream: DataFrame, out: JobOutput, store: Callable[[int, DataFrame], None]) -> None:
+def store_batches(
+    stream: DataFrame, out: JobOutput, store: Callable[[int, DataFrame], None], has_state: bool = True
+) -> None:
     """``catch_up``, handing each batch's new or changed rows to ``store``.
 
-    After a stop Spark repeats the last batch under the same number, which ``store`` has to tolerate. A batch
-    is always computed in full first: that commits the stream's state even if ``store`` has nothing left to do.
+    After a stop Spark repeats the last batch under the same number, which ``store`` has to tolerate. If the stream
+    ``has_state``, a batch is computed in full first: that commits the state even if ``store`` has nothing left to do.
     """
-    writer = stream.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda batch, batch_no: store(batch_no, materialize(batch))), out)
+
+    def hand_over(batch: DataFrame, batch_no: int) -> None:
+        store(batch_no, materialize(batch) if has_state else batch)
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(hand_over), out)
