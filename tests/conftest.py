@@ -58,3 +58,15 @@ def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def use_blocks(monkeypatch):
+    """Once called, even a tiny fit is trained as the large ones are, on several blocks in several tasks."""
+
+    def switch():
+        monkeypatch.setattr("tabwright.learning.spark_ml.MAX_ESTIMATOR_ROWS", 0)
+        monkeypatch.setattr("tabwright.learning.matrices.MIN_ROWS_PER_SCAN", 1400)
+        monkeypatch.setattr("tabwright.learning.bins.ROWS_PER_BLOCK", 1000)
+
+    return switch
