@@ -66,7 +66,8 @@ def use_blocks(monkeypatch):
 
     def switch():
         monkeypatch.setattr("tabwright.learning.spark_ml.MAX_ESTIMATOR_ROWS", 0)
-        monkeypatch.setattr("tabwright.learning.matrices.MIN_ROWS_PER_SCAN", 1400)
+        monkeypatch.setattr("tabwright.learning.matrices.MIN_ROWS_PER_SCAN", 400)
+        monkeypatch.setattr("tabwright.learning.tree_growth.MAX_COLLECTED_NODES", 1024)
         monkeypatch.setattr("tabwright.learning.bins.ROWS_PER_BLOCK", 1000)
 
     return switch
